@@ -1,0 +1,24 @@
+"""The jobs that need nothing but a folder of input tables, by name."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.loads import queries as loads
+from tallyhouse.models import queries as models
+from tallyhouse.plans import queries as reports
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of the ``queries`` modules."""
+    return {
+        name: function
+        for module in (reports, loads, models)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }
