@@ -115,9 +115,9 @@ class Table:
         return self.exists() and _records(self._current(), batch)
 
     def declare(self, schema: StructType | str, partition_by: str | None = None) -> Table:
-        """Create the table without rows, unless it exists."""
+        """Create the table without rows, unless it exists. This does not count as a batch."""
         if not self.exists():
-            self._switch(None, Layout(_parsed(schema), partition_by), [])
+            self.warehouse.table(self.name)._switch(None, Layout(_parsed(schema), partition_by), [])
         return self
 
     def attach(self, path: str, schema: StructType | str) -> Table:
