@@ -1,0 +1,259 @@
+"""Run reports, loads and streaming jobs from a shell or a scheduler.
+
+A command exits with status 1 if a job failed or any of its input was refused.
+"""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+import os
+from collections.abc import Callable, Sequence
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+from tallyhouse.loads import bulk, daily, deliveries, nps
+from tallyhouse.registry import Query, all_queries
+from tallyhouse.session import build_session
+from tallyhouse.sources import csv_exports, text_lines
+from tallyhouse.sources.jdbc import JdbcTable, Slicing
+from tallyhouse.sources.tables import ANSWERS, NAMES
+from tallyhouse.streaming.jobs import STREAM_JOBS
+from tallyhouse.warehouse import EmptyResultError, Table, Warehouse
+from tallyhouse.warehouse.rotation import put_in_service
+
+log = logging.getLogger(__name__)
+
+# The database login comes from the environment, so that it never shows in a process listing.
+JDBC_LOGIN_VARIABLES = {"user": "TALLYHOUSE_JDBC_USER", "password": "TALLYHOUSE_JDBC_PASSWORD"}
+
+Arguments = argparse.Namespace
+
+
+class CommandError(Exception):
+    """The command could not do all that it was asked to."""
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    try:
+        args.handler(args)
+    except (CommandError, EmptyResultError, bulk.BadRecordError) as error:
+        log.error("%s", error)
+        return 1
+    return 0
+
+
+def list_queries(args: Arguments) -> None:
+    """List the reports, models and trial loads that 'run' knows."""
+    for name, query in all_queries().items():
+        settable = "".join(f" [{key}={value}]" for key, value in _defaults(query).items())
+        print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}{settable}")
+
+
+def run_query(args: Arguments) -> None:
+    """Run a report, model or trial load on a folder of input tables."""
+    query = all_queries()[args.name]
+    parameters = _parse_parameters(query, dict(args.set))
+    result = query(_session(args), args.data, **parameters)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.show)
+
+
+def run_daily(args: Arguments) -> None:
+    """Run the daily loads. After a stop, run them again with the same label."""
+    answers = args.answers
+    if answers and answers.startswith("jdbc:"):
+        variables = JDBC_LOGIN_VARIABLES.items()
+        login = {option: os.environ[name] for option, name in variables if name in os.environ}
+        answers = JdbcTable(answers, args.jdbc_table, slicing=args.jdbc_slices, options=login)
+    inputs = daily.DailyInputs(args.responses, answers, args.stage)
+    reports = daily.run_daily_loads(args.jobs, inputs, _warehouse(args), args.label)
+    if failed := [report.job for report in reports if report.error]:
+        raise CommandError(f"These jobs failed: {', '.join(failed)}")
+
+
+def refresh_csv(args: Arguments) -> None:
+    """Replace a table with the newest acceptable delivery of plain CSV files."""
+    target = _table(args).declare(args.columns)
+    lines = text_lines.read_deliveries(target.spark, args.files)
+    if refusals := deliveries.refresh_from_deliveries(lines, target):
+        raise CommandError(f"{len(refusals)} deliveries were refused")
+
+
+def append_csv(args: Arguments) -> None:
+    """Append plain CSV files to a table, each whole or not at all."""
+    target = _table(args).declare(args.columns)
+    refused = deliveries.append_files(text_lines.read_lines(target.spark, args.files), target)
+    if not refused.isEmpty():
+        raise CommandError("Some files were refused; the others have been appended")
+
+
+def bulk_load(args: Arguments) -> None:
+    """Replace a table with the good records of headerless standard CSV files."""
+    target = _table(args).declare(args.columns)
+    bulk.bulk_load(csv_exports.read_records(target.spark, args.files), target, args.strict)
+
+
+def export_csv(args: Arguments) -> None:
+    """Export a table as headerless standard CSV and print the export's folder."""
+    print(csv_exports.export_csv(_table(args).read(), args.to).path)
+
+
+def publish(args: Arguments) -> None:
+    """Publish the result of an SQL query as a table, provided that it finishes and has rows."""
+    _table(args).publish(args.sql_file.read_text(encoding="utf-8"))
+
+
+def backfill_nps(args: Arguments) -> None:
+    """Recompute a range of days in the score summary from the warehouse copy."""
+    warehouse = _warehouse(args)
+    copy, summary = warehouse.table(daily.ANSWERS_TABLE), warehouse.table(daily.SUMMARY_TABLE)
+    nps.backfill_summary(copy.read(), summary, args.first, args.last)
+
+
+def rotate(args: Arguments) -> None:
+    """Put TABLE_incoming into service as TABLE, keeping the old one as TABLE_previous."""
+    live = _table(args)
+    put_in_service(live.companion("incoming"), live, live.companion("previous"))
+
+
+def stream(args: Arguments) -> None:
+    """Bring a table up to date with the files that have arrived since the last run."""
+    job = STREAM_JOBS[args.job]
+    job.run(args.inbox, _table(args), args.checkpoint, args.data, args.files_per_batch)
+
+
+def compact(args: Arguments) -> None:
+    """Rewrite a table into well-sized files after many small appends."""
+    _table(args).compact()
+
+
+def unused_folders(args: Arguments) -> None:
+    """Print the warehouse folders that no table reads any more."""
+    for folder in _warehouse(args).unused_folders():
+        print(folder)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. Each takes its help from its handler's docstring."""
+    spark = argparse.ArgumentParser(add_help=False)
+    _add_pairs(spark, "--conf", "a Spark setting")
+    warehouse = argparse.ArgumentParser(add_help=False, parents=[spark])
+    warehouse.add_argument("--warehouse", required=True, help="folder of the tables' files")
+    warehouse.add_argument("--database", default="tallyhouse", help="their catalog database")
+    table = argparse.ArgumentParser(add_help=False, parents=[warehouse])
+    table.add_argument("--table", required=True, help="name of the table")
+
+    parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
+    commands = parser.add_subparsers(metavar="COMMAND", required=True)
+
+    def add(
+        name: str, handler: Callable[[Arguments], None], *parents: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
+        text = handler.__doc__
+        command = commands.add_parser(name, parents=parents, help=text, description=text)
+        command.set_defaults(handler=handler)
+        return command
+
+    add("list", list_queries)
+
+    command = add("run", run_query, spark)
+    command.add_argument("name", choices=all_queries(), metavar="NAME", help="see 'list'")
+    command.add_argument("--data", required=True, help="folder of the input tables")
+    command.add_argument("--output", help="new folder for the whole result, as Parquet")
+    command.add_argument("--show", type=int, default=20, help="rows to print without --output")
+    _add_pairs(command, "--set", "a parameter of the query")
+
+    command = add("daily", run_daily, warehouse)
+    command.add_argument("--jobs", nargs="+", choices=daily.JOBS, default=list(daily.JOBS))
+    command.add_argument("--label", required=True, help="which run this is, usually its date")
+    command.add_argument("--responses", help="folder of the saved weather responses")
+    command.add_argument("--answers", help="JDBC URL or Parquet path of the answers")
+    command.add_argument("--jdbc-table", default=ANSWERS.name, help="their table in the database")
+    command.add_argument("--jdbc-slices", type=_slicing, metavar="COLUMN:LOWER:UPPER:COUNT")
+    command.add_argument("--stage", help="folder through which CSV exports pass")
+
+    command = add("refresh-csv", refresh_csv, table)
+    command.add_argument("--files", required=True, help="folder of delivered_on=DATE folders")
+    command.add_argument("--columns", default=NAMES.schema, help="schema, if the table is new")
+
+    command = add("append-csv", append_csv, table)
+    command.add_argument("--files", required=True, help="folder of the files")
+    command.add_argument("--columns", default=NAMES.schema, help="schema, if the table is new")
+
+    command = add("bulk-load", bulk_load, table)
+    command.add_argument("--files", required=True, help="folder of the files")
+    command.add_argument("--columns", default=ANSWERS.schema, help="schema, if the table is new")
+    command.add_argument("--strict", action="store_true", help="fail on any bad record")
+
+    command = add("export-csv", export_csv, table)
+    command.add_argument("--to", required=True, help="folder under which exports are kept")
+
+    command = add("publish", publish, table)
+    command.add_argument("--sql-file", required=True, type=Path, help="file with one SELECT")
+
+    command = add("backfill-nps", backfill_nps, warehouse)
+    command.add_argument("--first", required=True, type=date.fromisoformat, metavar="DATE")
+    command.add_argument("--last", required=True, type=date.fromisoformat, metavar="DATE")
+
+    command = add("stream", stream, table)
+    command.add_argument("job", choices=STREAM_JOBS)
+    command.add_argument("--inbox", required=True, help="folder with a subfolder per input table")
+    command.add_argument("--checkpoint", required=True, help="the job's own checkpoint folder")
+    command.add_argument("--data", help="folder of the table that the stream is joined to")
+    command.add_argument("--files-per-batch", type=int, help="commit after this many files")
+
+    add("rotate", rotate, table)
+    add("compact", compact, table)
+    add("unused-folders", unused_folders, warehouse)
+    return parser
+
+
+def _add_pairs(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None:
+    def pair(text: str) -> tuple[str, str]:
+        key, value = text.split("=", 1)
+        return key, value
+
+    parser.add_argument(
+        flag, type=pair, action="append", default=[], metavar="KEY=VALUE", help=meaning
+    )
+
+
+def _slicing(text: str) -> Slicing:
+    column, lower, upper, count = text.split(":")
+    return Slicing(column, int(lower), int(upper), int(count))
+
+
+def _defaults(query: Query) -> dict[str, object]:
+    parameters = inspect.signature(query).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}
+
+
+def _parse_parameters(query: Query, texts: dict[str, str]) -> dict[str, object]:
+    """Convert each text to the type of the parameter's default."""
+    kinds = {name: type(default) for name, default in _defaults(query).items()}
+    if unknown := sorted(set(texts) - set(kinds)):
+        raise CommandError(f"{query.__name__} has no parameter named {', '.join(unknown)}")
+    parsers = {name: getattr(kind, "fromisoformat", kind) for name, kind in kinds.items()}
+    return {name: parsers[name](text) for name, text in texts.items()}
+
+
+def _session(args: Arguments, metastore: bool = False) -> SparkSession:
+    return build_session(dict(args.conf), metastore)
+
+
+def _warehouse(args: Arguments) -> Warehouse:
+    return Warehouse(_session(args, metastore=True), args.database, args.warehouse)
+
+
+def _table(args: Arguments) -> Table:
+    return _warehouse(args).table(args.table)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for ``path``. PySpark has no wrapper for them."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
@@ -51,6 +53,11 @@ class NewFolder:
         self._file_system, self._location = _resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
 
+    @staticmethod
+    def could_have_made(name: str) -> bool:
+        """Whether ``name`` has the form that this class gives its folders."""
+        return re.fullmatch(r".+-[0-9a-f]{16}", name) is not None
+
     def remove(self) -> None:
         """Delete the folder and all that was written into it."""
         self._file_system.cancelDeleteOnExit(self._location)

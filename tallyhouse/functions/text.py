@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,8 +26,10 @@ def canonical_label(label: Column | str) -> Column:
     """
 
     # Defined in here so that it is shipped by value and executors need not install the library.
-    @F.udf("string", useArrow=True)
-    def canonical(text):
-        return unicodedata.normalize("NFC", (text or "").strip(" ").lower()) or None
+    @F.arrow_udf("string")
+    def canonical(labels: pa.Array) -> pa.Array:
+        texts = labels.fill_null("").to_pylist()
+        folded = [unicodedata.normalize("NFC", text.strip(" ").lower()) or None for text in texts]
+        return pa.array(folded, labels.type)
 
     return canonical(label)

@@ -1,4 +1,7 @@
-"""Bulk loads of headerless standard CSV, and table copies that travel that way."""
+"""Bulk loads of headerless standard CSV, and table copies that travel that way.
+
+``records`` has ``(file_id, record_no, csv_text)``, one whole CSV record per row.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +20,7 @@ class BadRecordError(ValueError):
 
 
 def rejected_records(records: DataFrame, schema: StructType) -> DataFrame:
-    """The ``(file_id, record_no, csv_text)`` records that do not fit ``schema``, with the reason."""
+    """The records that do not fit ``schema``, with the ``reason``."""
     parsed = parse_records(records, schema)
     return parsed.where(F.col("reason").isNotNull()).select(*records.columns, "reason")
 
@@ -25,8 +28,9 @@ def rejected_records(records: DataFrame, schema: StructType) -> DataFrame:
 def sort_out_records(records: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """The good records as typed rows, and the rejected ones, from a single parse."""
     is_rejected = F.col("reason").isNotNull()
+    rejected_text = F.when(is_rejected, F.col("csv_text"))
     parsed = scratch.materialize(
-        parse_records(records, schema).withColumn("csv_text", F.when(is_rejected, F.col("csv_text")))
+        parse_records(records, schema).withColumn("csv_text", rejected_text)
     )
     return (
         parsed.where(~is_rejected).drop("csv_text", "reason"),

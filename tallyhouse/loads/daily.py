@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import scratch
 from tallyhouse.loads import bulk, forecasts, nps
 from tallyhouse.sources.jdbc import JdbcTable
 from tallyhouse.sources.saved_responses import read_saved_responses
@@ -20,19 +21,33 @@ from tallyhouse.warehouse import Batch, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+OUTLOOK_TABLE = "weather_forecast_fullrefresh"
+HISTORY_TABLE = "weather_forecast"
+ANSWERS_TABLE = "nps_copy"
+SUMMARY_TABLE = "nps_summary"
+
 
 @dataclass(frozen=True)
 class DailyInputs:
-    """Where the loads find their input."""
+    """Where the loads find their input. What none of the chosen jobs reads may be left out."""
 
-    responses: str
+    responses: str | None = None
     """The folder of saved weather responses."""
-    answers: JdbcTable | str
+    answers: JdbcTable | str | None = None
     """The operational table of answers: in a database, or as a Parquet path."""
-    stage_root: str
-    """The folder through which CSV exports pass."""
+    stage_root: str | None = None
+    """The folder through which CSV exports pass; scratch space by default."""
+
+    def read_responses(self, spark: SparkSession) -> DataFrame:
+        """All saved weather responses."""
+        if not self.responses:
+            raise ValueError("No folder of weather responses was given")
+        return read_saved_responses(spark, self.responses)
 
     def read_answers(self, spark: SparkSession) -> DataFrame:
+        """All rows of the operational table."""
+        if not self.answers:
+            raise ValueError("No source of answers was given")
         if isinstance(self.answers, JdbcTable):
             return self.answers.read(spark)
         return spark.read.schema(ANSWERS.schema).parquet(self.answers)
@@ -50,25 +65,27 @@ class JobReport:
 
 
 def _refresh_outlook(inputs: DailyInputs, target: Table) -> None:
-    forecasts.full_refresh(read_saved_responses(target.spark, inputs.responses), target)
+    forecasts.full_refresh(inputs.read_responses(target.spark), target)
 
 
 def _merge_forecasts(inputs: DailyInputs, target: Table) -> None:
-    forecasts.incremental(read_saved_responses(target.spark, inputs.responses), target)
+    forecasts.incremental(inputs.read_responses(target.spark), target)
 
 
 def _copy_answers(inputs: DailyInputs, target: Table) -> None:
-    bulk.replicate(inputs.read_answers(target.spark), inputs.stage_root, target)
+    stage_root = inputs.stage_root or scratch.new_folder(target.spark, "stage")
+    bulk.replicate(inputs.read_answers(target.spark), stage_root, target)
 
 
 def _publish_scores(inputs: DailyInputs, target: Table) -> None:
-    nps.publish_summary(target.warehouse.table("nps_copy"), target)
+    nps.publish_summary(target.warehouse.table(ANSWERS_TABLE), target)
 
 
+# Each job's steps in order, by the table that they write.
 JOBS: dict[str, dict[str, Callable[[DailyInputs, Table], None]]] = {
-    "forecast_full_refresh": {"weather_forecast_fullrefresh": _refresh_outlook},
-    "forecast_incremental": {"weather_forecast": _merge_forecasts},
-    "nps_summary_refresh": {"nps_copy": _copy_answers, "nps_summary": _publish_scores},
+    "forecast_full_refresh": {OUTLOOK_TABLE: _refresh_outlook},
+    "forecast_incremental": {HISTORY_TABLE: _merge_forecasts},
+    "nps_summary_refresh": {ANSWERS_TABLE: _copy_answers, SUMMARY_TABLE: _publish_scores},
 }
 
 
@@ -90,12 +107,13 @@ def _run_job(job: str, inputs: DailyInputs, warehouse: Warehouse, run: Batch) ->
         target = warehouse.table(name)
         try:
             if target.has_applied(run):
+                log.info("Run %s has loaded %s already", run.label, name)
                 report.skipped.append(name)
             else:
                 step(inputs, target.once(run))
                 report.loaded.append(name)
         except Exception as error:
-            log.error("Job %s failed while loading %s: %s", job, name, error)
+            log.exception("Job %s failed while loading %s", job, name)
             report.failed, report.error = name, error
             break
     return report

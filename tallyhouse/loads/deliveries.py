@@ -1,20 +1,32 @@
-"""Load delivered plain CSV files into a table: by full refresh, or by appending."""
+"""Load delivered plain CSV files into a table: by full refresh, or by appending.
+
+``lines`` has ``(file_id, line_no, line)``, as ``sources.text_lines`` reads them. The target's
+columns are the files' schema: a line must have as many fields, and fills them by position.
+"""
 
 from __future__ import annotations
 
 import logging
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import without_byte_order_mark
 from tallyhouse.operators.joins import join_skewed
-from tallyhouse.plans.deliveries import check_deliveries, has_fields, is_data_line, line_fields
+from tallyhouse.plans.deliveries import (
+    check_deliveries,
+    faults,
+    has_fields,
+    is_data_line,
+    line_fields,
+)
 from tallyhouse.warehouse import Table
 
 log = logging.getLogger(__name__)
 
+# Up to this many refused files are sent to every task, which spares the lines a shuffle.
+_MAX_BROADCAST_FILES = 50_000
+
 
 class RefusedDeliveryError(ValueError):
     """A delivery has a line with the wrong number of fields."""
@@ -22,29 +34,30 @@ class RefusedDeliveryError(ValueError):
 
 def full_refresh(lines: DataFrame, target: Table) -> None:
     """Replace the target with the data lines of one delivery, or refuse it and change nothing."""
-    columns = target.read().columns
-    data = lines.where(is_data_line())
-    bad_lines = data.where(~has_fields(len(columns))).select("file_id", "line_no")
-    if bad := bad_lines.orderBy("file_id", "line_no").first():
-        raise RefusedDeliveryError(
-            f"Line {bad.line_no} of file {bad.file_id} does not have {len(columns)} fields"
-        )
-    target.replace(data.select(*line_fields(columns)))
+    verdict = lines.agg(*faults(len(target.read().columns))).first()
+    if verdict.bad_lines:
+        raise _refusal("The delivery", verdict)
+    _replace_with(lines, target)
 
 
-def refresh_from_deliveries(lines: DataFrame, target: Table) -> list[date]:
-    """Apply a backlog of deliveries, oldest first. Logs and returns the dates that were refused.
+def refresh_from_deliveries(lines: DataFrame, target: Table) -> list[RefusedDeliveryError]:
+    """Apply a backlog of deliveries, dated by ``delivered_on``, oldest first.
 
-    Each accepted delivery would wholly replace the one before, so only the newest is written.
+    Each accepted delivery would wholly replace the one before, so only the newest is written. A
+    refused one does not hold up the others; its error is logged and returned.
     """
-    field_count = len(target.read().columns)
-    verdicts = sorted(check_deliveries(lines, field_count).collect())
-    for day, bad_lines in verdicts:
-        if bad_lines:
-            log.error("Refused the delivery of %s: it has %d bad lines", day, bad_lines)
-    if accepted := [day for day, bad_lines in verdicts if not bad_lines]:
-        full_refresh(lines.where(F.col("delivered_on") == accepted[-1]), target)
-    return [day for day, bad_lines in verdicts if bad_lines]
+    # One row per delivery date, so the calendar bounds what is collected.
+    verdicts = check_deliveries(lines, len(target.read().columns)).collect()
+    refusals, newest_accepted = [], None
+    for verdict in sorted(verdicts, key=lambda verdict: verdict.delivered_on):
+        if verdict.bad_lines:
+            refusals.append(_refusal(f"The delivery of {verdict.delivered_on}", verdict))
+            log.error("%s", refusals[-1])
+        else:
+            newest_accepted = verdict.delivered_on
+    if newest_accepted:
+        _replace_with(lines.where(F.col("delivered_on") == newest_accepted), target)
+    return refusals
 
 
 def append_files(lines: DataFrame, target: Table) -> DataFrame:
@@ -55,14 +68,29 @@ def append_files(lines: DataFrame, target: Table) -> DataFrame:
     columns = target.read().columns
     line = F.when(F.col("line_no") == 1, without_byte_order_mark("line")).otherwise(F.col("line"))
     data = lines.withColumn("line", line).where(F.col("line") != "")
-    faults = (
+    bad_files = (
         data.where(~has_fields(len(columns)))
         .groupBy("file_id")
         .agg(F.count("*").alias("bad_lines"), F.min("line_no").alias("first_bad_line"))
     )
-    report = target.companion("refused").rebuild(faults)
+    report = target.companion("refused").rebuild(bad_files)
     refused = report.read()
     if refused_count := refused.count():
         log.error("Refused %d files; they are listed in %s", refused_count, report.full_name)
-    target.append(join_skewed(data, refused, "file_id", "anti").select(*line_fields(columns)))
+        is_small = refused_count <= _MAX_BROADCAST_FILES
+        data = join_skewed(data, F.broadcast(refused) if is_small else refused, "file_id", "anti")
+    target.append(data.select(*line_fields(columns)))
     return refused
+
+
+def _replace_with(checked_lines: DataFrame, target: Table) -> None:
+    fields = line_fields(target.read().columns)
+    target.replace(checked_lines.where(is_data_line()).select(*fields))
+
+
+def _refusal(delivery: str, verdict: Row) -> RefusedDeliveryError:
+    file_id, line_no = verdict.first_bad
+    return RefusedDeliveryError(
+        f"{delivery} was refused: line {line_no} of file {file_id} has the wrong number of "
+        f"fields ({verdict.bad_lines} such lines in all)"
+    )

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.dates import month_label
 from tallyhouse.plans.channels import channel_monthly_summary
 from tallyhouse.plans.sessions import session_facts
 from tallyhouse.plans.sketches import daily_user_sketches
@@ -24,6 +27,14 @@ def rebuild_session_facts(
     target.rebuild(session_facts(sessions, times, payments), partition_by="year_month")
 
 
+def refresh_session_facts(
+    sessions: DataFrame, times: DataFrame, payments: DataFrame, target: Table, months: Sequence[str]
+) -> None:
+    """Recompute the stored facts of the ``yyyy-MM`` ``months`` and rewrite no other month."""
+    in_months = times.where(month_label("ts").isin(list(months)))
+    target.replace_partitions(session_facts(sessions, in_months, payments), months)
+
+
 def add_user_sketches(sessions: DataFrame, times: DataFrame, target: Table) -> None:
     """Append the daily user sketches of these sessions. Overlapping loads count no user twice."""
     sketches = daily_user_sketches(sessions, times)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import scratch
+from tallyhouse.functions.dates import day_label
 from tallyhouse.loads import bulk, deliveries, marts, nps
 from tallyhouse.loads.forecasts import screen_responses
 from tallyhouse.loads.trial import trial_copy, trial_table
 from tallyhouse.operators.forecast_responses import TEMPERATURES
-from tallyhouse.operators.replicas import replica_diff
+from tallyhouse.operators.replicas import replica_checksums, replica_diff
 from tallyhouse.plans import forecasts, sessions, sketches, users
 from tallyhouse.sources import csv_exports
 from tallyhouse.sources.tables import (
@@ -42,7 +43,7 @@ def channel_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     for source in SESSION_LOG:
         name = f"{warehouse.database}.{source.name}"
-        schema = StructType.fromDDL(source.schema)
+        schema = source.read(spark, data_dir).schema
         spark.catalog.createTable(name, source.path(data_dir), "parquet", schema)
     target = warehouse.table("channel_monthly_summary")
     marts.create_channel_summary(warehouse.database, target)
@@ -120,6 +121,12 @@ def nps_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.read()
 
 
+def nps_replica_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each day whether the warehouse copy holds exactly the source's answers."""
+    day = day_label("created_at").alias("date")
+    return replica_checksums(*read_tables(spark, data_dir, ANSWERS, ANSWERS_COPY), day)
+
+
 def nps_replica_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the answers that are missing, extra, changed or duplicated in the warehouse copy."""
     return replica_diff(*read_tables(spark, data_dir, ANSWERS, ANSWERS_COPY), "id")

@@ -12,10 +12,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse import scratch
-
 # Categories are hashed, so the model's size is fixed and unseen ones can be scored.
 HASHED_FEATURES = 4_096
+# Numeric features are logarithms and shares, so training loses nothing at this precision.
+TRAINING_DECIMALS = 2
 
 
 @dataclass(frozen=True)
@@ -29,14 +29,20 @@ class Classifier:
     regularization: float = 1e-3
 
     def fit(self, examples: DataFrame, path: str) -> None:
-        """Learn from ``examples`` and store the model in the new folder ``path``."""
+        """Learn from ``examples`` and store the model in the new folder ``path``.
+
+        Equal examples are merged into one with a weight. The history is then read once, and the
+        optimizer's passes run over a table that grows far more slowly than it does.
+        """
+        label = F.col(self.outcome).cast("double").alias("label")
+        scale = 10**TRAINING_DECIMALS
+        numeric = ((F.rint(F.col(name) * scale) / scale).alias(name) for name in self.numeric)
+        examples = examples.select(label, *numeric, *self.categorical)
+        weighted = examples.union(self._prior(examples)).groupBy(*examples.columns).count()
+
         encoders = self._encoders()
-        regression = LogisticRegression(regParam=self.regularization, tol=1e-4)
-        with scratch.cleanup():
-            label = F.col(self.outcome).cast("double").alias("label")
-            examples = examples.select(label, *self.numeric, *self.categorical)
-            training = scratch.materialize(examples.union(self._prior(examples)))
-            fitted = regression.fit(PipelineModel(encoders).transform(training))
+        regression = LogisticRegression(weightCol="count", regParam=self.regularization, tol=1e-4)
+        fitted = regression.fit(PipelineModel(encoders).transform(weighted))
         PipelineModel([*encoders, fitted]).save(path)
 
     def score(self, rows: DataFrame, path: str) -> DataFrame:

@@ -19,7 +19,7 @@ PURCHASE_MODEL = Classifier(
     numeric=("log_paid_before", "log_unpaid_before", "paid_log_odds"),
     categorical=("channel", "hour"),
 )
-# A user starts as if one of a dozen sessions had been paid, so a short history moves them little.
+# A user starts with six sessions' worth of the usual odds, so a short history moves them little.
 _PRIOR_PAID, _PRIOR_UNPAID = 0.5, 5.5
 
 

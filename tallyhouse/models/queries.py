@@ -7,9 +7,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import scratch
+from tallyhouse.loads.trial import trial_table
 from tallyhouse.models import churn, detractors, purchases, segments, trends
 from tallyhouse.sources.tables import ANSWERS, RESPONSES, SESSION_LOG, SESSIONS, TIMES, read_tables
-from tallyhouse.warehouse import Warehouse
 
 
 def purchase_propensity(
@@ -55,7 +55,13 @@ def channel_traffic_forecast(
 def forecast_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored per-place coefficients of forecast error against the days ahead."""
     coefficients = trends.forecast_bias(RESPONSES.read(spark, data_dir))
-    return Warehouse.temporary(spark).table("forecast_bias").rebuild(coefficients).read()
+    return trial_table(spark, "forecast_bias").rebuild(coefficients).read()
+
+
+def forecast_corrected_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place's seven-day outlook, corrected by its stored error coefficients."""
+    bias = forecast_bias_model(spark, data_dir)
+    return trends.corrected_outlook(RESPONSES.read(spark, data_dir), bias)
 
 
 def _model_path(spark: SparkSession) -> str:

@@ -58,5 +58,7 @@ def user_segments(
 
 
 def _with_point(users: DataFrame) -> DataFrame:
+    """Add the logarithms of the measures as a vector, so that a few huge users do not dominate."""
     logs = {f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES}
-    return VectorAssembler(inputCols=list(logs), outputCol="point").transform(users.withColumns(logs))
+    assembler = VectorAssembler(inputCols=list(logs), outputCol="point")
+    return assembler.transform(users.withColumns(logs))

@@ -8,9 +8,10 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import total, without_residue
+from tallyhouse.functions.numbers import or_zero, total, without_residue
+from tallyhouse.operators.forecast_responses import inspect_responses, sound_only
 from tallyhouse.operators.rows import present
-from tallyhouse.plans.forecasts import forecast_errors
+from tallyhouse.plans.forecasts import forecast_errors, newest_outlook
 from tallyhouse.plans.sessions import user_activity
 
 _WEEK = 7
@@ -56,7 +57,10 @@ def channel_traffic_forecast(
 
 
 def forecast_bias(responses: DataFrame) -> DataFrame:
-    """Per place, the line along which forecast error grows with the days ahead."""
+    """Per place, the ``intercept`` and ``slope`` of forecast error against the days ahead.
+
+    ``pairs`` counts the errors behind the line. A place needs errors at two different leads.
+    """
     return (
         forecast_errors(responses)
         .groupBy("location_id")
@@ -69,3 +73,20 @@ def forecast_bias(responses: DataFrame) -> DataFrame:
         .where("has_line")
         .drop("has_line")
     )
+
+
+def corrected_outlook(responses: DataFrame, bias: DataFrame) -> DataFrame:
+    """Each place's newest seven days, with its ``forecast_bias`` taken off the day temperature.
+
+    The current day, which errors are measured against, and places without a line stay as fetched.
+    """
+    outlook = newest_outlook(sound_only(inspect_responses(responses)))
+    lead = F.col("entry_no")
+    expected_error = F.when(lead > 0, F.col("intercept") + F.col("slope") * lead)
+    return outlook.join(bias, "location_id", "left").select(
+        "location_id",
+        lead.alias("lead_days"),
+        "forecast_date",
+        "day_temp",
+        (F.col("day_temp") - or_zero(expected_error)).alias("corrected_day_temp"),
+    )

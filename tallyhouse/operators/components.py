@@ -65,14 +65,16 @@ def _contract_batches(links: DataFrame) -> DataFrame:
     # Defined in here so that it is shipped by value and executors need not install the library.
     def contract(batches):
         for batch in batches:
+            # Nodes are numbered in the order of their ids; ``ends`` holds each link's two numbers.
             ids, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
             ends = ends.reshape(2, -1)
             root = np.arange(len(ids))
             while np.any(root[ends[0]] != root[ends[1]]):
+                # Hang the greater root of each link under the lesser, then shorten all paths.
                 np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
                 while np.any(root != root[root]):
                     root = root[root]
-            below = root != np.arange(len(ids))
-            yield pa.record_batch({"node": ids[below], "root": ids[root[below]]})
+            has_root = root != np.arange(len(ids))
+            yield pa.record_batch({"node": ids[has_root], "root": ids[root[has_root]]})
 
     return links.mapInArrow(contract, "node bigint, root bigint")

@@ -1,4 +1,4 @@
-"""An equi-join that stays parallel when one key holds much of the data."""
+"""Equi-joins that stay parallel when one key holds much of the data."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ def join_skewed(
     how: str = "inner",
     condition: Column | None = None,
 ) -> DataFrame:
-    """Like ``left.join(right, on, how)`` for inner, left, semi and anti joins.
+    """Like ``left.join(right, on, how)``, planned so that Spark can split a hot key.
 
     Adaptive execution splits an oversized join partition only if both inputs come straight from
     a shuffle and nothing downstream relies on the join's partitioning. An aggregate or a second
@@ -25,16 +25,23 @@ def join_skewed(
     is partitioned differently from the bare key, so this join always has shuffles of its own
     and can always be split. A side that Spark measures as small is still broadcast.
 
-    Null keys match nothing. ``condition`` is a further test that a pair must pass.
+    ``how`` is 'inner', 'left', 'semi' or 'anti'. Except in an inner join only the left side can
+    be split, so reduce the right one first. Null keys match nothing, as in a plain join.
+    ``condition`` is a further test that a pair of rows must pass.
     """
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"Unsupported join type: {how}")
     keys = [on] if isinstance(on, str) else list(on)
-    partners = {key: f"_right_{key}" for key in keys}
-    right = right.where(present(*keys)).withColumnsRenamed(partners)
+    right_keys = {key: f"_right_{key}" for key in keys}
+    right = right.where(present(*keys)).withColumnsRenamed(right_keys)
     if how in ("inner", "semi"):
         left = left.where(present(*keys))
-    elif how not in ("left", "anti"):
-        raise ValueError(f"Unsupported join type: {how}")
-    tests = [F.col(key).eqNullSafe(F.col(partner)) for key, partner in partners.items()]
+    tests = [F.col(key).eqNullSafe(F.col(right_key)) for key, right_key in right_keys.items()]
     if condition is not None:
         tests.append(condition)
-    return left.join(right, tests, how).drop(*partners.values())
+    return left.join(right, tests, how).drop(*right_keys.values())
+
+
+def rows_matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``others``. Either side may have a hot key."""
+    return join_skewed(rows, others.select(key).distinct(), key, "semi")

@@ -16,14 +16,11 @@ def latest_per_key(
     The rank columns are compared in turn, null lowest and NaN highest. This is an aggregate and
     not a ranking window, so each task sends on at most one row per key.
     """
-    row = F.struct(*(column for column in rows.columns if column not in keys))
-    return (
-        rows.groupBy(*keys)
-        .agg(
-            F.max_by(row, F.struct(*rank)).alias("_row"),
-            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-        )
-        .where(F.col("_row").isNotNull())
-        .select("*", "_row.*")
-        .select(*rows.columns, *aggregates)
+    values = F.struct(*(column for column in rows.columns if column not in keys))
+    winners = rows.groupBy(*keys).agg(
+        F.max_by(values, F.struct(*rank)).alias("_winner"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
+    # Without keys, an empty table still makes one group, which has no winner.
+    winners = winners.where(F.col("_winner").isNotNull())
+    return winners.select("*", "_winner.*").select(*rows.columns, *aggregates)

@@ -6,7 +6,7 @@ by key, so there is one shuffle and a much repeated key is reduced before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.rows import stack
@@ -47,6 +47,28 @@ def replica_diff(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     ).where(F.col("status").isNotNull())
 
 
+def replica_checksums(source: DataFrame, copy: DataFrame, period: Column) -> DataFrame:
+    """Per ``period``, the ``source_rows``, the ``copy_rows`` and whether the two are ``in_sync``.
+
+    This is the cheap check to run after every copy. It compares sums of 64-bit row hashes, so it
+    scans both tables but shuffles only one row per period and task. Run ``replica_diff`` on the
+    periods that it flags.
+    """
+    # The hash passes over nulls, so their positions are hashed as well.
+    row_hash = F.xxhash64(*source.columns, *(F.isnull(column) for column in source.columns))
+    sign = F.when(F.col("_in_source"), 1).otherwise(-1)
+    hashes_cancel = F.sum(sign * row_hash.cast("decimal(20, 0)")) == 0
+    return (
+        _side_by_side(source, copy)
+        .groupBy(period)
+        .agg(
+            F.count_if("_in_source").alias("source_rows"),
+            F.count_if(~F.col("_in_source")).alias("copy_rows"),
+            (hashes_cancel & (F.sum(sign) == 0)).alias("in_sync"),
+        )
+    )
+
+
 def merged_replica(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     """One row per key of either table, with the source's values and the key's ``last_change``.
 

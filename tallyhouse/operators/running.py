@@ -1,48 +1,48 @@
 """Running totals and neighbouring values within groups of any size.
 
 ``Window.partitionBy(key)`` sorts all of a key's rows in one task, so a robot account with a
-third of the traffic would decide how long the job takes. Here a large group is cut into slices
-of consecutive rows. Windows run on the slices in parallel, and a small table with one row per
-slice carries the totals across the cuts. Where the cuts fall affects only the balance of the
-work, never the result.
+third of the traffic would decide how long the job takes. ``with_running`` gives the same results
+in three moves:
+
+1. large groups are cut into slices of consecutive rows (see ``slices``);
+2. the window runs inside each slice, all slices in parallel;
+3. a small table with one row per slice carries the values across the cuts.
+
+For example, to number each user's sessions and find the channel of the one before::
+
+    with_running(
+        sessions,
+        ["userid"],
+        ["ts"],
+        {"number": running_sum(F.lit(1)), "came_from": previous(F.col("channel"))},
+    )
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse import scratch
 from tallyhouse.functions.numbers import or_zero
+from tallyhouse.operators.slices import SLICE, slice_large_groups
 
-# Session setting: groups of about this many rows or fewer are never cut.
-MIN_SLICE_ROWS = "spark.tallyhouse.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
-# Slices grow with the input so that there are never many more cuts than this.
-MAX_CUTS = 16_384
-_PROBES_PER_SLICE = 20
-_EXACT_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timeZone": "UTC",
-}
 
+class Frames:
+    """The window frames around a row, for one grouping and order."""
 
-class Frames(NamedTuple):
-    """One order of rows, as a comparable value and as windows in both directions."""
-
-    position: Column
-    forward: WindowSpec
-    backward: WindowSpec
-
-    @classmethod
-    def of(cls, keys: Sequence[str], order: Sequence[Column]) -> Frames:
-        group = Window.partitionBy(*keys)
-        return cls(F.struct(*order), group.orderBy(*order), group.orderBy(*map(F.desc, order)))
+    def __init__(self, keys: Sequence[str], order: Sequence[Column]) -> None:
+        self.position = F.struct(*order)
+        forward = Window.partitionBy(*keys).orderBy(*order)
+        self.before = forward.rowsBetween(Window.unboundedPreceding, -1)
+        self.up_to_here = forward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        self.whole = forward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        # Spark recomputes a frame that runs to the end for every row, so these sort backwards.
+        backward = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+        self.after = backward.rowsBetween(Window.unboundedPreceding, -1)
+        self.from_here = backward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 @dataclass(frozen=True)
@@ -56,45 +56,45 @@ class Measure:
     outside: Callable[[Column, Frames], Column]
     """What the summaries of the group's slices contribute to one slice."""
     combine: Callable[[Column, Column], Column]
-    """The final value, from ``inside`` and ``outside``. The latter is null in an uncut group."""
+    """The final value, from ``inside`` and ``outside``. It is ``inside`` if ``outside`` is null."""
 
 
 def running_sum(value: Column) -> Measure:
-    """The sum from the group's first row through this one."""
+    """The sum from the group's first row through this one. Null counts as 0."""
     return Measure(
-        inside=lambda rows: F.sum(value).over(_through(rows.forward)),
+        inside=lambda rows: or_zero(F.sum(value).over(rows.up_to_here)),
         summary=lambda rows: F.sum(value),
-        outside=lambda part, slices: F.sum(part).over(_before(slices.forward)),
-        combine=_add,
+        outside=lambda summary, slices: F.sum(summary).over(slices.before),
+        combine=lambda inside, outside: inside + or_zero(outside),
     )
 
 
 def remaining_sum(value: Column) -> Measure:
-    """The sum from this row through the group's last."""
+    """The sum from this row through the group's last. Null counts as 0."""
     return Measure(
-        inside=lambda rows: F.sum(value).over(_through(rows.backward)),
+        inside=lambda rows: or_zero(F.sum(value).over(rows.from_here)),
         summary=lambda rows: F.sum(value),
-        outside=lambda part, slices: F.sum(part).over(_before(slices.backward)),
-        combine=_add,
+        outside=lambda summary, slices: F.sum(summary).over(slices.after),
+        combine=lambda inside, outside: inside + or_zero(outside),
     )
 
 
 def group_sum(value: Column) -> Measure:
-    """The sum over the whole group."""
+    """The sum over the whole group. Null counts as 0."""
     return Measure(
-        inside=lambda rows: F.sum(value).over(_whole(rows.forward)),
+        inside=lambda rows: or_zero(F.sum(value).over(rows.whole)),
         summary=lambda rows: F.sum(value),
-        outside=lambda part, slices: F.sum(part).over(_whole(slices.forward)),
-        combine=lambda inside, outside: or_zero(F.coalesce(outside, inside)),
+        outside=lambda summary, slices: F.sum(summary).over(slices.whole),
+        combine=lambda inside, outside: F.coalesce(outside, inside),
     )
 
 
 def previous(value: Column) -> Measure:
     """The nearest non-null value before this row."""
     return Measure(
-        inside=lambda rows: _nearest(value, rows.forward),
+        inside=lambda rows: F.last(value, ignorenulls=True).over(rows.before),
         summary=lambda rows: F.max_by(value, F.when(value.isNotNull(), rows.position)),
-        outside=lambda part, slices: _nearest(part, slices.forward),
+        outside=lambda summary, slices: F.last(summary, ignorenulls=True).over(slices.before),
         combine=F.coalesce,
     )
 
@@ -102,9 +102,9 @@ def previous(value: Column) -> Measure:
 def upcoming(value: Column) -> Measure:
     """The nearest non-null value after this row."""
     return Measure(
-        inside=lambda rows: _nearest(value, rows.backward),
+        inside=lambda rows: F.last(value, ignorenulls=True).over(rows.after),
         summary=lambda rows: F.min_by(value, F.when(value.isNotNull(), rows.position)),
-        outside=lambda part, slices: _nearest(part, slices.backward),
+        outside=lambda summary, slices: F.last(summary, ignorenulls=True).over(slices.after),
         combine=F.coalesce,
     )
 
@@ -121,127 +121,61 @@ def with_running(
     that tie in ``order`` may come in any order. Measures may use the columns of earlier steps,
     and all steps share one shuffle. The input is computed and stored when this is called.
     """
-    rows = scratch.materialize(rows)
     order = [F.col(column) if isinstance(column, str) else column for column in order]
-    # The row's index in its stored file lets a cut fall between identical rows.
-    place = _numbered_struct([*map(F.col, keys), *order, F.col("_metadata.row_index")])
-    group_hash = F.xxhash64(F.lit(0), *keys)
-    cuts = _choose_cuts(rows, group_hash, place)
-    is_cut = group_hash.isin(list({cut.group_hash for cut in cuts}))
-    slice_number = F.when(is_cut, _cuts_up_to(rows, place, cuts)) if cuts else F.lit(0)
-
-    rows = rows.withColumn("_slice", slice_number)
-    within = Frames.of([*keys, "_slice"], order)
+    rows, is_cut = slice_large_groups(rows, keys, order)
+    in_slice = Frames([*keys, SLICE], order)
     for step in steps:
-        windowed = rows.withColumns({name: each.inside(within) for name, each in step.items()})
-        rows = _carry_over(windowed, rows.where(is_cut), keys, within, step) if cuts else windowed
-    return rows.drop("_slice")
+        windowed = rows.withColumns({name: each.inside(in_slice) for name, each in step.items()})
+        if is_cut is not None:
+            windowed = _carry_over(windowed, rows.where(is_cut), keys, in_slice, step)
+        rows = windowed
+    return rows.drop(SLICE)
 
 
 def with_earlier_sums(rows: DataFrame, key: str, time: str, **values: Column) -> DataFrame:
     """Add the sum of each value over the key's rows with a strictly earlier ``time``.
 
-    Rows that share a time do not see each other, which keeps outcomes out of model inputs.
+    Rows that share a time do not see each other, which keeps outcomes out of model inputs. The
+    first row of each time works out the sums before it, and the others take them from that row.
+    ``time`` must not be null.
     """
-    opens_time = ~F.col("_previous_time").eqNullSafe(F.col(time))
-    before = ((F.col(f"_{name}") - or_zero(value)).alias(name) for name, value in values.items())
-    opening = F.when(opens_time, F.struct(*before))
-    sums = {f"_{name}": running_sum(value) for name, value in values.items()}
+    running = {f"_{name}": running_sum(value) for name, value in values.items()}
+    before = [(F.col(f"_{name}") - or_zero(value)).alias(name) for name, value in values.items()]
+    is_first_of_time = ~F.col("_previous_time").eqNullSafe(F.col(time))
+    own_sums = F.when(is_first_of_time, F.struct(*before))
     summed = with_running(
         rows,
         [key],
         [time],
-        {"_previous_time": previous(F.col(time)), **sums},
-        {"_opening": previous(opening)},
+        {"_previous_time": previous(F.col(time)), **running},
+        {"_handed_on": previous(own_sums)},
     )
-    return summed.withColumn("_sums", F.coalesce(opening, "_opening")).select(
-        *rows.columns, "_sums.*"
-    )
-
-
-def _choose_cuts(rows: DataFrame, group_hash: Column, place: Column) -> list[Row]:
-    """Evenly spaced places inside the large groups, as JSON.
-
-    A random probe estimates them, as for any range partitioning. The probe holds about
-    ``MAX_CUTS * _PROBES_PER_SLICE`` rows at most, whatever the size of the input.
-    """
-    row_count = rows.count()
-    least = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(least, row_count // MAX_CUTS)
-    if row_count <= slice_rows:
-        return []
-    spacing = min(_PROBES_PER_SLICE, slice_rows)
-    probe_number = F.row_number().over(Window.partitionBy("group_hash").orderBy("place"))
-    return (
-        rows.select(group_hash.alias("group_hash"), place.alias("place"))
-        .sample(spacing / slice_rows, seed=0)
-        .withColumn("is_cut", probe_number % spacing == 0)
-        .where("is_cut")
-        .select("group_hash", F.to_json("place", _EXACT_JSON).alias("place"))
-        .collect()
-    )
-
-
-def _cuts_up_to(rows: DataFrame, place: Column, cuts: list[Row]) -> Column:
-    """How many cuts lie at or before ``place``, by binary search in one array constant."""
-    array_type = rows.select(F.array(place)).schema[0].dataType
-    text = "[" + ",".join(cut.place for cut in cuts) + "]"
-    places = F.sort_array(F.from_json(F.lit(text), array_type, _EXACT_JSON))
-    strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(places, passed + stride - 1) <= place
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    sums = F.coalesce(own_sums, "_handed_on")
+    return summed.withColumn("_sums", sums).select(*rows.columns, "_sums.*")
 
 
 def _carry_over(
     windowed: DataFrame,
     cut_rows: DataFrame,
     keys: Sequence[str],
-    within: Frames,
+    in_slice: Frames,
     step: Mapping[str, Measure],
 ) -> DataFrame:
     """Complete the values of each slice with what the rest of its group contributes."""
-    across = Frames.of(keys, [F.col("_slice")])
-    slice_id = F.struct(*keys, "_slice")
-    outside = (each.outside(F.col(name), across).alias(name) for name, each in step.items())
+    across_slices = Frames(keys, [F.col(SLICE)])
+    slice_id = F.struct(*keys, SLICE)
+    outside = [each.outside(F.col(name), across_slices).alias(name) for name, each in step.items()]
     carried = (
-        cut_rows.groupBy(*keys, "_slice")
-        .agg(*(each.summary(within).alias(name) for name, each in step.items()))
+        cut_rows.groupBy(*keys, SLICE)
+        .agg(*(each.summary(in_slice).alias(name) for name, each in step.items()))
         .select(slice_id.alias("_slice_id"), F.struct(*outside).alias("_outside"))
     )
     completed = {
         name: each.combine(F.col(name), F.col("_outside")[name]) for name, each in step.items()
     }
-    # At most two rows per cut, so MAX_CUTS bounds what is broadcast.
+    # There are at most two slices per cut, so slices.MAX_CUTS bounds what is broadcast.
     return (
         windowed.join(F.broadcast(carried), slice_id == F.col("_slice_id"), "left")
         .withColumns(completed)
         .drop("_slice_id", "_outside")
     )
-
-
-def _numbered_struct(columns: Sequence[Column]) -> Column:
-    return F.struct(*(column.alias(f"c{number}") for number, column in enumerate(columns)))
-
-
-def _nearest(value: Column, window: WindowSpec) -> Column:
-    return F.last(value, ignorenulls=True).over(_before(window))
-
-
-def _add(inside: Column, outside: Column) -> Column:
-    return or_zero(inside) + or_zero(outside)
-
-
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _through(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -17,9 +17,12 @@ ROLLING_DAYS = (1, 7, 30)
 
 
 def monthly_active_users(sessions: DataFrame, times: DataFrame) -> DataFrame:
-    """Distinct users per calendar month, oldest first. Sessions of unknown time come last."""
+    """``(year_month, active_users)``: the distinct users of each calendar month, oldest first.
+
+    Sessions whose time is null share one last row with a null month.
+    """
     counts = count_users_by_month(with_periods(sessions, times, month_start("ts").alias("month")))
-    return counts.repartition(1).sortWithinPartitions(F.asc_nulls_last("year_month"))
+    return counts.orderBy(F.asc_nulls_last("year_month"))
 
 
 def count_users_by_month(rows: DataFrame) -> DataFrame:
@@ -46,6 +49,9 @@ def active_months(sessions: DataFrame, times: DataFrame) -> DataFrame:
 def rolling_active_users(sessions: DataFrame, times: DataFrame) -> DataFrame:
     """Exact distinct users of each active day and of the 7 and 30 days that end with it.
 
+    Returns ``activity_date``, ``users_1d``, ``users_7d``, ``users_30d`` and ``stickiness``, the
+    share of the 30-day users who came on the day itself.
+
     An active day keeps its user in a window until the window has passed or the user's next
     active day takes over. A running total of those entries and exits gives the counts without
     copying each row into every window that it belongs to.
@@ -80,7 +86,9 @@ def rolling_active_users(sessions: DataFrame, times: DataFrame) -> DataFrame:
 def monthly_user_growth(sessions: DataFrame, times: DataFrame) -> DataFrame:
     """Each month's active users as new, retained or returned, and those who lapsed in it.
 
-    A silent month straight after an active one has a row too, unless the data ends there.
+    New users were never active before, retained ones were in the month before, and returned ones
+    only earlier. Lapsed users were active in the month before and not in this one. A silent month
+    straight after an active one has a row too, unless the data ends there.
     """
     before = F.lag("month").over(Window.partitionBy("userid").orderBy("month"))
     counts = (
@@ -115,7 +123,12 @@ def monthly_user_growth(sessions: DataFrame, times: DataFrame) -> DataFrame:
 
 
 def cohort_retention(sessions: DataFrame, times: DataFrame) -> DataFrame:
-    """The share of each month's new users that is active in that and every later month."""
+    """The share of each month's new users that is active in that and every later month.
+
+    There is a row for each ``cohort_month`` and ``months_since`` in which a member was active,
+    with ``cohort_users``, ``active_users`` and their ratio, ``retention``.
+    """
+    # The whole cohort is active in its first month.
     cohort_size = F.first("active_users").over(Window.partitionBy("cohort").orderBy("month"))
     return (
         active_months(sessions, times)

@@ -27,7 +27,10 @@ def channel_monthly_summary(
 ) -> DataFrame:
     """Users, paying users, conversion rate and revenue as logged, per known month and channel.
 
-    A month and channel without any payment is left out unless ``keep_unpaid`` is set.
+    Returns ``year_month``, ``channel``, ``unique_users``, ``paid_users``, ``conversion_rate``,
+    ``gross_revenue`` and ``net_revenue``. Any payment makes a user a paying one, even if it was
+    refunded or has no amount. A month and channel without any payment is left out unless
+    ``keep_unpaid`` is set.
     """
     rows = monthly_sessions(sessions, times, payments)
     return summarize_user_totals(user_totals(rows), keep_unpaid)
@@ -47,7 +50,10 @@ def summarize_user_totals(totals: DataFrame, keep_unpaid: bool = False) -> DataF
 
 
 def channel_monthly_users(sessions: DataFrame, times: DataFrame, payments: DataFrame) -> DataFrame:
-    """Visiting and paying users of every month and channel, unpaid and unknown ones included."""
+    """``unique_users``, ``paid_users`` and ``conversion_rate`` of every month and channel.
+
+    Unlike the summary, this keeps the groups without a payment and those with a null key.
+    """
     totals = user_totals(monthly_sessions(sessions, times, payments))
     return _by_month_and_channel(totals).select("year_month", "channel", *_USER_COLUMNS)
 
@@ -55,7 +61,10 @@ def channel_monthly_users(sessions: DataFrame, times: DataFrame, payments: DataF
 def channel_monthly_revenue(
     sessions: DataFrame, times: DataFrame, payments: DataFrame
 ) -> DataFrame:
-    """Revenue as logged and its refunded share, with zeros where visits brought no sales."""
+    """Gross and net revenue as logged, and the ``refund_share``, of every month and channel.
+
+    Visits that brought no sales give zeros, and a null month or channel is a group of its own.
+    """
     gross, net = map(F.col, _REVENUE_COLUMNS)
     return (
         monthly_sessions(sessions, times, payments)
@@ -67,7 +76,10 @@ def channel_monthly_revenue(
 
 
 def channel_summary_totals(sessions: DataFrame, times: DataFrame, payments: DataFrame) -> DataFrame:
-    """Users and revenue by month and channel, by each alone and overall, each user counted once."""
+    """Users and revenue by month and channel, by each alone and overall, as named by ``grain``.
+
+    User counts do not add up across groups, so each user is totalled at all four grains first.
+    """
     totals = user_totals(monthly_sessions(sessions, times, payments))
     grains = [["month", "channel"], ["month"], ["channel"], []]
     return (
@@ -90,7 +102,9 @@ def channel_month_over_month(
 ) -> DataFrame:
     """Each channel's resolved users and net revenue against the month and the year before.
 
-    A month without sessions counts as zero; it is not skipped over.
+    ``users_change`` and ``revenue_change`` look back one calendar month, ``revenue_change_year``
+    twelve, and ``revenue_to_date`` adds up from January. A month without sessions counts as zero;
+    it is not skipped over.
     """
     by_month = Window.partitionBy("channel").orderBy(month_number("month"))
     this_year = Window.partitionBy("channel", F.year("month")).orderBy("month")
@@ -119,7 +133,10 @@ def channel_month_over_month(
 
 
 def channel_audience_overlap(sessions: DataFrame) -> DataFrame:
-    """For every two channels with a user in common, how many they share and the Jaccard index."""
+    """For every two channels with a user in common, how many they share and the Jaccard index.
+
+    Each pair appears once, with ``channel_a`` sorting before ``channel_b``.
+    """
     shared = shared_members(sessions, "userid", "channel")
     pairs = scratch.materialize(shared.toDF("channel_a", "channel_b", "shared_users"))
     audiences = pairs.where(F.col("channel_a") == F.col("channel_b")).drop("channel_b")
@@ -138,7 +155,11 @@ def channel_audience_overlap(sessions: DataFrame) -> DataFrame:
 
 
 def channel_label_variants(sessions: DataFrame) -> DataFrame:
-    """Channels with their spellings merged: labels that differ in case, edge spaces or encoding."""
+    """Channels with their spellings merged: labels that differ in case, edge spaces or encoding.
+
+    Per ``clean_channel``: its number of ``spellings``, the most used one as ``main_spelling``,
+    and its ``session_rows`` and ``unique_users`` over all of them.
+    """
     labels = scratch.materialize(
         sessions.groupBy("channel")
         .agg(F.count("*").alias("rows"))

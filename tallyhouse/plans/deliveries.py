@@ -27,6 +27,11 @@ def has_fields(count: int) -> Column:
     return F.length("line") - F.length(F.replace("line", F.lit(","))) == count - 1
 
 
+def is_bad_line(field_count: int) -> Column:
+    """Whether the line would make its delivery be refused."""
+    return is_data_line() & ~has_fields(field_count)
+
+
 def line_fields(columns: Sequence[str]) -> list[Column]:
     """The line's fields under the given names. An empty field is the empty text, not null."""
     return [F.get(split_plain("line"), number).alias(name) for number, name in enumerate(columns)]
@@ -34,7 +39,7 @@ def line_fields(columns: Sequence[str]) -> list[Column]:
 
 def check_files(lines: DataFrame, field_count: int) -> DataFrame:
     """Per file, its empty, good and bad lines, and whether its delivery would be accepted."""
-    is_bad = is_data_line() & ~has_fields(field_count)
+    is_bad = is_bad_line(field_count)
     files = lines.groupBy("delivered_on", "file_id").agg(
         F.count_if((F.col("line_no") != 1) & (F.col("line") == "")).alias("empty_lines"),
         F.count_if(is_data_line() & has_fields(field_count)).alias("good_lines"),
@@ -46,13 +51,22 @@ def check_files(lines: DataFrame, field_count: int) -> DataFrame:
 
 
 def check_deliveries(lines: DataFrame, field_count: int) -> DataFrame:
-    """One row per delivery date, with its number of ``bad_lines``."""
-    is_bad = is_data_line() & ~has_fields(field_count)
-    return lines.groupBy("delivered_on").agg(F.count_if(is_bad).alias("bad_lines"))
+    """One row per ``delivered_on``, with its ``faults``."""
+    return lines.groupBy("delivered_on").agg(*faults(field_count))
+
+
+def faults(field_count: int) -> list[Column]:
+    """Aggregates: the number of ``bad_lines``, and the file and line of the ``first_bad`` one."""
+    bad_place = F.when(is_bad_line(field_count), F.struct("file_id", "line_no"))
+    return [F.count(bad_place).alias("bad_lines"), F.min(bad_place).alias("first_bad")]
 
 
 def pending_changes(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of which loading the newest accepted delivery would change the number of copies."""
+    """What loading the newest accepted delivery would do to the ``stored`` table.
+
+    Lists each distinct row whose number of copies would change, with ``rows_before`` and
+    ``rows_after``. Without an accepted delivery nothing would change.
+    """
     newest = _accepted(lines, len(stored.columns)).agg(F.max("delivered_on")).first()[0]
     delivered = lines.where(is_data_line() & (F.col("delivered_on") == newest))
     return (
@@ -70,7 +84,11 @@ def pending_changes(lines: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def row_history(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """When each row entered the list and when it left, over all accepted deliveries."""
+    """When each row entered the list and when it left, over all accepted deliveries.
+
+    There is one row per unbroken stay, from ``valid_from`` until ``valid_to``, which is null for
+    a row that is still there.
+    """
     by_date = Window.orderBy("delivered_on")
     editions = _accepted(lines, len(columns)).select(
         "delivered_on",

@@ -90,7 +90,11 @@ def as_of(responses: DataFrame, moment: datetime) -> DataFrame:
 
 
 def revision_history(responses: DataFrame) -> DataFrame:
-    """Each change to a place and date's forecast, with the period in which it was current."""
+    """Each change to a place and date's forecast, current from ``valid_from`` until ``valid_to``.
+
+    A fetch that repeats the temperatures before it starts no new version, and the last version
+    has a null ``valid_to``.
+    """
     versions = fetched_versions(sound_only(inspect_responses(responses)))
     temperatures = F.struct(*TEMPERATURES)
     changed = ~temperatures.eqNullSafe(F.col("before"))
@@ -159,7 +163,7 @@ def feed_health(
 
 
 def gaps(forecasts: DataFrame) -> DataFrame:
-    """Each run of dates that a place lacks between two that it holds."""
+    """Each run of ``missing_days``, from ``gap_start`` to ``gap_end``, between a place's dates."""
     next_held = F.lead("forecast_date").over(
         Window.partitionBy("location_id").orderBy("forecast_date")
     )

@@ -1,34 +1,25 @@
-"""The order of each user's sessions, and what each channel contributes along the way."""
+"""The order of each user's sessions: where they start and end, and when they first buy."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse import scratch
 from tallyhouse.functions.dates import MICROS_PER_SECOND, epoch_micros
-from tallyhouse.functions.numbers import RESIDUE, quotient, total
+from tallyhouse.functions.numbers import quotient
 from tallyhouse.operators.joins import join_skewed
-from tallyhouse.operators.markov import MAX_HUBS, solve_chain
-from tallyhouse.operators.rows import present, stack
-from tallyhouse.operators.running import (
-    group_sum,
-    previous,
-    remaining_sum,
-    running_sum,
-    with_running,
-)
-from tallyhouse.plans.sessions import logged_order, resolved_sessions
-
-_RESOLVED_ORDER = ("ts", "sessionid")
+from tallyhouse.operators.rows import present
+from tallyhouse.operators.running import group_sum, running_sum, with_running
+from tallyhouse.plans.sessions import RESOLVED_ORDER, logged_order, resolved_sessions
 
 
 def first_last_channel(
     sessions: DataFrame, times: DataFrame, limit: int | None = None
 ) -> DataFrame:
-    """The channel of every user's earliest and latest logged session.
+    """``(userid, first_channel, last_channel)`` from each user's earliest and latest session.
 
-    A ``limit`` keeps only that many users, smallest ids first.
+    An unknown time counts as the latest, and ties go by session id and then by channel. A
+    ``limit`` keeps only that many users, smallest ids first.
     """
     ends = journey_ends(outermost_rows(sessions, times))
     ends = ends.select("userid", "first_channel", "last_channel")
@@ -36,7 +27,10 @@ def first_last_channel(
 
 
 def outermost_rows(sessions: DataFrame, times: DataFrame) -> DataFrame:
-    """Each listing of a known user's session as a journey of its own, for ``journey_ends``."""
+    """Each row of a known user as a journey of one session, for ``journey_ends``.
+
+    Of a session's times only the earliest and the latest can matter, so no others are joined.
+    """
     untimed = F.count("ts") < F.count("*")
     spans = times.groupBy("sessionid").agg(
         F.min("ts").alias("first_ts"), F.when(~untimed, F.max("ts")).alias("last_ts")
@@ -70,9 +64,13 @@ def journey_ends(journeys: DataFrame) -> DataFrame:
 
 
 def session_sequence(sessions: DataFrame, times: DataFrame) -> DataFrame:
-    """Every logged session, numbered per user from the oldest and from the newest."""
+    """Every logged session, numbered per user from the oldest and from the newest.
+
+    ``seq_asc`` and ``seq_desc`` count from 1 without gaps; identical rows take consecutive
+    numbers, and the rows without a user are numbered as one user's.
+    """
     numbered = with_running(
-        sessions.join(times, "sessionid"),
+        join_skewed(sessions, times, "sessionid"),
         ["userid"],
         logged_order(),
         {"seq_asc": running_sum(F.lit(1)), "rows": group_sum(F.lit(1))},
@@ -82,13 +80,18 @@ def session_sequence(sessions: DataFrame, times: DataFrame) -> DataFrame:
 
 
 def acquisition_funnel(sessions: DataFrame, times: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per first channel: users, buyers, repeat buyers and the exact median wait to first buy."""
+    """Per ``first_channel``: ``users``, ``buyers``, ``repeat_buyers`` and the median wait.
+
+    A buyer's wait runs from their first session to their first paid one. ``median_wait_seconds``
+    is exact: it is read off a running count of buyers by wait, where Spark's ``median`` would
+    gather all of a channel's waits in one task.
+    """
     first_paid = F.min(F.when(F.col("paid"), F.col("ts")))
     waits = (
         resolved_sessions(sessions, times, payments)
         .groupBy("userid")
         .agg(
-            F.min_by("channel", F.struct(*_RESOLVED_ORDER)).alias("first_channel"),
+            F.min_by("channel", F.struct(*RESOLVED_ORDER)).alias("first_channel"),
             (epoch_micros(first_paid) - epoch_micros(F.min("ts"))).alias("wait"),
             F.count_if("paid").alias("purchases"),
         )
@@ -115,100 +118,3 @@ def acquisition_funnel(sessions: DataFrame, times: DataFrame, payments: DataFram
         *(F.sum(column).alias(column) for column in ("users", "buyers", "repeat_buyers")),
         (middle_two / (2 * MICROS_PER_SECOND)).alias("median_wait_seconds"),
     )
-
-
-def channel_transitions(sessions: DataFrame, times: DataFrame, payments: DataFrame) -> DataFrame:
-    """How often a user's next session comes through which channel, and how often it is paid."""
-    moves = scratch.materialize(
-        _count_moves(resolved_sessions(sessions, times, payments))
-        .where(present("from_channel"))
-        .groupBy("from_channel", "to_channel")
-        .agg(F.sum("moves").alias("moves"), F.sum("paid_moves").alias("paid_moves"))
-    )
-    departures = moves.groupBy("from_channel").agg(F.sum("moves").alias("departures"))
-    return (
-        join_skewed(moves, departures, "from_channel")
-        .withColumn("share", F.col("moves") / F.col("departures"))
-        .drop("departures")
-    )
-
-
-def revenue_attribution(sessions: DataFrame, times: DataFrame, payments: DataFrame) -> DataFrame:
-    """Net revenue credited to channels by first touch, by last touch and in equal shares.
-
-    Equal shares give each of a user's first k sessions a k-th of the k-th session's revenue. A
-    session's credit is therefore a sum over the sessions from it onwards, and no purchase has to
-    be paired with its whole history.
-    """
-    revenue = F.col("net_revenue")
-    credited = with_running(
-        resolved_sessions(sessions, times, payments).drop("paid"),
-        ["userid"],
-        _RESOLVED_ORDER,
-        {"number": running_sum(F.lit(1)), "user_revenue": group_sum(revenue)},
-        {"shares": remaining_sum(revenue / F.col("number"))},
-    )
-    return credited.groupBy("channel").agg(
-        total(F.when(F.col("number") == 1, F.col("user_revenue"))).alias("first_touch"),
-        F.sum(revenue).alias("last_touch"),
-        F.sum("shares").alias("linear_touch"),
-    )
-
-
-def markov_attribution(
-    sessions: DataFrame, times: DataFrame, payments: DataFrame, max_hubs: int = MAX_HUBS
-) -> DataFrame:
-    """How much the chance of a purchase falls if journeys that enter a channel are lost.
-
-    A journey runs up to and including a paid session, or to the user's last. In the first-order
-    chain fitted to them, a journey reaches a channel with chance ``sessions per journey`` over
-    ``visits once there``, and removing the channel loses whatever it would buy from there on.
-    One solution of the chain thus serves all channels.
-    """
-    moves = scratch.materialize(_count_moves(resolved_sessions(sessions, times, payments)))
-    continues = F.col("after_purchase").eqNullSafe(False)
-    journeys, purchases = moves.agg(
-        total(F.when(~continues, F.col("moves"))), total("paid_moves")
-    ).first()
-
-    def state(channel: str) -> Column:
-        return F.concat(F.lit("channel "), channel)
-
-    channels = moves.groupBy(F.col("to_channel").alias("channel")).agg(
-        F.sum("moves").alias("sessions"), F.sum("paid_moves").alias("paid_sessions")
-    )
-    channels = channels.withColumn("state", state("channel"))
-    counts = stack(
-        moves.where(continues).select(
-            state("from_channel").alias("state"), state("to_channel").alias("target"), "moves"
-        ),
-        channels.select("state", F.lit("bought"), "paid_sessions").toDF("state", "target", "moves"),
-    )
-    steps = join_skewed(counts, channels, "state").select(
-        F.col("state").alias("source"), "target", F.try_divide("moves", "sessions").alias("value")
-    )
-    solved = channels.join(solve_chain(steps, "bought", max_hubs), "state")
-
-    lost_purchases = F.col("sessions") / F.col("visits") * F.col("goal_chance")
-    share_lost = F.try_divide(lost_purchases, F.lit(purchases))
-    effect = F.when(share_lost > 1 - RESIDUE, 1.0).when(share_lost >= RESIDUE, share_lost)
-    buy_chance = F.try_divide(F.lit(purchases), F.lit(journeys))
-    return solved.withColumn("removal_effect", effect.otherwise(0.0)).select(
-        "channel",
-        buy_chance.alias("buy_chance"),
-        (buy_chance * (1 - F.col("removal_effect"))).alias("chance_without"),
-        "removal_effect",
-    )
-
-
-def _count_moves(resolved: DataFrame) -> DataFrame:
-    """Sessions counted by their channel and by the channel and outcome of the one before."""
-    ordered = with_running(
-        resolved.drop("net_revenue"),
-        ["userid"],
-        _RESOLVED_ORDER,
-        {"from_channel": previous(F.col("channel")), "after_purchase": previous(F.col("paid"))},
-    )
-    return ordered.groupBy(
-        "from_channel", "after_purchase", F.col("channel").alias("to_channel")
-    ).agg(F.count("*").alias("moves"), F.count_if("paid").alias("paid_moves"))

@@ -21,7 +21,7 @@ from tallyhouse.plans.sessions import resolved_sessions
 
 
 def daily_counts(answers: DataFrame) -> DataFrame:
-    """Each day's scored answers, promoters and detractors. Works on a stream too.
+    """``(date, responses, promoters, detractors)`` for each day. Works on a stream too.
 
     Undated answers share one row, in which nobody counts as a promoter or a detractor.
     """
@@ -38,7 +38,7 @@ def daily_counts(answers: DataFrame) -> DataFrame:
 
 
 def daily_scores(answers: DataFrame) -> DataFrame:
-    """Each day's scored answers and their score to two places, null if there are none."""
+    """``(date, responses, nps_score)``. The score has two places and is null without responses."""
     score = ratio_to_two_places(F.col("promoters") - F.col("detractors"), F.col("responses"))
     return daily_counts(answers).select("date", "responses", score.alias("nps_score"))
 
@@ -49,7 +49,12 @@ def daily_nps(answers: DataFrame) -> DataFrame:
 
 
 def drop_alerts(answers: DataFrame, baseline_days: int = 28, sigmas: float = 3.0) -> DataFrame:
-    """Flag each day that scores more than ``sigmas`` standard errors below the days before it."""
+    """Flag each day that scores more than ``sigmas`` standard errors below the days before it.
+
+    The baseline pools the answers of the ``baseline_days`` calendar days before. ``alert_below``
+    is the lowest score that chance would explain for a day with this many responses; a day
+    without a baseline has none and raises no ``alert``.
+    """
     days = (
         answers.where(present("created_at", "score"))
         .groupBy(F.to_date("created_at").alias("response_date"))
@@ -76,7 +81,7 @@ def drop_alerts(answers: DataFrame, baseline_days: int = 28, sigmas: float = 3.0
 
 
 def monthly_history(answers: DataFrame, archived_records: DataFrame) -> DataFrame:
-    """One monthly series from the live answers and the good records of a CSV archive.
+    """``(year_month, responses, nps_score)`` over the live answers and a CSV archive's good ones.
 
     An answer that is in both, or twice in either, counts once.
     """
@@ -92,7 +97,11 @@ def monthly_history(answers: DataFrame, archived_records: DataFrame) -> DataFram
 
 
 def group_moves(answers: DataFrame) -> DataFrame:
-    """How users who answer again move between detractor, passive and promoter."""
+    """How users who answer again move between detractor, passive and promoter.
+
+    Per ``from_group`` and ``to_group``: the ``moves`` between consecutive answers, the ``users``
+    who made them, and the ``mean_change`` of the score. Scores off the scale are left out.
+    """
     banded = answers.where(is_attributable()).select(
         "userid", "created_at", "id", "score", band().alias("to_group")
     )
@@ -125,6 +134,7 @@ def by_last_channel(answers: DataFrame, sessions: DataFrame, times: DataFrame) -
     timeline = with_running(
         stack(resolved_sessions(sessions, times), scored),
         ["userid"],
+        # At equal times sessions sort first, so the answer sees them.
         ["ts", present("score"), "sessionid"],
         {"last_channel": previous(F.col("channel"))},
     )
@@ -144,6 +154,9 @@ def followup_revenue(
 ) -> DataFrame:
     """Per score from 0 to 10, the sessions and net revenue in the ``period`` after answering.
 
+    Returns ``responses``, the ``returned_responses`` that a session followed, and the totals
+    ``followup_sessions`` and ``followup_revenue``. A session counts for every answer it follows.
+
     Each answer reads its user's running totals twice, at the start and at the end of the period.
     The difference is its follow-up, at a cost that does not depend on how much that is.
     """

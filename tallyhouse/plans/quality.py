@@ -16,7 +16,13 @@ _PARTNERS = {SESSIONS.name: TIMES.name, TIMES.name: SESSIONS.name, PAYMENTS.name
 def session_integrity_audit(
     sessions: DataFrame, times: DataFrame, payments: DataFrame
 ) -> DataFrame:
-    """Per table, its null, repeated, conflicting and unmatched rows."""
+    """One row per table, counting what would distort a join on ``sessionid``.
+
+    * ``null_id_rows`` have no session id, and ``null_value_rows`` a null elsewhere.
+    * ``surplus_rows`` are exact repeats of another row.
+    * ``conflicting_ids`` have two or more different rows.
+    * ``unmatched_rows`` have a session id that the partner table lacks.
+    """
     tables = {SESSIONS.name: sessions, TIMES.name: times, PAYMENTS.name: payments}
     tagged = (
         rows.withColumn("table", F.lit(number)).withColumn(
@@ -40,6 +46,7 @@ def session_integrity_audit(
 
 
 def _findings(name: str) -> Column:
+    """Aggregate over the per-session counters: the audit's row for one table."""
     rows, distinct = F.col(f"{name}_rows"), F.col(f"{name}_distinct")
     has_id = present("sessionid")
     unmatched = has_id & (F.col(f"{_PARTNERS[name]}_rows") == 0)
@@ -58,7 +65,8 @@ def revenue_reconciliation(sessions: DataFrame, times: DataFrame, payments: Data
     """Why the channel summary's gross revenue differs from the booked payments.
 
     Each payment is lost for want of a refund flag, a session, a channel or a time, or is
-    multiplied by repeated rows, or is counted once.
+    multiplied by repeated rows, or is counted once. Per such ``outcome``: the ``transactions``,
+    their ``booked_amount``, and the ``reported_amount`` that they add to the summary.
     """
 
     def booked(flagged: bool) -> Column:

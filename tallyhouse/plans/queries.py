@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import (
     activity,
+    attribution,
     channels,
     deliveries,
     forecasts,
@@ -122,17 +123,17 @@ def acquisition_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How users move from one channel to the next."""
-    return journeys.channel_transitions(*read_tables(spark, data_dir, *SESSION_LOG))
+    return attribution.channel_transitions(*read_tables(spark, data_dir, *SESSION_LOG))
 
 
 def revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue per channel by first touch, last touch and equal shares."""
-    return journeys.revenue_attribution(*read_tables(spark, data_dir, *SESSION_LOG))
+    return attribution.revenue_attribution(*read_tables(spark, data_dir, *SESSION_LOG))
 
 
 def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of purchases that would be lost without each channel."""
-    return journeys.markov_attribution(*read_tables(spark, data_dir, *SESSION_LOG))
+    return attribution.markov_attribution(*read_tables(spark, data_dir, *SESSION_LOG))
 
 
 def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_number, month_start
@@ -24,7 +24,10 @@ def gross_revenue_per_user(sessions: DataFrame, payments: DataFrame) -> DataFram
 
 
 def top_users_by_gross_revenue(sessions: DataFrame, payments: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` users with the highest gross revenue, highest first; ties go to the smaller id."""
+    """``(userid, sum_amount)`` of the ``k`` users with the highest gross revenue, highest first.
+
+    Ties go to the smaller id.
+    """
     return (
         gross_revenue_per_user(sessions, payments)
         .withColumnRenamed("gross_revenue", "sum_amount")
@@ -38,6 +41,8 @@ def top_users_per_channel_month(
 ) -> DataFrame:
     """The ``k`` billed users with the highest gross revenue in every month and channel.
 
+    ``user_rank`` counts from 1, and ties go to the smaller id.
+
     Spark applies the rank filter before the shuffle as well, so a large channel sends on only
     ``k`` rows from each task.
     """
@@ -55,22 +60,44 @@ def top_users_per_channel_month(
 
 
 def revenue_concentration(sessions: DataFrame, payments: DataFrame, bands: int = 100) -> DataFrame:
-    """Known users ranked by gross revenue and cut into equal ``bands``, with each band's share."""
-    ranked = with_running(
-        gross_revenue_per_user(sessions.where(present("userid")), payments).drop("userid"),
+    """Known users ranked by gross revenue and cut into equal ``bands``, the richest being 1.
+
+    Per ``band``: its ``users``, their ``gross_revenue``, the ``least_revenue`` among them, and
+    the ``cumulative_share`` of all revenue that this and the richer bands bring.
+
+    Only the distinct amounts are ranked. The users who tie at an amount, such as all who never
+    paid, hold a range of ranks, which is then divided among the bands that it reaches into.
+    """
+    per_user = gross_revenue_per_user(sessions.where(present("userid")), payments)
+    tied, all_users = F.col("tied"), F.col("all_users")
+    amounts = with_running(
+        per_user.groupBy("gross_revenue").agg(F.count("*").alias("tied")),
         [],
         # The bitwise complement reverses the order of integers and cannot overflow.
         [F.bitwise_not("gross_revenue")],
-        {"rank": running_sum(F.lit(1)), "all_users": group_sum(F.lit(1))},
+        {"end_rank": running_sum(tied), "all_users": group_sum(tied)},
     )
-    band = quotient((F.col("rank") - 1) * bands, F.col("all_users")) + 1
+    # Ranks count from 0, and a range does not include its end.
+    start_rank, end_rank = F.col("end_rank") - tied, F.col("end_rank")
+
+    def band_of(rank: Column) -> Column:
+        return quotient(rank * bands, all_users).cast("int") + 1
+
+    def end_of(band: Column) -> Column:
+        return quotient(band * all_users + bands - 1, bands)
+
+    bands_reached = F.sequence(band_of(start_rank), band_of(end_rank - 1))
+    band = F.col("band")
+    users_in_band = F.least(end_rank, end_of(band)) - F.greatest(start_rank, end_of(band - 1))
     so_far = F.sum("gross_revenue").over(Window.orderBy("band"))
     overall = F.sum("gross_revenue").over(Window.partitionBy())
     return (
-        ranked.groupBy(band.cast("int").alias("band"))
+        amounts.withColumn("band", F.explode(bands_reached))
+        .where(users_in_band > 0)
+        .groupBy("band")
         .agg(
-            F.count("*").alias("users"),
-            F.sum("gross_revenue").alias("gross_revenue"),
+            F.sum(users_in_band).alias("users"),
+            F.sum(users_in_band * F.col("gross_revenue")).alias("gross_revenue"),
             F.min("gross_revenue").alias("least_revenue"),
         )
         .withColumn("cumulative_share", F.try_divide(so_far, overall))
@@ -78,7 +105,11 @@ def revenue_concentration(sessions: DataFrame, payments: DataFrame, bands: int =
 
 
 def cohort_lifetime_value(sessions: DataFrame, times: DataFrame, payments: DataFrame) -> DataFrame:
-    """Cumulative net revenue per user, by the channel and month of the users' first session."""
+    """Cumulative net revenue per user, by the channel and month of the users' first session.
+
+    There is a row for each cohort and ``months_since`` in which a member had a session, with that
+    month's ``net_revenue`` and with ``value_per_user``, the total so far over ``cohort_users``.
+    """
     user_months = (
         resolved_sessions(sessions, times, payments)
         .groupBy("userid", month_start("ts").alias("month"))

@@ -7,7 +7,8 @@ key, and there are two ways to read them:
 * *as logged*: join the rows as they stand, so a repeated ``sessionid`` multiplies revenue;
 * *resolved*: first settle on one user, channel and time for each session.
 
-Either way the tables are reduced before they meet, so repeated rows never multiply the work.
+Either way the tables are reduced before they meet, so repeated rows multiply the work only where
+they multiply the output too.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from tallyhouse.functions.numbers import or_zero, total
 from tallyhouse.operators.joins import join_skewed
 from tallyhouse.operators.rows import present, stack
 
+# The order of a user's resolved sessions.
+RESOLVED_ORDER = ("ts", "sessionid")
+
 
 def gross_revenue() -> Column:
     """Aggregate over payments: all whose refund flag is known, refunded or not."""
@@ -68,9 +72,17 @@ def monthly_sessions(sessions: DataFrame, times: DataFrame, payments: DataFrame)
 
 
 def session_facts(sessions: DataFrame, times: DataFrame, payments: DataFrame) -> DataFrame:
-    """The three tables joined as logged: a row per listing, time and payment, if there is one."""
-    timed = times.join(payments.withColumn("paid", F.lit(True)), "sessionid", "left")
-    return join_skewed(sessions, timed, "sessionid").select(
+    """The three tables joined as logged, with ``year_month`` and whether the row is ``paid``.
+
+    Every row of ``sessions`` appears once per time and payment of its session, or once per time
+    if the session has no payment.
+    """
+    # Spark cannot split the right side of an outer join, so paid sessions get an inner join.
+    # Both joins filter ``times`` alike and therefore share one shuffle of it.
+    times = times.where(present("sessionid"))
+    paid = join_skewed(times, payments, "sessionid").withColumn("paid", F.lit(True))
+    unpaid = join_skewed(times, payments.select("sessionid").distinct(), "sessionid", "anti")
+    return join_skewed(sessions, stack(paid, unpaid), "sessionid").select(
         "sessionid",
         "userid",
         "channel",
@@ -85,7 +97,8 @@ def session_facts(sessions: DataFrame, times: DataFrame, payments: DataFrame) ->
 def clean_sessions(sessions: DataFrame, times: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per session id found anywhere, with its least user, channel and time.
 
-    ``conflicting`` marks a session for which the tables give more than one of any of these.
+    ``conflicting`` marks a session for which the tables give more than one of any of these. Each
+    payment counts exactly once, in ``transactions``, ``gross_revenue`` and ``net_revenue``.
     """
 
     def varies(column: str) -> Column:
@@ -120,5 +133,6 @@ def resolved_sessions(
 
 
 def _by_session(tables: list[DataFrame], *aggregates: Column) -> DataFrame:
+    """The least user, channel and time of each session and the ``aggregates``, in one shuffle."""
     least = (F.min(column).alias(column) for column in ("userid", "channel", "ts"))
     return stack(*tables).where(present("sessionid")).groupBy("sessionid").agg(*least, *aggregates)

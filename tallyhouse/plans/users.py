@@ -16,7 +16,11 @@ from tallyhouse.plans.sessions import resolved_sessions
 def user_profiles(
     sessions: DataFrame, times: DataFrame, payments: DataFrame, answers: DataFrame
 ) -> DataFrame:
-    """One row per user with their activity, net revenue, most used channel and latest score."""
+    """One row per user with a resolved session.
+
+    It has their ``sessions``, ``paid_sessions``, ``first_ts``, ``last_ts`` and ``net_revenue``,
+    their most used channel as ``main_channel``, and their ``latest_score`` if they gave one.
+    """
     per_channel = (
         resolved_sessions(sessions, times, payments)
         .groupBy("userid", "channel")
@@ -45,7 +49,11 @@ def user_profiles(
 
 
 def linked_accounts(sessions: DataFrame) -> DataFrame:
-    """Every account with the least id and the size of the group it shares sessions with."""
+    """``(userid, group_id, group_size)`` for every account.
+
+    Accounts that are listed for the same session form a group, directly or through a chain of
+    other accounts. The group is named after its least id.
+    """
     linked = _link_accounts(sessions)
     sizes = linked.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     accounts = _with_group(sessions.where(present("userid")).select("userid").distinct(), linked)

@@ -15,7 +15,9 @@ VISIT_GAP = timedelta(minutes=30)
 
 
 def user_visits(sessions: DataFrame, times: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
-    """Each user's visits, oldest first. A pause of more than ``gap`` starts a new one.
+    """``(userid, visit_no, started_at, ended_at, sessions)`` for each visit.
+
+    A pause of more than ``gap`` starts a new visit, and ``sessions`` counts distinct ids.
 
     Sessions are counted per time cell before a user's rows meet. A session with times in several
     cells carries the cell it was last seen in, and is counted only where that lies before the

@@ -1,19 +1,22 @@
-"""The jobs that need nothing but a folder of input tables, by name."""
+"""Look up, by name, the jobs that need nothing but a folder of input tables."""
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallyhouse.loads import queries as loads
 from tallyhouse.models import queries as models
 from tallyhouse.plans import queries as reports
 
+Query = Callable[..., DataFrame]
+"""A function of ``(spark, data_dir)``. Any further parameters have defaults."""
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of the ``queries`` modules."""
+
+def all_queries() -> dict[str, Query]:
+    """Every public function of the three ``queries`` modules, so a new one needs no listing."""
     return {
         name: function
         for module in (reports, loads, models)

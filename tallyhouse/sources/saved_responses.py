@@ -14,6 +14,7 @@ from tallyhouse.sources.tables import RESPONSES
 JSON_OPTIONS = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 
-def read_saved_responses(spark: SparkSession, path: str) -> DataFrame:
-    """All calls saved in the files under ``path``."""
-    return spark.read.schema(RESPONSES.schema).options(**JSON_OPTIONS).json(path)
+def read_saved_responses(spark: SparkSession, path: str, one_per_file: bool = False) -> DataFrame:
+    """All calls saved under ``path``: as JSON lines, or ``one_per_file`` in any layout."""
+    reader = spark.read.schema(RESPONSES.schema).options(**JSON_OPTIONS)
+    return reader.json(path, multiLine=one_per_file, recursiveFileLookup=True)

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.loads.bulk import sort_out_records
 from tallyhouse.plans.nps import daily_scores
+from tallyhouse.sources.tables import ANSWERS
 from tallyhouse.streaming.batches import drain
 from tallyhouse.warehouse import Batch, Table
 
@@ -21,8 +22,14 @@ def keep_daily_nps(answers: DataFrame, target: Table, checkpoint: str) -> None:
     drain(scores, checkpoint, lambda rows, batch: target.replace(rows), output_mode="complete")
 
 
-def load_records(records: DataFrame, schema: StructType, target: Table, checkpoint: str) -> None:
-    """Append each CSV record exactly once: typed to the target, or to ``TARGET_quarantine``."""
+def load_records(
+    records: DataFrame, target: Table, checkpoint: str, columns: str = ANSWERS.schema
+) -> None:
+    """Append each CSV record exactly once: typed to the target, or to ``TARGET_quarantine``.
+
+    The target has the record's ``file_id`` and ``record_no``, followed by its ``columns``.
+    """
+    schema = StructType.fromDDL(columns)
     place = records.drop("csv_text").schema
     target.declare(StructType([*place, *schema]))
 

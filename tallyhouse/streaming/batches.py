@@ -8,24 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import scratch
 from tallyhouse.sources.saved_responses import JSON_OPTIONS
-from tallyhouse.sources.tables import InputTable
+from tallyhouse.sources.tables import RESPONSES, InputTable
 from tallyhouse.warehouse import Batch
 
+# By default Spark ignores a file that was last changed over a week before the newest one. No
+# file is too late here, so that limit is put out of reach.
+_FILE_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def arriving_files(
-    spark: SparkSession,
-    table: InputTable,
-    folder: str,
-    file_format: str = "parquet",
-    files_per_batch: int | None = None,
+    spark: SparkSession, table: InputTable, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of ``table`` as a stream of the Parquet or JSON files that appear in ``folder``."""
-    reader = spark.readStream.format(file_format).schema(table.schema)
-    if file_format == "json":
-        reader = reader.options(**JSON_OPTIONS)
+    """The rows of ``table`` as a stream of the files that appear anywhere under ``folder``.
+
+    Weather responses arrive as JSON lines and all other tables as Parquet. ``files_per_batch``
+    splits a backlog into several commits; every file is still read before the job stops.
+    """
+    reader = spark.readStream.schema(table.schema).options(**_FILE_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder)
+    if table == RESPONSES:
+        return reader.options(**JSON_OPTIONS).json(folder)
+    return reader.parquet(folder)
 
 
 def drain(

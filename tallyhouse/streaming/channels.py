@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import scratch
-from tallyhouse.operators.joins import join_skewed
+from tallyhouse.operators.joins import rows_matching
 from tallyhouse.operators.rows import present, stack
 from tallyhouse.plans.channels import summarize_user_totals, user_totals
 from tallyhouse.plans.sessions import monthly_sessions
-from tallyhouse.sources.tables import SESSION_LOG
+from tallyhouse.sources.tables import PAYMENTS, SESSION_LOG
 from tallyhouse.streaming.batches import drain
 from tallyhouse.streaming.months import update_months
 from tallyhouse.warehouse import Batch, Table
@@ -39,26 +39,36 @@ def keep_channel_summary(
     """
     streams = zip(SESSION_LOG, (sessions, times, payments), strict=True)
     arrivals = stack(*(rows.withColumn("origin", F.lit(table.name)) for table, rows in streams))
-    log = target.companion("log").declare(arrivals.schema)
+    log = target.companion("log").declare(f"{arrivals.schema.toDDL()}, batch string")
     totals = target.companion("users").declare(_TOTALS_SCHEMA, "month")
     target.declare(SUMMARY_SCHEMA)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        # The log is committed last: until then it holds exactly the rows before this batch.
-        if log.has_applied(batch):
-            return
-        earlier = join_skewed(log.read(), rows.select("sessionid").distinct(), "sessionid", "semi")
-        related = scratch.materialize(stack(earlier.withColumn("earlier", F.lit(True)), rows))
-        taken_back = _contributions(related.where("earlier")).withColumns(
-            {column: -F.col(column) for column in ("gross_revenue", "net_revenue")}
-        )
-        changes = scratch.materialize(user_totals(stack(_contributions(related), taken_back)))
+        # The stamp tells the batch's rows from the earlier ones, also when it is delivered again.
+        stamp = F.lit(f"{batch.writer}/{batch.label}")
+        logged = log.once(batch).append(rows.withColumn("batch", stamp)).read()
+        is_new = F.col("batch") == stamp
+        changes = scratch.materialize(_changes(logged.where(~is_new), logged.where(is_new)))
         update_months(changes, totals.once(batch), user_totals, target, summarize_user_totals)
-        log.once(batch).append(rows)
 
     drain(arrivals.where(present("sessionid")), checkpoint, apply)
 
 
+def _changes(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """What the ``new`` rows of the log add to the per-user totals."""
+    related = scratch.materialize(rows_matching(earlier, new, "sessionid"))
+    # Counting a user again is harmless. Only revenue must be taken back, and it needs a payment.
+    with_revenue = rows_matching(related, _rows_of(related, PAYMENTS.name), "sessionid")
+    taken_back = _contributions(with_revenue).withColumns(
+        {column: -F.col(column) for column in ("gross_revenue", "net_revenue")}
+    )
+    return user_totals(stack(_contributions(stack(related, new)), taken_back))
+
+
 def _contributions(log: DataFrame) -> DataFrame:
-    tables = (log.where(F.col("origin") == table.name).select(table.columns) for table in SESSION_LOG)
+    tables = (_rows_of(log, table.name).select(table.columns) for table in SESSION_LOG)
     return monthly_sessions(*tables).where(present("month", "channel"))
+
+
+def _rows_of(log: DataFrame, table_name: str) -> DataFrame:
+    return log.where(F.col("origin") == table_name)

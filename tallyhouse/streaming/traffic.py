@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import scratch
 from tallyhouse.functions.dates import hour_start
-from tallyhouse.functions.numbers import or_zero, total
+from tallyhouse.functions.numbers import total
 from tallyhouse.operators.joins import join_skewed
 from tallyhouse.operators.rows import present, stack
 from tallyhouse.streaming.batches import drain
@@ -31,45 +31,56 @@ def keep_hourly_traffic(
 
     An hour closes once the stream has shown a time at least ``wait_hours`` past its end.
     """
-    listings = sessions.groupBy("sessionid", "channel").agg(F.count("*").alias("listings"))
     target.declare(_HOUR_SCHEMA)
     late = target.companion("late").declare(f"{_HOUR_SCHEMA}, sessionid string, ts timestamp_ntz")
     still_open = target.companion("open").declare(_HOUR_SCHEMA)
-    has_rows = F.col("session_rows") > 0
-
-    def is_closed(shown: DataFrame) -> Column:
-        newest = shown.agg(F.max("hour_start")).scalar()
-        closes_at = F.timestamp_add("HOUR", F.lit(wait_hours + 1), F.col("hour_start"))
-        return F.coalesce(closes_at <= newest, F.lit(False))
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         # The open hours are committed last: until then they show the stream before this batch.
         if still_open.has_applied(batch):
             return
-        # A time without a session counts no rows, but it still moves the stream's clock.
-        arrived = scratch.materialize(
-            join_skewed(rows.groupBy("sessionid", "ts").count(), listings, "sessionid", "left")
-            .withColumn("hour_start", hour_start("ts"))
-            .withColumn("session_rows", F.col("count") * or_zero("listings"))
-            .drop("count", "listings")
-        )
         waiting = still_open.read()
-        is_late = is_closed(waiting)
-        late.once(batch).append(arrived.where(is_late & has_rows))
-        hours = scratch.materialize(_by_hour(stack(waiting, arrived.where(~is_late))))
-        target.once(batch).append(hours.where(is_closed(hours) & has_rows))
-        still_open.once(batch).replace(hours.where(~is_closed(hours)))
+        is_late = _is_closed(waiting, wait_hours)
+        arrived = scratch.materialize(_with_channels(rows, sessions, is_late))
+        late.once(batch).append(arrived.where(is_late))
+
+        # A time without a session counts no rows, but it still moves the stream's clock.
+        clock = rows.agg(hour_start(F.max("ts")).alias("hour_start")).where(present("hour_start"))
+        hours = scratch.materialize(_by_hour(stack(waiting, arrived.where(~is_late), clock)))
+        is_closed = _is_closed(hours, wait_hours)
+        target.once(batch).append(hours.where(is_closed & (F.col("session_rows") > 0)))
+        still_open.once(batch).replace(hours.where(~is_closed))
 
     drain(times.where(present("ts")), checkpoint, apply)
 
 
 def hourly_traffic(target: Table) -> DataFrame:
-    """All rows of each hour and channel so far, closed or not, and how many of them were late."""
+    """All ``session_rows`` of each hour and channel, closed or not, and the ``late_rows``."""
     late = target.companion("late").read().withColumn("late_rows", F.col("session_rows"))
     rows = stack(target.read(), target.companion("open").read(), late)
     return _by_hour(rows.where(F.col("session_rows") > 0), total("late_rows").alias("late_rows"))
 
 
+def _with_channels(times: DataFrame, sessions: DataFrame, is_late: Column) -> DataFrame:
+    """The joined rows with their hour. Only the late ones keep their session id and time."""
+    copies = times.groupBy("sessionid", "ts").agg(F.count("*").alias("session_rows"))
+    return (
+        join_skewed(sessions.select("sessionid", "channel"), copies, "sessionid")
+        .withColumn("hour_start", hour_start("ts"))
+        .withColumns({column: F.when(is_late, F.col(column)) for column in ("sessionid", "ts")})
+    )
+
+
+def _is_closed(shown: DataFrame, wait_hours: int) -> Column:
+    """Whether a row's hour has closed, given the hours that the stream has ``shown``."""
+    # As text, the time reaches Python and returns without passing through any zone.
+    newest = shown.agg(F.max("hour_start").cast("string")).first()[0]
+    if newest is None:
+        return F.lit(False)
+    closes_at = F.timestamp_add("HOUR", F.lit(wait_hours + 1), F.col("hour_start"))
+    return closes_at <= F.lit(newest).cast("timestamp_ntz")
+
+
 def _by_hour(rows: DataFrame, *more: Column) -> DataFrame:
-    session_rows = F.sum("session_rows").alias("session_rows")
+    session_rows = total("session_rows").alias("session_rows")
     return rows.groupBy("hour_start", "channel").agg(session_rows, *more)

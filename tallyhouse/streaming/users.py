@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 
 from tallyhouse import scratch
 from tallyhouse.functions.dates import month_start
+from tallyhouse.operators.joins import rows_matching
 from tallyhouse.plans.activity import count_users_by_month
 from tallyhouse.plans.journeys import journey_ends, outermost_rows
 from tallyhouse.plans.sessions import with_periods
 from tallyhouse.streaming.batches import drain
 from tallyhouse.streaming.months import update_months
 from tallyhouse.warehouse import Batch, Table
+from tallyhouse.warehouse.merge import merge_by_key
 
 JOURNEY_SCHEMA = (
     "userid bigint, first_channel string, first_ts timestamp_ntz, "
@@ -51,6 +53,7 @@ def keep_first_last_channel(
     target.declare(JOURNEY_SCHEMA)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        target.replace(journey_ends(target.read().unionByName(outermost_rows(rows, times))))
+        arrived = outermost_rows(rows, rows_matching(times, rows, "sessionid"))
+        merge_by_key(target, scratch.materialize(journey_ends(arrived)), "userid", journey_ends)
 
     drain(sessions, checkpoint, apply)

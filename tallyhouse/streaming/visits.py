@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse import scratch
 from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.intervals import number_chains, time_cell
-from tallyhouse.operators.joins import join_skewed
+from tallyhouse.operators.joins import join_skewed, rows_matching
 from tallyhouse.operators.rows import among, present, stack
 from tallyhouse.plans.sessions import user_activity
 from tallyhouse.plans.visits import VISIT_GAP
@@ -41,7 +41,7 @@ def keep_user_visits(
     The target is partitioned by the ``month`` in which a visit starts. The rows that its distinct
     sessions are counted from are kept in ``TARGET_events``.
     """
-    owners = sessions.select("userid", "sessionid").distinct()
+    owners = sessions.select("userid", "sessionid")
     events = target.companion("events").declare(_EVENT_SCHEMA, "month")
     target.declare(VISIT_SCHEMA, "month")
 
@@ -51,12 +51,7 @@ def keep_user_visits(
         changed = scratch.materialize(_changed_visit_days(target.read(), arrived, gap))
         months = partition_values(changed.withColumn("month", month_start("day")), "month")
         in_months = among("month", months)
-        recounted = (
-            _within(events.read().where(in_months), "ts", changed, "inner")
-            .groupBy("userid", F.col("start").alias("started_at"), F.col("end").alias("ended_at"))
-            .agg(F.count_distinct("sessionid").alias("sessions"))
-            .withColumn("month", month_start("started_at"))
-        )
+        recounted = _count_sessions(events.read().where(in_months), changed)
         untouched = _within(target.read().where(in_months), "started_at", changed, "anti")
         target.replace_partitions(untouched.unionByName(recounted), months)
 
@@ -68,7 +63,7 @@ def _changed_visit_days(visits: DataFrame, arrived: DataFrame, gap: timedelta) -
     cells = arrived.groupBy("userid", time_cell("ts", gap).alias("new_cell")).agg(
         F.min("ts").alias("started_at"), F.max("ts").alias("ended_at")
     )
-    stored = visits.join(arrived.select("userid").distinct(), "userid", "semi")
+    stored = rows_matching(visits, arrived, "userid")
     return (
         number_chains(stack(stored, cells), "userid", gap)
         .groupBy("userid", F.col("chain_start").alias("start"))
@@ -79,6 +74,16 @@ def _changed_visit_days(visits: DataFrame, arrived: DataFrame, gap: timedelta) -
     )
 
 
+def _count_sessions(events: DataFrame, visit_days: DataFrame) -> DataFrame:
+    """The target's row for each of these visits."""
+    return (
+        _within(events, "ts", visit_days, "inner")
+        .groupBy("userid", F.col("start").alias("started_at"), F.col("end").alias("ended_at"))
+        .agg(F.count_distinct("sessionid").alias("sessions"))
+        .withColumn("month", month_start("started_at"))
+    )
+
+
 def _within(rows: DataFrame, time: str, visit_days: DataFrame, how: str) -> DataFrame:
     """Join rows to the visit that their time falls in. A user's day holds only a few visits."""
     inside = F.col(time).between(F.col("start"), F.col("end"))

@@ -1,16 +1,16 @@
 """Catalog tables that change all at once or not at all."""
 
-from tallyhouse.warehouse.tables import (
-    Batch,
+from tallyhouse.warehouse.errors import (
+    ConcurrentChangeError,
     EmptyResultError,
-    Table,
     TableExistsError,
     TableMissingError,
-    Warehouse,
 )
+from tallyhouse.warehouse.tables import Batch, Table, Warehouse
 
 __all__ = [
     "Batch",
+    "ConcurrentChangeError",
     "EmptyResultError",
     "Table",
     "TableExistsError",

@@ -1,4 +1,4 @@
-"""Merge a batch of rows into a table, rewriting only the partitions that it touches."""
+"""Merge a batch of rows into a table, disturbing as few of the stored rows as possible."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import join_skewed
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.rows import among
 from tallyhouse.warehouse.columns import conform
@@ -31,6 +32,19 @@ def merge_partitions(
     return touched
 
 
+def merge_by_key(
+    target: Table, rows: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace the stored row of each key in ``rows`` with ``combine`` of the old and the new one.
+
+    Both tables have one row per key. Parquet files cannot be edited, so the other keys' rows are
+    copied, but without a shuffle as long as Spark finds ``rows`` small enough to broadcast.
+    """
+    stored, keys = target.read(), rows.select(key)
+    merged = combine(join_skewed(stored, keys, key, "semi").unionByName(rows))
+    target.replace(join_skewed(stored, keys, key, "anti").unionByName(merged))
+
+
 def upsert_latest(
     target: Table,
     rows: DataFrame,

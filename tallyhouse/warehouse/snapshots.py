@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 
 _FOLDER_COLUMN = "_folder"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_VIEW_SOURCE = re.compile(r" FROM (`\w+`\.snapshot_[0-9a-f]+)\Z")
+_SNAPSHOT_NAME = "snapshot_[0-9a-f]{32}"
+_VIEW_SOURCE = re.compile(rf" FROM (`\w+`\.{_SNAPSHOT_NAME})\Z")
 
 
 class Part(NamedTuple):
@@ -53,7 +54,6 @@ class Layout:
 class Snapshot:
     """One version of a published table."""
 
-    spark: SparkSession
     name: str
     layout: Layout
     properties: Mapping[str, str]
@@ -61,12 +61,11 @@ class Snapshot:
     @classmethod
     def behind(cls, spark: SparkSession, view: str) -> Snapshot:
         """The snapshot that ``view`` shows now."""
-        source = _VIEW_SOURCE.search(_describe(spark, view).get("view_text", ""))
-        if not source:
-            raise ValueError(f"{view} was not published through a warehouse")
-        details = _describe(spark, source[1])
-        layout = Layout(spark.table(view).schema, *details["partition_columns"][1:])
-        return cls(spark, source[1], layout, details.get("table_properties", {}))
+        name = snapshot_name_behind(spark, view)
+        details = _describe(spark, name)
+        own_partitioning = set(details["partition_columns"]) - {_FOLDER_COLUMN}
+        layout = Layout(spark.table(view).schema, next(iter(own_partitioning), None))
+        return cls(name, layout, details.get("table_properties", {}))
 
     @classmethod
     def register(
@@ -90,16 +89,32 @@ class Snapshot:
         if parts:
             clauses = " ".join(_partition_clause(part, layout) for part in parts)
             spark.sql(f"ALTER TABLE {name} ADD {clauses}")
-        return cls(spark, name, layout, properties)
+        return cls(name, layout, properties)
 
     def select(self) -> str:
         """The query of a view that shows this snapshot."""
         return f"SELECT {', '.join(map(quoted, self.layout.schema.names))} FROM {self.name}"
 
 
+def snapshot_name_behind(spark: SparkSession, view: str) -> str:
+    """The name of the snapshot that ``view`` shows now."""
+    source = _VIEW_SOURCE.search(_describe(spark, view).get("view_text", ""))
+    if not source:
+        raise ValueError(f"{view} was not published through a warehouse")
+    return source[1]
+
+
+def list_snapshots(spark: SparkSession, database: str) -> list[str]:
+    """The names of all snapshots in ``database``, in service or not."""
+    listing = spark.sql(f"SHOW TABLES IN {quoted(database)} LIKE 'snapshot_*'").collect()
+    names = (row.tableName for row in listing)
+    return [f"{quoted(database)}.{name}" for name in names if re.fullmatch(_SNAPSHOT_NAME, name)]
+
+
 def list_parts(spark: SparkSession, snapshot_name: str) -> list[Part]:
     """The folders that a snapshot consists of."""
     listing = spark.sql(f"SHOW PARTITIONS {snapshot_name}").collect()
+    # Each row reads "_folder=<escaped path>" or "_folder=<escaped path>/<column>=<value>".
     levels = (row[0].removeprefix(f"{_FOLDER_COLUMN}=").split("/") for row in listing)
     return [Part(unquote(folder), *child) for folder, *child in levels]
 

@@ -2,12 +2,13 @@
 
 A failed overwrite of plain Parquet leaves no rows behind. Every change here writes to a new
 folder first and then switches the table's view over, so readers see the old rows or the new
-ones and a stopped run leaves nothing to repair. A table has one writer at a time.
+ones and a stopped run leaves nothing to repair. A table should have one writer at a time.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import logging
 import re
 import uuid
 from collections.abc import Collection, Sequence
@@ -20,24 +21,30 @@ from pyspark.sql.types import StructType
 from tallyhouse import folders, scratch
 from tallyhouse.folders import NewFolder
 from tallyhouse.warehouse.columns import conform
-from tallyhouse.warehouse.snapshots import Layout, Part, Snapshot, list_parts, literal, quoted
-
+from tallyhouse.warehouse.errors import (
+    ConcurrentChangeError,
+    EmptyResultError,
+    TableExistsError,
+    TableMissingError,
+)
+from tallyhouse.warehouse.snapshots import (
+    Layout,
+    Part,
+    Snapshot,
+    list_parts,
+    list_snapshots,
+    literal,
+    quoted,
+    snapshot_name_behind,
+)
+
+log = logging.getLogger(__name__)
+
+# Properties of a snapshot: the snapshot that it replaced, and each writer's last batch.
 _PREVIOUS = "tallyhouse.previous"
 _BATCH_PREFIX = "tallyhouse.batch."
 
 
-class TableExistsError(ValueError):
-    """The name is taken."""
-
-
-class TableMissingError(LookupError):
-    """There is no table of that name."""
-
-
-class EmptyResultError(ValueError):
-    """A result without rows was offered for publication."""
-
-
 class Batch(NamedTuple):
     """A unit of work that may be delivered again: who writes it, and which one it is."""
 
@@ -46,7 +53,7 @@ class Batch(NamedTuple):
 
 
 class Warehouse:
-    """A catalog database whose tables keep their files under ``root``."""
+    """A catalog database whose tables keep their files under ``root``, a folder of its own."""
 
     def __init__(self, spark: SparkSession, database: str, root: str) -> None:
         self.spark = spark
@@ -64,23 +71,25 @@ class Warehouse:
         return Table(self, _checked_name(name))
 
     def unused_folders(self) -> list[str]:
-        """Folders that no table's current or previous version reads.
+        """The folders of old versions and stopped runs, which no table reads any more.
 
         The library never deletes them. Hand them to a retention job while no load is running.
         """
-        views = self.spark.sql(f"SHOW VIEWS IN {quoted(self.database)}").where("NOT isTemporary")
-        used = set()
-        for view in views.collect():
-            current = Snapshot.behind(self.spark, self.table(view.viewName).full_name)
-            for name in filter(None, [current.name, current.properties.get(_PREVIOUS)]):
-                used.update(part.folder.rpartition("/")[2] for part in list_parts(self.spark, name))
-        names = folders.subfolders(self.spark, self.root)
-        return [f"{self.root}/{name}" for name in names if name not in used]
+        used = {
+            part.folder.rpartition("/")[2]
+            for snapshot_name in list_snapshots(self.spark, self.database)
+            for part in list_parts(self.spark, snapshot_name)
+        }
+        written = filter(NewFolder.could_have_made, folders.subfolders(self.spark, self.root))
+        return [f"{self.root}/{name}" for name in written if name not in used]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A name in a warehouse. SQL users read it as ``database.name``."""
+    """A name in a warehouse. SQL users read it as ``database.name``.
+
+    The methods that change the table return it, so that a ``read`` can follow directly.
+    """
 
     warehouse: Warehouse
     name: str
@@ -88,14 +97,16 @@ class Table:
 
     @property
     def spark(self) -> SparkSession:
+        """The warehouse's session."""
         return self.warehouse.spark
 
     @property
     def full_name(self) -> str:
+        """The name with its database, quoted for use in SQL."""
         return f"{quoted(self.warehouse.database)}.{quoted(self.name)}"
 
     def companion(self, suffix: str) -> Table:
-        """The table that serves this one as its quarantine, state or the like."""
+        """The table ``NAME_suffix``, which serves this one as its quarantine, state or the like."""
         return self.warehouse.table(f"{self.name}_{suffix}")
 
     def exists(self) -> bool:
@@ -107,17 +118,20 @@ class Table:
         return self.spark.table(self.full_name)
 
     def once(self, batch: Batch) -> Table:
-        """This table, set to record ``batch`` with its next change and to ignore a second one."""
+        """This table, set to record ``batch`` with its next change and to ignore a second one.
+
+        The record is part of the same commit as the rows, which makes a retry safe.
+        """
         return dataclasses.replace(self, batch=batch)
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether ``batch`` is the last one that its writer committed here."""
-        return self.exists() and _records(self._current(), batch)
+        return _has_applied(self._current_if_any(), batch)
 
     def declare(self, schema: StructType | str, partition_by: str | None = None) -> Table:
         """Create the table without rows, unless it exists. This does not count as a batch."""
         if not self.exists():
-            self.warehouse.table(self.name)._switch(None, Layout(_parsed(schema), partition_by), [])
+            self._switch(None, Layout(_parsed(schema), partition_by), [])
         return self
 
     def attach(self, path: str, schema: StructType | str) -> Table:
@@ -151,7 +165,7 @@ class Table:
         return self._commit(self._current_if_any(), rows, Layout(rows.schema), allow_empty=False)
 
     def replace(self, rows: DataFrame) -> Table:
-        """Replace all rows, keeping the table's columns and defaults. No rows empty it."""
+        """Replace all rows, keeping the table's columns and defaults. ``rows`` may be empty."""
         current = self._current()
         return self._commit(current, conform(rows, current.layout.schema), current.layout)
 
@@ -164,7 +178,7 @@ class Table:
         current = self._current()
         if values and not current.layout.partition_by:
             raise ValueError(f"{self.full_name} is not partitioned")
-        dropped = {None if value is None else str(value) for value in values}
+        dropped = {_partition_text(value) for value in values}
         kept = [part for part in list_parts(self.spark, current.name) if part.value not in dropped]
         return self._commit(current, conform(rows, current.layout.schema), current.layout, kept)
 
@@ -183,17 +197,19 @@ class Table:
     def rename(self, name: str) -> Table:
         """Give the table another name; fail, changing nothing, if that is taken."""
         renamed = self.warehouse.table(name)
-        self._current()
+        self._require_existing()
         renamed._require_free()
         self.spark.sql(f"ALTER VIEW {self.full_name} RENAME TO {renamed.full_name}")
         return renamed
 
     def drop(self, if_exists: bool = False) -> None:
         """Take the table out of the catalog. Its files become unused folders."""
-        if current := self._current_if_any() if if_exists else self._current():
-            self.spark.sql(f"DROP VIEW {self.full_name}")
-            self._forget(current.name)
-            self._forget(current.properties.get(_PREVIOUS))
+        if if_exists and not self.exists():
+            return
+        current = self._current()
+        self.spark.sql(f"DROP VIEW {self.full_name}")
+        self._forget(current.name)
+        self._forget(current.properties.get(_PREVIOUS))
 
     def _commit(
         self,
@@ -203,44 +219,57 @@ class Table:
         kept: Sequence[Part] = (),
         allow_empty: bool = True,
     ) -> Table:
-        if not (current and self.batch and _records(current, self.batch)):
-            self._switch(current, layout, [*kept, *self._write(rows, layout, allow_empty)])
+        """Make the table consist of the ``kept`` parts of ``current`` and of ``rows``."""
+        if self.batch and _has_applied(current, self.batch):
+            log.info("%s has batch %s already", self.full_name, self.batch.label)
+            return self
+        written = self._write(rows, layout, allow_empty)
+        self._switch(current, layout, [*kept, *written], self.batch)
+        log.info("Committed %s: %d parts written, %d kept", self.full_name, len(written), len(kept))
         return self
 
     def _write(self, rows: DataFrame, layout: Layout, allow_empty: bool) -> list[Part]:
         """Write ``rows`` to a new folder, which is removed again if they fail or are refused."""
         column = layout.partition_by
+        if column:
+            # Rebalancing gathers each partition into full-sized files and splits the large ones.
+            rows = rows.hint("rebalance", column)
         folder = NewFolder(self.spark, self.warehouse.root, self.name)
         try:
-            # Rebalancing gathers each partition into full-sized files and splits the large ones.
-            sized = rows.hint("rebalance", column) if column else rows
-            sized.write.parquet(folder.path, mode="append", partitionBy=column)
+            rows.write.parquet(folder.path, mode="append", partitionBy=column)
             reader = self.spark.read.schema(rows.schema)
             if not allow_empty and reader.parquet(folder.path).isEmpty():
                 raise EmptyResultError(f"The result for {self.full_name} has no rows")
         except Exception:
             folder.remove()
             raise
-        children = folders.subfolders(self.spark, folder.path) if column else [""]
-        return [Part(folder.path, child) for child in children if not child.startswith("_")]
+        if not column:
+            return [Part(folder.path)]
+        children = folders.subfolders(self.spark, folder.path)
+        return [Part(folder.path, child) for child in children if "=" in child]
 
-    def _switch(self, current: Snapshot | None, layout: Layout, parts: Sequence[Part]) -> None:
+    def _switch(
+        self,
+        current: Snapshot | None,
+        layout: Layout,
+        parts: Sequence[Part],
+        batch: Batch | None = None,
+    ) -> None:
         """Put a snapshot of ``parts`` in service, keeping the one before for running readers."""
-        inherited = current.properties.items() if current else []
-        properties = {key: label for key, label in inherited if key.startswith(_BATCH_PREFIX)}
-        if current:
-            properties[_PREVIOUS] = current.name
-        if self.batch:
-            properties[_BATCH_PREFIX + self.batch.writer] = self.batch.label
+        if current and snapshot_name_behind(self.spark, self.full_name) != current.name:
+            raise ConcurrentChangeError(f"{self.full_name} was changed by another writer")
+        properties = _next_properties(current, batch)
         snapshot = Snapshot.register(
             self.spark, self.warehouse.database, self.warehouse.root, layout, parts, properties
         )
-        verb = "ALTER" if current else "CREATE"
-        self.spark.sql(f"{verb} VIEW {self.full_name} AS {snapshot.select()}")
         if current:
+            self.spark.sql(f"ALTER VIEW {self.full_name} AS {snapshot.select()}")
             self._forget(current.properties.get(_PREVIOUS))
+        else:
+            self.spark.sql(f"CREATE VIEW {self.full_name} AS {snapshot.select()}")
 
     def _forget(self, snapshot_name: str | None) -> None:
+        """Remove a snapshot's catalog entry. It is an external table, so its files stay."""
         if snapshot_name:
             self.spark.sql(f"DROP TABLE IF EXISTS {snapshot_name}")
 
@@ -248,17 +277,39 @@ class Table:
         return Snapshot.behind(self.spark, self.full_name) if self.exists() else None
 
     def _current(self) -> Snapshot:
-        if current := self._current_if_any():
-            return current
-        raise TableMissingError(f"There is no table {self.full_name}")
+        self._require_existing()
+        return Snapshot.behind(self.spark, self.full_name)
+
+    def _require_existing(self) -> None:
+        if not self.exists():
+            raise TableMissingError(f"There is no table {self.full_name}")
 
     def _require_free(self) -> None:
         if self.exists():
             raise TableExistsError(f"{self.full_name} exists already")
 
 
-def _records(snapshot: Snapshot, batch: Batch) -> bool:
-    return snapshot.properties.get(_BATCH_PREFIX + batch.writer) == batch.label
+def _next_properties(current: Snapshot | None, batch: Batch | None) -> dict[str, str]:
+    """The properties of the snapshot that follows ``current``."""
+    properties = {}
+    if current:
+        inherited = current.properties.items()
+        properties = {key: label for key, label in inherited if key.startswith(_BATCH_PREFIX)}
+        properties[_PREVIOUS] = current.name
+    if batch:
+        properties[_BATCH_PREFIX + batch.writer] = batch.label
+    return properties
+
+
+def _has_applied(snapshot: Snapshot | None, batch: Batch) -> bool:
+    return bool(snapshot) and snapshot.properties.get(_BATCH_PREFIX + batch.writer) == batch.label
+
+
+def _partition_text(value: object) -> str | None:
+    """A value as Spark spells it in the name of a partition's folder."""
+    if isinstance(value, bool):
+        return str(value).lower()
+    return None if value in (None, "") else str(value)
 
 
 def _parsed(schema: StructType | str) -> StructType:

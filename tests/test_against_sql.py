@@ -2,8 +2,8 @@
 
 import pytest
 
-from tallyhouse.catalog import all_queries
-from tallyhouse.operators.running import MIN_SLICE_ROWS
+from tallyhouse.registry import all_queries
+from tallyhouse.operators.slices import MIN_SLICE_ROWS
 from tallyhouse.sql_files import has_sql, load_sql
 from tallyhouse.warehouse import EmptyResultError
 from tests.support.compare import assert_matches_sql
