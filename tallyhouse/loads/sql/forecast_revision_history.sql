@@ -8,6 +8,7 @@ WITH entries AS (
         lag(temps) OVER (PARTITION BY location_id, forecast_date ORDER BY fetched_at)
 )
 SELECT location_id, forecast_date, fetched_at AS valid_from,
-       lead(fetched_at) OVER (PARTITION BY location_id, forecast_date ORDER BY fetched_at) AS valid_to,
+       lead(fetched_at)
+           OVER (PARTITION BY location_id, forecast_date ORDER BY fetched_at) AS valid_to,
        temps[1] AS day_temp, temps[2] AS min_temp, temps[3] AS max_temp
 FROM changes

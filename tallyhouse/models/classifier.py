@@ -12,6 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse import scratch
+
 # Categories are hashed, so the model's size is fixed and unseen ones can be scored.
 HASHED_FEATURES = 4_096
 # Numeric features are logarithms and shares, so training loses nothing at this precision.
@@ -42,7 +44,9 @@ class Classifier:
 
         encoders = self._encoders()
         regression = LogisticRegression(weightCol="count", regParam=self.regularization, tol=1e-4)
-        fitted = regression.fit(PipelineModel(encoders).transform(weighted))
+        with scratch.cleanup():
+            training = PipelineModel(encoders).transform(scratch.materialize(weighted))
+            fitted = regression.fit(training)
         PipelineModel([*encoders, fitted]).save(path)
 
     def score(self, rows: DataFrame, path: str) -> DataFrame:

@@ -34,7 +34,8 @@ def fit_segments(users: DataFrame, model_path: str, segments: int = 5) -> None:
     pipeline = Pipeline(
         stages=[
             StandardScaler(inputCol="point", outputCol="features"),
-            KMeans(k=segments, seed=1, maxIter=50, tol=0.01, predictionCol="segment"),
+            # The block solver fails when there are fewer distinct points than segments.
+            KMeans(k=segments, solver="row", seed=1, maxIter=50, tol=0.01, predictionCol="segment"),
         ]
     )
     pipeline.fit(_with_point(users)).save(model_path)

@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
     while True:
-        links = scratch.materialize(_contract_batches(links.distinct()))
+        links = scratch.materialize(_flatten_batches(links.distinct()))
         if _are_stars(links):
             return links
         links = _small_star(_large_star(links))
@@ -59,11 +59,11 @@ def _are_stars(links: DataFrame) -> bool:
     return roles.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
 
 
-def _contract_batches(links: DataFrame) -> DataFrame:
+def _flatten_batches(links: DataFrame) -> DataFrame:
     """Flatten whatever is connected within each Arrow batch, which saves whole passes."""
 
     # Defined in here so that it is shipped by value and executors need not install the library.
-    def contract(batches):
+    def flatten(batches):
         for batch in batches:
             # Nodes are numbered in the order of their ids; ``ends`` holds each link's two numbers.
             ids, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
@@ -77,4 +77,4 @@ def _contract_batches(links: DataFrame) -> DataFrame:
             has_root = root != np.arange(len(ids))
             yield pa.record_batch({"node": ids[has_root], "root": ids[root[has_root]]})
 
-    return links.mapInArrow(contract, "node bigint, root bigint")
+    return links.mapInArrow(flatten, "node bigint, root bigint")

@@ -1,13 +1,56 @@
-"""Equi-joins that stay parallel when one key holds much of the data."""
+"""Equi-joins that stay parallel when one key holds much of the data.
+
+* ``join_salted`` is for stored logs. It looks for hot keys first and spreads them by hand, since
+  Spark measures skew in compressed bytes and so overlooks a key whose rows are copies.
+* ``join_skewed`` is for computed rows, which are costly to look at twice and are mostly distinct.
+  It only makes sure that Spark's own skew handling applies.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.rows import present
+from tallyhouse.operators.hot_keys import find_hot_keys
+from tallyhouse.operators.rows import among, present, row_hash
+
+MAX_SALTS = 4_096
+
+
+def join_salted(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot_left: Mapping[object, int] | None = None,
+    hot_right: Mapping[object, int] | None = None,
+) -> DataFrame:
+    """Like ``left.join(right, key, how)``, with the rows of each hot key spread over many tasks.
+
+    A hot key's rows are dealt out among several salts, and its partners on the other side are
+    repeated once per salt. Without hot keys this is a plain join.
+
+    ``hot_left`` and ``hot_right`` come from ``find_hot_keys``. By default the left side is probed
+    now, and the right one is taken to have been reduced to a few rows per key. Only an inner or
+    a left join can spread the right side.
+    """
+    if hot_right and how not in ("inner", "left"):
+        raise ValueError(f"Reduce the right side of a {how} join to its distinct keys instead")
+    hot_left = find_hot_keys(left, key) if hot_left is None else hot_left
+    hot_right = {value: caught for value, caught in (hot_right or {}).items() if value is not None}
+    if not hot_left and not hot_right:
+        return left.join(right, key, how)
+
+    salts = ["_left_salt", "_right_salt"]
+    left, right = _spread(left, right, key, hot_left, salts[0])
+    right, left = _spread(right.withColumn("_matched", F.lit(True)), left, key, hot_right, salts[1])
+    joined = join_skewed(left, right, [key, *salts], how)
+    if hot_right and how == "left":
+        # These keys do have partners, even where one of their salts has none.
+        joined = joined.where(present("_matched") | ~among(key, hot_right))
+    return joined.select(key, *joined.drop(key, "_matched", *salts).columns)
 
 
 def join_skewed(
@@ -21,27 +64,47 @@ def join_skewed(
 
     Adaptive execution splits an oversized join partition only if both inputs come straight from
     a shuffle and nothing downstream relies on the join's partitioning. An aggregate or a second
-    join on the same key, just before or after, silently turns that off. A null-safe comparison
-    is partitioned differently from the bare key, so this join always has shuffles of its own
-    and can always be split. A side that Spark measures as small is still broadcast.
+    join on the same key, just before or after, silently turns that off. This join therefore has
+    one more key, a tag that every row shares. No neighbouring step is partitioned by it, so the
+    join gets shuffles of its own. A side that Spark measures as small is still broadcast.
 
     ``how`` is 'inner', 'left', 'semi' or 'anti'. Except in an inner join only the left side can
-    be split, so reduce the right one first. Null keys match nothing, as in a plain join.
-    ``condition`` is a further test that a pair of rows must pass.
+    be split, so reduce the right one first. ``condition`` is a further test for a pair of rows.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"Unsupported join type: {how}")
     keys = [on] if isinstance(on, str) else list(on)
     right_keys = {key: f"_right_{key}" for key in keys}
-    right = right.where(present(*keys)).withColumnsRenamed(right_keys)
-    if how in ("inner", "semi"):
-        left = left.where(present(*keys))
-    tests = [F.col(key).eqNullSafe(F.col(right_key)) for key, right_key in right_keys.items()]
+    tests = [F.col(key) == F.col(right_key) for key, right_key in right_keys.items()]
+    # Joins of the same left side get the same tag, and so share one shuffle of that side.
+    tag = str(left.semanticHash())
+    tests.append(_tag_key(keys[0], tag) == _tag_key(right_keys[keys[0]], tag))
     if condition is not None:
         tests.append(condition)
-    return left.join(right, tests, how).drop(*right_keys.values())
+    return left.join(right.withColumnsRenamed(right_keys), tests, how).drop(*right_keys.values())
 
 
 def rows_matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` occurs in ``others``. Either side may have a hot key."""
-    return join_skewed(rows, others.select(key).distinct(), key, "semi")
+    """The stored ``rows`` whose ``key`` occurs in ``others``. Either side may have a hot key."""
+    return join_salted(rows, others.select(key).distinct(), key, "semi")
+
+
+def _spread(
+    rows: DataFrame, partners: DataFrame, key: str, hot: Mapping[object, int], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each of ``rows`` one ``salt``, and each of their ``partners`` all that its key has."""
+    if not hot:
+        return rows.withColumn(salt, F.lit(0)), partners.withColumn(salt, F.lit(0))
+    is_hot = among(key, hot)
+    salt_count = F.when(is_hot, min(max(hot.values()), MAX_SALTS)).otherwise(1)
+    # In a fixed order, the rows get the same salts when a lost task is run again.
+    ordered = rows.sortWithinPartitions(F.when(is_hot, row_hash(rows.columns)))
+    return (
+        ordered.withColumn(salt, F.pmod(F.hash(F.monotonically_increasing_id()), salt_count)),
+        partners.withColumn(salt, F.explode(F.sequence(F.lit(0), salt_count - 1))),
+    )
+
+
+def _tag_key(key: str, tag: str) -> Column:
+    """The tag as an expression of the key, since the optimizer would drop a bare constant."""
+    return F.when(F.col(key).isNotNull(), tag).otherwise("")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.rows import stack
+from tallyhouse.operators.rows import row_hash, stack
 
 
 def replica_diff(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
@@ -54,10 +54,8 @@ def replica_checksums(source: DataFrame, copy: DataFrame, period: Column) -> Dat
     scans both tables but shuffles only one row per period and task. Run ``replica_diff`` on the
     periods that it flags.
     """
-    # The hash passes over nulls, so their positions are hashed as well.
-    row_hash = F.xxhash64(*source.columns, *(F.isnull(column) for column in source.columns))
     sign = F.when(F.col("_in_source"), 1).otherwise(-1)
-    hashes_cancel = F.sum(sign * row_hash.cast("decimal(20, 0)")) == 0
+    hashes_cancel = F.sum(sign * row_hash(source.columns).cast("decimal(20, 0)")) == 0
     return (
         _side_by_side(source, copy)
         .groupBy(period)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import and_
 
@@ -32,6 +32,11 @@ def among(column: str, values: Collection[object]) -> Column:
     )
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of the columns. Spark's own skips nulls, so their positions are added."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is computed once per row however many later filters use it.
 

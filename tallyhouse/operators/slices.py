@@ -14,15 +14,12 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import scratch
+from tallyhouse.operators.hot_keys import PROBES_PER_HOT_KEY, hot_key_rows
 
 SLICE = "_slice"
-# Session setting: groups of about this many rows or fewer are never cut.
-MIN_SLICE_ROWS = "spark.tallyhouse.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
 # Slices grow with the input so that there are never many more cuts than this.
 MAX_CUTS = 16_384
 
-_PROBES_PER_SLICE = 20
 # Cuts travel as JSON, which makes one plan constant of any number of them, of any type.
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -58,15 +55,14 @@ def slice_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Col
 def _choose_cuts(rows: DataFrame, group_hash: Column, position: Column) -> list[Row]:
     """Evenly spaced positions inside the large groups.
 
-    The probe holds about ``MAX_CUTS * _PROBES_PER_SLICE`` rows at most, whatever the size of the
+    The probe holds about ``MAX_CUTS * PROBES_PER_HOT_KEY`` rows at most, whatever the size of the
     input. A small group gets too few of them to be cut.
     """
     row_count = rows.count()
-    least = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(least, row_count // MAX_CUTS)
+    slice_rows = max(hot_key_rows(rows.sparkSession), row_count // MAX_CUTS)
     if row_count <= slice_rows:
         return []
-    spacing = min(_PROBES_PER_SLICE, slice_rows)
+    spacing = min(PROBES_PER_HOT_KEY, slice_rows)
     probe_number = F.row_number().over(Window.partitionBy("group_hash").orderBy("position"))
     return (
         rows.select(group_hash.alias("group_hash"), position.alias("position"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import MICROS_PER_SECOND, epoch_micros
 from tallyhouse.functions.numbers import quotient
-from tallyhouse.operators.joins import join_skewed
+from tallyhouse.operators.hot_keys import find_hot_keys
+from tallyhouse.operators.joins import join_salted
 from tallyhouse.operators.rows import present
 from tallyhouse.operators.running import group_sum, running_sum, with_running
 from tallyhouse.plans.sessions import RESOLVED_ORDER, logged_order, resolved_sessions
@@ -35,7 +36,7 @@ def outermost_rows(sessions: DataFrame, times: DataFrame) -> DataFrame:
     spans = times.groupBy("sessionid").agg(
         F.min("ts").alias("first_ts"), F.when(~untimed, F.max("ts")).alias("last_ts")
     )
-    rows = join_skewed(sessions.where(present("userid")), spans, "sessionid")
+    rows = join_salted(sessions.where(present("userid")), spans, "sessionid")
     both_ends = {
         f"{end}_{column}": F.col(column)
         for end in ("first", "last")
@@ -70,7 +71,7 @@ def session_sequence(sessions: DataFrame, times: DataFrame) -> DataFrame:
     numbers, and the rows without a user are numbered as one user's.
     """
     numbered = with_running(
-        join_skewed(sessions, times, "sessionid"),
+        join_salted(sessions, times, "sessionid", hot_right=find_hot_keys(times, "sessionid")),
         ["userid"],
         logged_order(),
         {"seq_asc": running_sum(F.lit(1)), "rows": group_sum(F.lit(1))},

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_number, month_start
 from tallyhouse.functions.numbers import quotient, total
-from tallyhouse.operators.joins import join_skewed
+from tallyhouse.operators.joins import join_salted
 from tallyhouse.operators.rows import present
 from tallyhouse.operators.running import group_sum, running_sum, with_running
 from tallyhouse.plans.sessions import gross_revenue, monthly_sessions, resolved_sessions
@@ -17,7 +17,7 @@ def gross_revenue_per_user(sessions: DataFrame, payments: DataFrame) -> DataFram
     """Every user's gross revenue as logged, 0 included. Rows without a user count as one user."""
     paid = payments.groupBy("sessionid").agg(gross_revenue())
     return (
-        join_skewed(sessions, paid, "sessionid", "left")
+        join_salted(sessions, paid, "sessionid", "left")
         .groupBy("userid")
         .agg(total("gross_revenue").alias("gross_revenue"))
     )

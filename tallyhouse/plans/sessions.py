@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_start
 from tallyhouse.functions.numbers import or_zero, total
-from tallyhouse.operators.joins import join_skewed
+from tallyhouse.operators.hot_keys import find_hot_keys
+from tallyhouse.operators.joins import join_salted
 from tallyhouse.operators.rows import present, stack
 
 # The order of a user's resolved sessions.
@@ -42,7 +43,7 @@ def logged_order() -> list[Column]:
 
 def with_periods(sessions: DataFrame, times: DataFrame, period: Column) -> DataFrame:
     """Each row of ``sessions`` once per distinct ``period``, such as the month, of its times."""
-    return join_skewed(sessions, times.select("sessionid", period).distinct(), "sessionid")
+    return join_salted(sessions, times.select("sessionid", period).distinct(), "sessionid")
 
 
 def user_activity(sessions: DataFrame, times: DataFrame, period: Column) -> DataFrame:
@@ -68,7 +69,7 @@ def monthly_sessions(sessions: DataFrame, times: DataFrame, payments: DataFrame)
         (F.col("count") * or_zero("gross_revenue")).alias("gross_revenue"),
         (F.col("count") * or_zero("net_revenue")).alias("net_revenue"),
     )
-    return join_skewed(sessions, facts, "sessionid")
+    return join_salted(sessions, facts, "sessionid")
 
 
 def session_facts(sessions: DataFrame, times: DataFrame, payments: DataFrame) -> DataFrame:
@@ -77,12 +78,13 @@ def session_facts(sessions: DataFrame, times: DataFrame, payments: DataFrame) ->
     Every row of ``sessions`` appears once per time and payment of its session, or once per time
     if the session has no payment.
     """
-    # Spark cannot split the right side of an outer join, so paid sessions get an inner join.
-    # Both joins filter ``times`` alike and therefore share one shuffle of it.
-    times = times.where(present("sessionid"))
-    paid = join_skewed(times, payments, "sessionid").withColumn("paid", F.lit(True))
-    unpaid = join_skewed(times, payments.select("sessionid").distinct(), "sessionid", "anti")
-    return join_skewed(sessions, stack(paid, unpaid), "sessionid").select(
+    hot_sessions, hot_times, hot_payments = (
+        find_hot_keys(table, "sessionid") for table in (sessions, times, payments)
+    )
+    timed = join_salted(sessions, times, "sessionid", "inner", hot_sessions, hot_times)
+    paid = payments.withColumn("paid", F.lit(True))
+    facts = join_salted(timed, paid, "sessionid", "left", hot_sessions | hot_times, hot_payments)
+    return facts.select(
         "sessionid",
         "userid",
         "channel",

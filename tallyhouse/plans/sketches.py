@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse import scratch
 from tallyhouse.functions.dates import month_label, month_start
-from tallyhouse.operators.joins import join_skewed
+from tallyhouse.operators.hot_keys import find_hot_keys
+from tallyhouse.operators.joins import join_salted
 from tallyhouse.operators.rows import present
 from tallyhouse.plans.channels import grain
 from tallyhouse.plans.sessions import user_activity
@@ -78,12 +79,14 @@ def approx_amount_quantiles(sessions: DataFrame, payments: DataFrame) -> DataFra
     The sketch keeps 64-bit integers, so each estimate is an amount that was really paid.
     """
     channels = sessions.where(present("channel")).select("sessionid", "channel").distinct()
+    amounts = payments.where(present("amount"))
+    hot_sessions, hot_payments = (find_hot_keys(rows, "sessionid") for rows in (sessions, amounts))
     estimates = F.kll_sketch_get_quantile_bigint(
         F.kll_sketch_agg_bigint("amount", QUANTILE_WIDTH), F.lit(list(QUANTILES.values()))
     )
     named = (F.col("estimates")[number].alias(name) for number, name in enumerate(QUANTILES))
     return (
-        join_skewed(channels, payments.where(present("amount")), "sessionid")
+        join_salted(channels, amounts, "sessionid", "inner", hot_sessions, hot_payments)
         .groupBy("channel")
         .agg(F.count("*").alias("payments"), estimates.alias("estimates"))
         .select("channel", "payments", *named)

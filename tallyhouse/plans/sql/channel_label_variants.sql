@@ -6,7 +6,8 @@ WITH cleaned AS (
 )
 SELECT clean_channel,
        count(DISTINCT channel) AS spellings,
-       first(channel ORDER BY label_rows DESC, channel) FILTER (channel IS NOT NULL) AS main_spelling,
+       first(channel ORDER BY label_rows DESC, channel)
+           FILTER (channel IS NOT NULL) AS main_spelling,
        count(*) AS session_rows,
        count(DISTINCT userid) AS unique_users
 FROM cleaned

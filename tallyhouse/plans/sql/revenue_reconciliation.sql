@@ -1,6 +1,7 @@
 WITH payments AS (
     SELECT refunded, coalesce(amount, 0) AS amount,
-           (SELECT count(*) FROM user_session_channel s WHERE s.sessionid = t.sessionid) AS listings,
+           (SELECT count(*) FROM user_session_channel s
+            WHERE s.sessionid = t.sessionid) AS listings,
            (SELECT count(channel) FROM user_session_channel s WHERE s.sessionid = t.sessionid) AS a,
            (SELECT count(ts) FROM session_timestamp s WHERE s.sessionid = t.sessionid) AS b
     FROM session_transaction t

@@ -23,6 +23,7 @@ SELECT table_name,
        count(DISTINCT sessionid) FILTER (versions > 1) AS conflicting_ids,
        coalesce(sum(copies) FILTER (sessionid IS NOT NULL AND matched IS NOT TRUE), 0)::BIGINT
            AS unmatched_rows
-FROM (VALUES ('user_session_channel'), ('session_timestamp'), ('session_transaction')) t (table_name)
+FROM (VALUES ('user_session_channel'), ('session_timestamp'), ('session_transaction'))
+     AS t (table_name)
 LEFT JOIN versioned USING (table_name)
 GROUP BY table_name

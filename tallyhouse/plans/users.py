@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import join_skewed
+from tallyhouse.operators.joins import join_salted, join_skewed
 from tallyhouse.operators.rows import present
 from tallyhouse.plans.activity import active_months
 from tallyhouse.plans.sessions import resolved_sessions
@@ -82,7 +82,7 @@ def _link_accounts(sessions: DataFrame) -> DataFrame:
         .agg(F.min("userid").alias("least"), F.max("userid").alias("greatest"))
         .where(F.col("least") < F.col("greatest"))
     )
-    links = join_skewed(sessions, shared, "sessionid").select("userid", "least")
+    links = join_salted(sessions, shared, "sessionid").select("userid", "least")
     return connected_components(links).toDF("userid", "group_id")
 
 

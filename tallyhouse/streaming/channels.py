@@ -15,7 +15,7 @@ from tallyhouse.operators.joins import rows_matching
 from tallyhouse.operators.rows import present, stack
 from tallyhouse.plans.channels import summarize_user_totals, user_totals
 from tallyhouse.plans.sessions import monthly_sessions
-from tallyhouse.sources.tables import PAYMENTS, SESSION_LOG
+from tallyhouse.sources.tables import SESSION_LOG
 from tallyhouse.streaming.batches import drain
 from tallyhouse.streaming.months import update_months
 from tallyhouse.warehouse import Batch, Table
@@ -55,20 +55,16 @@ def keep_channel_summary(
 
 
 def _changes(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    """What the ``new`` rows of the log add to the per-user totals."""
+    """What the ``new`` rows of the log add to the per-user totals.
+
+    Each of their sessions is counted as two: as it stands now, and as it stood before with its
+    amounts negated. That takes back the earlier revenue, and counting a user again is harmless.
+    """
     related = scratch.materialize(rows_matching(earlier, new, "sessionid"))
-    # Counting a user again is harmless. Only revenue must be taken back, and it needs a payment.
-    with_revenue = rows_matching(related, _rows_of(related, PAYMENTS.name), "sessionid")
-    taken_back = _contributions(with_revenue).withColumns(
-        {column: -F.col(column) for column in ("gross_revenue", "net_revenue")}
+    now = stack(related, new).withColumn("sessionid", F.concat("sessionid", F.lit("+")))
+    before = related.withColumns(
+        {"sessionid": F.concat("sessionid", F.lit("-")), "amount": -F.col("amount")}
     )
-    return user_totals(stack(_contributions(stack(related, new)), taken_back))
-
-
-def _contributions(log: DataFrame) -> DataFrame:
-    tables = (_rows_of(log, table.name).select(table.columns) for table in SESSION_LOG)
-    return monthly_sessions(*tables).where(present("month", "channel"))
-
-
-def _rows_of(log: DataFrame, table_name: str) -> DataFrame:
-    return log.where(F.col("origin") == table_name)
+    both = stack(now, before)
+    tables = (both.where(F.col("origin") == each.name).select(each.columns) for each in SESSION_LOG)
+    return user_totals(monthly_sessions(*tables).where(present("month", "channel")))

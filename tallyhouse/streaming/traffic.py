@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse import scratch
 from tallyhouse.functions.dates import hour_start
 from tallyhouse.functions.numbers import total
-from tallyhouse.operators.joins import join_skewed
+from tallyhouse.operators.joins import join_salted
 from tallyhouse.operators.rows import present, stack
 from tallyhouse.streaming.batches import drain
 from tallyhouse.warehouse import Batch, Table
@@ -65,7 +65,7 @@ def _with_channels(times: DataFrame, sessions: DataFrame, is_late: Column) -> Da
     """The joined rows with their hour. Only the late ones keep their session id and time."""
     copies = times.groupBy("sessionid", "ts").agg(F.count("*").alias("session_rows"))
     return (
-        join_skewed(sessions.select("sessionid", "channel"), copies, "sessionid")
+        join_salted(sessions.select("sessionid", "channel"), copies, "sessionid")
         .withColumn("hour_start", hour_start("ts"))
         .withColumns({column: F.when(is_late, F.col(column)) for column in ("sessionid", "ts")})
     )

@@ -1,19 +1,3 @@
-from tests.support.fixtures import (
-    awkward_dir,
-    configure,
-    empty_dir,
-    large_sample_dir,
-    sample_dir,
-    spark,
-    warehouse,
-)
+from tests.support.fixtures import awkward_dir, configure, empty_dir, sample_dir, spark, warehouse
 
-__all__ = [
-    "awkward_dir",
-    "configure",
-    "empty_dir",
-    "large_sample_dir",
-    "sample_dir",
-    "spark",
-    "warehouse",
-]
+__all__ = ["awkward_dir", "configure", "empty_dir", "sample_dir", "spark", "warehouse"]

@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 from tallyhouse.sources import tables
 
 HOT_USER = 5_000_000_000
-CHANNELS = [None, "", "search", "Search", " search", "social", "café", "café", "뉴스", "😀", "ﬁ"]
+CHANNELS = [None, "", "search", "Search", " search", "social", "café", "cafe\u0301", "뉴스", "😀", "ﬁ"]
 FEEDBACK = [
     None,
     "",
@@ -134,13 +134,14 @@ def _record(rng, answer):
     fields = [field(value) for value in answer]
     if rng.random() < 0.5:
         fields[rng.randrange(5)] = rng.choice(odd_fields)
-    return rng.choices([",".join(fields), ",".join(fields[:4]), ",,,,", " ", ""], [40, 1, 1, 1, 1])[0]
+    shapes = [",".join(fields), ",".join(fields[:4]), ",,,,", " ", ""]
+    return rng.choices(shapes, [40, 1, 1, 1, 1])[0]
 
 
 def _names(rng):
     good = ["Ada,F", "ada,F", "Ada,M", " Ada,F", "O'Neil,M", '"Q",F', "#x,\\", "Sam,", ",", ""]
     bad = [" ", "no comma", "a,b,c", '"a,b",F']
-    headers = ["name,gender", "﻿name,gender", "﻿", "", "one field"]
+    headers = ["name,gender", "\ufeffname,gender", "\ufeff", "", "one field"]
     lines = []
     for week in range(9):
         pool = rng.sample(good, 5) + ([rng.choice(bad)] if rng.random() < 0.35 else [])

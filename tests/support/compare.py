@@ -3,6 +3,7 @@
 import math
 
 import duckdb
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.tables import ALL_TABLES
 
@@ -42,6 +43,12 @@ def final_plan(result):
     return plan.rpartition("== Initial Plan ==")[0] or plan
 
 
+def largest_task_share(result):
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = [size for _, size in rows_of(result.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
+
+
 def _same(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)

@@ -9,10 +9,18 @@ from tallyhouse.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
+# On small inputs, nearly all of the time goes into planning and compiling.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_QUICK_PLANNING = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone whose daylight saving skips midnight, so that zone shifts show."""
+    derby_log = f"-Dderby.stream.error.file={tmp_path_factory.mktemp('derby')}/derby.log"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -21,6 +29,9 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "America/Havana")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.driver.extraJavaOptions", f"{_QUICK_JVM} {derby_log}")
+        .config(map=_QUICK_PLANNING)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -56,12 +67,6 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def large_sample_dir():
-    """Realistic tables with about 150,000 sessions."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-
-
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """Small tables that consist mostly of nulls, ties, repeats, hot keys and boundary values."""

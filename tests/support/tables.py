@@ -1,12 +1,15 @@
 """Build DataFrames and Parquet files from rows given as tuples."""
 
+import json
 import uuid
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.sources.tables import ALL_TABLES
+from tallyhouse.sources.tables import ALL_TABLES, RESPONSES
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -31,7 +34,8 @@ def arrow_table(schema, rows):
 
 def frame(spark, schema, rows):
     """A DataFrame of ``rows``; the schema is text or an input table."""
-    return spark.createDataFrame(arrow_table(getattr(schema, "schema", schema), rows))
+    schema = getattr(schema, "schema", schema)
+    return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
 def write_tables(folder, rows_by_table):
@@ -42,6 +46,27 @@ def write_tables(folder, rows_by_table):
 
 
 def add_file(folder, table, rows):
-    """Let one more Parquet file of an input table arrive in ``folder``."""
-    Path(folder).mkdir(exist_ok=True)
-    pq.write_table(arrow_table(table.schema, rows), f"{folder}/{uuid.uuid4().hex}.parquet")
+    """Let one more file of an input table arrive in ``folder``, in that table's format."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    file = Path(folder, uuid.uuid4().hex)
+    if table == RESPONSES:
+        documents = (dict(zip(table.columns, row)) for row in rows)
+        lines = (json.dumps(each, default=lambda time: time.isoformat()) for each in documents)
+        file.with_suffix(".json").write_text("\n".join(lines))
+    else:
+        pq.write_table(arrow_table(table.schema, rows), file.with_suffix(".parquet"))
+
+
+def failing(rows):
+    """``rows``, followed by a copy of them that raises an error when a job reaches it."""
+    never = F.when(F.rand() < 2, F.raise_error("made to fail")).cast("boolean")
+    return rows.union(rows.repartition(1).where(never))
+
+
+def write_files(folder, texts_by_path):
+    """Write text files at paths relative to ``folder``, and return the folder."""
+    for path, text in texts_by_path.items():
+        file = Path(folder, path)
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(text, encoding="utf-8")
+    return str(folder)

@@ -3,15 +3,13 @@
 import pytest
 
 from tallyhouse.registry import all_queries
-from tallyhouse.operators.slices import MIN_SLICE_ROWS
 from tallyhouse.sql_files import has_sql, load_sql
 from tallyhouse.warehouse import EmptyResultError
 from tests.support.compare import assert_matches_sql
+from tests.support.settings import AS_AT_SCALE
 
 QUERIES = {name: query for name, query in all_queries().items() if has_sql(name)}
 REFUSE_EMPTY_RESULTS = {"nps_summary_refresh", "user_profile_table"}
-# What a large input would bring about: shuffle joins, and groups that are cut into slices.
-AS_AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SLICE_ROWS: "3"}
 
 
 @pytest.mark.parametrize("name", QUERIES)
