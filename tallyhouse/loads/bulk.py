@@ -14,6 +14,9 @@ from tallyhouse.operators.csv_records import parse_records
 from tallyhouse.sources.csv_exports import export_csv, read_csv
 from tallyhouse.warehouse import Table
 
+# Staged files are read record by record, so each may be as large as a task's share of the work.
+_STAGED_RECORDS_PER_FILE = 2_000_000
+
 
 class BadRecordError(ValueError):
     """A strict load met a record that does not fit the target."""
@@ -58,7 +61,7 @@ def replicate(source: DataFrame, stage_root: str, target: Table) -> None:
 
     The export is cleared when the load ends. One left by a stopped run is never read again.
     """
-    export = export_csv(source, stage_root)
+    export = export_csv(source, stage_root, _STAGED_RECORDS_PER_FILE)
     try:
         schema = target.declare(source.schema).read().schema
         target.replace(read_csv(target.spark, export.path, schema))

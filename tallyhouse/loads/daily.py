@@ -11,12 +11,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import scratch
 from tallyhouse.loads import bulk, forecasts, nps
+from tallyhouse.operators.rows import stack
 from tallyhouse.sources.jdbc import JdbcTable
 from tallyhouse.sources.saved_responses import read_saved_responses
-from tallyhouse.sources.tables import ANSWERS
 from tallyhouse.warehouse import Batch, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,6 +38,10 @@ class DailyInputs:
     """The operational table of answers: in a database, or as a Parquet path."""
     stage_root: str | None = None
     """The folder through which CSV exports pass; scratch space by default."""
+    zone: str = "UTC"
+    """The time zone in which forecasts are dated."""
+    strict: bool = False
+    """Whether an unsound response fails its job, and is not just set aside."""
 
     def read_responses(self, spark: SparkSession) -> DataFrame:
         """All saved weather responses."""
@@ -44,14 +49,6 @@ class DailyInputs:
             raise ValueError("No folder of weather responses was given")
         return read_saved_responses(spark, self.responses)
 
-    def read_answers(self, spark: SparkSession) -> DataFrame:
-        """All rows of the operational table."""
-        if not self.answers:
-            raise ValueError("No source of answers was given")
-        if isinstance(self.answers, JdbcTable):
-            return self.answers.read(spark)
-        return spark.read.schema(ANSWERS.schema).parquet(self.answers)
-
 
 @dataclass
 class JobReport:
@@ -65,16 +62,16 @@ class JobReport:
 
 
 def _refresh_outlook(inputs: DailyInputs, target: Table) -> None:
-    forecasts.full_refresh(inputs.read_responses(target.spark), target)
+    forecasts.full_refresh(inputs.read_responses(target.spark), target, inputs.zone, inputs.strict)
 
 
 def _merge_forecasts(inputs: DailyInputs, target: Table) -> None:
-    forecasts.incremental(inputs.read_responses(target.spark), target)
+    forecasts.incremental(inputs.read_responses(target.spark), target, inputs.zone, inputs.strict)
 
 
 def _copy_answers(inputs: DailyInputs, target: Table) -> None:
     stage_root = inputs.stage_root or scratch.new_folder(target.spark, "stage")
-    bulk.replicate(inputs.read_answers(target.spark), stage_root, target)
+    bulk.replicate(nps.read_answers(target.spark, inputs.answers), stage_root, target)
 
 
 def _publish_scores(inputs: DailyInputs, target: Table) -> None:
@@ -101,6 +98,13 @@ def run_daily_loads(
     return [_run_job(job, inputs, warehouse, Batch("daily", run_label)) for job in jobs]
 
 
+def stored_row_counts(warehouse: Warehouse) -> DataFrame:
+    """``(table_name, row_count)`` for each of the tables that the daily loads write."""
+    tables = [warehouse.table(name) for steps in JOBS.values() for name in steps]
+    counts = (table.read().agg(F.lit(table.name), F.count("*")) for table in tables)
+    return stack(*(count.toDF("table_name", "row_count") for count in counts))
+
+
 def _run_job(job: str, inputs: DailyInputs, warehouse: Warehouse, run: Batch) -> JobReport:
     report = JobReport(job)
     for name, step in JOBS[job].items():

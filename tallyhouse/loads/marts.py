@@ -1,16 +1,29 @@
-"""Store the session reports that other jobs and dashboards read as tables."""
+"""Store the reports that other jobs and dashboards read as tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallyhouse import scratch
 from tallyhouse.functions.dates import month_label
+from tallyhouse.models.trends import forecast_bias
 from tallyhouse.plans.channels import channel_monthly_summary
-from tallyhouse.plans.sessions import session_facts
+from tallyhouse.plans.forecasts import revision_history
+from tallyhouse.plans.sessions import clean_sessions, resolved_sessions, session_facts
 from tallyhouse.plans.sketches import daily_user_sketches
-from tallyhouse.sources.tables import SESSION_LOG
+from tallyhouse.plans.users import user_profiles
+from tallyhouse.sources.tables import (
+    ANSWERS,
+    RESPONSES,
+    SESSION_LOG,
+    SESSIONS,
+    TIMES,
+    InputTable,
+    read_tables,
+)
 from tallyhouse.warehouse import Table
 
 
@@ -20,6 +33,13 @@ def create_channel_summary(source_database: str, target: Table) -> None:
     target.create(channel_monthly_summary(*inputs))
 
 
+def publish_channel_summary(
+    sessions: DataFrame, times: DataFrame, payments: DataFrame, target: Table
+) -> None:
+    """Put a fresh channel summary in the place of the last one, unless it has no rows."""
+    target.publish(channel_monthly_summary(sessions, times, payments))
+
+
 def rebuild_session_facts(
     sessions: DataFrame, times: DataFrame, payments: DataFrame, target: Table
 ) -> None:
@@ -35,7 +55,55 @@ def refresh_session_facts(
     target.replace_partitions(session_facts(sessions, in_months, payments), months)
 
 
+def rebuild_clean_sessions(
+    sessions: DataFrame, times: DataFrame, payments: DataFrame, target: Table
+) -> None:
+    """Store one row per session, so that joins with the table cannot multiply revenue."""
+    target.rebuild(clean_sessions(sessions, times, payments))
+
+
+def publish_user_profiles(
+    sessions: DataFrame, times: DataFrame, payments: DataFrame, answers: DataFrame, target: Table
+) -> None:
+    """Store one row per user, unless there are none."""
+    target.publish(user_profiles(resolved_sessions(sessions, times, payments), answers))
+
+
 def add_user_sketches(sessions: DataFrame, times: DataFrame, target: Table) -> None:
     """Append the daily user sketches of these sessions. Overlapping loads count no user twice."""
     sketches = daily_user_sketches(sessions, times)
     target.declare(sketches.schema).append(sketches)
+
+
+def rebuild_forecast_revisions(responses: DataFrame, target: Table) -> None:
+    """Store every version of each forecast with the period in which it was current."""
+    target.rebuild(revision_history(responses))
+
+
+def rebuild_forecast_bias(responses: DataFrame, target: Table) -> None:
+    """Store the coefficients with which each place's later forecasts can be corrected."""
+    target.rebuild(forecast_bias(responses))
+
+
+@dataclass(frozen=True)
+class Mart:
+    """A function of its ``inputs`` and a target."""
+
+    function: Callable[..., None]
+    inputs: tuple[InputTable, ...]
+
+    @scratch.cleanup()
+    def build(self, data_dir: str, target: Table) -> None:
+        """Fill the target from the tables in ``data_dir``."""
+        self.function(*read_tables(target.spark, data_dir, *self.inputs), target)
+
+
+MARTS = {
+    "channel_summary": Mart(publish_channel_summary, SESSION_LOG),
+    "session_facts": Mart(rebuild_session_facts, SESSION_LOG),
+    "clean_sessions": Mart(rebuild_clean_sessions, SESSION_LOG),
+    "user_profiles": Mart(publish_user_profiles, (*SESSION_LOG, ANSWERS)),
+    "user_sketches": Mart(add_user_sketches, (SESSIONS, TIMES)),
+    "forecast_revisions": Mart(rebuild_forecast_revisions, (RESPONSES,)),
+    "forecast_bias": Mart(rebuild_forecast_bias, (RESPONSES,)),
+}

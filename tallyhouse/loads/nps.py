@@ -4,16 +4,29 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import total
 from tallyhouse.loads.bulk import replicate
 from tallyhouse.operators.replicas import merged_replica
+from tallyhouse.operators.rows import stack
 from tallyhouse.plans.nps import daily_nps
+from tallyhouse.sources.jdbc import JdbcTable
+from tallyhouse.sources.tables import ANSWERS
 from tallyhouse.warehouse import Table
 from tallyhouse.warehouse.merge import replace_where
 
 
+def read_answers(spark: SparkSession, source: JdbcTable | str | None) -> DataFrame:
+    """All rows of the operational table, from its database or from a Parquet path."""
+    if not source:
+        raise ValueError("No source of answers was given")
+    if isinstance(source, JdbcTable):
+        return source.read(spark)
+    return spark.read.schema(ANSWERS.schema).parquet(source)
+
+
 def refresh_summary(answers: DataFrame, stage_root: str, copy: Table, summary: Table) -> None:
     """Copy the answers through staged CSV, then publish the daily score of the copy.
 
@@ -39,3 +52,27 @@ def backfill_summary(answers: DataFrame, summary: Table, first: date, last: date
 def merge_copy(answers: DataFrame, copy: Table) -> None:
     """Bring the copy in line with the answers by id, recording each row's ``last_change``."""
     copy.rebuild(merged_replica(answers, copy.read(), "id"))
+
+
+def control_totals(*copies: Table) -> DataFrame:
+    """Figures by which to tell which rows ended up under which name after a load or a rename.
+
+    Per ``table_role``, the table's name: whether it is ``present`` and, if so, its ``row_count``,
+    ``distinct_ids`` and ``score_sum``.
+    """
+
+    def totals(copy: Table) -> DataFrame:
+        is_present = copy.exists()
+        answers = copy.read() if is_present else ANSWERS.empty(copy.spark)
+        figures = {
+            "row_count": F.count("*"),
+            "distinct_ids": F.count_distinct("id"),
+            "score_sum": total("score"),
+        }
+        return answers.agg(
+            F.lit(copy.name).alias("table_role"),
+            F.lit(is_present).alias("present"),
+            *(F.when(F.lit(is_present), figure).alias(name) for name, figure in figures.items()),
+        )
+
+    return stack(*map(totals, copies))

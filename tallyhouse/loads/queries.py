@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse import scratch
+from tallyhouse import folders, scratch
 from tallyhouse.functions.dates import day_label
 from tallyhouse.loads import bulk, deliveries, marts, nps
 from tallyhouse.loads.forecasts import screen_responses
-from tallyhouse.loads.trial import trial_copy, trial_table
+from tallyhouse.loads.trial import trial_build, trial_copy, trial_table
 from tallyhouse.operators.forecast_responses import TEMPERATURES
 from tallyhouse.operators.replicas import replica_checksums, replica_diff
-from tallyhouse.plans import forecasts, sessions, sketches, users
+from tallyhouse.plans import forecasts, sketches
 from tallyhouse.sources import csv_exports
 from tallyhouse.sources.tables import (
     ANSWER_RECORDS,
@@ -30,8 +30,6 @@ from tallyhouse.sources.tables import (
     NAMES,
     RESPONSES,
     SESSION_LOG,
-    SESSIONS,
-    TIMES,
     read_tables,
 )
 from tallyhouse.warehouse import Warehouse
@@ -44,7 +42,8 @@ def channel_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     for source in SESSION_LOG:
         name = f"{warehouse.database}.{source.name}"
         schema = source.read(spark, data_dir).schema
-        spark.catalog.createTable(name, source.path(data_dir), "parquet", schema)
+        path = folders.absolute(spark, source.path(data_dir))
+        spark.catalog.createTable(name, path, "parquet", schema)
     target = warehouse.table("channel_monthly_summary")
     marts.create_channel_summary(warehouse.database, target)
     return target.read()
@@ -52,28 +51,22 @@ def channel_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the joined session, time and payment rows by month."""
-    target = trial_table(spark, "session_facts")
-    marts.rebuild_session_facts(*read_tables(spark, data_dir, *SESSION_LOG), target)
-    return target.read()
+    return trial_build(spark, data_dir, "session_facts")
 
 
 def clean_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one row per session, flagging those whose sources disagree."""
-    clean = sessions.clean_sessions(*read_tables(spark, data_dir, *SESSION_LOG))
-    return trial_table(spark, "clean_sessions").rebuild(clean).read()
+    return trial_build(spark, data_dir, "clean_sessions")
 
 
 def user_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one row per user with activity, main channel, revenue and latest score."""
-    profiles = users.user_profiles(*read_tables(spark, data_dir, *SESSION_LOG, ANSWERS))
-    return trial_table(spark, "user_profiles").publish(profiles).read()
+    return trial_build(spark, data_dir, "user_profiles")
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily user sketches and estimate distinct users at four grains from them alone."""
-    target = trial_table(spark, "daily_user_sketches")
-    marts.add_user_sketches(*read_tables(spark, data_dir, SESSIONS, TIMES), target)
-    return sketches.estimate_active_users(target.read())
+    return sketches.estimate_active_users(trial_build(spark, data_dir, "user_sketches"))
 
 
 def csv_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +141,7 @@ def forecast_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def forecast_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every change to each date's forecast, with the period in which it was current."""
-    history = forecasts.revision_history(RESPONSES.read(spark, data_dir))
-    return trial_table(spark, "forecast_revisions").rebuild(history).read()
+    return trial_build(spark, data_dir, "forecast_revisions")
 
 
 def clone_table_with_defaults(

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.loads.marts import MARTS
 from tallyhouse.sources.tables import InputTable
 from tallyhouse.warehouse import Table, Warehouse
 
@@ -16,3 +17,10 @@ def trial_table(spark: SparkSession, name: str) -> Table:
 def trial_copy(spark: SparkSession, data_dir: str, source: InputTable) -> Table:
     """A table in a new temporary warehouse that starts with the rows of an input table."""
     return trial_table(spark, source.name).attach(source.path(data_dir), source.schema)
+
+
+def trial_build(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
+    """Build one of the ``MARTS`` in a new temporary warehouse and read it back."""
+    target = trial_table(spark, mart)
+    MARTS[mart].build(data_dir, target)
+    return target.read()

@@ -11,7 +11,6 @@ from tallyhouse import scratch
 from tallyhouse.functions.dates import timestamp_literal
 from tallyhouse.models.classifier import Classifier
 from tallyhouse.operators.running import with_earlier_sums
-from tallyhouse.plans.sessions import resolved_sessions
 
 PURCHASE_MODEL = Classifier(
     outcome="paid",
@@ -23,10 +22,10 @@ PURCHASE_MODEL = Classifier(
 _PRIOR_PAID, _PRIOR_UNPAID = 0.5, 5.5
 
 
-def purchase_features(sessions: DataFrame, times: DataFrame, payments: DataFrame) -> DataFrame:
+def purchase_features(resolved: DataFrame) -> DataFrame:
     """Each resolved session with its channel, its hour and its user's strictly earlier record."""
     history = with_earlier_sums(
-        resolved_sessions(sessions, times, payments).drop("net_revenue"),
+        resolved.drop("net_revenue"),
         "userid",
         "ts",
         paid_before=F.col("paid").cast("int"),
@@ -43,11 +42,9 @@ def purchase_features(sessions: DataFrame, times: DataFrame, payments: DataFrame
     ).drop("paid_before", "unpaid_before")
 
 
-def purchase_propensity(
-    sessions: DataFrame, times: DataFrame, payments: DataFrame, cutoff: datetime, model_path: str
-) -> DataFrame:
+def purchase_propensity(resolved: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
     """Learn from the sessions before ``cutoff``, store the model, and score the rest with it."""
-    features = scratch.materialize(purchase_features(sessions, times, payments))
+    features = scratch.materialize(purchase_features(resolved))
     is_past = F.col("ts") < timestamp_literal(cutoff)
     PURCHASE_MODEL.fit(features.where(is_past), model_path)
     scored = PURCHASE_MODEL.score(features.where(~is_past), model_path)

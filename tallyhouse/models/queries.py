@@ -7,8 +7,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import scratch
-from tallyhouse.loads.trial import trial_table
+from tallyhouse.loads.trial import trial_build
 from tallyhouse.models import churn, detractors, purchases, segments, trends
+from tallyhouse.plans.sessions import read_resolved
 from tallyhouse.sources.tables import ANSWERS, RESPONSES, SESSION_LOG, SESSIONS, TIMES, read_tables
 
 
@@ -16,8 +17,7 @@ def purchase_propensity(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 1, 1)
 ) -> DataFrame:
     """The chance of a payment in each session from the cutoff on, beside what happened."""
-    inputs = read_tables(spark, data_dir, *SESSION_LOG)
-    return purchases.purchase_propensity(*inputs, cutoff, _model_path(spark))
+    return purchases.purchase_propensity(read_resolved(spark, data_dir), cutoff, _model_path(spark))
 
 
 def user_churn_prediction(
@@ -38,7 +38,7 @@ def detractor_prediction(
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of users by recency, frequency and spending."""
-    return segments.user_segments(*read_tables(spark, data_dir, *SESSION_LOG), _model_path(spark))
+    return segments.user_segments(read_resolved(spark, data_dir), _model_path(spark))
 
 
 def channel_traffic_forecast(
@@ -54,8 +54,7 @@ def channel_traffic_forecast(
 
 def forecast_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored per-place coefficients of forecast error against the days ahead."""
-    coefficients = trends.forecast_bias(RESPONSES.read(spark, data_dir))
-    return trial_table(spark, "forecast_bias").rebuild(coefficients).read()
+    return trial_build(spark, data_dir, "forecast_bias")
 
 
 def forecast_corrected_outlook(spark: SparkSession, data_dir: str) -> DataFrame:

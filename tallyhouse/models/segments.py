@@ -9,17 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import scratch
-from tallyhouse.plans.sessions import resolved_sessions
 
 _MEASURES = ("sessions", "net_revenue", "idle_days")
 
 
-def user_measures(sessions: DataFrame, times: DataFrame, payments: DataFrame) -> DataFrame:
+def user_measures(resolved: DataFrame) -> DataFrame:
     """Each user's sessions, net revenue, and days from their last session to anyone's last."""
     users = scratch.materialize(
-        resolved_sessions(sessions, times, payments)
-        .groupBy("userid")
-        .agg(
+        resolved.groupBy("userid").agg(
             F.count("*").alias("sessions"),
             F.sum("net_revenue").alias("net_revenue"),
             F.to_date(F.max("ts")).alias("last_day"),
@@ -47,11 +44,9 @@ def assign_segments(users: DataFrame, model_path: str) -> DataFrame:
     return assigned.select(*users.columns, "segment")
 
 
-def user_segments(
-    sessions: DataFrame, times: DataFrame, payments: DataFrame, model_path: str
-) -> DataFrame:
+def user_segments(resolved: DataFrame, model_path: str) -> DataFrame:
     """Fit and store five segments, and place every user in one."""
-    users = user_measures(sessions, times, payments)
+    users = user_measures(resolved)
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
     fit_segments(users, model_path)

@@ -30,6 +30,8 @@ def channel_traffic_forecast(
     day_count = (last - first).days + 1
     if day_count <= _WEEK:
         raise ValueError("A trend beside the weekly rhythm needs more than one week of history")
+    # With a level per weekday, the least-squares slope is that against each day's distance from
+    # the centre of its weekday's days, and each level is that weekday's mean.
     weekdays = [range(start, day_count, _WEEK) for start in range(_WEEK)]
     centres = [fmean(days) for days in weekdays]
     spread = sum((day - centres[day % _WEEK]) ** 2 for day in range(day_count))

@@ -42,8 +42,11 @@ def inspect_responses(responses: DataFrame) -> DataFrame:
     parsed = with_column_once(responses, "_daily", _only_object(body, _DAILY)["daily"])
     is_sound = (F.size("_daily") >= FORECAST_DAYS) & F.forall("_daily", _is_complete)
     checked = with_column_once(parsed, "daily", F.when(is_sound, F.col("_daily")))
+
+    # For a sound body, each of these stops at its first test and parses nothing.
     is_object = daily.isNotNull() | _only_object(body).isNotNull()
-    untyped = F.from_json(body, "daily array<string>", _STANDARD_JSON)["daily"]
+    any_entries = F.from_json(body, "daily array<string>", _STANDARD_JSON)["daily"]
+    count = F.coalesce(F.array_size(daily), F.when(F.col("_is_object"), F.array_size(any_entries)))
     status = (
         F.when(daily.isNotNull(), SOUND)
         .when(body.isNull() | (body == ""), "no_body")
@@ -52,7 +55,6 @@ def inspect_responses(responses: DataFrame) -> DataFrame:
         .when(entries < FORECAST_DAYS, "too_short")
         .otherwise("bad_entry")
     )
-    count = F.coalesce(F.array_size(daily), F.when(F.col("_is_object"), F.array_size(untyped)))
     return (
         checked.withColumn("_is_object", is_object)
         .withColumn("entries", count)
@@ -104,7 +106,8 @@ def _only_object(text: Column, *fields: str) -> Column:
     """The text as a struct of ``fields``; null unless it is exactly one object that fits them.
 
     ``from_json`` stops reading after the first value. To catch what follows it, the text is read
-    as the first element of an array whose second and last element is a fence.
+    as the first element of an array, ``{FENCE: [TEXT, {FENCE: true}]}``. That parses, with the
+    fence in second place, only if the text is a single JSON value.
     """
     element = ", ".join([f"{_FENCE}: boolean", *fields])
     fenced = F.concat(F.lit(f'{{"{_FENCE}":['), text, F.lit(f',{{"{_FENCE}":true}}]}}'))

@@ -12,14 +12,17 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 PROBES_PER_HOT_KEY = 20
 MAX_HOT_KEYS = 1_000
 
+HotKeys = dict[object, int]
+"""Values of a key, each with the number of its rows that the probe caught."""
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which a key counts as hot in this session."""
     return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
-    """The hottest values of ``key``, each with the number of its rows that a probe caught.
+def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """The hot values of ``key``, or the ``MAX_HOT_KEYS`` hottest, as found by a random probe.
 
     The probe scans that one column and shuffles about one row in 2,500. Its findings only decide
     how work is spread, so a missed key can cost time but never changes a result.

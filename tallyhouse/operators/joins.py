@@ -8,12 +8,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.hot_keys import find_hot_keys
+from tallyhouse.operators.hot_keys import HotKeys, find_hot_keys
 from tallyhouse.operators.rows import among, present, row_hash
 
 MAX_SALTS = 4_096
@@ -24,13 +24,14 @@ def join_salted(
     right: DataFrame,
     key: str,
     how: str = "inner",
-    hot_left: Mapping[object, int] | None = None,
-    hot_right: Mapping[object, int] | None = None,
+    hot_left: HotKeys | None = None,
+    hot_right: HotKeys | None = None,
 ) -> DataFrame:
     """Like ``left.join(right, key, how)``, with the rows of each hot key spread over many tasks.
 
     A hot key's rows are dealt out among several salts, and its partners on the other side are
-    repeated once per salt. Without hot keys this is a plain join.
+    repeated once per salt. Any further skew is left to ``join_skewed``. Without hot keys this is
+    a plain join, which can reuse the partitioning of its inputs.
 
     ``hot_left`` and ``hot_right`` come from ``find_hot_keys``. By default the left side is probed
     now, and the right one is taken to have been reduced to a few rows per key. Only an inner or
@@ -38,6 +39,9 @@ def join_salted(
     """
     if hot_right and how not in ("inner", "left"):
         raise ValueError(f"Reduce the right side of a {how} join to its distinct keys instead")
+    if how in ("inner", "semi"):
+        # Null keys are dropped before the shuffle, so however many there are, they are not hot.
+        left = left.where(present(key))
     hot_left = find_hot_keys(left, key) if hot_left is None else hot_left
     hot_right = {value: caught for value, caught in (hot_right or {}).items() if value is not None}
     if not hot_left and not hot_right:
@@ -96,6 +100,7 @@ def _spread(
     if not hot:
         return rows.withColumn(salt, F.lit(0)), partners.withColumn(salt, F.lit(0))
     is_hot = among(key, hot)
+    # One salt per probed row of the hottest key keeps each salt's share small.
     salt_count = F.when(is_hot, min(max(hot.values()), MAX_SALTS)).otherwise(1)
     # In a fixed order, the rows get the same salts when a lost task is run again.
     ordered = rows.sortWithinPartitions(F.when(is_hot, row_hash(rows.columns)))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import scratch
@@ -41,7 +41,7 @@ def solve_chain(steps: DataFrame, goal: str, max_hubs: int = MAX_HUBS) -> DataFr
     else:
         visits = _eliminated_visits(steps, states.distinct(), hubs, goal)
 
-    def entry(target):
+    def entry(target: Column | str) -> Column:
         return F.sum(F.when(F.col("target") == target, F.col("value")).otherwise(0.0))
 
     return visits.groupBy(F.col("source").alias("state")).agg(
@@ -53,6 +53,7 @@ def _dense_visits(steps: DataFrame, hubs: list[str]) -> DataFrame:
     """``N`` for a chain that stays among ``hubs``, so with at most ``len(hubs) ** 2`` steps."""
     index = {state: number for number, state in enumerate(hubs)}
     chances = np.zeros((len(hubs), len(hubs)))
+    # MAX_HUBS bounds what is collected, whatever the size of the input.
     for source, target, value in steps.select("source", "target", "value").collect():
         chances[index[source], index[target]] = value
     visits = np.linalg.inv(np.eye(len(hubs)) - chances)
@@ -69,7 +70,15 @@ def _dense_visits(steps: DataFrame, hubs: list[str]) -> DataFrame:
 def _eliminated_visits(
     steps: DataFrame, states: DataFrame, hubs: list[str], goal: str
 ) -> DataFrame:
-    """Terms that add up to the diagonal and the ``goal`` column of ``N``."""
+    """Terms that add up to the diagonal and the ``goal`` column of ``N``.
+
+    Write ``h`` for the hubs, ``m`` for the minor states and ``D = (I - Q_mm)^-1`` for the detours
+    that stay among the latter. Then::
+
+        N_hh = (I - Q_hh - Q_hm D Q_mh)^-1
+        N_mh = D Q_mh N_hh
+        N_mm = D + D Q_mh N_hh Q_hm D
+    """
     from_hub, to_hub = F.col("source").isin(hubs), F.col("target").isin(hubs)
     minor = states.where(~F.col("state").isin(hubs))
     detours = _sparse_visits(steps.where(~from_hub & ~to_hub), minor)
@@ -102,6 +111,7 @@ def _sparse_visits(steps: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def _product(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The matrix product, as a join on the state in between."""
     first = left.select("source", F.col("target").alias("via"), F.col("value").alias("first"))
     second = right.select(F.col("source").alias("via"), "target", F.col("value").alias("second"))
     terms = join_skewed(first, second, "via")

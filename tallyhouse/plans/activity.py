@@ -57,12 +57,14 @@ def rolling_active_users(sessions: DataFrame, times: DataFrame) -> DataFrame:
     copying each row into every window that it belongs to.
     """
     next_day = F.lead("day").over(Window.partitionBy("userid").orderBy("day"))
+    # All pauses beyond the widest window have the same effect, so the stays are few.
     pause = F.least(F.datediff(next_day, "day"), F.lit(max(ROLLING_DAYS)))
     stays = active_days(sessions, times).withColumn("pause", pause).groupBy("day", "pause").count()
 
     def change(width: int, day: Column, users: Column) -> Column:
         return F.struct(F.lit(width).alias("width"), day.alias("day"), users.alias("users"))
 
+    # For each width, a stay's users enter on its day and leave when it is over.
     changes = []
     for width in ROLLING_DAYS:
         exit_day = F.date_add("day", F.least("pause", F.lit(width)))

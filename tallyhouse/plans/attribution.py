@@ -1,4 +1,4 @@
-"""What each channel contributes on the way to a purchase. All of these use resolved sessions."""
+"""What each channel contributes on the way to a purchase."""
 
 from __future__ import annotations
 
@@ -17,19 +17,19 @@ from tallyhouse.operators.running import (
     running_sum,
     with_running,
 )
-from tallyhouse.plans.sessions import RESOLVED_ORDER, resolved_sessions
+from tallyhouse.plans.sessions import RESOLVED_ORDER
 
 _BOUGHT = "bought"
 
 
-def channel_transitions(sessions: DataFrame, times: DataFrame, payments: DataFrame) -> DataFrame:
+def channel_transitions(resolved: DataFrame) -> DataFrame:
     """How often a user's next session comes through which channel, and how often it is paid.
 
     Per ``from_channel`` and ``to_channel``: the ``moves``, the ``paid_moves`` among them, and
     their ``share`` of all moves that leave ``from_channel``.
     """
     moves = scratch.materialize(
-        _count_moves(resolved_sessions(sessions, times, payments))
+        _count_moves(resolved)
         .where(present("from_channel"))
         .groupBy("from_channel", "to_channel")
         .agg(F.sum("moves").alias("moves"), F.sum("paid_moves").alias("paid_moves"))
@@ -42,7 +42,7 @@ def channel_transitions(sessions: DataFrame, times: DataFrame, payments: DataFra
     )
 
 
-def revenue_attribution(sessions: DataFrame, times: DataFrame, payments: DataFrame) -> DataFrame:
+def revenue_attribution(resolved: DataFrame) -> DataFrame:
     """Net revenue credited to each ``channel`` in three ways, which all add up to the same total.
 
     ``first_touch`` gives a session's revenue to the channel that acquired the user and
@@ -52,7 +52,7 @@ def revenue_attribution(sessions: DataFrame, times: DataFrame, payments: DataFra
     """
     revenue = F.col("net_revenue")
     credited = with_running(
-        resolved_sessions(sessions, times, payments).drop("paid"),
+        resolved.drop("paid"),
         ["userid"],
         RESOLVED_ORDER,
         {"number": running_sum(F.lit(1)), "user_revenue": group_sum(revenue)},
@@ -65,9 +65,7 @@ def revenue_attribution(sessions: DataFrame, times: DataFrame, payments: DataFra
     )
 
 
-def markov_attribution(
-    sessions: DataFrame, times: DataFrame, payments: DataFrame, max_hubs: int = MAX_HUBS
-) -> DataFrame:
+def markov_attribution(resolved: DataFrame, max_hubs: int = MAX_HUBS) -> DataFrame:
     """How much the chance of a purchase falls if journeys that enter a channel are lost.
 
     A journey runs up to and including a paid session, or to the user's last, and a first-order
@@ -78,7 +76,7 @@ def markov_attribution(
     it, and removing it loses whatever they would buy from there on. One solution of the chain
     thus serves all channels.
     """
-    moves = scratch.materialize(_count_moves(resolved_sessions(sessions, times, payments)))
+    moves = scratch.materialize(_count_moves(resolved))
     journey_starts = F.when(~_continues_journey(), F.col("moves"))
     journeys, purchases = moves.agg(total(journey_starts), total("paid_moves")).first()
     channels = (

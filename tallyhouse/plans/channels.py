@@ -16,7 +16,7 @@ from tallyhouse.functions.text import canonical_label
 from tallyhouse.operators.joins import join_skewed
 from tallyhouse.operators.overlap import shared_members
 from tallyhouse.operators.rows import present, stack
-from tallyhouse.plans.sessions import monthly_sessions, resolved_sessions
+from tallyhouse.plans.sessions import monthly_sessions
 
 _USER_COLUMNS = ("unique_users", "paid_users", "conversion_rate")
 _REVENUE_COLUMNS = ("gross_revenue", "net_revenue")
@@ -97,10 +97,8 @@ def grain() -> Column:
     return F.when(kept == "", "all").otherwise(kept).alias("grain")
 
 
-def channel_month_over_month(
-    sessions: DataFrame, times: DataFrame, payments: DataFrame
-) -> DataFrame:
-    """Each channel's resolved users and net revenue against the month and the year before.
+def channel_month_over_month(resolved: DataFrame) -> DataFrame:
+    """Each channel's users and net revenue against the month and the year before.
 
     ``users_change`` and ``revenue_change`` look back one calendar month, ``revenue_change_year``
     twelve, and ``revenue_to_date`` adds up from January. A month without sessions counts as zero;
@@ -113,8 +111,7 @@ def channel_month_over_month(
         return F.col(column) - or_zero(F.sum(column).over(by_month.rangeBetween(-months, -months)))
 
     return (
-        resolved_sessions(sessions, times, payments)
-        .groupBy("channel", month_start("ts").alias("month"))
+        resolved.groupBy("channel", month_start("ts").alias("month"))
         .agg(
             F.count_distinct("userid").alias("unique_users"),
             F.sum("net_revenue").alias("net_revenue"),

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import MICROS_PER_SECOND, epoch_micros
 from tallyhouse.functions.numbers import quotient
-from tallyhouse.operators.hot_keys import find_hot_keys
 from tallyhouse.operators.joins import join_salted
 from tallyhouse.operators.rows import present
 from tallyhouse.operators.running import group_sum, running_sum, with_running
-from tallyhouse.plans.sessions import RESOLVED_ORDER, logged_order, resolved_sessions
+from tallyhouse.plans.sessions import RESOLVED_ORDER, hot_sessions, logged_order
 
 
 def first_last_channel(
@@ -71,7 +70,7 @@ def session_sequence(sessions: DataFrame, times: DataFrame) -> DataFrame:
     numbers, and the rows without a user are numbered as one user's.
     """
     numbered = with_running(
-        join_salted(sessions, times, "sessionid", hot_right=find_hot_keys(times, "sessionid")),
+        join_salted(sessions, times, "sessionid", hot_right=hot_sessions(times)),
         ["userid"],
         logged_order(),
         {"seq_asc": running_sum(F.lit(1)), "rows": group_sum(F.lit(1))},
@@ -80,7 +79,7 @@ def session_sequence(sessions: DataFrame, times: DataFrame) -> DataFrame:
     return numbered.select("userid", "seq_asc", seq_desc, "sessionid", "channel", "ts")
 
 
-def acquisition_funnel(sessions: DataFrame, times: DataFrame, payments: DataFrame) -> DataFrame:
+def acquisition_funnel(resolved: DataFrame) -> DataFrame:
     """Per ``first_channel``: ``users``, ``buyers``, ``repeat_buyers`` and the median wait.
 
     A buyer's wait runs from their first session to their first paid one. ``median_wait_seconds``
@@ -89,8 +88,7 @@ def acquisition_funnel(sessions: DataFrame, times: DataFrame, payments: DataFram
     """
     first_paid = F.min(F.when(F.col("paid"), F.col("ts")))
     waits = (
-        resolved_sessions(sessions, times, payments)
-        .groupBy("userid")
+        resolved.groupBy("userid")
         .agg(
             F.min_by("channel", F.struct(*RESOLVED_ORDER)).alias("first_channel"),
             (epoch_micros(first_paid) - epoch_micros(F.min("ts"))).alias("wait"),
@@ -112,6 +110,7 @@ def acquisition_funnel(sessions: DataFrame, times: DataFrame, payments: DataFram
     )
 
     def wait_at(position: Column) -> Column:
+        """The wait of the buyer at ``position``. Equal waits share a row and end at its rank."""
         return F.max(F.when(position.between(rank - buyers + 1, rank), F.col("wait")))
 
     middle_two = wait_at(quotient(all_buyers + 1, 2)) + wait_at(quotient(all_buyers, 2) + 1)

@@ -17,7 +17,6 @@ from tallyhouse.functions.numbers import RESIDUE, or_zero, ratio_to_two_places,
 from tallyhouse.operators.csv_records import parse_records
 from tallyhouse.operators.rows import present, stack
 from tallyhouse.operators.running import previous, running_sum, with_running
-from tallyhouse.plans.sessions import resolved_sessions
 
 
 def daily_counts(answers: DataFrame) -> DataFrame:
@@ -64,6 +63,7 @@ def drop_alerts(answers: DataFrame, baseline_days: int = 28, sigmas: float = 3.0
             F.count_if(worth() != 0).alias("worth_squared"),
         )
     )
+    # The window runs over one row per day.
     baseline = Window.orderBy(F.unix_date("response_date")).rangeBetween(-baseline_days, -1)
     size = F.sum("responses").over(baseline)
     mean = F.sum("worth").over(baseline) / size
@@ -122,7 +122,7 @@ def group_moves(answers: DataFrame) -> DataFrame:
     )
 
 
-def by_last_channel(answers: DataFrame, sessions: DataFrame, times: DataFrame) -> DataFrame:
+def by_last_channel(answers: DataFrame, resolved: DataFrame) -> DataFrame:
     """The score by the channel of each respondent's last session up to the time of answering.
 
     Sessions and answers are laid on one timeline per user, so no answer is paired with all of
@@ -132,7 +132,7 @@ def by_last_channel(answers: DataFrame, sessions: DataFrame, times: DataFrame) -
         "userid", F.col("created_at").alias("ts"), "score"
     )
     timeline = with_running(
-        stack(resolved_sessions(sessions, times), scored),
+        stack(resolved.select("userid", "ts", "sessionid", "channel"), scored),
         ["userid"],
         # At equal times sessions sort first, so the answer sees them.
         ["ts", present("score"), "sessionid"],
@@ -146,11 +146,7 @@ def by_last_channel(answers: DataFrame, sessions: DataFrame, times: DataFrame) -
 
 
 def followup_revenue(
-    answers: DataFrame,
-    sessions: DataFrame,
-    times: DataFrame,
-    payments: DataFrame,
-    period: timedelta = timedelta(days=30),
+    answers: DataFrame, resolved: DataFrame, period: timedelta = timedelta(days=30)
 ) -> DataFrame:
     """Per score from 0 to 10, the sessions and net revenue in the ``period`` after answering.
 
@@ -167,7 +163,7 @@ def followup_revenue(
     answered = F.col("created_at")
     ends = F.inline(F.array(reading(answered, -1), reading(answered + F.lit(period), 1)))
     readings = answers.where(is_attributable()).select("id", "userid", "score", ends)
-    spending = resolved_sessions(sessions, times, payments).select("userid", "ts", "net_revenue")
+    spending = resolved.select("userid", "ts", "net_revenue")
     timeline = with_running(
         stack(spending, readings),
         ["userid"],

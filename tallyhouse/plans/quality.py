@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import total
+from tallyhouse.functions.numbers import or_zero, total
 from tallyhouse.operators.rows import present, stack
 from tallyhouse.sources.tables import PAYMENTS, SESSIONS, TIMES
 
@@ -24,25 +24,25 @@ def session_integrity_audit(
     * ``unmatched_rows`` have a session id that the partner table lacks.
     """
     tables = {SESSIONS.name: sessions, TIMES.name: times, PAYMENTS.name: payments}
-    tagged = (
-        rows.withColumn("table", F.lit(number)).withColumn(
-            "complete", present(*rows.drop("sessionid").columns)
-        )
-        for number, rows in enumerate(tables.values())
-    )
-    stacked = stack(*tagged)
-    copies = F.col("count")
-    counters = []
-    for number, name in enumerate(tables):
-        in_table = F.col("table") == number
+    findings = F.array(*map(_findings, tables)).alias("findings")
+    return _session_counters(tables).agg(findings).select(F.inline("findings"))
+
+
+def _session_counters(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per session id, each table's ``NAME_rows``, ``NAME_incomplete`` and ``NAME_distinct``."""
+    tagged, counters = [], []
+    for number, (name, rows) in enumerate(tables.items()):
+        is_complete = present(*rows.drop("sessionid").columns)
+        tagged.append(rows.withColumns({"table": F.lit(number), "complete": is_complete}))
+        in_table, copies = F.col("table") == number, F.col("count")
         counters += [
             total(F.when(in_table, copies)).alias(f"{name}_rows"),
             total(F.when(in_table & ~F.col("complete"), copies)).alias(f"{name}_incomplete"),
             F.count_if(in_table).alias(f"{name}_distinct"),
         ]
-    per_session = stacked.groupBy(*stacked.columns).count().groupBy("sessionid").agg(*counters)
-    findings = per_session.agg(F.array(*map(_findings, tables)).alias("findings"))
-    return findings.select(F.inline("findings"))
+    stacked = stack(*tagged)
+    distinct_rows = stacked.groupBy(*stacked.columns).count()
+    return distinct_rows.groupBy("sessionid").agg(*counters)
 
 
 def _findings(name: str) -> Column:
@@ -68,47 +68,52 @@ def revenue_reconciliation(sessions: DataFrame, times: DataFrame, payments: Data
     multiplied by repeated rows, or is counted once. Per such ``outcome``: the ``transactions``,
     their ``booked_amount``, and the ``reported_amount`` that they add to the summary.
     """
-
-    def booked(flagged: bool) -> Column:
-        amount = F.when(F.col("flagged") == flagged, F.coalesce("amount", F.lit(0)))
-        return F.struct(
-            F.lit(flagged).alias("flagged"),
-            F.count(amount).alias("transactions"),
-            F.sum(amount).alias("amount"),
-        )
-
-    per_session = (
-        stack(
-            sessions.where(present("sessionid")).select(
-                "sessionid", present("channel").alias("labelled")
-            ),
-            times.where(present("sessionid", "ts")).select("sessionid", F.lit(True).alias("timed")),
-            payments.select("sessionid", present("refunded").alias("flagged"), "amount"),
-        )
-        .groupBy("sessionid")
-        .agg(
-            F.count("labelled").alias("listings"),
-            F.count_if("labelled").alias("channels"),
-            F.count("timed").alias("times"),
-            F.array(booked(True), booked(False)).alias("booked"),
-        )
-    )
-    counted = F.when(F.col("flagged"), F.col("channels") * F.col("times")).otherwise(0)
+    times_counted = F.when(F.col("flagged"), F.col("channels") * F.col("times")).otherwise(0)
     outcome = (
         F.when(~F.col("flagged"), "no_refund_flag")
         .when(F.col("listings") == 0, "no_session")
         .when(F.col("channels") == 0, "no_channel")
         .when(F.col("times") == 0, "no_time")
-        .when(counted > 1, "multiplied")
+        .when(times_counted > 1, "multiplied")
         .otherwise("counted_once")
     )
     return (
-        per_session.select("*", F.inline("booked"))
-        .where(F.col("transactions") > 0)
+        _payments_with_partners(sessions, times, payments)
         .groupBy(outcome.alias("outcome"))
         .agg(
             F.sum("transactions").alias("transactions"),
             F.sum("amount").alias("booked_amount"),
-            F.sum(F.col("amount") * counted).alias("reported_amount"),
+            F.sum(F.col("amount") * times_counted).alias("reported_amount"),
         )
     )
+
+
+def _payments_with_partners(
+    sessions: DataFrame, times: DataFrame, payments: DataFrame
+) -> DataFrame:
+    """Each session's payments, totalled by whether their refund flag is known: ``flagged``.
+
+    ``listings``, ``channels`` and ``times`` count the session's rows in ``sessions``, those of
+    them with a channel, and its known times.
+    """
+
+    def booked(flagged: bool) -> Column:
+        amount = F.when(F.col("flagged") == flagged, or_zero("amount"))
+        return F.struct(
+            F.lit(flagged).alias("flagged"),
+            F.count(amount).alias("transactions"),
+            F.sum(amount).alias("amount"),
+        )
+
+    stacked = stack(
+        sessions.where(present("sessionid")).withColumn("labelled", present("channel")),
+        times.where(present("sessionid")),
+        payments.withColumn("flagged", present("refunded")),
+    )
+    per_session = stacked.groupBy("sessionid").agg(
+        F.count("labelled").alias("listings"),
+        F.count_if("labelled").alias("channels"),
+        F.count("ts").alias("times"),
+        F.array(booked(True), booked(False)).alias("booked"),
+    )
+    return per_session.select("*", F.inline("booked")).where(F.col("transactions") > 0)

@@ -20,6 +20,7 @@ from tallyhouse.plans import (
     users,
     visits,
 )
+from tallyhouse.plans.sessions import read_resolved, resolved_sessions
 from tallyhouse.sources.tables import (
     ANSWER_RECORDS,
     ANSWERS,
@@ -73,7 +74,7 @@ def channel_summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's month against the month and the year before."""
-    return channels.channel_month_over_month(*read_tables(spark, data_dir, *SESSION_LOG))
+    return channels.channel_month_over_month(read_resolved(spark, data_dir))
 
 
 def channel_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue per user over time, by acquiring channel and month."""
-    return revenue.cohort_lifetime_value(*read_tables(spark, data_dir, *SESSION_LOG))
+    return revenue.cohort_lifetime_value(read_resolved(spark, data_dir))
 
 
 def first_last_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,22 +119,22 @@ def session_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def acquisition_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """From first visit to first and second purchase, per acquiring channel."""
-    return journeys.acquisition_funnel(*read_tables(spark, data_dir, *SESSION_LOG))
+    return journeys.acquisition_funnel(read_resolved(spark, data_dir))
 
 
 def channel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How users move from one channel to the next."""
-    return attribution.channel_transitions(*read_tables(spark, data_dir, *SESSION_LOG))
+    return attribution.channel_transitions(read_resolved(spark, data_dir))
 
 
 def revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue per channel by first touch, last touch and equal shares."""
-    return attribution.revenue_attribution(*read_tables(spark, data_dir, *SESSION_LOG))
+    return attribution.revenue_attribution(read_resolved(spark, data_dir))
 
 
 def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of purchases that would be lost without each channel."""
-    return attribution.markov_attribution(*read_tables(spark, data_dir, *SESSION_LOG))
+    return attribution.markov_attribution(read_resolved(spark, data_dir))
 
 
 def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,12 +205,13 @@ def nps_group_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nps_by_last_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score by the channel that respondents last came through."""
-    return nps.by_last_channel(*read_tables(spark, data_dir, ANSWERS, SESSIONS, TIMES))
+    resolved = resolved_sessions(*read_tables(spark, data_dir, SESSIONS, TIMES))
+    return nps.by_last_channel(ANSWERS.read(spark, data_dir), resolved)
 
 
 def nps_followup_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and spending in the 30 days after each score."""
-    return nps.followup_revenue(*read_tables(spark, data_dir, ANSWERS, *SESSION_LOG))
+    return nps.followup_revenue(ANSWERS.read(spark, data_dir), read_resolved(spark, data_dir))
 
 
 def forecast_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyhouse.functions.numbers import quotient, total
 from tallyhouse.operators.joins import join_salted
 from tallyhouse.operators.rows import present
 from tallyhouse.operators.running import group_sum, running_sum, with_running
-from tallyhouse.plans.sessions import gross_revenue, monthly_sessions, resolved_sessions
+from tallyhouse.plans.sessions import RESOLVED_ORDER, gross_revenue, monthly_sessions
 
 
 def gross_revenue_per_user(sessions: DataFrame, payments: DataFrame) -> DataFrame:
@@ -89,6 +89,7 @@ def revenue_concentration(sessions: DataFrame, payments: DataFrame, bands: int =
     bands_reached = F.sequence(band_of(start_rank), band_of(end_rank - 1))
     band = F.col("band")
     users_in_band = F.least(end_rank, end_of(band)) - F.greatest(start_rank, end_of(band - 1))
+    # These windows run over one row per band.
     so_far = F.sum("gross_revenue").over(Window.orderBy("band"))
     overall = F.sum("gross_revenue").over(Window.partitionBy())
     return (
@@ -104,20 +105,17 @@ def revenue_concentration(sessions: DataFrame, payments: DataFrame, bands: int =
     )
 
 
-def cohort_lifetime_value(sessions: DataFrame, times: DataFrame, payments: DataFrame) -> DataFrame:
+def cohort_lifetime_value(resolved: DataFrame) -> DataFrame:
     """Cumulative net revenue per user, by the channel and month of the users' first session.
 
     There is a row for each cohort and ``months_since`` in which a member had a session, with that
     month's ``net_revenue`` and with ``value_per_user``, the total so far over ``cohort_users``.
     """
-    user_months = (
-        resolved_sessions(sessions, times, payments)
-        .groupBy("userid", month_start("ts").alias("month"))
-        .agg(
-            F.min_by("channel", F.struct("ts", "sessionid")).alias("channel"),
-            F.sum("net_revenue").alias("net_revenue"),
-        )
+    user_months = resolved.groupBy("userid", month_start("ts").alias("month")).agg(
+        F.min_by("channel", F.struct(*RESOLVED_ORDER)).alias("channel"),
+        F.sum("net_revenue").alias("net_revenue"),
     )
+    # Both windows run over one row per month.
     of_user = Window.partitionBy("userid").orderBy("month")
     of_cohort = Window.partitionBy("first_channel", "cohort").orderBy("month")
     return (

@@ -5,7 +5,8 @@ Throughout this package ``sessions`` has ``(userid, sessionid, channel)``, ``tim
 key, and there are two ways to read them:
 
 * *as logged*: join the rows as they stand, so a repeated ``sessionid`` multiplies revenue;
-* *resolved*: first settle on one user, channel and time for each session.
+* *resolved*: first settle on one user, channel and time for each session. A report that takes
+  ``resolved`` wants the result of ``resolved_sessions`` or of ``resolved_from_clean``.
 
 Either way the tables are reduced before they meet, so repeated rows multiply the work only where
 they multiply the output too.
@@ -13,14 +14,15 @@ they multiply the output too.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_start
 from tallyhouse.functions.numbers import or_zero, total
-from tallyhouse.operators.hot_keys import find_hot_keys
+from tallyhouse.operators.hot_keys import HotKeys, find_hot_keys
 from tallyhouse.operators.joins import join_salted
 from tallyhouse.operators.rows import present, stack
+from tallyhouse.sources.tables import SESSION_LOG, read_tables
 
 # The order of a user's resolved sessions.
 RESOLVED_ORDER = ("ts", "sessionid")
@@ -41,9 +43,27 @@ def logged_order() -> list[Column]:
     return [F.col("ts").isNull().alias("untimed"), *map(F.col, ["ts", "sessionid", "channel"])]
 
 
+def hot_sessions(*tables: DataFrame) -> HotKeys:
+    """The session ids that have too many rows in these tables for one task."""
+    ids = stack(*(table.select("sessionid") for table in tables))
+    return find_hot_keys(ids.where(present("sessionid")), "sessionid")
+
+
+def gathered_by_session(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """The rows that have a session id, ready to be reduced per session and then joined on it.
+
+    Ids are nearly unique, so reducing before the shuffle gains nothing unless some are ``hot``.
+    If none is, one shuffle by id serves both the reduction and the join.
+    """
+    rows = rows.where(present("sessionid"))
+    return rows if hot else rows.repartition("sessionid")
+
+
 def with_periods(sessions: DataFrame, times: DataFrame, period: Column) -> DataFrame:
     """Each row of ``sessions`` once per distinct ``period``, such as the month, of its times."""
-    return join_salted(sessions, times.select("sessionid", period).distinct(), "sessionid")
+    hot = hot_sessions(sessions, times)
+    periods = gathered_by_session(times.select("sessionid", period), hot).distinct()
+    return join_salted(sessions, periods, "sessionid", hot_left=hot)
 
 
 def user_activity(sessions: DataFrame, times: DataFrame, period: Column) -> DataFrame:
@@ -57,7 +77,9 @@ def monthly_sessions(sessions: DataFrame, times: DataFrame, payments: DataFrame)
     ``paid`` says that the session has a payment of any kind, and ``billed`` that it has one with
     a refund flag. A session with two times in a month counts its payments twice there.
     """
-    months = times.groupBy("sessionid", month_start("ts").alias("month")).count()
+    hot = hot_sessions(sessions, times)
+    dated = gathered_by_session(times.select("sessionid", month_start("ts").alias("month")), hot)
+    months = dated.groupBy("sessionid", "month").count()
     paid = payments.groupBy("sessionid").agg(
         F.count("refunded").alias("flagged"), gross_revenue(), net_revenue()
     )
@@ -69,7 +91,7 @@ def monthly_sessions(sessions: DataFrame, times: DataFrame, payments: DataFrame)
         (F.col("count") * or_zero("gross_revenue")).alias("gross_revenue"),
         (F.col("count") * or_zero("net_revenue")).alias("net_revenue"),
     )
-    return join_salted(sessions, facts, "sessionid")
+    return join_salted(sessions, facts, "sessionid", hot_left=hot)
 
 
 def session_facts(sessions: DataFrame, times: DataFrame, payments: DataFrame) -> DataFrame:
@@ -78,12 +100,10 @@ def session_facts(sessions: DataFrame, times: DataFrame, payments: DataFrame) ->
     Every row of ``sessions`` appears once per time and payment of its session, or once per time
     if the session has no payment.
     """
-    hot_sessions, hot_times, hot_payments = (
-        find_hot_keys(table, "sessionid") for table in (sessions, times, payments)
-    )
-    timed = join_salted(sessions, times, "sessionid", "inner", hot_sessions, hot_times)
+    hot_listings, hot_times, hot_payments = map(hot_sessions, (sessions, times, payments))
+    timed = join_salted(sessions, times, "sessionid", "inner", hot_listings, hot_times)
     paid = payments.withColumn("paid", F.lit(True))
-    facts = join_salted(timed, paid, "sessionid", "left", hot_sessions | hot_times, hot_payments)
+    facts = join_salted(timed, paid, "sessionid", "left", hot_listings | hot_times, hot_payments)
     return facts.select(
         "sessionid",
         "userid",
@@ -134,6 +154,21 @@ def resolved_sessions(
     return resolved.where(present("userid", "channel", "ts"))
 
 
+def read_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``resolved_sessions``, with payments, of the tables in a data folder."""
+    return resolved_sessions(*read_tables(spark, data_dir, *SESSION_LOG))
+
+
+def resolved_from_clean(clean: DataFrame) -> DataFrame:
+    """``resolved_sessions`` from a stored table of ``clean_sessions``, without any shuffle.
+
+    Resolving is the costliest step of most reports, so several of them should share it this way.
+    """
+    paid = (F.col("transactions") > 0).alias("paid")
+    complete = clean.where(present("userid", "channel", "ts"))
+    return complete.select("sessionid", "userid", "channel", "ts", paid, "net_revenue")
+
+
 def _by_session(tables: list[DataFrame], *aggregates: Column) -> DataFrame:
     """The least user, channel and time of each session and the ``aggregates``, in one shuffle."""
     least = (F.min(column).alias(column) for column in ("userid", "channel", "ts"))

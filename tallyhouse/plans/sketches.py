@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse import scratch
 from tallyhouse.functions.dates import month_label, month_start
-from tallyhouse.operators.hot_keys import find_hot_keys
 from tallyhouse.operators.joins import join_salted
 from tallyhouse.operators.rows import present
 from tallyhouse.plans.channels import grain
-from tallyhouse.plans.sessions import user_activity
+from tallyhouse.plans.sessions import gathered_by_session, hot_sessions, user_activity
 
 # With 2^14 registers or retained hashes, a distinct count has a standard error of 0.8%.
 DISTINCT_BITS = 14
@@ -55,6 +54,7 @@ def monthly_user_sketches(sessions: DataFrame, times: DataFrame) -> DataFrame:
 def estimate_month_overlap(monthly_sketches: DataFrame) -> DataFrame:
     """For every two months, the users active in either and in both, from monthly sketches."""
     sketches = scratch.materialize(monthly_sketches.select("month", "users"))
+    # The window sees only the names of the months, so the calendar bounds it.
     afterwards = Window.orderBy(F.desc("month_a")).rowsBetween(Window.unboundedPreceding, -1)
     either = F.theta_sketch_estimate(F.theta_union("users_a", "users_b", DISTINCT_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b"))
@@ -78,15 +78,16 @@ def approx_amount_quantiles(sessions: DataFrame, payments: DataFrame) -> DataFra
 
     The sketch keeps 64-bit integers, so each estimate is an amount that was really paid.
     """
-    channels = sessions.where(present("channel")).select("sessionid", "channel").distinct()
+    listings = sessions.where(present("channel")).select("sessionid", "channel")
     amounts = payments.where(present("amount"))
-    hot_sessions, hot_payments = (find_hot_keys(rows, "sessionid") for rows in (sessions, amounts))
+    hot_listings, hot_payments = hot_sessions(listings), hot_sessions(amounts)
+    channels = gathered_by_session(listings, hot_listings).distinct()
     estimates = F.kll_sketch_get_quantile_bigint(
         F.kll_sketch_agg_bigint("amount", QUANTILE_WIDTH), F.lit(list(QUANTILES.values()))
     )
     named = (F.col("estimates")[number].alias(name) for number, name in enumerate(QUANTILES))
     return (
-        join_salted(channels, amounts, "sessionid", "inner", hot_sessions, hot_payments)
+        join_salted(channels, amounts, "sessionid", "inner", hot_listings, hot_payments)
         .groupBy("channel")
         .agg(F.count("*").alias("payments"), estimates.alias("estimates"))
         .select("channel", "payments", *named)

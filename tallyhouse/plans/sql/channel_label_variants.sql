@@ -1,3 +1,4 @@
+-- DuckDB lower-cases letter by letter, so it departs from Unicode for dotted I and final sigma.
 WITH cleaned AS (
     SELECT userid, channel,
            nullif(nfc_normalize(lower(trim(channel, ' '))), '') AS clean_channel,

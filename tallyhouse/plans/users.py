@@ -10,27 +10,20 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import join_salted, join_skewed
 from tallyhouse.operators.rows import present
 from tallyhouse.plans.activity import active_months
-from tallyhouse.plans.sessions import resolved_sessions
 
 
-def user_profiles(
-    sessions: DataFrame, times: DataFrame, payments: DataFrame, answers: DataFrame
-) -> DataFrame:
+def user_profiles(resolved: DataFrame, answers: DataFrame) -> DataFrame:
     """One row per user with a resolved session.
 
     It has their ``sessions``, ``paid_sessions``, ``first_ts``, ``last_ts`` and ``net_revenue``,
     their most used channel as ``main_channel``, and their ``latest_score`` if they gave one.
     """
-    per_channel = (
-        resolved_sessions(sessions, times, payments)
-        .groupBy("userid", "channel")
-        .agg(
-            F.count("*").alias("sessions"),
-            F.count_if("paid").alias("paid_sessions"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.sum("net_revenue").alias("net_revenue"),
-        )
+    per_channel = resolved.groupBy("userid", "channel").agg(
+        F.count("*").alias("sessions"),
+        F.count_if("paid").alias("paid_sessions"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.sum("net_revenue").alias("net_revenue"),
     )
     profiles = per_channel.groupBy("userid").agg(
         F.sum("sessions").alias("sessions"),

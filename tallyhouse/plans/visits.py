@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.intervals import number_chains, time_cell
-from tallyhouse.operators.joins import join_skewed
+from tallyhouse.operators.joins import join_salted
 from tallyhouse.operators.rows import present
+from tallyhouse.plans.sessions import gathered_by_session, hot_sessions
 
 VISIT_GAP = timedelta(minutes=30)
 
@@ -23,17 +24,19 @@ def user_visits(sessions: DataFrame, times: DataFrame, gap: timedelta = VISIT_GA
     cells carries the cell it was last seen in, and is counted only where that lies before the
     visit. The distinct count thus needs no second look at the sessions.
     """
+    hot = hot_sessions(sessions, times)
     seen_before = F.lag("cell").over(Window.partitionBy("sessionid").orderBy("cell"))
     session_cells = (
-        times.where(present("ts"))
+        gathered_by_session(times.where(present("ts")), hot)
         .groupBy("sessionid", time_cell("ts", gap).alias("cell"))
         .agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"))
         .withColumn("seen_before", seen_before)
     )
-    owners = sessions.where(present("userid")).select("userid", "sessionid").distinct()
+    listings = sessions.where(present("userid")).select("userid", "sessionid")
+    owners = gathered_by_session(listings, hot).distinct()
     span = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
     user_cells = (
-        join_skewed(owners, session_cells, "sessionid")
+        join_salted(owners, session_cells, "sessionid", hot_left=hot)
         .groupBy("userid", "cell", "seen_before")
         .agg(*span, F.count("*").alias("sessions"))
     )

@@ -1,6 +1,6 @@
 """Start a Spark session with the settings that the jobs are tuned for.
 
-The library works in any session and never changes the SQL settings of one that it is given.
+This is a convenience: the library works in any session.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Session ids are slow to sort. Join by hash where every partition is measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording where each column was built slows the planning of every batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -27,7 +29,9 @@ def build_session(
     Warehouse tables outlive the session only with a ``metastore``: the cluster's Hive metastore,
     or an embedded one in the working directory if none is configured.
     """
-    builder = SparkSession.builder.appName("tallyhouse")
-    if metastore:
-        builder = builder.enableHiveSupport()
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    return (
+        SparkSession.builder.appName("tallyhouse")
+        .config("spark.sql.catalogImplementation", "hive" if metastore else "in-memory")
+        .config(map={**DEFAULT_SETTINGS, **(settings or {})})
+        .getOrCreate()
+    )

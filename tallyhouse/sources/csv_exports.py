@@ -17,9 +17,9 @@ from pyspark.sql.types import StructType
 from tallyhouse import folders
 from tallyhouse.folders import NewFolder
 
-# A file with line breaks inside quotes cannot be split, so one task reads each. This keeps them
-# small enough for that.
-RECORDS_PER_FILE = 500_000
+# A file with line breaks inside quotes cannot be split, so one task reads each. At this size, the
+# task can also hold the whole file in memory.
+RECORDS_PER_FILE = 250_000
 
 _DIALECT = {
     "escape": '"',
@@ -36,7 +36,7 @@ _FIELD = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
 _NEXT_RECORD = rf"\G(?!\z)({_FIELD}(?:,{_FIELD})*+|[^\n]*+)(?:\n|\z)"
 
 
-def export_csv(rows: DataFrame, root: str) -> NewFolder:
+def export_csv(rows: DataFrame, root: str, records_per_file: int = RECORDS_PER_FILE) -> NewFolder:
     """Write ``rows`` as the next export under ``root``, superseding the one before.
 
     Every export has a numbered folder of its own. No file of an earlier export can end up in it,
@@ -46,7 +46,7 @@ def export_csv(rows: DataFrame, root: str) -> NewFolder:
     last_number = max((number for number, _ in _exports(spark, root)), default=0)
     folder = NewFolder(spark, root, f"export-{last_number + 1:08d}")
     try:
-        writer = rows.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
+        writer = rows.write.options(**_DIALECT, maxRecordsPerFile=records_per_file)
         writer.csv(folder.path, mode="append")
     except Exception:
         folder.remove()

@@ -27,6 +27,11 @@ class InputTable:
         """The table's rows."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The table's columns without any rows."""
+        # The limit lets the optimizer see that, so that no Python worker is started.
+        return spark.createDataFrame([], self.schema).limit(0)
+
 
 # Who had a web session and which channel brought it, when it was, and what was paid in it.
 # No key is enforced: a session may be missing from, or repeated in, any of the three.

@@ -11,6 +11,9 @@ from tallyhouse.sources.tables import ANSWERS
 from tallyhouse.streaming.batches import drain
 from tallyhouse.warehouse import Batch, Table
 
+# Answers are counted by day before the shuffle, so a few stores do for any number of them.
+_STATE_PARTITIONS = 4
+
 
 def keep_daily_nps(answers: DataFrame, target: Table, checkpoint: str) -> None:
     """Keep each day's score current, however late its answers come.
@@ -19,7 +22,11 @@ def keep_daily_nps(answers: DataFrame, target: Table, checkpoint: str) -> None:
     """
     scores = daily_scores(answers)
     target.declare(scores.schema)
-    drain(scores, checkpoint, lambda rows, batch: target.replace(rows), output_mode="complete")
+
+    def apply(all_days: DataFrame, batch: Batch) -> None:
+        target.replace(all_days)
+
+    drain(scores, checkpoint, apply, output_mode="complete", state_partitions=_STATE_PARTITIONS)
 
 
 def load_records(

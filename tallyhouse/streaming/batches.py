@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,8 +38,13 @@ def drain(
     checkpoint: str,
     apply: Callable[[DataFrame, Batch], None],
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
-    """Call ``apply`` with each batch of what ``checkpoint`` has not seen yet, then stop."""
+    """Call ``apply`` with each batch of what ``checkpoint`` has not seen yet, then stop.
+
+    A stream with state keeps one store per shuffle partition, unless ``state_partitions`` says
+    otherwise.
+    """
     context = stream.sparkSession.sparkContext
 
     @scratch.cleanup()
@@ -46,11 +52,24 @@ def drain(
         # The query's id lives in the checkpoint, so it survives restarts as batch numbers do.
         apply(rows, Batch(context.getLocalProperty("sql.streaming.queryId"), str(number)))
 
-    (
+    writer = (
         stream.writeStream.foreachBatch(apply_numbered)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
     )
+    # The query copies the session's settings as it starts.
+    with _shuffle_partitions(stream.sparkSession, state_partitions):
+        query = writer.start()
+    query.awaitTermination()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    setting = "spark.sql.shuffle.partitions"
+    original = spark.conf.get(setting)
+    spark.conf.set(setting, count or original)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, original)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.loads.forecasts import incremental, is_merged, screen_responses
 from tallyhouse.operators.forecast_responses import sound_only
 from tallyhouse.plans.forecasts import NEWEST_FETCH, newest_outlook
+from tallyhouse.sources.tables import RESPONSES
 from tallyhouse.streaming.batches import drain
 from tallyhouse.warehouse import Batch, Table
 from tallyhouse.warehouse.merge import upsert_latest
@@ -26,7 +27,7 @@ def merge_forecasts(responses: DataFrame, target: Table, checkpoint: str) -> Non
     drain(responses, checkpoint, lambda rows, batch: incremental(rows, target))
     if not is_merged(target):
         # Nothing has arrived yet, but the stored duplicates are collapsed all the same.
-        incremental(target.spark.createDataFrame([], responses.schema), target)
+        incremental(RESPONSES.empty(target.spark), target)
 
 
 def refresh_outlook(responses: DataFrame, target: Table, checkpoint: str) -> None:

@@ -23,6 +23,6 @@ def update_months(
     The summary is derived from the committed state, so repeating that half is harmless.
     """
     months = merge_partitions(state, changes, "month", combine)
-    labels = [month and f"{month.year:04d}-{month.month:02d}" for month in months]
+    labels = [month and month.removesuffix("-01") for month in months]
     rows = summarize(state.read().where(among("month", months)))
     replace_where(summary, rows, among("year_month", labels))

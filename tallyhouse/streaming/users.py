@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 
 from tallyhouse import scratch
 from tallyhouse.functions.dates import month_start
-from tallyhouse.operators.joins import rows_matching
 from tallyhouse.plans.activity import count_users_by_month
 from tallyhouse.plans.journeys import journey_ends, outermost_rows
 from tallyhouse.plans.sessions import with_periods
@@ -53,7 +52,7 @@ def keep_first_last_channel(
     target.declare(JOURNEY_SCHEMA)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        arrived = outermost_rows(rows, rows_matching(times, rows, "sessionid"))
-        merge_by_key(target, scratch.materialize(journey_ends(arrived)), "userid", journey_ends)
+        arrived = scratch.materialize(journey_ends(outermost_rows(rows, times)))
+        merge_by_key(target, arrived, "userid", journey_ends)
 
     drain(sessions, checkpoint, apply)

@@ -46,7 +46,7 @@ def keep_user_visits(
     target.declare(VISIT_SCHEMA, "month")
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        arrived = scratch.materialize(user_activity(owners, rows, F.col("ts")))
+        arrived = scratch.materialize(user_activity(owners, rows, F.col("ts")).distinct())
         events.once(batch).append(arrived.withColumn("month", month_start("ts")))
         changed = scratch.materialize(_changed_visit_days(target.read(), arrived, gap))
         months = partition_values(changed.withColumn("month", month_start("day")), "month")

@@ -14,14 +14,18 @@ from tallyhouse.warehouse.columns import conform
 from tallyhouse.warehouse.tables import Table
 
 
-def partition_values(rows: DataFrame, column: str) -> list[object]:
-    """The partitions that ``rows`` fall in. The column must have few values, such as months."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+def partition_values(rows: DataFrame, column: str) -> list[str | None]:
+    """The partitions that ``rows`` fall in. The column must have few values, such as months.
+
+    They come as text, because PySpark cannot make a literal of a date before the year 1000.
+    """
+    values = rows.select(column).distinct().select(F.col(column).cast("string"))
+    return [row[0] for row in values.collect()]
 
 
 def merge_partitions(
     target: Table, rows: DataFrame, column: str, combine: Callable[[DataFrame], DataFrame]
-) -> list[object]:
+) -> list[str | None]:
     """Replace each partition that ``rows`` touch with ``combine`` of its old and its new rows.
 
     Returns the values of ``column`` for those partitions. ``rows`` are read twice.

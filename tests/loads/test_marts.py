@@ -1,11 +1,14 @@
+import os
 from datetime import datetime
 
 import pytest
 
-from tallyhouse.loads import marts
+from tallyhouse.loads import marts, queries
+from tallyhouse.plans.sessions import read_resolved, resolved_from_clean
 from tallyhouse.sources.tables import SESSION_LOG
+from tallyhouse.sql_files import load_sql
 from tallyhouse.warehouse import TableExistsError
-from tests.support.compare import assert_rows, final_plan
+from tests.support.compare import assert_matches_sql, assert_rows, final_plan, rows_of
 from tests.support.sessions import Session, session_log, session_rows
 
 
@@ -37,3 +40,23 @@ def test_refreshing_some_months_leaves_the_others(spark, warehouse):
     marts.rebuild_session_facts(*log(spark, "old", [1, 2, 3]), target)
     marts.refresh_session_facts(*log(spark, "new", [1, 2]), target, ["2024-02", "2024-03"])
     assert_rows(target.read().select("sessionid", "channel"), [("1", "old"), ("2", "new")])
+
+
+def test_the_stored_clean_table_stands_in_for_resolving_the_log(spark, warehouse, awkward_dir):
+    target = warehouse.table("clean")
+    marts.MARTS["clean_sessions"].build(awkward_dir, target)
+    stored, computed = resolved_from_clean(target.read()), read_resolved(spark, awkward_dir)
+    assert stored.dtypes == computed.dtypes and "Exchange" not in final_plan(stored)
+    assert_rows(stored, rows_of(computed))
+
+
+def test_the_summary_can_be_published_again_and_again(warehouse, awkward_dir):
+    target = warehouse.table("summary")
+    for _ in range(2):
+        marts.MARTS["channel_summary"].build(awkward_dir, target)
+    assert_matches_sql(target.read(), load_sql("channel_monthly_summary"), awkward_dir)
+
+
+def test_a_relative_data_folder_starts_at_the_working_directory(spark, awkward_dir):
+    summary = queries.channel_monthly_summary(spark, os.path.relpath(awkward_dir))
+    assert_matches_sql(summary, load_sql("channel_monthly_summary"), awkward_dir)

@@ -7,7 +7,7 @@ from tallyhouse.models import queries, segments
 from tallyhouse.sql_files import load_sql
 from tests.models.population import population
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.sessions import Session, session_log, session_rows
+from tests.support.sessions import Session, resolved
 from tests.support.tables import write_tables
 
 
@@ -36,7 +36,7 @@ def test_five_tight_segments_cover_all_users(spark, request, folder):
 @pytest.mark.parametrize("last_days", [[], [1], [1, 1, 1], [1, 2]])
 def test_with_few_kinds_of_user_each_kind_is_a_segment(spark, tmp_path, last_days):
     log = [Session(n, datetime(2024, 1, day), str(n), "search") for n, day in enumerate(last_days)]
-    result = segments.user_segments(*session_log(spark, session_rows(log)), str(tmp_path / "model"))
+    result = segments.user_segments(resolved(spark, log), str(tmp_path / "model"))
     measures = [(n, 1, 0, max(last_days) - day) for n, day in enumerate(last_days)]
     assert_rows(result.drop("segment"), measures)
     assert_rows(result.select("segment").distinct(), [(n,) for n in range(len(set(last_days)))])

@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from tallyhouse.plans.attribution import markov_attribution
+from tallyhouse.plans.sessions import resolved_sessions
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_rows
-from tests.support.sessions import Session, resolve, session_log, session_rows
+from tests.support.sessions import Session, resolve_by_hand, resolved, session_log
 
 START, BOUGHT, LOST = range(3)
 
@@ -46,8 +47,8 @@ def journey(*steps):
 @pytest.mark.parametrize("max_hubs", [1_000, 7], ids=["all dense", "partly sparse"])
 def test_awkward_sessions(spark, max_hubs):
     rows = awkward_tables(seed=3)
-    result = markov_attribution(*session_log(spark, rows), max_hubs)
-    assert_rows(result, brute_force(resolve(rows)))
+    result = markov_attribution(resolved_sessions(*session_log(spark, rows)), max_hubs)
+    assert_rows(result, brute_force(resolve_by_hand(rows)))
 
 
 @pytest.mark.parametrize(
@@ -56,5 +57,5 @@ def test_awkward_sessions(spark, max_hubs):
     ids=["no sessions", "no purchases", "channels named like states"],
 )
 def test_degenerate_chains(spark, sessions):
-    result = markov_attribution(*session_log(spark, session_rows(sessions)))
+    result = markov_attribution(resolved(spark, sessions))
     assert_rows(result, brute_force(sessions))

@@ -5,12 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse import scratch
 from tallyhouse.operators.hot_keys import HOT_KEY_ROWS
-from tallyhouse.plans import channels, queries, sessions, visits
+from tallyhouse.plans import activity, channels, journeys, queries, sessions, visits
 from tallyhouse.sources.tables import SESSION_LOG, read_tables
 from tests.support.compare import final_plan, largest_task_share
-from tests.support.settings import NO_BROADCASTS, SPLIT_SMALL_PARTITIONS, STATIC_PLANS
+from tests.support.settings import NO_BROADCASTS, STATIC_PLANS
 
 
 def log_with_hot_session(spark, hot_table):
@@ -28,14 +27,24 @@ def log_with_hot_session(spark, hot_table):
     ]
 
 
-def test_the_channel_summary_scans_each_table_once_and_copies_no_rows(spark, configure, sample_dir):
+def test_the_channel_summary_scans_and_shuffles_each_table_once(spark, configure, sample_dir):
     configure(NO_BROADCASTS)
     log = read_tables(spark, sample_dir, *SESSION_LOG)
     plan = final_plan(channels.channel_monthly_summary(*log))
-    assert plan.count("FileScan") == 3
+    assert plan.count("FileScan") == plan.count("hashpartitioning(sessionid") == 3
     assert not re.search("Expand|Window|Python|Broadcast", plan)
 
 
+def test_tables_bucketed_by_session_are_not_shuffled_by_it(spark, configure, warehouse, sample_dir):
+    configure(NO_BROADCASTS)
+    names = [f"{warehouse.database}.{table.name}" for table in SESSION_LOG]
+    for name, rows in zip(names, read_tables(spark, sample_dir, *SESSION_LOG), strict=True):
+        rows.write.bucketBy(8, "sessionid").saveAsTable(name)
+    log = [spark.table(name) for name in names]
+    for result in (channels.channel_monthly_summary(*log), sessions.session_facts(*log)):
+        assert "hashpartitioning(sessionid" not in final_plan(result)
+
+
 def test_the_daily_score_reads_two_columns_once(spark, sample_dir):
     plan = final_plan(queries.daily_nps(spark, sample_dir))
     assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<created_at:timestamp_ntz,score:int>"]
@@ -67,9 +76,13 @@ def test_a_hot_session_is_spread_over_the_tasks(spark, configure, join, hot_tabl
     assert largest_task_share(join(*log_with_hot_session(spark, hot_table))) < 0.2
 
 
-def test_a_session_of_many_users_is_split_when_visits_are_counted(spark, configure):
-    configure(SPLIT_SMALL_PARTITIONS)
-    listed, times, _ = log_with_hot_session(spark, "sessions")
-    listed = listed.withColumn("userid", F.xxhash64(F.rand(1)))
-    stored = (scratch.materialize(table.coalesce(8)) for table in (listed, times))
-    assert "skew=true" in final_plan(visits.user_visits(*stored))
+@pytest.mark.parametrize(
+    "report", [activity.monthly_active_users, journeys.first_last_channel, visits.user_visits]
+)
+def test_a_hot_session_is_salted_but_a_null_id_is_not(spark, configure, report):
+    configure(NO_BROADCASTS | {HOT_KEY_ROWS: "1000"})
+    listed, times, _ = (table.coalesce(4) for table in log_with_hot_session(spark, "sessions"))
+    salted_shuffle = r"hashpartitioning\(sessionid#\d+, _left_salt"
+    assert re.search(salted_shuffle, final_plan(report(listed, times)))
+    without_id = listed.withColumn("sessionid", F.nullif("sessionid", F.lit("10000")))
+    assert not re.search(salted_shuffle, final_plan(report(without_id, times)))

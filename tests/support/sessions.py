@@ -4,6 +4,7 @@ from collections import defaultdict
 from datetime import datetime
 from typing import NamedTuple
 
+from tallyhouse.plans.sessions import resolved_sessions
 from tallyhouse.sources.tables import PAYMENTS, SESSION_LOG, SESSIONS, TIMES
 from tests.support.tables import frame
 
@@ -34,7 +35,12 @@ def session_log(spark, *row_sets):
     ]
 
 
-def resolve(rows):
+def resolved(spark, sessions):
+    """The resolved sessions of a hand-written log."""
+    return resolved_sessions(*session_log(spark, session_rows(sessions)))
+
+
+def resolve_by_hand(rows):
     """The sessions with a user, a channel and a time, each with the least of them, in order."""
     found = defaultdict(lambda: defaultdict(list))
     for userid, sessionid, channel in rows[SESSIONS]:
@@ -42,7 +48,7 @@ def resolve(rows):
         found[sessionid]["channel"].append(channel)
     for sessionid, ts in rows[TIMES]:
         found[sessionid]["ts"].append(ts)
-    resolved = []
+    complete = []
     for sessionid, values in found.items():
         least = {
             column: min((value for value in values[column] if value is not None), default=None)
@@ -50,5 +56,5 @@ def resolve(rows):
         }
         if sessionid is not None and None not in least.values():
             payments = tuple(row[1:] for row in rows[PAYMENTS] if row[0] == sessionid)
-            resolved.append(Session(sessionid=sessionid, payments=payments, **least))
-    return sorted(resolved)
+            complete.append(Session(sessionid=sessionid, payments=payments, **least))
+    return sorted(complete)

@@ -11,17 +11,18 @@ import pytest
 import tallyhouse
 from tallyhouse import cli
 from tallyhouse.registry import all_queries
+from tallyhouse.sources.csv_exports import read_csv
 from tallyhouse.sources.tables import ANSWERS, RESPONSES
 from tests.support.awkward import forecast_body
 from tests.support.compare import assert_rows, rows_of
-from tests.support.tables import add_file, write_files
+from tests.support.tables import add_file, frame, write_files
 
 ANSWER_ROWS = [(1, datetime(2024, 3, 1), 10, 5, "a,b"), (2, datetime(2024, 3, 2), 0, None, None)]
 
 
 @pytest.fixture(autouse=True)
 def use_the_test_session(monkeypatch, spark):
-    monkeypatch.setattr(cli, "build_session", lambda settings, metastore: spark)
+    monkeypatch.setattr(cli.commands, "build_session", lambda settings, metastore: spark)
 
 
 @pytest.fixture
@@ -39,6 +40,7 @@ def test_list_describes_every_query(capsys):
 def test_run_writes_a_query_with_its_parameters_set(spark, tmp_path, awkward_dir):
     words = ["run", "forecast_as_of", "--data", awkward_dir, "--output", str(tmp_path / "out")]
     assert cli.main([*words, "--set", "misspelt=1"]) == 1
+    assert cli.main([*words, "--set", "moment=yesterday"]) == 1
     assert cli.main([*words, "--set", "moment=2024-02-27T00:00"]) == 0
     newest = spark.read.parquet(str(tmp_path / "out")).selectExpr("max(created_date)")
     assert rows_of(newest) == [(datetime(2024, 2, 27),)]
@@ -79,6 +81,21 @@ def test_a_published_summary_can_be_backfilled(command, warehouse, tmp_path, cap
     assert len(capsys.readouterr().out.splitlines()) == 1
 
 
+def test_a_built_table_can_be_exported(command, warehouse, tmp_path, awkward_dir, capsys):
+    assert command("build", "clean_sessions", "--table", "clean", "--data", awkward_dir) == 0
+    assert command("export-csv", "--table", "clean", "--to", tmp_path) == 0
+    built, folder = warehouse.table("clean").read(), capsys.readouterr().out.strip()
+    assert_rows(read_csv(warehouse.spark, folder, built.schema), rows_of(built))
+
+
+def test_answers_are_merged_from_a_database_in_slices(spark, command, warehouse):
+    url = f"jdbc:derby:memory:{warehouse.database}"
+    frame(spark, ANSWERS, ANSWER_ROWS).write.jdbc(f"{url};create=true", "nps")
+    source = ["--answers", url, "--jdbc-slices", "id:1:3:2"]
+    assert command("merge-answers", "--table", "copy", *source) == 0
+    assert_rows(warehouse.table("copy").read(), [(*row, "inserted") for row in ANSWER_ROWS])
+
+
 def test_stream_applies_the_files_in_the_inbox(command, warehouse, tmp_path):
     add_file(tmp_path / "nps", ANSWERS, ANSWER_ROWS)
     places = ["--inbox", tmp_path, "--checkpoint", tmp_path / "checkpoint"]

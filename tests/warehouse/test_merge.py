@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +21,16 @@ def test_an_upsert_keeps_the_newest_row_and_can_be_replayed(spark, warehouse, pa
         assert_rows(target.read(), expected)
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_partitions_of_any_date_can_be_merged(spark, configure, warehouse, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+    days, schema = [date.min, date(1582, 10, 10), date.max], "day date, version int"
+    target = warehouse.table("target").create(frame(spark, schema, [(d, 1) for d in days]), "day")
+    newer = [(day, 2) for day in days]
+    upsert_latest(target, frame(spark, schema, newer), ["day"], ["version"], "day")
+    assert_rows(target.read(), newer)
+
+
 def test_a_merge_by_key_combines_only_the_rows_of_the_batch(spark, warehouse):
     def summed(rows):
         sums = rows.groupBy("key").agg(F.sum("version").alias("version"))
