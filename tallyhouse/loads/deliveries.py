@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import without_byte_order_mark
-from tallyhouse.operators.joins import join_skewed
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.plans.deliveries import (
     check_deliveries,
     faults,
@@ -24,9 +24,6 @@ from tallyhouse.warehouse import Table
 
 log = logging.getLogger(__name__)
 
-# Up to this many refused files are sent to every task, which spares the lines a shuffle.
-_MAX_BROADCAST_FILES = 50_000
-
 
 class RefusedDeliveryError(ValueError):
     """A delivery has a line with the wrong number of fields."""
@@ -77,8 +74,7 @@ def append_files(lines: DataFrame, target: Table) -> DataFrame:
     refused = report.read()
     if refused_count := refused.count():
         log.error("Refused %d files; they are listed in %s", refused_count, report.full_name)
-        is_small = refused_count <= _MAX_BROADCAST_FILES
-        data = join_skewed(data, F.broadcast(refused) if is_small else refused, "file_id", "anti")
+        data = join_lookup(data, refused, "file_id", "anti")
     target.append(data.select(*line_fields(columns)))
     return refused
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import scratch
-from tallyhouse.operators.joins import join_skewed
+from tallyhouse.operators.hot_keys import HotKeys, find_hot_keys
+from tallyhouse.operators.joins import join_salted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,24 +31,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = scratch.materialize(_flatten_batches(links.distinct()))
         if _are_stars(links):
             return links
-        links = _small_star(_large_star(links))
+        # The large-star step gives no node more links, so the hot nodes stay the same.
+        links = _small_star(_large_star(links), find_hot_keys(links, "node"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node past its root, to the least id that root points to."""
     onward = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
     return (
-        join_skewed(links, onward, "root", "left")
+        join_salted(links, onward, "root", "left")
         .select("node", F.coalesce("least", "root").alias("root"))
         .distinct()
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hot_nodes: HotKeys) -> DataFrame:
     """Leave each node only its least root, and point its other roots there too."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return join_skewed(links, least, "node").select(
+    return join_salted(links, least, "node", hot_left=hot_nodes).select(
         moved.alias("node"), F.col("least").alias("root")
     )
 

@@ -4,6 +4,7 @@
   Spark measures skew in compressed bytes and so overlooks a key whose rows are copies.
 * ``join_skewed`` is for computed rows, which are costly to look at twice and are mostly distinct.
   It only makes sure that Spark's own skew handling applies.
+* ``join_lookup`` is for a right side that is usually small but has no bound on its size.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import total
 from tallyhouse.operators.hot_keys import HotKeys, find_hot_keys
 from tallyhouse.operators.rows import among, present, row_hash
 
 MAX_SALTS = 4_096
+MAX_BROADCAST_BYTES = 16 * 1024**2
 
 
 def join_salted(
@@ -88,6 +91,14 @@ def join_skewed(
     return left.join(right.withColumnsRenamed(right_keys), tests, how).drop(*right_keys.values())
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join to a stored ``lookup``: by broadcast if it is measured to be small, else salted."""
+    (size,) = lookup.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), key, how)
+    return join_salted(rows, lookup, key, how)
+
+
 def rows_matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The stored ``rows`` whose ``key`` occurs in ``others``. Either side may have a hot key."""
     return join_salted(rows, others.select(key).distinct(), key, "semi")

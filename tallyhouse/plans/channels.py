@@ -13,7 +13,7 @@ from tallyhouse import scratch
 from tallyhouse.functions.dates import month_label, month_number, month_start
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import canonical_label
-from tallyhouse.operators.joins import join_skewed
+from tallyhouse.operators.joins import join_lookup, join_skewed
 from tallyhouse.operators.overlap import shared_members
 from tallyhouse.operators.rows import present, stack
 from tallyhouse.plans.sessions import monthly_sessions
@@ -163,7 +163,7 @@ def channel_label_variants(sessions: DataFrame) -> DataFrame:
         .withColumn("clean_channel", canonical_label("channel"))
     )
     audiences = (
-        join_skewed(sessions, labels, "channel", "left")
+        join_lookup(sessions, labels, "channel", "left")
         .select("clean_channel", "userid")
         .distinct()
         .groupBy("clean_channel")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import join_salted, join_skewed
+from tallyhouse.operators.hot_keys import find_hot_keys
+from tallyhouse.operators.joins import join_salted
 from tallyhouse.operators.rows import present
 from tallyhouse.plans.activity import active_months
 
@@ -50,7 +51,8 @@ def linked_accounts(sessions: DataFrame) -> DataFrame:
     linked = _link_accounts(sessions)
     sizes = linked.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     accounts = _with_group(sessions.where(present("userid")).select("userid").distinct(), linked)
-    return join_skewed(accounts, sizes, "group_id", "left").fillna({"group_size": 1})
+    sized = join_salted(accounts, sizes, "group_id", "left", find_hot_keys(linked, "group_id"))
+    return sized.select("userid", "group_id", "group_size").fillna({"group_size": 1})
 
 
 def monthly_active_people(sessions: DataFrame, times: DataFrame) -> DataFrame:

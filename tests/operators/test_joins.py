@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import scratch
 from tallyhouse.operators.hot_keys import HOT_KEY_ROWS, find_hot_keys
-from tallyhouse.operators.joins import join_salted, join_skewed, rows_matching
+from tallyhouse.operators.joins import join_lookup, join_salted, join_skewed, rows_matching
 from tests.support.compare import assert_rows, final_plan, largest_task_share, rows_of
 from tests.support.settings import NO_BROADCASTS, SPLIT_SMALL_PARTITIONS, STATIC_PLANS
 from tests.support.tables import frame
@@ -39,6 +39,16 @@ def test_spreading_the_right_side_changes_no_row(sides, how, hot_left):
     assert_rows(result, rows_of(left.join(right, "key", how)))
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(1_000, True), (10, False)])
+def test_a_lookup_is_broadcast_only_if_small(monkeypatch, configure, sides, limit, is_broadcast):
+    configure(NO_BROADCASTS)
+    monkeypatch.setattr("tallyhouse.operators.joins.MAX_BROADCAST_BYTES", limit)
+    left, right = sides
+    result = join_lookup(left, right, "key", "left")
+    assert_rows(result, rows_of(left.join(right, "key", "left")))
+    assert ("Broadcast" in final_plan(result)) == is_broadcast
+
+
 def test_matching_rows_are_not_multiplied(sides):
     assert_rows(rows_matching(*sides, "key"), [("a", 1), ("a", 1), ("a", 2), ("", 3)])
 
