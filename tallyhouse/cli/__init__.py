@@ -8,7 +8,12 @@ from collections.abc import Sequence
 from tallyhouse.cli.arguments import build_parser
 from tallyhouse.cli.commands import CommandError
 from tallyhouse.loads.bulk import BadRecordError
-from tallyhouse.warehouse import ConcurrentChangeError, EmptyResultError, TableMissingError
+from tallyhouse.warehouse import (
+    ConcurrentChangeError,
+    EmptyResultError,
+    TableExistsError,
+    TableMissingError,
+)
 
 log = logging.getLogger(__name__)
 
@@ -18,6 +23,7 @@ _REFUSALS = (
     CommandError,
     ConcurrentChangeError,
     EmptyResultError,
+    TableExistsError,
     TableMissingError,
 )
 

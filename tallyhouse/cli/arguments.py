@@ -74,7 +74,9 @@ def _add_scheduled_commands(add: AddCommand) -> None:
 
 def _add_csv_commands(add: AddCommand) -> None:
     _with_files(_with_table(add("refresh-csv", commands.refresh_csv)), NAMES)
-    _with_files(_with_table(add("append-csv", commands.append_csv)), NAMES)
+
+    append = _with_files(_with_table(add("append-csv", commands.append_csv)), NAMES)
+    append.add_argument("--label", help="names the run, so that retrying it appends nothing twice")
 
     bulk_load = _with_files(_with_table(add("bulk-load", commands.bulk_load)), ANSWERS)
     bulk_load.add_argument("--strict", action="store_true", help="fail on any bad record")
@@ -88,6 +90,13 @@ def _add_maintenance_commands(add: AddCommand) -> None:
     backfill.add_argument("--first", required=True, type=date.fromisoformat, metavar="DATE")
     backfill.add_argument("--last", required=True, type=date.fromisoformat, metavar="DATE")
 
+    facts = _with_table(add("backfill-facts", commands.backfill_facts))
+    facts.add_argument("--data", required=True, help="folder of the input tables")
+    facts.add_argument("--months", required=True, nargs="+", metavar="YYYY-MM")
+
+    attach = _with_table(add("attach", commands.attach))
+    attach.add_argument("--path", required=True, help="the Parquet file or folder")
+
     _with_table(add("rotate", commands.rotate))
     _with_table(add("compact", commands.compact))
     _with_warehouse(add("unused-folders", commands.unused_folders))

@@ -13,9 +13,9 @@ from tallyhouse.registry import Query, all_queries
 from tallyhouse.session import build_session
 from tallyhouse.sources import csv_exports, text_lines
 from tallyhouse.sources.jdbc import JdbcTable
-from tallyhouse.sources.tables import ANSWERS
+from tallyhouse.sources.tables import ANSWERS, SESSION_LOG, read_tables
 from tallyhouse.streaming.jobs import STREAM_JOBS
-from tallyhouse.warehouse import Table, Warehouse
+from tallyhouse.warehouse import Batch, Table, Warehouse
 from tallyhouse.warehouse.rotation import put_in_service
 
 # The database login comes from the environment, so that it never shows in a process listing.
@@ -75,6 +75,8 @@ def refresh_csv(args: Namespace) -> None:
 def append_csv(args: Namespace) -> None:
     """Append plain CSV files to a table, each whole or not at all."""
     target = _table(args).declare(args.columns)
+    if args.label:
+        target = target.once(Batch("append", args.label))
     refused = deliveries.append_files(text_lines.read_lines(target.spark, args.files), target)
     if not refused.isEmpty():
         raise CommandError("Some files were refused; the others have been appended")
@@ -103,6 +105,19 @@ def backfill_nps(args: Namespace) -> None:
     nps.backfill_summary(copy.read(), summary, args.first, args.last)
 
 
+def backfill_facts(args: Namespace) -> None:
+    """Recompute some months of the session fact table and leave the others as they are."""
+    target = _table(args)
+    session_log = read_tables(target.spark, args.data, *SESSION_LOG)
+    marts.refresh_session_facts(*session_log, target, args.months)
+
+
+def attach(args: Namespace) -> None:
+    """Start a new table from existing Parquet data, which is never changed."""
+    table = _table(args)
+    table.attach(args.path, table.spark.read.parquet(args.path).schema)
+
+
 def rotate(args: Namespace) -> None:
     """Put TABLE_incoming into service as TABLE, keeping the old one as TABLE_previous."""
     live = _table(args)

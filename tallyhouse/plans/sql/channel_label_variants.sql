@@ -1,9 +1,14 @@
--- DuckDB lower-cases letter by letter, so it departs from Unicode for dotted I and final sigma.
-WITH cleaned AS (
+-- DuckDB lower-cases letter by letter, so Unicode's rules for dotted I and final sigma come first.
+WITH prepared AS (
+    SELECT *, regexp_replace(
+        replace(channel, 'İ', 'i' || chr(775)), '(\p{Lu}|\p{Ll})Σ(\P{L}|$)', '\1ς\2', 'g'
+    ) AS label
+    FROM user_session_channel
+), cleaned AS (
     SELECT userid, channel,
-           nullif(nfc_normalize(lower(trim(channel, ' '))), '') AS clean_channel,
+           nullif(nfc_normalize(lower(trim(label, ' '))), '') AS clean_channel,
            count(*) OVER (PARTITION BY channel) AS label_rows
-    FROM user_session_channel
+    FROM prepared
 )
 SELECT clean_channel,
        count(DISTINCT channel) AS spellings,

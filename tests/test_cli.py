@@ -12,7 +12,7 @@ import tallyhouse
 from tallyhouse import cli
 from tallyhouse.registry import all_queries
 from tallyhouse.sources.csv_exports import read_csv
-from tallyhouse.sources.tables import ANSWERS, RESPONSES
+from tallyhouse.sources.tables import ANSWERS, NAMES, RESPONSES
 from tests.support.awkward import forecast_body
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import add_file, frame, write_files
@@ -56,6 +56,24 @@ def test_refused_files_show_in_the_exit_status(command, warehouse, tmp_path):
     assert_rows(warehouse.table("names").read(), [("Ada", "F"), ("name", "gender"), ("Ada", "F")])
 
 
+def test_a_labelled_append_to_an_attached_table_can_be_retried(command, warehouse, tmp_path):
+    add_file(tmp_path / "existing", NAMES, [("Kim", "F")])
+    attach = ["attach", "--table", "names", "--path", tmp_path / "existing"]
+    assert [command(*attach), command(*attach)] == [0, 1]
+    files = write_files(tmp_path / "delivered", {"a.csv": "Ada,F"})
+    for _ in range(2):
+        assert command("append-csv", "--table", "names", "--files", files, "--label", "1") == 0
+    assert_rows(warehouse.table("names").read(), [("Kim", "F"), ("Ada", "F")])
+
+
+def test_chosen_months_of_the_facts_are_backfilled(command, warehouse, empty_dir, awkward_dir):
+    assert command("build", "session_facts", "--table", "facts", "--data", empty_dir) == 0
+    months = ["--months", "2023-01", "2024-02"]
+    assert command("backfill-facts", "--table", "facts", "--data", awkward_dir, *months) == 0
+    stored = warehouse.table("facts").read().select("year_month").distinct()
+    assert_rows(stored, [("2023-01",), ("2024-02",)])
+
+
 def test_a_table_is_loaded_under_another_name_and_rotated_in(command, warehouse, tmp_path):
     write_files(tmp_path, {"part.csv": '1,2024-03-01 00:00:00,10,5,"a,b"\nno record\n'})
     load = ["bulk-load", "--table", "answers_incoming", "--files", tmp_path]
