@@ -17,6 +17,7 @@ from tallyhouse.folders import NewFolder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 # As quick to write as the default, and a third smaller where rows hold session ids.
 _COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -50,13 +51,29 @@ def cleanup() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write in the block as soon as it has finished.
+
+    They otherwise stay until a garbage collection, so a job of several steps would need disk
+    for all of its shuffles instead of for the largest.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
     They are written as Parquet rather than checkpointed, so that each later pass reads only its
-    own columns and the optimizer knows the real size when it chooses a join.
+    own columns and the optimizer knows the real size when it chooses a join. For the rows to
+    outlive a ``cleanup`` block, pass a ``new_folder`` that was made before it.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "rows")
+    folder = folder or new_folder(spark, "rows")
     rows.write.options(**_COMPRESSION).parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
