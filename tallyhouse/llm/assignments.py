@@ -12,12 +12,13 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 _NAME = r"[A-Za-z_][\w.-]*+"
+_TEXT_TYPES = "str|string|bytes|text|final"
 _HEAD = re.compile(
     rf"""
       \#define [ \t]++ ({_NAME}) [ \t]++                      # C
     | < ({_NAME}) > (?=[^<\s]++</)                            # XML
     | (?<![\w.-]) -{{0,2}} ({_NAME}) ["']? \]? [ \t]*+        # a name, flag, key or subscript
-      (?: :[ \t]*+ &?\w++ [ \t]++ (?==) | string [ \t]++ )?   # its declared type
+      (?: :? [ \t]*+ &? (?i:{_TEXT_TYPES}) [ \t]*+ (?==) )?   # its declared type
       (?: := | => | <- | =(?!=) | :(?![:/]) ) [ \t]*+
     | \b set_? ([A-Za-z]\w*+) \( [ \t]*+                      # a setter
     """,

@@ -13,6 +13,8 @@ from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.run_index import RunIndex, repeated_windows
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, records, texts_in
 
+OWNED_STRINGS = st.tuples(st.integers(0, 3), st.text("a\0", max_size=40))
+
 
 def brute_force(rows, width):
     """Each row's id, size, removed spans and remaining bytes."""
@@ -49,7 +51,7 @@ def test_the_transform_of_repetitive_text_has_few_runs_and_inverts():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.tuples(st.integers(0, 3), st.text("a\0", max_size=40)), min_size=1), st.integers(1, 20))
+@given(st.lists(OWNED_STRINGS, min_size=1), st.integers(1, 20))
 def test_the_index_finds_the_windows_of_smaller_owners(strings, width):
     bounds = bounds_of([len(text) for _, text in strings])
     expected = [
