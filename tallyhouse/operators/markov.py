@@ -1,122 +1,115 @@
-"""Solve an absorbing Markov chain whose number of states is not known in advance.
+"""Solve an absorbing Markov chain that was fitted to counted steps.
 
 With ``Q`` the matrix of step chances, ``N = (I - Q)^-1`` holds the expected visits to each state
-from each other. Only its diagonal and one column are wanted. The busiest states, the hubs, are
-inverted as one dense block of bounded size. Any further states stay in Spark as a sparse matrix
-and are folded in exactly, by block elimination.
-
-Matrices are DataFrames of ``(source, target, value)`` that leave out their zeros.
+from each other. ``N`` is dense even where ``Q`` is sparse, and only its diagonal is wanted, so it
+is never formed. Each task takes a share of the states and iterates their columns over the sparse
+steps, one at a time. The method is the same for any number of states. Its time grows with
+states times distinct steps, and a task's memory with the distinct steps.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse import scratch
 from tallyhouse.operators.joins import join_skewed
 from tallyhouse.operators.rows import stack
 
-MAX_HUBS = 1_000
-# Walks less likely than this cannot change a double-precision sum of chances.
-_NEGLIGIBLE = 1e-17
+# The solver travels with its tasks, so that executors need not install the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MIN_STATES_PER_TASK = 128
+# The solver starts afresh when the directions that it remembers have this many values.
+_REMEMBERED_VALUES = 8_000_000
+_TOLERANCE = 1e-13
 
-def solve_chain(steps: DataFrame, goal: str, max_hubs: int = MAX_HUBS) -> DataFrame:
-    """``(state, visits, goal_chance)`` from the matrix of step chances between named states.
 
-    ``goal_chance`` is the chance that a walk from the state ever reaches ``goal``, where walks
-    end, and ``visits`` is how often it is expected to be in the state it started from. Whatever
-    a state's chances lack of 1 is the chance that the walk ends there. Every walk must end.
+def solve_chain(
+    steps: DataFrame, states: DataFrame, min_states_per_task: int = MIN_STATES_PER_TASK
+) -> DataFrame:
+    """Add ``visits`` and ``goal_chance`` to the stored table ``(state, departures, goals)``.
+
+    Of a state's departures, ``goals`` reached the goal, those in ``steps`` (``source``, ``target``
+    and ``count``) went on to a state, and the rest ended the walk. The counts must come from
+    finite walks. ``goal_chance`` is the chance that a walk from the state reaches the goal, and
+    ``visits`` is how often it is expected to be in the state that it started from.
     """
-    steps = scratch.materialize(steps)
-    states = steps.select(F.explode(F.array("source", "target")).alias("state"))
-    busiest = states.where(F.col("state") != goal).groupBy("state").count()
-    ranked = [row.state for row in busiest.orderBy(F.desc("count"), "state").take(max_hubs + 1)]
-    hubs = [goal, *ranked[:max_hubs]]
-    if len(ranked) <= max_hubs:
-        visits = _dense_visits(steps, hubs)
-    else:
-        visits = _eliminated_visits(steps, states.distinct(), hubs, goal)
-
-    def entry(target: Column | str) -> Column:
-        return F.sum(F.when(F.col("target") == target, F.col("value")).otherwise(0.0))
-
-    return visits.groupBy(F.col("source").alias("state")).agg(
-        entry(F.col("source")).alias("visits"), entry(goal).alias("goal_chance")
+    partitions = int(states.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shares = min(states.count() // min_states_per_task + 1, partitions)
+    solved = (
+        _balanced_system(steps, states)
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
+        .repartitionById(n_shares, "share")
+        .groupBy("share")
+        .applyInArrow(
+            lambda entries: _solve_share(entries, n_shares),
+            "row bigint, visits double, goal_chance double",
+        )
+    )
+    return (
+        states.join(solved, F.xxhash64("state") == F.col("row"))
+        .withColumn("goal_chance", F.col("goal_chance") / F.sqrt("departures"))
+        .drop("row")
     )
 
 
-def _dense_visits(steps: DataFrame, hubs: list[str]) -> DataFrame:
-    """``N`` for a chain that stays among ``hubs``, so with at most ``len(hubs) ** 2`` steps."""
-    index = {state: number for number, state in enumerate(hubs)}
-    chances = np.zeros((len(hubs), len(hubs)))
-    # MAX_HUBS bounds what is collected, whatever the size of the input.
-    for source, target, value in steps.select("source", "target", "value").collect():
-        chances[index[source], index[target]] = value
-    visits = np.linalg.inv(np.eye(len(hubs)) - chances)
-    sources, targets = visits.nonzero()
-    names = pa.array(hubs)
-    entries = {
-        "source": names.take(sources),
-        "target": names.take(targets),
-        "value": visits[sources, targets],
-    }
-    return steps.sparkSession.createDataFrame(pa.table(entries))
-
-
-def _eliminated_visits(
-    steps: DataFrame, states: DataFrame, hubs: list[str], goal: str
-) -> DataFrame:
-    """Terms that add up to the diagonal and the ``goal`` column of ``N``.
-
-    Write ``h`` for the hubs, ``m`` for the minor states and ``D = (I - Q_mm)^-1`` for the detours
-    that stay among the latter. Then::
+def _balanced_system(steps: DataFrame, states: DataFrame) -> DataFrame:
+    """The entries of ``D (I - Q) D^-1``, with the roots of the departures in the diagonal ``D``.
 
-        N_hh = (I - Q_hh - Q_hm D Q_mh)^-1
-        N_mh = D Q_mh N_hh
-        N_mm = D + D Q_mh N_hh Q_hm D
+    Scaling leaves the diagonal of the inverse as it is. As no state is entered more often than it
+    is left, it also makes the matrix positive definite, so that the solver cannot stall.
     """
-    from_hub, to_hub = F.col("source").isin(hubs), F.col("target").isin(hubs)
-    minor = states.where(~F.col("state").isin(hubs))
-    detours = _sparse_visits(steps.where(~from_hub & ~to_hub), minor)
-    leaving = steps.where(from_hub & ~to_hub)
-    returning = scratch.materialize(_product(detours, steps.where(~from_hub & to_hub)))
-    between_hubs = _sum(steps.where(from_hub & to_hub), _product(leaving, returning))
-    hub_visits = _dense_visits(between_hubs, hubs)
-
-    # A minor state is revisited through the hubs: back to one, on to another, and out again.
-    exits = returning.toDF("state", "source", "exit_chance")
-    entries = _product(leaving, detours).toDF("target", "state", "entry_visits")
-    loops = join_skewed(join_skewed(exits, entries, "state"), hub_visits, ["source", "target"])
-    return stack(
-        hub_visits,
-        detours,
-        loops.select(
-            "state", "state", F.col("exit_chance") * F.col("value") * F.col("entry_visits")
-        ).toDF("source", "target", "value"),
-        _product(returning, hub_visits.where(F.col("target") == goal)),
-    )
+    root = F.sqrt("departures")
+    for end in ("source", "target"):
+        roots = states.select(F.col("state").alias(end), root.alias(f"{end}_root"))
+        steps = join_skewed(steps, roots, end)
+    flow = F.col("count") / (F.col("source_root") * F.col("target_root"))
+    moves = steps.select(F.xxhash64("source"), F.xxhash64("target"), -flow, F.lit(0.0))
+    own = states.select(F.xxhash64("state"), F.xxhash64("state"), F.lit(1.0), F.col("goals") / root)
+    return stack(*(part.toDF("row", "column", "value", "goal") for part in (moves, own)))
 
 
-def _sparse_visits(steps: DataFrame, states: DataFrame) -> DataFrame:
-    """``I + Q + Q^2 + ...``, doubling the length of the walks covered with each pass."""
-    visits = states.select("state", "state", F.lit(1.0)).toDF("source", "target", "value")
-    while not steps.where(F.col("value") > _NEGLIGIBLE).isEmpty():
-        visits = scratch.materialize(_sum(visits, _product(steps, visits)))
-        steps = scratch.materialize(_product(steps, steps))
-    return visits
+def _solve_share(entries: pa.Table, n_shares: int) -> pa.Table:
+    entries = entries.sort_by([(name, "ascending") for name in ("row", "column", "value")])
+    ids, row_starts = np.unique(entries["row"].to_numpy(), return_index=True)
+    columns, values = np.searchsorted(ids, entries["column"]), entries["value"].to_numpy()
 
+    def multiply(vector: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(vector[columns] * values, row_starts)
 
-def _product(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The matrix product, as a join on the state in between."""
-    first = left.select("source", F.col("target").alias("via"), F.col("value").alias("first"))
-    second = right.select(F.col("source").alias("via"), "target", F.col("value").alias("second"))
-    terms = join_skewed(first, second, "via")
-    return _sum(terms.withColumn("value", F.col("first") * F.col("second")))
+    own = np.arange(entries["share"][0].as_py(), len(ids), n_shares)
+    visits = np.array([_solve(multiply, np.eye(1, len(ids), state)[0])[state] for state in own])
+    chances = _solve(multiply, np.add.reduceat(entries["goal"].to_numpy(), row_starts))
+    return pa.table({"row": ids[own], "visits": visits, "goal_chance": chances[own]})
 
 
-def _sum(*matrices: DataFrame) -> DataFrame:
-    return stack(*matrices).groupBy("source", "target").agg(F.sum("value").alias("value"))
+def _solve(multiply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """The vector that ``multiply`` turns into ``wanted``, by generalized conjugate residuals.
+
+    Simply summing over ever longer walks would take more passes than a robot has sessions.
+    """
+    room = min(len(wanted), _REMEMBERED_VALUES // len(wanted) + 1)
+    directions, images = np.empty((2, room, len(wanted)))
+    solution, residual, used = np.zeros_like(wanted), wanted.copy(), 0
+    while np.linalg.norm(residual) > _TOLERANCE * np.linalg.norm(solution):
+        direction, image = residual.copy(), multiply(residual)
+        # The second pass takes out what rounding has left of the earlier directions.
+        for _ in range(2):
+            overlaps = images[:used] @ image
+            direction -= overlaps @ directions[:used]
+            image -= overlaps @ images[:used]
+        length = np.linalg.norm(image)
+        directions[used], images[used] = direction / length, image / length
+        stride = residual @ images[used]
+        solution += stride * directions[used]
+        residual -= stride * images[used]
+        used += 1
+        if used == room:
+            residual, used = wanted - multiply(solution), 0
+    return solution

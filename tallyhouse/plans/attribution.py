@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse import scratch
 from tallyhouse.functions.numbers import RESIDUE, total
 from tallyhouse.operators.joins import join_skewed
-from tallyhouse.operators.markov import MAX_HUBS, solve_chain
-from tallyhouse.operators.rows import present, stack
+from tallyhouse.operators.markov import MIN_STATES_PER_TASK, solve_chain
+from tallyhouse.operators.rows import present
 from tallyhouse.operators.running import (
     group_sum,
     previous,
@@ -19,8 +19,6 @@ from tallyhouse.operators.running import (
 )
 from tallyhouse.plans.sessions import RESOLVED_ORDER
 
-_BOUGHT = "bought"
-
 
 def channel_transitions(resolved: DataFrame) -> DataFrame:
     """How often a user's next session comes through which channel, and how often it is paid.
@@ -65,7 +63,9 @@ def revenue_attribution(resolved: DataFrame) -> DataFrame:
     )
 
 
-def markov_attribution(resolved: DataFrame, max_hubs: int = MAX_HUBS) -> DataFrame:
+def markov_attribution(
+    resolved: DataFrame, min_channels_per_task: int = MIN_STATES_PER_TASK
+) -> DataFrame:
     """How much the chance of a purchase falls if journeys that enter a channel are lost.
 
     A journey runs up to and including a paid session, or to the user's last, and a first-order
@@ -79,43 +79,26 @@ def markov_attribution(resolved: DataFrame, max_hubs: int = MAX_HUBS) -> DataFra
     moves = scratch.materialize(_count_moves(resolved))
     journey_starts = F.when(~_continues_journey(), F.col("moves"))
     journeys, purchases = moves.agg(total(journey_starts), total("paid_moves")).first()
-    channels = (
-        moves.groupBy(F.col("to_channel").alias("channel"))
-        .agg(F.sum("moves").alias("sessions"), F.sum("paid_moves").alias("paid_sessions"))
-        .withColumn("state", _state("channel"))
+    channels = scratch.materialize(
+        moves.groupBy(F.col("to_channel").alias("state")).agg(
+            F.sum("moves").alias("departures"), F.sum("paid_moves").alias("goals")
+        )
     )
-    solved = channels.join(solve_chain(_step_chances(moves, channels), _BOUGHT, max_hubs), "state")
+    steps = moves.where(_continues_journey()).select("from_channel", "to_channel", "moves")
+    solved = solve_chain(steps.toDF("source", "target", "count"), channels, min_channels_per_task)
 
-    lost_purchases = F.col("sessions") / F.col("visits") * F.col("goal_chance")
+    lost_purchases = F.col("departures") / F.col("visits") * F.col("goal_chance")
     share_lost = F.try_divide(lost_purchases, F.lit(purchases))
     effect = F.when(share_lost > 1 - RESIDUE, 1.0).when(share_lost >= RESIDUE, share_lost)
     buy_chance = F.try_divide(F.lit(purchases), F.lit(journeys))
     return solved.withColumn("removal_effect", effect.otherwise(0.0)).select(
-        "channel",
+        F.col("state").alias("channel"),
         buy_chance.alias("buy_chance"),
         (buy_chance * (1 - F.col("removal_effect"))).alias("chance_without"),
         "removal_effect",
     )
 
 
-def _step_chances(moves: DataFrame, channels: DataFrame) -> DataFrame:
-    """The chance of each step from a channel to the next one or to a purchase."""
-    onward = moves.where(_continues_journey()).select(
-        _state("from_channel").alias("state"), _state("to_channel").alias("target"), "moves"
-    )
-    buying = channels.select(
-        "state", F.lit(_BOUGHT).alias("target"), F.col("paid_sessions").alias("moves")
-    )
-    return join_skewed(stack(onward, buying), channels, "state").select(
-        F.col("state").alias("source"), "target", F.try_divide("moves", "sessions").alias("value")
-    )
-
-
-def _state(channel: str) -> Column:
-    """A channel's name in the chain. The prefix keeps it apart from the purchase state."""
-    return F.concat(F.lit("channel "), channel)
-
-
 def _continues_journey() -> Column:
     """Whether a move follows an unpaid session, and not a purchase or nothing."""
     return F.col("after_purchase").eqNullSafe(False)

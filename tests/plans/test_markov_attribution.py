@@ -1,6 +1,7 @@
 """Removal effects against solving the chain afresh without each channel."""
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -9,8 +10,9 @@ import pytest
 from tallyhouse.plans.attribution import markov_attribution
 from tallyhouse.plans.sessions import resolved_sessions
 from tests.support.awkward import awkward_tables
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 from tests.support.sessions import Session, resolve_by_hand, resolved, session_log
+from tests.support.work import measured_work
 
 START, BOUGHT, LOST = range(3)
 
@@ -44,10 +46,10 @@ def journey(*steps):
     ]
 
 
-@pytest.mark.parametrize("max_hubs", [1_000, 7], ids=["all dense", "partly sparse"])
-def test_awkward_sessions(spark, max_hubs):
+@pytest.mark.parametrize("per_task", [1_000, 2], ids=["one task", "several tasks"])
+def test_awkward_sessions(spark, per_task):
     rows = awkward_tables(seed=3)
-    result = markov_attribution(resolved_sessions(*session_log(spark, rows)), max_hubs)
+    result = markov_attribution(resolved_sessions(*session_log(spark, rows)), per_task)
     assert_rows(result, brute_force(resolve_by_hand(rows)))
 
 
@@ -59,3 +61,28 @@ def test_awkward_sessions(spark, max_hubs):
 def test_degenerate_chains(spark, sessions):
     result = markov_attribution(resolved(spark, sessions))
     assert_rows(result, brute_force(sessions))
+
+
+def test_a_robot_that_circles_through_many_channels_before_it_buys(spark):
+    chance, start = random.Random(1), datetime(2024, 1, 1)
+    visits = [(0, f"ring {n % 70}", n == 19_999) for n in range(20_000)]
+    visits += [(1 + n // 9, f"ad {chance.randrange(60)}", n % 13 == 0) for n in range(900)]
+    sessions = [
+        Session(user, start + timedelta(seconds=n), str(n), channel, [(None, None)] * paid)
+        for n, (user, channel, paid) in enumerate(visits)
+    ]
+    assert_rows(markov_attribution(resolved(spark, sessions)), brute_force(sessions))
+
+
+def test_thousands_of_mixed_channels_shuffle_only_their_steps(spark):
+    sessions = spark.range(60_000).selectExpr(
+        "string(id) AS sessionid",
+        "id DIV 12 AS userid",
+        "string(pmod(xxhash64(id), 3000)) AS channel",
+        "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, id) AS ts",
+        "pmod(hash(id), 12) = 0 AS paid",
+    )
+    with measured_work(spark) as work:
+        effects = [effect for *_, effect in rows_of(markov_attribution(sessions))]
+    assert len(effects) == 3_000 and 0 < min(effects) <= max(effects) < 0.01
+    assert work.rows_shuffled < 15 * 60_000
