@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse import scratch
 
-# Categories are hashed, so the model's size is fixed and unseen ones can be scored.
-HASHED_FEATURES = 4_096
-# Numeric features are logarithms and shares, so training loses nothing at this precision.
-TRAINING_DECIMALS = 2
-
 
 @dataclass(frozen=True)
 class Classifier:
@@ -29,17 +24,18 @@ class Classifier:
     numeric: Sequence[str]
     categorical: Sequence[str] = ()
     regularization: float = 1e-3
+    hashed_features: int = 4_096
+    """Categories are hashed to this many weights, so that the model's size is fixed and unseen
+    ones can be scored. Two that collide share a weight: keep it well above their number."""
 
     def fit(self, examples: DataFrame, path: str) -> None:
         """Learn from ``examples`` and store the model in the new folder ``path``.
 
         Equal examples are merged into one with a weight. The history is then read once, and the
-        optimizer's passes run over a table that grows far more slowly than it does.
+        optimizer's passes run over nothing but the distinct features.
         """
         label = F.col(self.outcome).cast("double").alias("label")
-        scale = 10**TRAINING_DECIMALS
-        numeric = ((F.rint(F.col(name) * scale) / scale).alias(name) for name in self.numeric)
-        examples = examples.select(label, *numeric, *self.categorical)
+        examples = examples.select(label, *self.numeric, *self.categorical)
         weighted = examples.union(self._prior(examples)).groupBy(*examples.columns).count()
 
         encoders = self._encoders()
@@ -58,9 +54,9 @@ class Classifier:
     def _encoders(self) -> list[FeatureHasher | VectorAssembler]:
         if not self.categorical:
             return [VectorAssembler(inputCols=list(self.numeric), outputCol="features")]
-        categorical = list(self.categorical)
+        categorical, size = list(self.categorical), self.hashed_features
         return [
-            FeatureHasher(inputCols=categorical, outputCol="hashed", numFeatures=HASHED_FEATURES),
+            FeatureHasher(inputCols=categorical, outputCol="hashed", numFeatures=size),
             VectorAssembler(inputCols=[*self.numeric, "hashed"], outputCol="features"),
         ]
 
