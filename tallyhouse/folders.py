@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -22,11 +23,66 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Sorted names of the folders directly inside ``path``; none if it does not exist."""
+    return _children(spark, path, are_folders=True)
+
+
+def files(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the files directly inside ``path``; none if it does not exist."""
+    return _children(spark, path, are_folders=False)
+
+
+def _children(spark: SparkSession, path: str, are_folders: bool) -> list[str]:
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
     children = file_system.listStatus(location)
-    return sorted(child.getPath().getName() for child in children if child.isDirectory())
+    return sorted(one.getPath().getName() for one in children if one.isDirectory() == are_folders)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When the file, or the list of the folder's files, last changed, in epoch milliseconds."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder and its parents, unless they exist."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file its new text all at once, where the file system renames atomically."""
+    file_system, location = _resolve(spark, path)
+    is_local = file_system.getScheme() == "file"
+    if is_local:
+        # Otherwise the file would have a checksum beside it, which takes a second rename.
+        file_system = file_system.getRawFileSystem()
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if is_local:
+        if not file_system.rename(draft, location):
+            raise OSError(f"Could not write {path}")
+    else:
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, location, options)
 
 
 def is_flat_folder(spark: SparkSession, path: str) -> bool:

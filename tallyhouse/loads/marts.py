@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tallyhouse import scratch
 from tallyhouse.functions.dates import month_label
 from tallyhouse.models.trends import forecast_bias
+from tallyhouse.operators.hot_keys import HotKeys
 from tallyhouse.plans.channels import channel_monthly_summary
 from tallyhouse.plans.forecasts import revision_history
 from tallyhouse.plans.sessions import clean_sessions, resolved_sessions, session_facts
@@ -27,10 +28,10 @@ from tallyhouse.sources.tables import (
 from tallyhouse.warehouse import Table
 
 
-def create_channel_summary(source_database: str, target: Table) -> None:
+def create_channel_summary(source_database: str, target: Table, hot: HotKeys | None = None) -> None:
     """Summarize the session tables of a catalog database into a new table; fail if it exists."""
     inputs = (target.spark.table(f"{source_database}.{table.name}") for table in SESSION_LOG)
-    target.create(channel_monthly_summary(*inputs))
+    target.create(channel_monthly_summary(*inputs, hot=hot))
 
 
 def publish_channel_summary(

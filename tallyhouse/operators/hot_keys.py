@@ -2,18 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import scratch
+from tallyhouse.operators.rows import measured_bytes
+
 # Session setting: a key with about this many rows or more is spread over several tasks.
 HOT_KEY_ROWS = "spark.tallyhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 # How many of a barely hot key's rows a random probe is meant to catch.
 PROBES_PER_HOT_KEY = 20
-MAX_HOT_KEYS = 1_000
+# More salts than this for each shuffle partition would spread a key no more evenly.
+_SALTS_PER_PARTITION = 32
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """Any number of hot keys. They only decide how work is spread, and are false if none."""
+
+    table: DataFrame | None = None
+    """One row per ``hot_key``, as ``boxed``, with the number of ``salts`` that it needs."""
+    size: int = 0
+    """The table's measured bytes."""
+
+    def __bool__(self) -> bool:
+        return self.table is not None
+
+    def __or__(self, other: HotKeys) -> HotKeys:
+        if not (self and other):
+            return self or other
+        both = self.table.union(other.table).groupBy("hot_key").agg(F.max("salts").alias("salts"))
+        return HotKeys(both, self.size + other.size)
+
+    def without_null(self) -> HotKeys:
+        """The keys that can match in a join."""
+        return self and HotKeys(self.table.where(F.col("hot_key.value").isNotNull()), self.size)
+
+
+NO_HOT_KEYS = HotKeys()
+
 
-HotKeys = dict[object, int]
-"""Values of a key, each with the number of its rows that the probe caught."""
+def boxed(key: str) -> Column:
+    """The key in a struct, where null equals null."""
+    return F.struct(F.col(key).alias("value"))
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -22,12 +56,20 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """The hot values of ``key``, or the ``MAX_HOT_KEYS`` hottest, as found by a random probe.
+    """All hot values of ``key``, as found by a random probe, each with a salt per probed row.
 
-    The probe scans that one column and shuffles about one row in 2,500. Its findings only decide
-    how work is spread, so a missed key can cost time but never changes a result.
+    The probe scans that one column and shuffles about one row in 2,500. A missed key can cost
+    time but never changes a result.
     """
-    threshold = hot_key_rows(rows.sparkSession)
+    spark = rows.sparkSession
+    threshold = hot_key_rows(spark)
     probes = min(PROBES_PER_HOT_KEY, threshold)
+    enough = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     caught = rows.select(key).sample(probes / threshold, seed=0).groupBy(key).count()
-    return dict(caught.where(F.col("count") >= probes).orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    hot = caught.where(F.col("count") >= probes).select(
+        boxed(key).alias("hot_key"), F.least("count", F.lit(enough)).alias("salts")
+    )
+    if hot.isEmpty():
+        return NO_HOT_KEYS
+    stored = scratch.materialize(hot)
+    return HotKeys(stored, measured_bytes(stored))

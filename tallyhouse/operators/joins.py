@@ -14,11 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import total
-from tallyhouse.operators.hot_keys import HotKeys, find_hot_keys
-from tallyhouse.operators.rows import among, present, row_hash
+from tallyhouse import scratch
+from tallyhouse.operators.hot_keys import NO_HOT_KEYS, HotKeys, boxed, find_hot_keys
+from tallyhouse.operators.rows import measured_bytes, present
 
-MAX_SALTS = 4_096
 MAX_BROADCAST_BYTES = 16 * 1024**2
 
 
@@ -28,7 +27,7 @@ def join_salted(
     key: str,
     how: str = "inner",
     hot_left: HotKeys | None = None,
-    hot_right: HotKeys | None = None,
+    hot_right: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
     """Like ``left.join(right, key, how)``, with the rows of each hot key spread over many tasks.
 
@@ -38,7 +37,7 @@ def join_salted(
 
     ``hot_left`` and ``hot_right`` come from ``find_hot_keys``. By default the left side is probed
     now, and the right one is taken to have been reduced to a few rows per key. Only an inner or
-    a left join can spread the right side.
+    a left join can spread the right side, the latter only by keys that were found in it.
     """
     if hot_right and how not in ("inner", "left"):
         raise ValueError(f"Reduce the right side of a {how} join to its distinct keys instead")
@@ -46,18 +45,18 @@ def join_salted(
         # Null keys are dropped before the shuffle, so however many there are, they are not hot.
         left = left.where(present(key))
     hot_left = find_hot_keys(left, key) if hot_left is None else hot_left
-    hot_right = {value: caught for value, caught in (hot_right or {}).items() if value is not None}
     if not hot_left and not hot_right:
         return left.join(right, key, how)
 
     salts = ["_left_salt", "_right_salt"]
     left, right = _spread(left, right, key, hot_left, salts[0])
-    right, left = _spread(right.withColumn("_matched", F.lit(True)), left, key, hot_right, salts[1])
+    right = right.withColumn("_matched", F.lit(True)).drop("_salts")
+    right, left = _spread(right, left, key, hot_right.without_null(), salts[1])
     joined = join_skewed(left, right, [key, *salts], how)
     if hot_right and how == "left":
         # These keys do have partners, even where one of their salts has none.
-        joined = joined.where(present("_matched") | ~among(key, hot_right))
-    return joined.select(key, *joined.drop(key, "_matched", *salts).columns)
+        joined = joined.where(present("_matched") | ~present("_salts"))
+    return joined.select(key, *joined.drop(key, "_matched", "_salts", *salts).columns)
 
 
 def join_skewed(
@@ -91,36 +90,57 @@ def join_skewed(
     return left.join(right.withColumnsRenamed(right_keys), tests, how).drop(*right_keys.values())
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Join to a stored ``lookup``: by broadcast if it is measured to be small, else salted."""
-    (size,) = lookup.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if size <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    return join_salted(rows, lookup, key, how)
+    return join_salted(rows, lookup, key, how, hot)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether stored rows are measured to be small enough to send to every task."""
+    return measured_bytes(rows) <= MAX_BROADCAST_BYTES
 
 
 def rows_matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The stored ``rows`` whose ``key`` occurs in ``others``. Either side may have a hot key."""
-    return join_salted(rows, others.select(key).distinct(), key, "semi")
+    """The stored ``rows`` whose ``key`` occurs in ``others``. Either side may have a hot key.
+
+    If ``others`` has few keys, the rows are scanned once and not shuffled.
+    """
+    return join_lookup(rows, scratch.materialize(others.select(key).distinct()), key, "semi")
 
 
 def _spread(
-    rows: DataFrame, partners: DataFrame, key: str, hot: Mapping[object, int], salt: str
+    rows: DataFrame, partners: DataFrame, key: str, hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each of ``rows`` one ``salt``, and each of their ``partners`` all that its key has."""
+    """Give each of ``rows`` one ``salt``, and each of their ``partners`` all that its key has.
+
+    The partners of a hot key also keep its number of ``_salts``.
+    """
     if not hot:
         return rows.withColumn(salt, F.lit(0)), partners.withColumn(salt, F.lit(0))
-    is_hot = among(key, hot)
-    # One salt per probed row of the hottest key keeps each salt's share small.
-    salt_count = F.when(is_hot, min(max(hot.values()), MAX_SALTS)).otherwise(1)
-    # In a fixed order, the rows get the same salts when a lost task is run again.
-    ordered = rows.sortWithinPartitions(F.when(is_hot, row_hash(rows.columns)))
+    count = F.coalesce("_salts", F.lit(1))
+    # Copies of a row part ways by their input partition. That needs no order within it, so a lost
+    # task that is run again gives its rows the same salts.
+    lot = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
+    every_salt = F.explode(F.sequence(F.lit(0), count - 1))
     return (
-        ordered.withColumn(salt, F.pmod(F.hash(F.monotonically_increasing_id()), salt_count)),
-        partners.withColumn(salt, F.explode(F.sequence(F.lit(0), salt_count - 1))),
+        _with_salts(rows, key, hot).withColumn(salt, F.pmod(lot, count)).drop("_salts"),
+        _with_salts(partners, key, hot).withColumn(salt, every_salt),
     )
 
 
+def _with_salts(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Add the number of ``_salts`` of each row's key, which is null unless that is hot."""
+    counts = hot.table.toDF("_hot_key", "_salts")
+    if hot.size <= MAX_BROADCAST_BYTES:
+        counts = F.broadcast(counts)
+    keyed = rows.withColumn("_hot_key", boxed(key))
+    return join_skewed(keyed, counts, "_hot_key", "left").drop("_hot_key")
+
+
 def _tag_key(key: str, tag: str) -> Column:
     """The tag as an expression of the key, since the optimizer would drop a bare constant."""
     return F.when(F.col(key).isNotNull(), tag).otherwise("")

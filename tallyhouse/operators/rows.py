@@ -37,6 +37,11 @@ def row_hash(columns: Sequence[str]) -> Column:
     return F.xxhash64(*columns, *map(F.isnull, columns))
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of the rows as JSON. Spark's own estimate goes by compressed files."""
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is computed once per row however many later filters use it.
 

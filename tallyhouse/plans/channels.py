@@ -13,6 +13,7 @@ from tallyhouse import scratch
 from tallyhouse.functions.dates import month_label, month_number, month_start
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import canonical_label
+from tallyhouse.operators.hot_keys import HotKeys
 from tallyhouse.operators.joins import join_lookup, join_skewed
 from tallyhouse.operators.overlap import shared_members
 from tallyhouse.operators.rows import present, stack
@@ -23,7 +24,11 @@ _REVENUE_COLUMNS = ("gross_revenue", "net_revenue")
 
 
 def channel_monthly_summary(
-    sessions: DataFrame, times: DataFrame, payments: DataFrame, keep_unpaid: bool = False
+    sessions: DataFrame,
+    times: DataFrame,
+    payments: DataFrame,
+    keep_unpaid: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Users, paying users, conversion rate and revenue as logged, per known month and channel.
 
@@ -32,7 +37,7 @@ def channel_monthly_summary(
     refunded or has no amount. A month and channel without any payment is left out unless
     ``keep_unpaid`` is set.
     """
-    rows = monthly_sessions(sessions, times, payments)
+    rows = monthly_sessions(sessions, times, payments, hot)
     return summarize_user_totals(user_totals(rows), keep_unpaid)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import MICROS_PER_SECOND, epoch_micros
 from tallyhouse.functions.numbers import quotient
+from tallyhouse.operators.hot_keys import HotKeys
 from tallyhouse.operators.joins import join_salted
 from tallyhouse.operators.rows import present
 from tallyhouse.operators.running import group_sum, running_sum, with_running
@@ -14,19 +15,19 @@ from tallyhouse.plans.sessions import RESOLVED_ORDER, hot_sessions, logged_order
 
 
 def first_last_channel(
-    sessions: DataFrame, times: DataFrame, limit: int | None = None
+    sessions: DataFrame, times: DataFrame, limit: int | None = None, hot: HotKeys | None = None
 ) -> DataFrame:
     """``(userid, first_channel, last_channel)`` from each user's earliest and latest session.
 
     An unknown time counts as the latest, and ties go by session id and then by channel. A
     ``limit`` keeps only that many users, smallest ids first.
     """
-    ends = journey_ends(outermost_rows(sessions, times))
+    ends = journey_ends(outermost_rows(sessions, times, hot))
     ends = ends.select("userid", "first_channel", "last_channel")
     return ends if limit is None else ends.orderBy("userid").limit(limit)
 
 
-def outermost_rows(sessions: DataFrame, times: DataFrame) -> DataFrame:
+def outermost_rows(sessions: DataFrame, times: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each row of a known user as a journey of one session, for ``journey_ends``.
 
     Of a session's times only the earliest and the latest can matter, so no others are joined.
@@ -35,7 +36,7 @@ def outermost_rows(sessions: DataFrame, times: DataFrame) -> DataFrame:
     spans = times.groupBy("sessionid").agg(
         F.min("ts").alias("first_ts"), F.when(~untimed, F.max("ts")).alias("last_ts")
     )
-    rows = join_salted(sessions.where(present("userid")), spans, "sessionid")
+    rows = join_salted(sessions.where(present("userid")), spans, "sessionid", hot_left=hot)
     both_ends = {
         f"{end}_{column}": F.col(column)
         for end in ("first", "last")

@@ -7,29 +7,34 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_number, month_start
 from tallyhouse.functions.numbers import quotient, total
+from tallyhouse.operators.hot_keys import HotKeys
 from tallyhouse.operators.joins import join_salted
 from tallyhouse.operators.rows import present
 from tallyhouse.operators.running import group_sum, running_sum, with_running
 from tallyhouse.plans.sessions import RESOLVED_ORDER, gross_revenue, monthly_sessions
 
 
-def gross_revenue_per_user(sessions: DataFrame, payments: DataFrame) -> DataFrame:
+def gross_revenue_per_user(
+    sessions: DataFrame, payments: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Every user's gross revenue as logged, 0 included. Rows without a user count as one user."""
     paid = payments.groupBy("sessionid").agg(gross_revenue())
     return (
-        join_salted(sessions, paid, "sessionid", "left")
+        join_salted(sessions, paid, "sessionid", "left", hot)
         .groupBy("userid")
         .agg(total("gross_revenue").alias("gross_revenue"))
     )
 
 
-def top_users_by_gross_revenue(sessions: DataFrame, payments: DataFrame, k: int = 10) -> DataFrame:
+def top_users_by_gross_revenue(
+    sessions: DataFrame, payments: DataFrame, k: int = 10, hot: HotKeys | None = None
+) -> DataFrame:
     """``(userid, sum_amount)`` of the ``k`` users with the highest gross revenue, highest first.
 
     Ties go to the smaller id.
     """
     return (
-        gross_revenue_per_user(sessions, payments)
+        gross_revenue_per_user(sessions, payments, hot)
         .withColumnRenamed("gross_revenue", "sum_amount")
         .orderBy(F.desc("sum_amount"), F.asc_nulls_last("userid"))
         .limit(k)

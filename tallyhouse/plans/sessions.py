@@ -10,19 +10,25 @@ key, and there are two ways to read them:
 
 Either way the tables are reduced before they meet, so repeated rows multiply the work only where
 they multiply the output too.
+
+A report that takes ``hot`` wants the ``hot_sessions`` of its tables. Without them it finds them
+itself, which costs another scan of the session ids.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import folders, scratch
 from tallyhouse.functions.dates import month_label, month_start
 from tallyhouse.functions.numbers import or_zero, total
-from tallyhouse.operators.hot_keys import HotKeys, find_hot_keys
+from tallyhouse.operators.hot_keys import NO_HOT_KEYS, HotKeys, find_hot_keys, hot_key_rows
 from tallyhouse.operators.joins import join_salted
 from tallyhouse.operators.rows import present, stack
-from tallyhouse.sources.tables import SESSION_LOG, read_tables
+from tallyhouse.sources.tables import SESSION_LOG, InputTable, read_tables
 
 # The order of a user's resolved sessions.
 RESOLVED_ORDER = ("ts", "sessionid")
@@ -49,6 +55,21 @@ def hot_sessions(*tables: DataFrame) -> HotKeys:
     return find_hot_keys(ids.where(present("sessionid")), "sessionid")
 
 
+def read_hot_sessions(spark: SparkSession, data_dir: str, *tables: InputTable) -> HotKeys:
+    """The ``hot_sessions`` of input tables. A Spark session probes each once until it changes."""
+    hot = NO_HOT_KEYS
+    for table in tables:
+        version = folders.modified_at(spark, table.path(data_dir)), hot_key_rows(spark)
+        hot |= _probe_once(spark, data_dir, table, version)
+    return hot
+
+
+@lru_cache(maxsize=16)
+@scratch.lasting()
+def _probe_once(spark: SparkSession, data_dir: str, table: InputTable, version: tuple) -> HotKeys:
+    return hot_sessions(table.read(spark, data_dir))
+
+
 def gathered_by_session(rows: DataFrame, hot: HotKeys) -> DataFrame:
     """The rows that have a session id, ready to be reduced per session and then joined on it.
 
@@ -59,9 +80,11 @@ def gathered_by_session(rows: DataFrame, hot: HotKeys) -> DataFrame:
     return rows if hot else rows.repartition("sessionid")
 
 
-def with_periods(sessions: DataFrame, times: DataFrame, period: Column) -> DataFrame:
+def with_periods(
+    sessions: DataFrame, times: DataFrame, period: Column, hot: HotKeys | None = None
+) -> DataFrame:
     """Each row of ``sessions`` once per distinct ``period``, such as the month, of its times."""
-    hot = hot_sessions(sessions, times)
+    hot = hot_sessions(sessions, times) if hot is None else hot
     periods = gathered_by_session(times.select("sessionid", period), hot).distinct()
     return join_salted(sessions, periods, "sessionid", hot_left=hot)
 
@@ -71,13 +94,15 @@ def user_activity(sessions: DataFrame, times: DataFrame, period: Column) -> Data
     return with_periods(sessions.where(present("userid")), times.where(present("ts")), period)
 
 
-def monthly_sessions(sessions: DataFrame, times: DataFrame, payments: DataFrame) -> DataFrame:
+def monthly_sessions(
+    sessions: DataFrame, times: DataFrame, payments: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Each row of ``sessions`` per ``month`` of its times, with its revenue as logged.
 
     ``paid`` says that the session has a payment of any kind, and ``billed`` that it has one with
     a refund flag. A session with two times in a month counts its payments twice there.
     """
-    hot = hot_sessions(sessions, times)
+    hot = hot_sessions(sessions, times) if hot is None else hot
     dated = gathered_by_session(times.select("sessionid", month_start("ts").alias("month")), hot)
     months = dated.groupBy("sessionid", "month").count()
     paid = payments.groupBy("sessionid").agg(

@@ -54,14 +54,16 @@ def monthly_user_sketches(sessions: DataFrame, times: DataFrame) -> DataFrame:
 def estimate_month_overlap(monthly_sketches: DataFrame) -> DataFrame:
     """For every two months, the users active in either and in both, from monthly sketches."""
     sketches = scratch.materialize(monthly_sketches.select("month", "users"))
-    # The window sees only the names of the months, so the calendar bounds it.
+    # One task pairs the names of the months; their sketches join the pairs once those are spread.
     afterwards = Window.orderBy(F.desc("month_a")).rowsBetween(Window.unboundedPreceding, -1)
     either = F.theta_sketch_estimate(F.theta_union("users_a", "users_b", DISTINCT_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b"))
     return (
-        sketches.toDF("month_a", "users_a")
+        sketches.select(F.col("month").alias("month_a"))
         .withColumn("later_months", F.collect_list("month_a").over(afterwards))
-        .withColumn("month_b", F.explode("later_months"))
+        .select("month_a", F.explode("later_months").alias("month_b"))
+        .repartition(sketches.sparkSession.sparkContext.defaultParallelism)
+        .join(sketches.toDF("month_a", "users_a"), "month_a")
         .join(sketches.toDF("month_b", "users_b"), "month_b")
         .withColumn("either_estimate", either)
         .select(

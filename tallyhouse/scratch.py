@@ -51,6 +51,16 @@ def cleanup() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def lasting() -> Iterator[None]:
+    """Keep the scratch folders made inside a block until the application ends."""
+    outer = _cleanup.set(None)
+    try:
+        yield
+    finally:
+        _cleanup.reset(outer)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each write in the block as soon as it has finished.

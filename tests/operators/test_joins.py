@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import scratch
-from tallyhouse.operators.hot_keys import HOT_KEY_ROWS, find_hot_keys
+from tallyhouse.operators.hot_keys import HOT_KEY_ROWS, NO_HOT_KEYS, HotKeys, boxed, find_hot_keys
 from tallyhouse.operators.joins import join_lookup, join_salted, join_skewed, rows_matching
 from tests.support.compare import assert_rows, final_plan, largest_task_share, rows_of
 from tests.support.settings import NO_BROADCASTS, SPLIT_SMALL_PARTITIONS, STATIC_PLANS
@@ -20,7 +20,7 @@ def sides(spark):
 
 
 def all_hot(rows):
-    return {key: 7 for key, _ in rows}
+    return HotKeys(rows.select(boxed("key").alias("hot_key"), F.lit(7).alias("salts")).distinct())
 
 
 @pytest.mark.parametrize("how", JOIN_TYPES)
@@ -28,14 +28,15 @@ def test_both_joins_return_the_rows_of_a_plain_one(sides, how):
     left, right = sides
     expected = rows_of(left.join(right, "key", how))
     assert_rows(join_skewed(left, right, "key", how), expected)
-    assert_rows(join_salted(left, right, "key", how, all_hot(LEFT)), expected)
+    assert_rows(join_salted(left, right, "key", how, all_hot(left)), expected)
 
 
-@pytest.mark.parametrize("hot_left", [{}, all_hot(LEFT)], ids=["right", "both"])
+@pytest.mark.parametrize("both", [False, True], ids=["right", "both"])
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_spreading_the_right_side_changes_no_row(sides, how, hot_left):
+def test_spreading_the_right_side_changes_no_row(sides, how, both):
     left, right = sides
-    result = join_salted(left, right, "key", how, hot_left, all_hot(RIGHT))
+    hot_left = all_hot(left) if both else NO_HOT_KEYS
+    result = join_salted(left, right, "key", how, hot_left, all_hot(right))
     assert_rows(result, rows_of(left.join(right, "key", how)))
 
 
@@ -57,7 +58,7 @@ def test_joins_that_cannot_be_split_are_refused(sides):
     with pytest.raises(ValueError, match="full"):
         join_skewed(*sides, "key", "full")
     with pytest.raises(ValueError, match="semi"):
-        join_salted(*sides, "key", "semi", hot_right=all_hot(RIGHT))
+        join_salted(*sides, "key", "semi", hot_right=all_hot(sides[1]))
 
 
 @pytest.mark.parametrize("hot_key", [0, None])
@@ -65,11 +66,28 @@ def test_copies_of_one_row_are_found_and_spread(spark, configure, hot_key):
     configure(NO_BROADCASTS | STATIC_PLANS | {HOT_KEY_ROWS: "1000"})
     key = F.when(F.col("id") < 15_000, hot_key).otherwise(F.col("id")).alias("key")
     left, right = spark.range(0, 30_000, 1, 100).select(key), spark.range(30_000).toDF("key")
-    assert list(find_hot_keys(left, "key")) == [hot_key]
+    assert_rows(find_hot_keys(left, "key").table.select("hot_key.value"), [(hot_key,)])
     assert largest_task_share(left.join(right, "key", "left")) > 0.5
     assert largest_task_share(join_salted(left, right, "key", "left")) < 0.2
 
 
+def test_every_hot_key_gets_salts_by_its_own_size_and_nothing_is_sorted(spark, configure):
+    configure({HOT_KEY_ROWS: "3"})
+    left = spark.range(15_050).selectExpr("least(id DIV 3, 5000) AS key")
+    hot = find_hot_keys(left, "key")
+    assert_rows(hot.table.groupBy("salts").count(), [(3, 5_000), (50, 1)])
+    right = spark.range(9).toDF("key")
+    assert "Sort" not in final_plan(join_salted(left, right, "key", "left", hot))
+
+
+def test_hot_keys_too_many_to_broadcast_are_still_spread(monkeypatch, configure, sides):
+    configure(NO_BROADCASTS | {HOT_KEY_ROWS: "2"})
+    monkeypatch.setattr("tallyhouse.operators.joins.MAX_BROADCAST_BYTES", 0)
+    result = join_salted(*sides, "key", "left")
+    assert_rows(result, rows_of(sides[0].join(sides[1], "key", "left")))
+    assert "_left_salt" in final_plan(result) and "Broadcast" not in final_plan(result)
+
+
 def test_spark_splits_a_hot_key_where_it_would_not_in_a_plain_join(spark, configure):
     configure(SPLIT_SMALL_PARTITIONS)
     left = scratch.materialize(spark.range(30_000).selectExpr("greatest(id, 15000) AS key", "id"))

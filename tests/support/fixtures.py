@@ -64,6 +64,8 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables with about 15,000 sessions."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -3,7 +3,7 @@
 import json
 import tempfile
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 
 
@@ -11,7 +11,9 @@ from pathlib import Path
 class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
-    most_rows_in_a_window_task: int = 0
+    window_rows: list[int] = field(default_factory=list)
+    """For each stage with a window, in order, the rows of its largest task."""
+    plans: str = ""
 
 
 @contextmanager
@@ -38,15 +40,16 @@ def measured_work(spark):
 
 
 def _add_up(events, work):
-    window_stages = set()
+    window_rows = {}
     for event in events:
         if event["Event"] == "SparkListenerStageSubmitted":
             stage = event["Stage Info"]
             if any('"Window"' in step.get("Scope", "") for step in stage["RDD Info"]):
-                window_stages.add(stage["Stage ID"])
+                window_rows[stage["Stage ID"]] = []
         elif metrics := event.get("Task Metrics"):
             work.rows_read += metrics["Input Metrics"]["Records Read"]
             work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
-            if event["Stage ID"] in window_stages:
-                received = metrics["Shuffle Read Metrics"]["Total Records Read"]
-                work.most_rows_in_a_window_task = max(work.most_rows_in_a_window_task, received)
+            received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            window_rows.get(event["Stage ID"], []).append(received)
+        work.plans += event.get("physicalPlanDescription", "")
+    work.window_rows = list(map(max, window_rows.values()))
