@@ -7,9 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse import scratch
 from tallyhouse.operators.intervals import number_chains, time_cell
-from tallyhouse.operators.joins import join_salted
-from tallyhouse.operators.rows import present
+from tallyhouse.operators.joins import join_salted, join_skewed
+from tallyhouse.operators.rows import present, stack
 from tallyhouse.plans.sessions import gathered_by_session, hot_sessions
 
 VISIT_GAP = timedelta(minutes=30)
@@ -20,9 +21,9 @@ def user_visits(sessions: DataFrame, times: DataFrame, gap: timedelta = VISIT_GA
 
     A pause of more than ``gap`` starts a new visit, and ``sessions`` counts distinct ids.
 
-    Sessions are counted per time cell before a user's rows meet. A session with times in several
-    cells carries the cell it was last seen in, and is counted only where that lies before the
-    visit. The distinct count thus needs no second look at the sessions.
+    Only one row per user and time cell is chained. A session with times in several cells counts
+    in each, and carries the cell it was last seen in. Where that lies in the same visit, it is
+    taken off again, so only those sessions are joined back to the visits.
     """
     hot = hot_sessions(sessions, times)
     seen_before = F.lag("cell").over(Window.partitionBy("sessionid").orderBy("cell"))
@@ -35,15 +36,22 @@ def user_visits(sessions: DataFrame, times: DataFrame, gap: timedelta = VISIT_GA
     listings = sessions.where(present("userid")).select("userid", "sessionid")
     owners = gathered_by_session(listings, hot).distinct()
     span = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
-    user_cells = (
+    counted = scratch.materialize(
         join_salted(owners, session_cells, "sessionid", hot_left=hot)
         .groupBy("userid", "cell", "seen_before")
         .agg(*span, F.count("*").alias("sessions"))
     )
-    counted_already = F.col("seen_before") >= time_cell("chain_start", gap)
-    new_sessions = F.when(counted_already, 0).otherwise(F.col("sessions"))
+    figures = *span, F.sum("sessions").alias("sessions")
+    cells = counted.groupBy("userid", "cell").agg(*figures)
+    chained = scratch.materialize(number_chains(cells, "userid", gap))
+    counted_twice = join_skewed(
+        counted.where(present("seen_before")),
+        chained.select("userid", "cell", "chain_no", "chain_start"),
+        ["userid", "cell"],
+        condition=F.col("seen_before") >= time_cell("chain_start", gap),
+    )
     return (
-        number_chains(user_cells, "userid", gap)
+        stack(chained, counted_twice.withColumn("sessions", -F.col("sessions")))
         .groupBy("userid", F.col("chain_no").alias("visit_no"))
-        .agg(*span, F.sum(new_sessions).alias("sessions"))
+        .agg(*figures)
     )
