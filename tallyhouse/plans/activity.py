@@ -11,25 +11,34 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_number, month_start
 from tallyhouse.functions.numbers import total
+from tallyhouse.operators.hot_keys import HotKeys
 from tallyhouse.plans.sessions import user_activity, with_periods
 
 ROLLING_DAYS = (1, 7, 30)
 
 
-def monthly_active_users(sessions: DataFrame, times: DataFrame) -> DataFrame:
+def monthly_active_users(
+    sessions: DataFrame, times: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """``(year_month, active_users)``: the distinct users of each calendar month, oldest first.
 
     Sessions whose time is null share one last row with a null month.
     """
-    counts = count_users_by_month(with_periods(sessions, times, month_start("ts").alias("month")))
+    counts = count_users_by_month(monthly_members(sessions, times, hot))
     return counts.orderBy(F.asc_nulls_last("year_month"))
 
 
-def count_users_by_month(rows: DataFrame) -> DataFrame:
-    """``(year_month, active_users)`` from rows with a ``month`` and a ``userid``."""
+def monthly_members(sessions: DataFrame, times: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """One ``(month, userid)`` row for each month in which a user had a session, nulls included."""
+    rows = with_periods(sessions, times, month_start("ts").alias("month"), hot)
+    return rows.select("month", "userid").distinct()
+
+
+def count_users_by_month(members: DataFrame) -> DataFrame:
+    """``(year_month, active_users)`` from ``monthly_members``."""
     return (
-        rows.groupBy("month")
-        .agg(F.count_distinct("userid").alias("active_users"))
+        members.groupBy("month")
+        .agg(F.count("userid").alias("active_users"))
         .select(month_label("month").alias("year_month"), "active_users")
     )
 

@@ -187,5 +187,25 @@ def followup_revenue(
     )
 
 
+def entry_delays(answers: DataFrame, entries: DataFrame) -> DataFrame:
+    """The ``answers`` by ``delay_days``, from their date to that of their earliest entry.
+
+    ``entries`` has ``(id, entered_at)``. The delay is null if either time is missing. Among the
+    other answers, ``covered_share`` is the share with this delay or less: what a backfill of the
+    summary catches if it reaches that many days back.
+    """
+    entered = entries.groupBy("id").agg(F.min("entered_at").alias("entered_at"))
+    delay = F.datediff(F.to_date("entered_at"), F.to_date("created_at")).alias("delay_days")
+    known = F.sum(F.when(present("delay_days"), F.col("answers")))
+    # The windows see one row per number of days, so the calendar bounds them.
+    share = known.over(Window.orderBy("delay_days")) / known.over(Window.partitionBy())
+    return (
+        answers.join(entered, "id", "left")
+        .groupBy(delay)
+        .agg(F.count("*").alias("answers"))
+        .withColumn("covered_share", share)
+    )
+
+
 def _unrounded_score() -> tuple[Column, Column]:
     return F.count("*").alias("responses"), F.avg(worth()).alias("nps_score")

@@ -1,12 +1,16 @@
-"""Audits of the three session tables. Each groups them by session instead of joining them."""
+"""Audits of the three session tables. Each reduces them per session before they meet."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse import scratch
+from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import or_zero, total
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.rows import present, stack
+from tallyhouse.plans.sessions import gross_revenue, net_revenue
 from tallyhouse.sources.tables import PAYMENTS, SESSIONS, TIMES
 
 # The table in which each table's session ids are expected to appear.
@@ -28,6 +32,47 @@ def session_integrity_audit(
     return _session_counters(tables).agg(findings).select(F.inline("findings"))
 
 
+def stale_months(
+    sessions: DataFrame, times: DataFrame, payments: DataFrame, earlier_payments: DataFrame
+) -> DataFrame:
+    """The months whose session facts, if built from ``earlier_payments``, need a refresh.
+
+    A session has changed if any payment occurs for it more or less often than it did. Per
+    ``year_month`` with such a session: the ``changed_sessions``, and the ``gross_change`` and
+    ``net_change`` of revenue as logged. A month is listed even if its changes cancel out.
+    """
+    signed = stack(
+        payments.withColumn("surplus", F.lit(1)), earlier_payments.withColumn("surplus", F.lit(-1))
+    )
+    changes = scratch.materialize(
+        signed.where(present("sessionid"))
+        .groupBy("sessionid", "refunded", "amount")
+        .agg(F.sum("surplus").alias("surplus"))
+        .where(F.col("surplus") != 0)
+        .withColumn("amount", F.col("amount") * F.col("surplus"))
+        .groupBy("sessionid")
+        .agg(gross_revenue(), net_revenue())
+    )
+
+    def count_changed(rows: DataFrame, *keys: Column) -> DataFrame:
+        # Few sessions change, so the two large tables are usually cut down without a shuffle.
+        changed = join_lookup(rows, changes.select("sessionid"), "sessionid", "semi")
+        return changed.groupBy("sessionid", *keys).count()
+
+    pairs = F.col("count") * F.col("listings")
+    return (
+        count_changed(times, month_label("ts").alias("year_month"))
+        .join(count_changed(sessions).toDF("sessionid", "listings"), "sessionid")
+        .join(changes, "sessionid")
+        .groupBy("year_month")
+        .agg(
+            F.count("*").alias("changed_sessions"),
+            F.sum(pairs * F.col("gross_revenue")).alias("gross_change"),
+            F.sum(pairs * F.col("net_revenue")).alias("net_change"),
+        )
+    )
+
+
 def _session_counters(tables: dict[str, DataFrame]) -> DataFrame:
     """Per session id, each table's ``NAME_rows``, ``NAME_incomplete`` and ``NAME_distinct``."""
     tagged, counters = [], []

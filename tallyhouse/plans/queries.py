@@ -20,8 +20,9 @@ from tallyhouse.plans import (
     users,
     visits,
 )
-from tallyhouse.plans.sessions import read_resolved, resolved_sessions
+from tallyhouse.plans.sessions import read_hot_sessions, read_resolved, resolved_sessions
 from tallyhouse.sources.tables import (
+    ANSWER_ENTRIES,
     ANSWER_RECORDS,
     ANSWERS,
     ANSWERS_COPY,
@@ -29,6 +30,7 @@ from tallyhouse.sources.tables import (
     NAME_LINES,
     NAMES,
     PAYMENTS,
+    PAYMENTS_COPY,
     RESPONSES,
     SESSION_LOG,
     SESSIONS,
@@ -39,7 +41,8 @@ from tallyhouse.sources.tables import (
 
 def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users active in each calendar month."""
-    return activity.monthly_active_users(*read_tables(spark, data_dir, SESSIONS, TIMES))
+    hot = read_hot_sessions(spark, data_dir, SESSIONS, TIMES)
+    return activity.monthly_active_users(*read_tables(spark, data_dir, SESSIONS, TIMES), hot)
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +90,11 @@ def channel_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.channel_label_variants(SESSIONS.read(spark, data_dir))
 
 
-def top_users_by_gross_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten users who paid most, refunded sales included."""
-    return revenue.top_users_by_gross_revenue(*read_tables(spark, data_dir, SESSIONS, PAYMENTS))
+def top_users_by_gross_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k users who paid most, refunded sales included."""
+    tables = read_tables(spark, data_dir, SESSIONS, PAYMENTS)
+    hot = read_hot_sessions(spark, data_dir, SESSIONS)
+    return revenue.top_users_by_gross_revenue(*tables, k, hot)
 
 
 def top_users_per_channel_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +112,10 @@ def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.cohort_lifetime_value(read_resolved(spark, data_dir))
 
 
-def first_last_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_last_channel(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
     """The channel of every user's earliest and latest session."""
-    return journeys.first_last_channel(*read_tables(spark, data_dir, SESSIONS, TIMES))
+    hot = read_hot_sessions(spark, data_dir, SESSIONS)
+    return journeys.first_last_channel(*read_tables(spark, data_dir, SESSIONS, TIMES), limit, hot)
 
 
 def session_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +168,11 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.revenue_reconciliation(*read_tables(spark, data_dir, *SESSION_LOG))
 
 
+def session_fact_stale_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months of the stored session facts that changed payments have outdated."""
+    return quality.stale_months(*read_tables(spark, data_dir, *SESSION_LOG, PAYMENTS_COPY))
+
+
 def approx_month_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated users that every two months have in common."""
     monthly = sketches.monthly_user_sketches(*read_tables(spark, data_dir, SESSIONS, TIMES))
@@ -198,6 +209,11 @@ def nps_history_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return nps.monthly_history(*read_tables(spark, data_dir, ANSWERS, ANSWER_RECORDS))
 
 
+def nps_entry_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late answers are entered, and so how far back a backfill must reach."""
+    return nps.entry_delays(*read_tables(spark, data_dir, ANSWERS, ANSWER_ENTRIES))
+
+
 def nps_group_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves of repeat respondents between detractor, passive and promoter."""
     return nps.group_moves(ANSWERS.read(spark, data_dir))

@@ -39,6 +39,8 @@ SESSIONS = InputTable("user_session_channel", "userid bigint, sessionid string,
 TIMES = InputTable("session_timestamp", "sessionid string, ts timestamp_ntz")
 PAYMENTS = InputTable("session_transaction", "sessionid string, refunded boolean, amount bigint")
 SESSION_LOG = (SESSIONS, TIMES, PAYMENTS)
+# The payments as they stood when the stored session facts were built.
+PAYMENTS_COPY = InputTable("session_transaction_copy", PAYMENTS.schema)
 
 # A list of first names, and the lines of the CSV files in which new editions are delivered.
 NAMES = InputTable("name_gender", "given_name string, gender string")
@@ -64,9 +66,12 @@ ANSWERS = InputTable(
 )
 ANSWERS_COPY = InputTable("nps_copy", ANSWERS.schema)
 ANSWER_RECORDS = InputTable("nps_staged_csv", "file_id bigint, record_no int, csv_text string")
+# When each answer reached the operational database. An answer may be logged twice or not at all.
+ANSWER_ENTRIES = InputTable("nps_entry_log", "id bigint, entered_at timestamp_ntz")
 
 ALL_TABLES = (
     *SESSION_LOG,
+    PAYMENTS_COPY,
     NAMES,
     NAME_LINES,
     RESPONSES,
@@ -74,6 +79,7 @@ ALL_TABLES = (
     ANSWERS,
     ANSWERS_COPY,
     ANSWER_RECORDS,
+    ANSWER_ENTRIES,
 )
 
 

@@ -47,7 +47,10 @@ MOMENTS = [
 def awkward_tables(seed):
     """Rows for every input table."""
     rng = random.Random(seed)
-    return _session_log(rng) | _answers(rng) | _names(rng) | _forecasts(rng)
+    rows = _session_log(rng) | _answers(rng) | _names(rng) | _forecasts(rng)
+    outdated = rows[tables.PAYMENTS][20:] + _session_log(rng)[tables.PAYMENTS][:20]
+    entries = [(answer[0], _time(rng)) for answer in rng.choices(rows[tables.ANSWERS_COPY], k=300)]
+    return rows | {tables.PAYMENTS_COPY: outdated, tables.ANSWER_ENTRIES: entries}
 
 
 def forecast_body(first_day, day_temps, **more):
