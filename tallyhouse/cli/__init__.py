@@ -8,9 +8,11 @@ from collections.abc import Sequence
 from tallyhouse.cli.arguments import build_parser
 from tallyhouse.cli.commands import CommandError
 from tallyhouse.loads.bulk import BadRecordError
+from tallyhouse.loads.forecasts import UnsoundResponseError
 from tallyhouse.warehouse import (
     ConcurrentChangeError,
     EmptyResultError,
+    ForeignRootError,
     TableExistsError,
     TableMissingError,
 )
@@ -23,8 +25,10 @@ _REFUSALS = (
     CommandError,
     ConcurrentChangeError,
     EmptyResultError,
+    ForeignRootError,
     TableExistsError,
     TableMissingError,
+    UnsoundResponseError,
 )
 
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from tallyhouse.cli import commands
-from tallyhouse.loads.daily import JOBS
+from tallyhouse.loads.daily import JOBS, OUTLOOK_TABLE
 from tallyhouse.loads.marts import MARTS
 from tallyhouse.registry import all_queries
 from tallyhouse.sources.jdbc import Slicing
@@ -55,6 +55,15 @@ def _add_scheduled_commands(add: AddCommand) -> None:
     daily.add_argument("--strict", action="store_true", help="fail on any unsound response")
     daily.add_argument("--stage", help="folder through which CSV exports pass")
 
+    ingest = _with_table(add("ingest-responses", commands.ingest_responses))
+    ingest.add_argument("--files", required=True, help="a response file, or a folder of them")
+    ingest.add_argument("--outlook", default=OUTLOOK_TABLE, help="table of the seven-day outlook")
+    ingest.add_argument("--location-id", type=int, help="the place, unless the paths name it")
+    ingest.add_argument("--fetched-at", type=datetime.fromisoformat, help="likewise the UTC time")
+    ingest.add_argument("--fetch-id", type=int, help="likewise the id, for a single file")
+    ingest.add_argument("--zone", default="UTC", help="time zone in which forecasts are dated")
+    ingest.add_argument("--strict", action="store_true", help="fail on any unsound response")
+
     build = _with_table(add("build", commands.build_mart))
     build.add_argument("mart", choices=MARTS)
     build.add_argument("--data", required=True, help="folder of the input tables")
@@ -82,7 +91,10 @@ def _add_csv_commands(add: AddCommand) -> None:
     bulk_load.add_argument("--strict", action="store_true", help="fail on any bad record")
 
     export = _with_table(add("export-csv", commands.export_csv))
-    export.add_argument("--to", required=True, help="folder under which exports are kept")
+    export.add_argument("--to", required=True, help="the address: a folder with manifest.json")
+
+    leftovers = add("leftover-exports", commands.leftover_exports)
+    leftovers.add_argument("--at", required=True, help="the address or staging folder")
 
 
 def _add_maintenance_commands(add: AddCommand) -> None:
@@ -97,8 +109,10 @@ def _add_maintenance_commands(add: AddCommand) -> None:
     attach = _with_table(add("attach", commands.attach))
     attach.add_argument("--path", required=True, help="the Parquet file or folder")
 
+    compact = _with_table(add("compact", commands.compact))
+    compact.add_argument("--file-mb", type=int, default=128, help="wanted size of a file")
+
     _with_table(add("rotate", commands.rotate))
-    _with_table(add("compact", commands.compact))
     _with_warehouse(add("unused-folders", commands.unused_folders))
 
 

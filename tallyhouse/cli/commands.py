@@ -5,13 +5,14 @@ from __future__ import annotations
 import inspect
 import os
 from argparse import Namespace
+from typing import get_args, get_type_hints
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.loads import bulk, daily, deliveries, marts, nps
+from tallyhouse.loads import bulk, daily, deliveries, forecasts, marts, nps
 from tallyhouse.registry import Query, all_queries
 from tallyhouse.session import build_session
-from tallyhouse.sources import csv_exports, text_lines
+from tallyhouse.sources import csv_exports, csv_files, saved_responses, text_lines
 from tallyhouse.sources.jdbc import JdbcTable
 from tallyhouse.sources.tables import ANSWERS, SESSION_LOG, read_tables
 from tallyhouse.streaming.jobs import STREAM_JOBS
@@ -53,6 +54,16 @@ def run_daily(args: Namespace) -> None:
         raise CommandError(f"These jobs failed: {', '.join(failed)}")
 
 
+def ingest_responses(args: Namespace) -> None:
+    """Archive the weather service's bare response files and refresh the outlook from them."""
+    archive = _table(args)
+    responses = saved_responses.read_response_files(
+        archive.spark, args.files, args.location_id, args.fetched_at, args.fetch_id
+    )
+    outlook = archive.warehouse.table(args.outlook)
+    forecasts.ingest(responses, archive, outlook, args.zone, args.strict)
+
+
 def build_mart(args: Namespace) -> None:
     """Build one of the tables that dashboards and other jobs read."""
     marts.MARTS[args.mart].build(args.data, _table(args))
@@ -85,12 +96,18 @@ def append_csv(args: Namespace) -> None:
 def bulk_load(args: Namespace) -> None:
     """Replace a table with the good records of headerless standard CSV files."""
     target = _table(args).declare(args.columns)
-    bulk.bulk_load(csv_exports.read_records(target.spark, args.files), target, args.strict)
+    bulk.bulk_load(csv_files.read_records(target.spark, args.files), target, args.strict)
 
 
 def export_csv(args: Namespace) -> None:
-    """Export a table as headerless standard CSV and print the export's folder."""
-    print(csv_exports.export_csv(_table(args).read(), args.to).path)
+    """Export a table as headerless standard CSV at an address, and print the export's folder."""
+    print(csv_exports.export_csv(_table(args).read(), args.to))
+
+
+def leftover_exports(args: Namespace) -> None:
+    """Print the superseded and abandoned exports at an address or in a staging folder."""
+    for folder, state in csv_exports.leftover_exports(_session(args), args.at).items():
+        print(f"{state}\t{folder}")
 
 
 def publish(args: Namespace) -> None:
@@ -131,8 +148,9 @@ def stream(args: Namespace) -> None:
 
 
 def compact(args: Namespace) -> None:
-    """Rewrite a table into well-sized files after many small appends."""
-    _table(args).compact()
+    """Rewrite a table into well-sized files, and print how many it had and has."""
+    before, after = _table(args).compact(args.file_mb * 1024**2)
+    print(f"{before} files before, {after} after")
 
 
 def unused_folders(args: Namespace) -> None:
@@ -147,8 +165,9 @@ def _defaults(query: Query) -> dict[str, object]:
 
 
 def _parse_parameters(query: Query, texts: dict[str, str]) -> dict[str, object]:
-    """Convert each text to the type of the parameter's default."""
-    kinds = {name: type(default) for name, default in _defaults(query).items()}
+    """Convert each text to the type that its parameter is declared with."""
+    hints = get_type_hints(query)
+    kinds = {name: next(iter(get_args(hints[name])), hints[name]) for name in _defaults(query)}
     if unknown := sorted(set(texts) - set(kinds)):
         raise CommandError(f"{query.__name__} has no parameter named {', '.join(unknown)}")
     parsers = {name: getattr(kind, "fromisoformat", kind) for name, kind in kinds.items()}

@@ -5,17 +5,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import scratch
 from tallyhouse.operators.csv_records import parse_records
-from tallyhouse.sources.csv_exports import export_csv, read_csv
+from tallyhouse.operators.replicas import LAST_CHANGE
+from tallyhouse.sources.csv_exports import leftover_exports, read_csv, write_export
 from tallyhouse.warehouse import Table
 
-# Staged files are read record by record, so each may be as large as a task's share of the work.
-_STAGED_RECORDS_PER_FILE = 2_000_000
+log = logging.getLogger(__name__)
 
 
 class BadRecordError(ValueError):
@@ -59,11 +61,16 @@ def bulk_load(records: DataFrame, target: Table, strict: bool = False) -> None:
 def replicate(source: DataFrame, stage_root: str, target: Table) -> None:
     """Make the target an exact copy of ``source`` by way of CSV files under ``stage_root``.
 
-    The export is cleared when the load ends. One left by a stopped run is never read again.
+    The export is cleared when the load ends, so none is there when the next one starts. One left
+    by a killed run is never read, and is logged for a retention job. The labels that a merge by id
+    has left in the target become null.
     """
-    export = export_csv(source, stage_root, _STAGED_RECORDS_PER_FILE)
+    for folder in leftover_exports(target.spark, stage_root):
+        log.warning("%s was left by an earlier run and can be deleted", folder)
+    export = write_export(source, stage_root)
     try:
-        schema = target.declare(source.schema).read().schema
+        labels = {LAST_CHANGE} - set(source.columns)
+        schema = target.declare(source.schema).read().drop(*labels).schema
         target.replace(read_csv(target.spark, export.path, schema))
     finally:
         export.remove()

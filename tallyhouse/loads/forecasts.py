@@ -13,11 +13,22 @@ from tallyhouse.operators.forecast_responses import (
     inspect_responses,
     sound_only,
 )
+from tallyhouse.operators.hot_keys import NO_HOT_KEYS
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.latest import latest_per_key
-from tallyhouse.plans.forecasts import FORECAST_KEY, fetched_versions, newest_outlook, version_rank
-from tallyhouse.warehouse import Table
+from tallyhouse.plans.forecasts import (
+    FORECAST_KEY,
+    NEWEST_FETCH,
+    fetched_versions,
+    newest_outlook,
+    version_rank,
+)
+from tallyhouse.sources.tables import RESPONSES
+from tallyhouse.warehouse import BOOKKEEPING, Table
 from tallyhouse.warehouse.merge import upsert_latest
 
+_FETCHED, _MONTH = f"{BOOKKEEPING}fetched", f"{BOOKKEEPING}month"
+
 
 class UnsoundResponseError(ValueError):
     """A strict load met a response that cannot be used."""
@@ -39,8 +50,8 @@ def screen_responses(responses: DataFrame, quarantine: Table, strict: bool = Fal
         quarantine.append(fresh.join(quarantine.read(), "fetch_id", "anti"))
     else:
         quarantine.create(fresh)
-    if strict and (bad := unsound.select("fetch_id", "status").orderBy("fetch_id").first()):
-        raise UnsoundResponseError(f"Fetch {bad.fetch_id} is unsound: {bad.status}")
+    if strict:
+        _require_sound(inspected)
     return inspected
 
 
@@ -53,8 +64,41 @@ def full_refresh(
     Unsound responses go to the table ``TARGET_quarantine``.
     """
     sound = sound_only(screen_responses(responses, target.companion("quarantine"), strict))
-    outlook = newest_outlook(sound, zone).select(*FORECAST_KEY, *TEMPERATURES)
-    target.declare(outlook.schema).replace(outlook)
+    _replace_outlook(sound, target, zone)
+
+
+@scratch.cleanup()
+def ingest(
+    responses: DataFrame, archive: Table, outlook: Table, zone: str = "UTC", strict: bool = False
+) -> None:
+    """Add each new fetch to ``archive``, sound or not, and refresh the outlook from all of them.
+
+    The responses are read to their end before any table changes. With ``strict``, an unsound one
+    among them is archived and then fails the load, which leaves the outlook as it was.
+    """
+    inspected = scratch.materialize(inspect_responses(responses).drop("daily", "entries"))
+    known = archive.declare(inspected.schema).read().select("fetch_id")
+    archive.append(inspected.dropDuplicates(["fetch_id"]).join(known, "fetch_id", "anti"))
+    if strict:
+        _require_sound(inspected)
+    # Only the one current body of each place is parsed again.
+    current = response_outcomes(archive.read()).where(F.col("outcome") == "current")
+    _replace_outlook(inspect_responses(current), outlook, zone)
+
+
+def response_outcomes(archived: DataFrame) -> DataFrame:
+    """Each archived response with its ``outcome``: 'unsound', 'superseded' or 'current'.
+
+    A place's current response is its sound one with the latest time, then the greatest id.
+    """
+    is_sound = F.col("status") == SOUND
+    fetches = archived.where(is_sound).select("location_id", *NEWEST_FETCH)
+    newest = latest_per_key(fetches, ["location_id"], NEWEST_FETCH)
+    current = scratch.materialize(newest.select("fetch_id", F.lit("current").alias("outcome")))
+    outcome = F.coalesce("outcome", F.when(is_sound, "superseded").otherwise("unsound"))
+    return join_lookup(archived, current, "fetch_id", "left", NO_HOT_KEYS).select(
+        *RESPONSES.columns, outcome.alias("outcome")
+    )
 
 
 @scratch.cleanup()
@@ -66,28 +110,37 @@ def incremental(
     Versions are dated by the fetch and not by the load, so replaying or reordering responses
     changes nothing. Unsound responses go to the table ``TARGET_quarantine``.
 
-    The first merge rewrites the whole table: it collapses stored duplicates and adds two columns.
-    ``fetched`` lets a fetched row keep beating an inherited one of the same age, and
-    ``forecast_month`` partitions the table, so later merges rewrite only the months they touch.
+    The first merge rewrites the whole table: it collapses stored duplicates and adds two columns
+    that readers do not see. One lets a fetched row keep beating an inherited one of the same age.
+    The other partitions the table, so later merges rewrite only the months that they touch.
     """
     sound = sound_only(screen_responses(responses, target.companion("quarantine"), strict))
     versions = fetched_versions(sound, zone)
-    rank = version_rank("fetched")
+    rank = version_rank(_FETCHED)
     incoming = _with_bookkeeping(versions, fetched=True)
     if is_merged(target):
-        upsert_latest(target, incoming, FORECAST_KEY, rank, partition_by="forecast_month")
+        upsert_latest(target, incoming, FORECAST_KEY, rank, partition_by=_MONTH)
     else:
         stored = target.declare(versions.schema).read()
         both = _with_bookkeeping(stored, fetched=False).unionByName(incoming)
-        target.rebuild(latest_per_key(both, FORECAST_KEY, rank), partition_by="forecast_month")
+        target.rebuild(latest_per_key(both, FORECAST_KEY, rank), partition_by=_MONTH)
 
 
 def is_merged(target: Table) -> bool:
     """Whether the table has been through its first ``incremental`` load."""
-    return target.exists() and "forecast_month" in target.read().columns
+    return target.exists() and _MONTH in target.read(bookkeeping=True).columns
+
+
+def _require_sound(inspected: DataFrame) -> None:
+    unsound = inspected.where(F.col("status") != SOUND).select("fetch_id", "status")
+    if bad := unsound.orderBy("fetch_id").first():
+        raise UnsoundResponseError(f"Fetch {bad.fetch_id} is unsound: {bad.status}")
+
+
+def _replace_outlook(sound: DataFrame, target: Table, zone: str) -> None:
+    outlook = newest_outlook(sound, zone).select(*FORECAST_KEY, *TEMPERATURES)
+    target.declare(outlook.schema).replace(outlook)
 
 
 def _with_bookkeeping(versions: DataFrame, fetched: bool) -> DataFrame:
-    return versions.withColumns(
-        {"fetched": F.lit(fetched), "forecast_month": month_start("forecast_date")}
-    )
+    return versions.withColumns({_FETCHED: F.lit(fetched), _MONTH: month_start("forecast_date")})

@@ -20,7 +20,9 @@ from tallyhouse.loads.trial import trial_build, trial_copy, trial_table
 from tallyhouse.operators.forecast_responses import TEMPERATURES
 from tallyhouse.operators.replicas import replica_checksums, replica_diff
 from tallyhouse.plans import forecasts, sketches
+from tallyhouse.plans.sessions import read_hot_sessions
 from tallyhouse.sources import csv_exports
+from tallyhouse.sources.csv_files import read_records
 from tallyhouse.sources.tables import (
     ANSWER_RECORDS,
     ANSWERS,
@@ -30,6 +32,8 @@ from tallyhouse.sources.tables import (
     NAMES,
     RESPONSES,
     SESSION_LOG,
+    SESSIONS,
+    TIMES,
     read_tables,
 )
 from tallyhouse.warehouse import Warehouse
@@ -45,7 +49,8 @@ def channel_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         path = folders.absolute(spark, source.path(data_dir))
         spark.catalog.createTable(name, path, "parquet", schema)
     target = warehouse.table("channel_monthly_summary")
-    marts.create_channel_summary(warehouse.database, target)
+    hot = read_hot_sessions(spark, data_dir, SESSIONS, TIMES)
+    marts.create_channel_summary(warehouse.database, target, hot)
     return target.read()
 
 
@@ -91,9 +96,9 @@ def bulk_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the answers as standard CSV and show each record as it stands in the files."""
-    root = scratch.new_folder(spark, "exports")
-    csv_exports.export_csv(ANSWERS.read(spark, data_dir), root)
-    records = csv_exports.read_records(spark, csv_exports.current_export(spark, root))
+    address = scratch.new_folder(spark, "exports")
+    csv_exports.export_csv(ANSWERS.read(spark, data_dir), address)
+    records = read_records(spark, csv_exports.current_files(spark, address))
     answer_id = F.substring_index("csv_text", ",", 1).cast("bigint")
     return records.select(answer_id.alias("id"), "csv_text")
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.rows import row_hash, stack
 
+LAST_CHANGE = "last_change"
+
 
 def replica_diff(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     """The keys that are 'missing' from the copy, 'extra' in it, 'changed' or 'duplicated'.
@@ -74,10 +76,10 @@ def merged_replica(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     a marker of nulls, 'deleted'. A row that an earlier merge left as it should be keeps its
     label, so merging the same source twice changes nothing.
     """
-    if "last_change" not in copy.columns:
-        copy = copy.withColumn("last_change", F.lit("kept"))
+    label = F.col(LAST_CHANGE) if LAST_CHANGE in copy.columns else F.lit(None)
+    copy = copy.withColumn(LAST_CHANGE, F.coalesce(label, F.lit("kept")))
     values = F.struct(*(column for column in source.columns if column != key))
-    is_live_copy = F.col("last_change") != "deleted"
+    is_live_copy = F.col(LAST_CHANGE) != "deleted"
     compared = (
         _side_by_side(source, copy)
         .groupBy(key)
@@ -85,16 +87,16 @@ def merged_replica(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
             F.max(F.when(F.col("_in_source"), values)).alias("new"),
             F.max(F.when(is_live_copy, values)).alias("old"),
             F.count_if(is_live_copy).alias("copy_rows"),
-            F.max("last_change").alias("last_change"),
+            F.max(LAST_CHANGE).alias(LAST_CHANGE),
         )
     )
     last_change = (
         F.when(F.col("new").isNull(), "deleted")
         .when(F.col("copy_rows") == 0, "inserted")
-        .when((F.col("copy_rows") == 1) & (F.col("new") == F.col("old")), F.col("last_change"))
+        .when((F.col("copy_rows") == 1) & (F.col("new") == F.col("old")), F.col(LAST_CHANGE))
         .otherwise("updated")
     )
-    return compared.select(key, "new.*", last_change.alias("last_change"))
+    return compared.select(key, "new.*", last_change.alias(LAST_CHANGE))
 
 
 def _side_by_side(source: DataFrame, copy: DataFrame) -> DataFrame:

@@ -3,23 +3,28 @@
 Records end in LF. Null is an empty field. Text is in double quotes, with inner quotes doubled,
 if it is empty or holds a comma, a quote or a line break. Nothing is trimmed, a backslash is an
 ordinary character, and times have six fraction digits.
+
+Exports go to an *address*, a folder that stays the same. Each has a numbered subfolder there, and
+the file ``manifest.json`` lists the files of the current one, as
+``{"export": NAME, "entries": [{"url": FILE, "mandatory": true}]}``. A loader that follows it
+finds exactly one complete export at any moment, whatever else lies around.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import folders
 from tallyhouse.folders import NewFolder
 
-# A file with line breaks inside quotes cannot be split, so one task reads each. At this size, the
-# task can also hold the whole file in memory.
-RECORDS_PER_FILE = 250_000
+# Most loaders read each file in one task, as quoted line breaks make it hard to split.
+RECORDS_PER_FILE = 2_000_000
+MANIFEST = "manifest.json"
 
 _DIALECT = {
     "escape": '"',
@@ -31,16 +36,27 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 _EXPORT_NAME = re.compile(r"export-([0-9]{8})-")
-# One record and its ending: quoted and plain fields if they are well formed, else a single line.
-_FIELD = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
-_NEXT_RECORD = rf"\G(?!\z)({_FIELD}(?:,{_FIELD})*+|[^\n]*+)(?:\n|\z)"
 
 
-def export_csv(rows: DataFrame, root: str, records_per_file: int = RECORDS_PER_FILE) -> NewFolder:
-    """Write ``rows`` as the next export under ``root``, superseding the one before.
+def export_csv(rows: DataFrame, address: str, records_per_file: int = RECORDS_PER_FILE) -> str:
+    """Write ``rows`` and make them the current export at ``address``. Returns their folder."""
+    spark = rows.sparkSession
+    # This refuses to go on if the manifest there is somebody else's.
+    _read_manifest(spark, address)
+    folder = write_export(rows, address, records_per_file).path
+    names = (name for name in folders.files(spark, folder) if name.endswith(".csv"))
+    place = folders.absolute(spark, folder)
+    entries = [{"url": f"{place}/{name}", "mandatory": True} for name in names]
+    manifest = {"export": folder.rpartition("/")[2], "entries": entries}
+    folders.write_note(spark, f"{address}/{MANIFEST}", json.dumps(manifest, indent=1))
+    return folder
+
 
-    Every export has a numbered folder of its own. No file of an earlier export can end up in it,
-    and a loader that is still reading the earlier one is not disturbed.
+def write_export(rows: DataFrame, root: str, records_per_file: int = RECORDS_PER_FILE) -> NewFolder:
+    """Write ``rows`` to the next numbered folder under ``root``, without making them current.
+
+    No file of an earlier export can end up in it, and a loader that is still reading the earlier
+    one is not disturbed.
     """
     spark = rows.sparkSession
     last_number = max((number for number, _ in _exports(spark, root)), default=0)
@@ -54,15 +70,25 @@ def export_csv(rows: DataFrame, root: str, records_per_file: int = RECORDS_PER_F
     return folder
 
 
-def current_export(spark: SparkSession, root: str) -> str:
-    """The folder of the newest export under ``root`` that was written to its end."""
-    for _, path in reversed(_exports(spark, root)):
-        if folders.exists(spark, f"{path}/_SUCCESS"):
-            return path
-    raise FileNotFoundError(f"There is no finished export under {root}")
+def current_files(spark: SparkSession, address: str) -> list[str]:
+    """The files of the current export at ``address``."""
+    if not (manifest := _read_manifest(spark, address)):
+        raise FileNotFoundError(f"There is no finished export at {address}")
+    return [entry["url"] for entry in manifest["entries"]]
+
 
+def leftover_exports(spark: SparkSession, address: str) -> dict[str, str]:
+    """The folders of all other exports, each as 'superseded' or, if it is newer, 'abandoned'.
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    The library never deletes them. Hand them to a retention job while no export is running.
+    """
+    manifest = _read_manifest(spark, address)
+    current = f"{address.rstrip('/')}/{manifest['export'] if manifest else ''}"
+    others = (path for _, path in _exports(spark, address) if path != current)
+    return {path: "superseded" if path < current else "abandoned" for path in others}
+
+
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read exported files into ``schema`` by position. A malformed record fails the job."""
     return (
         spark.read.schema(schema)
@@ -74,20 +100,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     )
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_id, record_no, csv_text)``: the files' records exactly as they were written.
-
-    A task holds one whole file at a time, so this is for files of the size that exports have.
-    """
-    records = F.regexp_extract_all("value", F.lit(_NEXT_RECORD))
-    return (
-        spark.read.text(path, wholetext=True)
-        .select(
-            F.col("_metadata.file_path").alias("file_id"),
-            F.posexplode(records).alias("record_no", "csv_text"),
-        )
-        .withColumn("record_no", F.col("record_no") + 1)
-    )
+def _read_manifest(spark: SparkSession, address: str) -> dict | None:
+    path = f"{address}/{MANIFEST}"
+    if not folders.exists(spark, path):
+        return None
+    manifest = json.loads(folders.read_note(spark, path))
+    if not isinstance(manifest, dict) or not _EXPORT_NAME.match(str(manifest.get("export"))):
+        raise FileExistsError(f"{path} is not the manifest of an export")
+    return manifest
 
 
 def _exports(spark: SparkSession, root: str) -> list[tuple[int, str]]:

@@ -1,20 +1,72 @@
-"""Saved calls to the weather service, one JSON line per call.
+"""Saved calls to the weather service: ``fetch_id``, ``location_id``, ``fetched_at`` and ``body``.
 
-A line holds ``fetch_id``, ``location_id``, ``fetched_at`` in UTC, and the service's answer as the
-text ``body``, whatever that turned out to be. A damaged line fails the job; a damaged body is
-the loads' business.
+They come as JSON lines with those four keys, or as the service's bare answers in files whose paths
+give the other three. Times are in UTC. A call whose place or time cannot be told fails the job; a
+damaged body is the loads' business.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import timestamp_literal
+from tallyhouse.operators.rows import present
 from tallyhouse.sources.tables import RESPONSES
 
 JSON_OPTIONS = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+# How a path spells a time. Not every file system allows colons.
+_PATH_TIME_FORMAT = "yyyy-MM-dd'T'HH-mm-ss[.SSSSSS]"
+_PATH_TIME = r"[0-9-]{10}T[0-9-]{8}(?:\.[0-9]{1,6})?"
 
 
 def read_saved_responses(spark: SparkSession, path: str, one_per_file: bool = False) -> DataFrame:
     """All calls saved under ``path``: as JSON lines, or ``one_per_file`` in any layout."""
     reader = spark.read.schema(RESPONSES.schema).options(**JSON_OPTIONS)
-    return reader.json(path, multiLine=one_per_file, recursiveFileLookup=True)
+    return identified(reader.json(path, multiLine=one_per_file, recursiveFileLookup=True))
+
+
+def read_response_files(
+    spark: SparkSession,
+    path: str,
+    location_id: int | None = None,
+    fetched_at: datetime | None = None,
+    fetch_id: int | None = None,
+) -> DataFrame:
+    """The files under ``path`` that each hold one bare answer, with their text unchanged.
+
+    What no parameter gives is taken from the names of a file and its folders, as in
+    ``location_id=5/fetched_at=2024-03-01T01-00-00,fetch_id=7.json``. A call without a fetch id
+    gets a hash of its place, time and text.
+    """
+
+    def named(key: str, pattern: str = "-?[0-9]+") -> Column:
+        return F.regexp_extract("path", rf".*\b{key}=({pattern})(?![\w-]|\.[0-9])", 1)
+
+    def number(key: str, given: int | None) -> Column:
+        return F.coalesce(F.lit(given).cast("bigint"), named(key).try_cast("bigint"))
+
+    spelt_time = F.nullif(named("fetched_at", _PATH_TIME), F.lit(""))
+    time = F.to_timestamp_ntz(spelt_time, F.lit(_PATH_TIME_FORMAT))
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).withColumns(
+        {
+            "location_id": number("location_id", location_id),
+            "fetched_at": timestamp_literal(fetched_at) if fetched_at else time,
+            "body": F.col("content").cast("string"),
+        }
+    )
+    call = F.coalesce(number("fetch_id", fetch_id), F.xxhash64("location_id", "fetched_at", "body"))
+    return identified(files.withColumn("fetch_id", call), "path").select(RESPONSES.columns)
+
+
+def identified(calls: DataFrame, file: str = "_metadata.file_path") -> DataFrame:
+    """The same calls, of which one that lacks its id, place or time fails the job.
+
+    Spark reads any JSON object without those keys as a row of nulls, and a full refresh from
+    nothing but such rows would empty its table.
+    """
+    refusal = F.format_string("%s lacks a call's fetch_id, location_id or fetched_at", file)
+    is_complete = present("fetch_id", "location_id", "fetched_at")
+    return calls.where(F.when(is_complete, True).otherwise(F.raise_error(refusal)))

@@ -14,7 +14,10 @@ from tallyhouse.operators.joins import join_skewed
 
 
 def read_lines(
-    spark: SparkSession, path: str, line_ending: str | None = None, **file_columns: Column
+    spark: SparkSession,
+    path: str | list[str],
+    line_ending: str | None = None,
+    **file_columns: Column,
 ) -> DataFrame:
     """``(file_id, line_no, line)`` for each line of each file under ``path``.
 

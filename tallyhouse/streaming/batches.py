@@ -8,12 +8,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import scratch
-from tallyhouse.sources.saved_responses import JSON_OPTIONS
+from tallyhouse.sources.saved_responses import JSON_OPTIONS, identified
 from tallyhouse.sources.tables import RESPONSES, InputTable
 from tallyhouse.warehouse import Batch
 
 # By default Spark ignores a file that was last changed over a week before the newest one. No
-# file is too late here, so that limit is put out of reach.
+# file is too late here, so that limit is put out of reach and a job remembers every file's name.
 _FILE_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 
@@ -29,7 +29,7 @@ def arriving_files(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if table == RESPONSES:
-        return reader.options(**JSON_OPTIONS).json(folder)
+        return identified(reader.options(**JSON_OPTIONS).json(folder))
     return reader.parquet(folder)
 
 
@@ -50,7 +50,8 @@ def drain(
     @scratch.cleanup()
     def apply_numbered(rows: DataFrame, number: int) -> None:
         # The query's id lives in the checkpoint, so it survives restarts as batch numbers do.
-        apply(rows, Batch(context.getLocalProperty("sql.streaming.queryId"), str(number)))
+        query_id = context.getLocalProperty("sql.streaming.queryId")
+        apply(rows, Batch(query_id, str(number), in_order=True))
 
     writer = (
         stream.writeStream.foreachBatch(apply_numbered)

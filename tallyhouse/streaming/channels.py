@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse import scratch
 from tallyhouse.operators.joins import rows_matching
-from tallyhouse.operators.rows import present, stack
+from tallyhouse.operators.rows import among, present, stack
 from tallyhouse.plans.channels import summarize_user_totals, user_totals
 from tallyhouse.plans.sessions import monthly_sessions
 from tallyhouse.sources.tables import SESSION_LOG
 from tallyhouse.streaming.batches import drain
+from tallyhouse.streaming.lookups import BUCKET, with_bucket
 from tallyhouse.streaming.months import update_months
 from tallyhouse.warehouse import Batch, Table
+from tallyhouse.warehouse.merge import partition_values
 
 SUMMARY_SCHEMA = (
     "year_month string, channel string, unique_users bigint, paid_users bigint, "
@@ -35,21 +37,26 @@ def keep_channel_summary(
 ) -> None:
     """Keep the target equal to the channel summary of all that the three streams have brought.
 
-    The rows wait for their partners in ``TARGET_log``; per-user totals are in ``TARGET_users``.
+    The rows wait for their partners in ``TARGET_log``, of which a batch scans the buckets of its
+    own sessions, once. Per-user totals are in ``TARGET_users``.
     """
     streams = zip(SESSION_LOG, (sessions, times, payments), strict=True)
     arrivals = stack(*(rows.withColumn("origin", F.lit(table.name)) for table, rows in streams))
-    log = target.companion("log").declare(f"{arrivals.schema.toDDL()}, batch string")
+    log_schema = f"{arrivals.schema.toDDL()}, batch string, {BUCKET} int"
+    log = target.companion("log").declare(log_schema, BUCKET)
     totals = target.companion("users").declare(_TOTALS_SCHEMA, "month")
     target.declare(SUMMARY_SCHEMA)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         # The stamp tells the batch's rows from the earlier ones, also when it is delivered again.
         stamp = F.lit(f"{batch.writer}/{batch.label}")
-        logged = log.once(batch).append(rows.withColumn("batch", stamp)).read()
-        is_new = F.col("batch") == stamp
-        changes = scratch.materialize(_changes(logged.where(~is_new), logged.where(is_new)))
-        update_months(changes, totals.once(batch), user_totals, target, summarize_user_totals)
+        new = scratch.materialize(with_bucket(rows, "sessionid").withColumn("batch", stamp))
+        in_buckets = among(BUCKET, partition_values(new, BUCKET))
+        earlier = log.read(bookkeeping=True).where(in_buckets & (F.col("batch") != stamp))
+        changes = scratch.materialize(_changes(earlier, new))
+        log.once(batch).append(new)
+        keys = ["channel", "userid"]
+        update_months(changes, totals.once(batch), keys, user_totals, target, summarize_user_totals)
 
     drain(arrivals.where(present("sessionid")), checkpoint, apply)
 

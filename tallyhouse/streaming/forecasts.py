@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tallyhouse import scratch
 from tallyhouse.loads.forecasts import incremental, is_merged, screen_responses
 from tallyhouse.operators.forecast_responses import sound_only
+from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.plans.forecasts import NEWEST_FETCH, newest_outlook
 from tallyhouse.sources.tables import RESPONSES
 from tallyhouse.streaming.batches import drain
 from tallyhouse.warehouse import Batch, Table
-from tallyhouse.warehouse.merge import upsert_latest
+from tallyhouse.warehouse.merge import merge_by_key
 
 OUTLOOK_SCHEMA = (
     "location_id bigint, entry_no int, fetch_id bigint, forecast_date date, "
@@ -35,10 +37,12 @@ def refresh_outlook(responses: DataFrame, target: Table, checkpoint: str) -> Non
 
     All seven positions are decided by the same fetch, so they are always replaced together.
     """
+    keys = ["location_id", "entry_no"]
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         sound = sound_only(screen_responses(rows, target.companion("quarantine")))
-        upsert_latest(target, newest_outlook(sound), ["location_id", "entry_no"], NEWEST_FETCH)
+        arrived = scratch.materialize(newest_outlook(sound).select(target.read().columns))
+        merge_by_key(target, arrived, keys, lambda both: latest_per_key(both, keys, NEWEST_FETCH))
 
     target.declare(OUTLOOK_SCHEMA)
     drain(responses, checkpoint, apply)

@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.rows import among
 from tallyhouse.warehouse import Table
-from tallyhouse.warehouse.merge import merge_partitions, replace_where
+from tallyhouse.warehouse.merge import merge_by_key, replace_where
 
 
 def update_months(
     changes: DataFrame,
     state: Table,
+    keys: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
     summary: Table,
     summarize: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Merge ``changes`` into ``state`` by ``month``, and summarize just those months anew.
+    """Merge ``changes`` into ``state`` by month and ``keys``, and summarize those months anew.
 
     The summary is derived from the committed state, so repeating that half is harmless.
     """
-    months = merge_partitions(state, changes, "month", combine)
+    months = merge_by_key(state, changes, ["month", *keys], combine, "month")
     labels = [month and month.removesuffix("-01") for month in months]
     rows = summarize(state.read().where(among("month", months)))
     replace_where(summary, rows, among("year_month", labels))

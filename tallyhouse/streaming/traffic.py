@@ -19,6 +19,7 @@ from tallyhouse.functions.numbers import total
 from tallyhouse.operators.joins import join_salted
 from tallyhouse.operators.rows import present, stack
 from tallyhouse.streaming.batches import drain
+from tallyhouse.streaming.lookups import StaticTable
 from tallyhouse.warehouse import Batch, Table
 
 _HOUR_SCHEMA = "hour_start timestamp_ntz, channel string, session_rows bigint"
@@ -34,6 +35,7 @@ def keep_hourly_traffic(
     target.declare(_HOUR_SCHEMA)
     late = target.companion("late").declare(f"{_HOUR_SCHEMA}, sessionid string, ts timestamp_ntz")
     still_open = target.companion("open").declare(_HOUR_SCHEMA)
+    channels = StaticTable(sessions.select("sessionid", "channel"))
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         # The open hours are committed last: until then they show the stream before this batch.
@@ -41,7 +43,7 @@ def keep_hourly_traffic(
             return
         waiting = still_open.read()
         is_late = _is_closed(waiting, wait_hours)
-        arrived = scratch.materialize(_with_channels(rows, sessions, is_late))
+        arrived = scratch.materialize(_with_channels(rows, channels.matching(rows), is_late))
         late.once(batch).append(arrived.where(is_late))
 
         # A time without a session counts no rows, but it still moves the stream's clock.
@@ -65,7 +67,7 @@ def _with_channels(times: DataFrame, sessions: DataFrame, is_late: Column) -> Da
     """The joined rows with their hour. Only the late ones keep their session id and time."""
     copies = times.groupBy("sessionid", "ts").agg(F.count("*").alias("session_rows"))
     return (
-        join_salted(sessions.select("sessionid", "channel"), copies, "sessionid")
+        join_salted(sessions, copies, "sessionid")
         .withColumn("hour_start", hour_start("ts"))
         .withColumns({column: F.when(is_late, F.col(column)) for column in ("sessionid", "ts")})
     )

@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse import scratch
-from tallyhouse.functions.dates import month_start
-from tallyhouse.plans.activity import count_users_by_month
+from tallyhouse.plans.activity import count_users_by_month, monthly_members
 from tallyhouse.plans.journeys import journey_ends, outermost_rows
-from tallyhouse.plans.sessions import with_periods
 from tallyhouse.streaming.batches import drain
+from tallyhouse.streaming.lookups import BUCKET, StaticTable, with_bucket
 from tallyhouse.streaming.months import update_months
 from tallyhouse.warehouse import Batch, Table
 from tallyhouse.warehouse.merge import merge_by_key
@@ -33,11 +32,13 @@ def keep_monthly_active_users(
     """
     members = target.companion("members").declare("month date, userid bigint", "month")
     target.declare("year_month string, active_users bigint")
+    owners = StaticTable(sessions.select("sessionid", "userid"))
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        seen = with_periods(sessions, rows, month_start("ts").alias("month"))
-        seen = scratch.materialize(seen.select("month", "userid").distinct())
-        update_months(seen, members, lambda both: both.distinct(), target, count_users_by_month)
+        seen = scratch.materialize(monthly_members(owners.matching(rows), rows))
+        update_months(
+            seen, members, ["userid"], lambda both: both.distinct(), target, count_users_by_month
+        )
 
     drain(times, checkpoint, apply)
 
@@ -49,10 +50,14 @@ def keep_first_last_channel(
 
     The session ids of both ends are stored too, since they decide ties with later arrivals.
     """
-    target.declare(JOURNEY_SCHEMA)
+    target.declare(f"{JOURNEY_SCHEMA}, {BUCKET} int", BUCKET)
+    known_times = StaticTable(times)
+
+    def ends(journeys: DataFrame) -> DataFrame:
+        return with_bucket(journey_ends(journeys), "userid")
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        arrived = scratch.materialize(journey_ends(outermost_rows(rows, times)))
-        merge_by_key(target, arrived, "userid", journey_ends)
+        arrived = scratch.materialize(ends(outermost_rows(rows, known_times.matching(rows))))
+        merge_by_key(target, arrived, "userid", ends, BUCKET)
 
     drain(sessions, checkpoint, apply)

@@ -1,25 +1,26 @@
 """Keep user visits current, extending and joining them as late rows arrive.
 
 Spark's session windows need a watermark and drop what comes after it, while here no row is too
-late. Stored visits are chained with the new rows instead, and only those that change are
-counted again and rewritten.
+late. New rows are chained with the stored visits next to them instead, and only the visits that
+change are counted again.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import scratch
 from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.intervals import number_chains, time_cell
-from tallyhouse.operators.joins import join_skewed, rows_matching
-from tallyhouse.operators.rows import among, present, stack
+from tallyhouse.operators.joins import fits_broadcast, join_skewed
+from tallyhouse.operators.rows import among, stack
 from tallyhouse.plans.sessions import user_activity
 from tallyhouse.plans.visits import VISIT_GAP
 from tallyhouse.streaming.batches import drain
+from tallyhouse.streaming.lookups import StaticTable
 from tallyhouse.warehouse import Batch, Table
 from tallyhouse.warehouse.merge import partition_values
 
@@ -41,37 +42,54 @@ def keep_user_visits(
     The target is partitioned by the ``month`` in which a visit starts. The rows that its distinct
     sessions are counted from are kept in ``TARGET_events``.
     """
-    owners = sessions.select("userid", "sessionid")
+    owners = StaticTable(sessions.select("userid", "sessionid"))
     events = target.companion("events").declare(_EVENT_SCHEMA, "month")
     target.declare(VISIT_SCHEMA, "month")
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        arrived = scratch.materialize(user_activity(owners, rows, F.col("ts")).distinct())
+        activity = user_activity(owners.matching(rows), rows, F.col("ts"))
+        arrived = scratch.materialize(activity.distinct())
         events.once(batch).append(arrived.withColumn("month", month_start("ts")))
         changed = scratch.materialize(_changed_visit_days(target.read(), arrived, gap))
         months = partition_values(changed.withColumn("month", month_start("day")), "month")
         in_months = among("month", months)
         recounted = _count_sessions(events.read().where(in_months), changed)
         untouched = _within(target.read().where(in_months), "started_at", changed, "anti")
-        target.replace_partitions(untouched.unionByName(recounted), months)
+        target.replace_partitions(recounted, months, untouched)
 
     drain(times, checkpoint, apply)
 
 
 def _changed_visit_days(visits: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
     """The ``start`` and ``end`` of each visit with a new row, once per ``day`` that it spans."""
-    cells = arrived.groupBy("userid", time_cell("ts", gap).alias("new_cell")).agg(
+    cells = arrived.groupBy("userid", time_cell("ts", gap).alias("cell")).agg(
         F.min("ts").alias("started_at"), F.max("ts").alias("ended_at")
     )
-    stored = rows_matching(visits, arrived, "userid")
-    return (
-        number_chains(stack(stored, cells), "userid", gap)
+    return _by_day(
+        number_chains(stack(_visits_near(visits, cells, gap), cells), "userid", gap)
         .groupBy("userid", F.col("chain_start").alias("start"))
-        .agg(F.max("ended_at").alias("end"), F.max("new_cell").alias("new_cell"))
-        .where(present("new_cell"))
-        .withColumn("day", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))))
-        .drop("new_cell")
+        .agg(F.max("ended_at").alias("end"))
+    )
+
+
+def _visits_near(visits: DataFrame, cells: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored visits within ``gap`` of a new row of their user. No others can change."""
+    start, end = F.col("started_at") - F.lit(gap), F.col("ended_at") + F.lit(gap)
+    reach = scratch.materialize(
+        _by_day(cells.select("userid", start.alias("start"), end.alias("end")))
     )
+    # As text, the times reach Python and return without passing through any zone.
+    limits = reach.agg(F.min("start").cast("string"), F.max("end").cast("string")).first()
+    first, last = (F.lit(limit).cast("timestamp_ntz") for limit in limits)
+    in_range = (F.col("ended_at") >= first) & (F.col("month") <= F.to_date(last))
+    days = F.sequence(F.to_date(F.greatest("started_at", first)), F.to_date("ended_at"))
+    touches = (F.col("started_at") <= F.col("end")) & (F.col("ended_at") >= F.col("start"))
+    dated = visits.where(in_range).withColumn("day", F.explode(days))
+    return _join_days(dated, reach, "semi", touches).distinct()
+
+
+def _by_day(periods: DataFrame) -> DataFrame:
+    return periods.withColumn("day", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))))
 
 
 def _count_sessions(events: DataFrame, visit_days: DataFrame) -> DataFrame:
@@ -87,5 +105,11 @@ def _count_sessions(events: DataFrame, visit_days: DataFrame) -> DataFrame:
 def _within(rows: DataFrame, time: str, visit_days: DataFrame, how: str) -> DataFrame:
     """Join rows to the visit that their time falls in. A user's day holds only a few visits."""
     inside = F.col(time).between(F.col("start"), F.col("end"))
-    dated = rows.withColumn("day", F.to_date(time))
-    return join_skewed(dated, visit_days, ["userid", "day"], how, inside).drop("day")
+    return _join_days(rows.withColumn("day", F.to_date(time)), visit_days, how, inside)
+
+
+def _join_days(rows: DataFrame, periods: DataFrame, how: str, condition: Column) -> DataFrame:
+    """Join stored rows to a batch's stored periods, without a shuffle if those are few."""
+    if fits_broadcast(periods):
+        periods = F.broadcast(periods)
+    return join_skewed(rows, periods, ["userid", "day"], how, condition).drop("day")

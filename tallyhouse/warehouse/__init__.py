@@ -3,15 +3,19 @@
 from tallyhouse.warehouse.errors import (
     ConcurrentChangeError,
     EmptyResultError,
+    ForeignRootError,
     TableExistsError,
     TableMissingError,
 )
+from tallyhouse.warehouse.snapshots import BOOKKEEPING
 from tallyhouse.warehouse.tables import Batch, Table, Warehouse
 
 __all__ = [
+    "BOOKKEEPING",
     "Batch",
     "ConcurrentChangeError",
     "EmptyResultError",
+    "ForeignRootError",
     "Table",
     "TableExistsError",
     "TableMissingError",

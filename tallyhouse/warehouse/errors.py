@@ -15,3 +15,7 @@ class EmptyResultError(ValueError):
 
 class ConcurrentChangeError(RuntimeError):
     """Another writer changed the table while this change was being prepared."""
+
+
+class ForeignRootError(ValueError):
+    """The folder holds the tables of another database."""

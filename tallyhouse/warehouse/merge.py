@@ -7,9 +7,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_skewed
+from tallyhouse.operators.hot_keys import NO_HOT_KEYS
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.latest import latest_per_key
-from tallyhouse.operators.rows import among
+from tallyhouse.operators.rows import among, present
 from tallyhouse.warehouse.columns import conform
 from tallyhouse.warehouse.tables import Table
 
@@ -23,30 +24,34 @@ def partition_values(rows: DataFrame, column: str) -> list[str | None]:
     return [row[0] for row in values.collect()]
 
 
-def merge_partitions(
-    target: Table, rows: DataFrame, column: str, combine: Callable[[DataFrame], DataFrame]
-) -> list[str | None]:
-    """Replace each partition that ``rows`` touch with ``combine`` of its old and its new rows.
-
-    Returns the values of ``column`` for those partitions. ``rows`` are read twice.
-    """
-    touched = partition_values(rows, column)
-    stored = target.read().where(among(column, touched))
-    target.replace_partitions(combine(stored.unionByName(rows)), touched)
-    return touched
-
-
 def merge_by_key(
-    target: Table, rows: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]
-) -> None:
+    target: Table,
+    rows: DataFrame,
+    keys: str | Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    partition_by: str | None = None,
+) -> list[str | None]:
     """Replace the stored row of each key in ``rows`` with ``combine`` of the old and the new one.
 
-    Both tables have one row per key. Parquet files cannot be edited, so the other keys' rows are
-    copied, but without a shuffle as long as Spark finds ``rows`` small enough to broadcast.
+    Both are stored and have one row per key, null being one. Parquet files cannot be edited, so
+    the other keys' rows are copied, but without a shuffle as long as ``rows`` are few. Name the
+    target's partition column, which must follow from the keys, to copy only the partitions with
+    new rows. Their values are returned.
     """
-    stored, keys = target.read(), rows.select(key)
-    merged = combine(join_skewed(stored, keys, key, "semi").unionByName(rows))
-    target.replace(join_skewed(stored, keys, key, "anti").unionByName(merged))
+    stored, touched = target.read(bookkeeping=True), []
+    if partition_by:
+        touched = partition_values(rows, partition_by)
+        stored = stored.where(among(partition_by, touched))
+    key = F.struct(keys if isinstance(keys, str) else list(keys)).alias("_key")
+    marks = rows.select(key, F.lit(True).alias("_in_batch"))
+    marked = join_lookup(stored.select("*", key), marks, "_key", "left", NO_HOT_KEYS)
+    merged = combine(marked.where(present("_in_batch")).select(stored.columns).unionByName(rows))
+    others = marked.where(~present("_in_batch")).select(stored.columns)
+    if partition_by:
+        target.replace_partitions(merged, touched, others)
+    else:
+        target.replace(merged, others)
+    return touched
 
 
 def upsert_latest(
@@ -61,10 +66,12 @@ def upsert_latest(
     Replaying rows changes nothing. Name the target's partition column, which must follow from
     the keys, to leave the partitions without new rows as they are.
     """
-    stored = target.read()
+    stored = target.read(bookkeeping=True)
     rows = conform(rows, stored.schema)
     if partition_by:
-        merge_partitions(target, rows, partition_by, lambda both: latest_per_key(both, keys, rank))
+        touched = partition_values(rows, partition_by)
+        both = stored.where(among(partition_by, touched)).unionByName(rows)
+        target.replace_partitions(latest_per_key(both, keys, rank), touched)
     else:
         target.replace(latest_per_key(stored.unionByName(rows), keys, rank))
 

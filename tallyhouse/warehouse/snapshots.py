@@ -16,9 +16,13 @@ from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Columns whose names start like this serve the loads. They are stored, but the view omits them.
+BOOKKEEPING = "tallyhouse_"
+
 _FOLDER_COLUMN = "_folder"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SNAPSHOT_NAME = "snapshot_[0-9a-f]{32}"
@@ -64,7 +68,9 @@ class Snapshot:
         name = snapshot_name_behind(spark, view)
         details = _describe(spark, name)
         own_partitioning = set(details["partition_columns"]) - {_FOLDER_COLUMN}
-        layout = Layout(spark.table(view).schema, next(iter(own_partitioning), None))
+        hidden = [each["name"] for each in details["columns"] if _is_hidden(each["name"])]
+        fields = [*spark.table(view).schema, *(spark.table(name).schema[each] for each in hidden)]
+        layout = Layout(StructType(fields), next(iter(own_partitioning), None))
         return cls(name, layout, details.get("table_properties", {}))
 
     @classmethod
@@ -93,7 +99,19 @@ class Snapshot:
 
     def select(self) -> str:
         """The query of a view that shows this snapshot."""
-        return f"SELECT {', '.join(map(quoted, self.layout.schema.names))} FROM {self.name}"
+        shown = (quoted(name) for name in self.layout.schema.names if not _is_hidden(name))
+        return f"SELECT {', '.join(shown)} FROM {self.name}"
+
+    def read(self, spark: SparkSession, parts: Sequence[Part] | None = None) -> DataFrame:
+        """The rows of some parts, or else of all, with their bookkeeping columns."""
+        rows = spark.table(self.name)
+        if parts is not None:
+            columns = list(filter(None, [_FOLDER_COLUMN, self.layout.partition_by]))
+            kind = StructType([rows.schema[name] for name in columns])
+            places = [[part.folder, part.value][: len(columns)] for part in parts]
+            wanted = [F.struct(*map(F.lit, place)).cast(kind) for place in places]
+            rows = rows.where(F.struct(*map(quoted, columns)).isin(wanted))
+        return rows.drop(_FOLDER_COLUMN)
 
 
 def snapshot_name_behind(spark: SparkSession, view: str) -> str:
@@ -129,6 +147,10 @@ def literal(text: str | None) -> str:
     return "NULL" if text is None else "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"
 
 
+def _is_hidden(column: str) -> bool:
+    return column.startswith(BOOKKEEPING)
+
+
 def _partition_clause(part: Part, layout: Layout) -> str:
     values = f"{_FOLDER_COLUMN} = {literal(part.folder)}"
     if layout.partition_by:

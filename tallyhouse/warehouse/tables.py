@@ -8,6 +8,7 @@ ones and a stopped run leaves nothing to repair. A table should have one writer
 from __future__ import annotations
 
 import dataclasses
+import hashlib
 import logging
 import re
 import uuid
@@ -16,31 +17,33 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import folders, scratch
 from tallyhouse.folders import NewFolder
 from tallyhouse.warehouse.columns import conform
+from tallyhouse.warehouse.compaction import FILE_BYTES, Compaction, parts_to_merge
 from tallyhouse.warehouse.errors import (
     ConcurrentChangeError,
     EmptyResultError,
     TableExistsError,
     TableMissingError,
 )
+from tallyhouse.warehouse.ownership import claim_root
 from tallyhouse.warehouse.snapshots import (
     Layout,
     Part,
     Snapshot,
     list_parts,
     list_snapshots,
-    literal,
     quoted,
     snapshot_name_behind,
 )
 
 log = logging.getLogger(__name__)
 
-# Properties of a snapshot: the snapshot that it replaced, and each writer's last batch.
+# Properties of a snapshot: the snapshot that it replaced, and the batches that it holds.
 _PREVIOUS = "tallyhouse.previous"
 _BATCH_PREFIX = "tallyhouse.batch."
 
@@ -50,6 +53,8 @@ class Batch(NamedTuple):
 
     writer: str
     label: str
+    in_order: bool = False
+    """Whether only the writer's last batch can come again, so that no others need remembering."""
 
 
 class Warehouse:
@@ -59,7 +64,7 @@ class Warehouse:
         self.spark = spark
         self.database = _checked_name(database)
         self.root = folders.absolute(spark, root)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(self.root)}")
+        claim_root(spark, self.database, self.root)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -113,9 +118,12 @@ class Table:
         """Whether the table is in the catalog."""
         return self.spark.catalog.tableExists(self.full_name)
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. The result stays readable through the next change."""
-        return self.spark.table(self.full_name)
+    def read(self, bookkeeping: bool = False) -> DataFrame:
+        """The rows as they are now. The result stays readable through the next change.
+
+        With ``bookkeeping``, they have the columns that the table's view omits too.
+        """
+        return self._current().read(self.spark) if bookkeeping else self.spark.table(self.full_name)
 
     def once(self, batch: Batch) -> Table:
         """This table, set to record ``batch`` with its next change and to ignore a second one.
@@ -125,7 +133,7 @@ class Table:
         return dataclasses.replace(self, batch=batch)
 
     def has_applied(self, batch: Batch) -> bool:
-        """Whether ``batch`` is the last one that its writer committed here."""
+        """Whether ``batch`` has been committed here."""
         return _has_applied(self._current_if_any(), batch)
 
     def declare(self, schema: StructType | str, partition_by: str | None = None) -> Table:
@@ -164,27 +172,53 @@ class Table:
             rows = self.spark.sql(f"SELECT * FROM (\n{rows.strip().rstrip(';')}\n)")
         return self._commit(self._current_if_any(), rows, Layout(rows.schema), allow_empty=False)
 
-    def replace(self, rows: DataFrame) -> Table:
-        """Replace all rows, keeping the table's columns and defaults. ``rows`` may be empty."""
+    def replace(self, rows: DataFrame, unchanged: DataFrame | None = None) -> Table:
+        """Replace all rows, keeping the table's columns and defaults. ``rows`` may be empty.
+
+        ``unchanged`` are rows of this table that are to stay. They are copied without a shuffle.
+        """
         current = self._current()
-        return self._commit(current, conform(rows, current.layout.schema), current.layout)
+        rows = conform(rows, current.layout.schema)
+        return self._commit(current, rows, current.layout, copied=[unchanged])
 
     def append(self, rows: DataFrame) -> Table:
         """Add ``rows``. Columns that they omit take the table's defaults."""
         return self.replace_partitions(rows, [])
 
-    def replace_partitions(self, rows: DataFrame, values: Collection[object]) -> Table:
-        """Drop the partitions with these ``values`` and add ``rows``, rewriting nothing else."""
+    def replace_partitions(
+        self, rows: DataFrame, values: Collection[object], unchanged: DataFrame | None = None
+    ) -> Table:
+        """Put ``rows`` in the place of the partitions with these ``values``, as ``replace`` does.
+
+        Other partitions keep their files, except that many small appends are merged now and then.
+        """
         current = self._current()
         if values and not current.layout.partition_by:
             raise ValueError(f"{self.full_name} is not partitioned")
         dropped = {_partition_text(value) for value in values}
         kept = [part for part in list_parts(self.spark, current.name) if part.value not in dropped]
-        return self._commit(current, conform(rows, current.layout.schema), current.layout, kept)
+        small = [] if values else parts_to_merge(kept, self._size_of)
+        return self._commit(
+            current,
+            conform(rows, current.layout.schema),
+            current.layout,
+            kept=[part for part in kept if part not in small],
+            copied=[unchanged, current.read(self.spark, small) if small else None],
+        )
 
-    def compact(self) -> Table:
-        """Rewrite the table into one folder of well-sized files, after many small appends."""
-        return self.replace(self.read().hint("rebalance"))
+    def compact(self, file_bytes: int = FILE_BYTES) -> Compaction:
+        """Rewrite the rows, all at once and unchanged, as files of up to about ``file_bytes``."""
+        current = self._current()
+        rows, layout = current.read(self.spark), current.layout
+        files_before = len(rows.inputFiles())
+        count = sum(map(self._size_of, list_parts(self.spark, current.name))) // file_bytes + 1
+        if layout.partition_by:
+            place = F.monotonically_increasing_id()
+            merged = rows.repartitionByRange(count, quoted(layout.partition_by), place)
+        else:
+            merged = rows.repartition(count)
+        self._switch(current, layout, self._write(merged, layout))
+        return Compaction(files_before, len(self.read().inputFiles()))
 
     def clone(self, name: str, with_rows: bool = True) -> Table:
         """A new table with the same columns, defaults and rows. No file is copied."""
@@ -216,37 +250,48 @@ class Table:
         current: Snapshot | None,
         rows: DataFrame,
         layout: Layout,
-        kept: Sequence[Part] = (),
+        kept: Sequence[Part] | None = None,
+        copied: Sequence[DataFrame | None] = (),
         allow_empty: bool = True,
     ) -> Table:
-        """Make the table consist of the ``kept`` parts of ``current`` and of ``rows``."""
+        """Make the table consist of ``rows`` and of what is ``kept`` or ``copied`` of it."""
         if self.batch and _has_applied(current, self.batch):
             log.info("%s has batch %s already", self.full_name, self.batch.label)
             return self
-        written = self._write(rows, layout, allow_empty)
-        self._switch(current, layout, [*kept, *written], self.batch)
-        log.info("Committed %s: %d parts written, %d kept", self.full_name, len(written), len(kept))
+        if layout.partition_by:
+            # Rebalancing gathers each partition into full-sized files and splits the large ones.
+            rows = rows.hint("rebalance", layout.partition_by)
+        for more in filter(None, copied):
+            rows = rows.unionByName(more)
+        written = self._write(rows, layout, kept is not None or not allow_empty)
+        if not written and not allow_empty:
+            raise EmptyResultError(f"The result for {self.full_name} has no rows")
+        parts = [*(kept or []), *written]
+        self._switch(current, layout, parts, self.batch)
+        log.info("Committed %s: %d of %d parts are new", self.full_name, len(written), len(parts))
         return self
 
-    def _write(self, rows: DataFrame, layout: Layout, allow_empty: bool) -> list[Part]:
-        """Write ``rows`` to a new folder, which is removed again if they fail or are refused."""
-        column = layout.partition_by
-        if column:
-            # Rebalancing gathers each partition into full-sized files and splits the large ones.
-            rows = rows.hint("rebalance", column)
+    def _write(self, rows: DataFrame, layout: Layout, drop_empty: bool = False) -> list[Part]:
+        """Write ``rows`` to a new folder, which is removed again if they fail or make no part."""
         folder = NewFolder(self.spark, self.warehouse.root, self.name)
         try:
-            rows.write.parquet(folder.path, mode="append", partitionBy=column)
-            reader = self.spark.read.schema(rows.schema)
-            if not allow_empty and reader.parquet(folder.path).isEmpty():
-                raise EmptyResultError(f"The result for {self.full_name} has no rows")
+            rows.write.parquet(folder.path, mode="append", partitionBy=layout.partition_by)
         except Exception:
             folder.remove()
             raise
-        if not column:
-            return [Part(folder.path)]
-        children = folders.subfolders(self.spark, folder.path)
-        return [Part(folder.path, child) for child in children if "=" in child]
+        if layout.partition_by:
+            children = folders.subfolders(self.spark, folder.path)
+            parts = [Part(folder.path, child) for child in children if "=" in child]
+        elif drop_empty and self.spark.read.schema(rows.schema).parquet(folder.path).isEmpty():
+            parts = []
+        else:
+            parts = [Part(folder.path)]
+        if not parts:
+            folder.remove()
+        return parts
+
+    def _size_of(self, part: Part) -> int:
+        return folders.size(self.spark, part.path)
 
     def _switch(
         self,
@@ -297,12 +342,21 @@ def _next_properties(current: Snapshot | None, batch: Batch | None) -> dict[str,
         properties = {key: label for key, label in inherited if key.startswith(_BATCH_PREFIX)}
         properties[_PREVIOUS] = current.name
     if batch:
-        properties[_BATCH_PREFIX + batch.writer] = batch.label
+        properties.update([_receipt(batch)])
     return properties
 
 
 def _has_applied(snapshot: Snapshot | None, batch: Batch) -> bool:
-    return bool(snapshot) and snapshot.properties.get(_BATCH_PREFIX + batch.writer) == batch.label
+    return bool(snapshot) and _receipt(batch) in snapshot.properties.items()
+
+
+def _receipt(batch: Batch) -> tuple[str, str]:
+    """The key and value of the property that records a batch."""
+    if batch.in_order:
+        return _BATCH_PREFIX + batch.writer, batch.label
+    # A digest fits any catalog, and Spark does not mask it as it would a label with "token" in it.
+    digest = hashlib.sha256(repr((batch.writer, batch.label)).encode()).hexdigest()
+    return _BATCH_PREFIX + digest[:32], "applied"
 
 
 def _partition_text(value: object) -> str | None:

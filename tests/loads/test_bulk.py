@@ -4,7 +4,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tallyhouse.loads.bulk import BadRecordError, bulk_load, replicate
-from tallyhouse.sources.csv_exports import export_csv
+from tallyhouse.sources.csv_exports import write_export
 from tallyhouse.sources.tables import ANSWER_RECORDS
 from tests.support.compare import assert_rows
 from tests.support.tables import frame
@@ -34,13 +34,13 @@ def test_a_strict_load_fails_on_one_bad_record(spark, target):
     assert_rows(target.companion("quarantine").read(), QUARANTINED)
 
 
-def test_a_copy_ignores_a_leftover_export_and_clears_its_own(spark, tmp_path, target):
-    export_csv(frame(spark, SCHEMA, [(9, "left by a stopped run")]), str(tmp_path))
+def test_a_copy_reports_a_leftover_export_and_clears_its_own(spark, tmp_path, target, caplog):
+    leftover = write_export(frame(spark, SCHEMA, [(9, "left by a stopped run")]), str(tmp_path))
     before = list(tmp_path.iterdir())
     source = [(1, ""), (2, None), (3, "\\N")]
     replicate(frame(spark, SCHEMA, source), str(tmp_path), target)
     assert_rows(target.read(), source)
-    assert list(tmp_path.iterdir()) == before
+    assert list(tmp_path.iterdir()) == before and leftover.path in caplog.text
 
 
 def test_a_copy_that_does_not_fit_the_target_changes_nothing(spark, tmp_path, target):

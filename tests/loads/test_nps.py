@@ -49,3 +49,12 @@ def test_merging_the_same_source_again_changes_no_label(spark, copy):
         merge_copy(answers(spark, 2, 3), copy)
         labels = copy.read().select("id", "last_change")
         assert_rows(labels, [(1, "deleted"), (2, "kept"), (3, "inserted")])
+
+
+def test_a_merged_copy_can_be_copied_over_and_merged_again(spark, tmp_path, copy, summary):
+    merge_copy(answers(spark, 2, 3), copy)
+    refresh_summary(answers(spark, 3, 4), str(tmp_path), copy, summary)
+    assert_rows(summary.read(), [("2024-01-03", 1.0), ("2024-01-04", 1.0)])
+    merge_copy(answers(spark, 4, 5), copy)
+    labels = copy.read().select("id", "last_change")
+    assert_rows(labels, [(3, "deleted"), (4, "kept"), (5, "inserted")])

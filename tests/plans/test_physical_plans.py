@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.hot_keys import HOT_KEY_ROWS
 from tallyhouse.plans import activity, channels, journeys, queries, sessions, visits
-from tallyhouse.sources.tables import SESSION_LOG, read_tables
-from tests.support.compare import final_plan, largest_task_share
+from tallyhouse.registry import all_queries
+from tallyhouse.sources.tables import PAYMENTS, SESSION_LOG, SESSIONS, TIMES, read_tables
+from tests.support.compare import final_plan, largest_task_share, rows_of
 from tests.support.settings import NO_BROADCASTS, STATIC_PLANS
+from tests.support.work import measured_work
 
 
 def log_with_hot_session(spark, hot_table):
@@ -35,6 +37,36 @@ def test_the_channel_summary_scans_and_shuffles_each_table_once(spark, configure
     assert not re.search("Expand|Window|Python|Broadcast", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("monthly_active_users", (SESSIONS, TIMES)),
+        ("first_last_channel", (SESSIONS, TIMES)),
+        ("top_users_by_gross_revenue", (SESSIONS, PAYMENTS)),
+        ("channel_monthly_summary", SESSION_LOG),
+    ],
+)
+def test_with_known_hot_keys_all_jobs_together_read_each_row_once(spark, sample_dir, name, tables):
+    stored_rows = sum(table.count() for table in read_tables(spark, sample_dir, *tables))
+    sessions.read_hot_sessions(spark, sample_dir, SESSIONS, TIMES)
+    with measured_work(spark) as work:
+        result = rows_of(all_queries()[name](spark, sample_dir))
+    assert stored_rows <= work.rows_read <= stored_rows + len(result)
+
+
+def test_a_hot_user_meets_a_window_as_one_row_per_half_hour(spark):
+    ids = spark.range(400_000).selectExpr("1L AS userid", "string(id) AS sessionid")
+    second = "pmod(xxhash64(sessionid, col), 90 * 86400)"
+    two_times_each = ids.select("sessionid", F.explode(F.lit([1, 2]))).selectExpr(
+        "sessionid", f"TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, {second}) AS ts"
+    )
+    with measured_work(spark) as work:
+        result = rows_of(visits.user_visits(ids, two_times_each).select("visit_no", "sessions"))
+    assert result == [(1, 400_000)]
+    by_session, by_user = work.window_rows
+    assert by_user == 90 * 48 and by_session < 800_000 / 3
+
+
 def test_tables_bucketed_by_session_are_not_shuffled_by_it(spark, configure, warehouse, sample_dir):
     configure(NO_BROADCASTS)
     names = [f"{warehouse.database}.{table.name}" for table in SESSION_LOG]
@@ -82,7 +114,12 @@ def test_a_hot_session_is_spread_over_the_tasks(spark, configure, join, hot_tabl
 def test_a_hot_session_is_salted_but_a_null_id_is_not(spark, configure, report):
     configure(NO_BROADCASTS | {HOT_KEY_ROWS: "1000"})
     listed, times, _ = (table.coalesce(4) for table in log_with_hot_session(spark, "sessions"))
-    salted_shuffle = r"hashpartitioning\(sessionid#\d+, _left_salt"
-    assert re.search(salted_shuffle, final_plan(report(listed, times)))
+
+    def is_salted(listings):
+        with measured_work(spark) as work:
+            report(listings, times).collect()
+        return re.search(r"hashpartitioning\(sessionid#\d+, _left_salt", work.plans)
+
+    assert is_salted(listed)
     without_id = listed.withColumn("sessionid", F.nullif("sessionid", F.lit("10000")))
-    assert not re.search(salted_shuffle, final_plan(report(without_id, times)))
+    assert not is_salted(without_id)

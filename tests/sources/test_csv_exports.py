@@ -1,4 +1,5 @@
 import csv
+import json
 from datetime import datetime
 from pathlib import Path
 
@@ -11,7 +12,14 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import scratch
 from tallyhouse.operators.csv_records import parse_records
-from tallyhouse.sources.csv_exports import current_export, export_csv, read_csv, read_records
+from tallyhouse.sources.csv_exports import (
+    current_files,
+    export_csv,
+    leftover_exports,
+    read_csv,
+    write_export,
+)
+from tallyhouse.sources.csv_files import read_records
 from tallyhouse.sources.tables import ANSWERS
 from tests.support.awkward import FEEDBACK
 from tests.support.compare import assert_rows
@@ -37,8 +45,8 @@ ANSWER_ROWS = st.lists(
 @given(rows=ANSWER_ROWS)
 def test_both_readers_get_back_every_value(spark, rows):
     export = export_csv(frame(spark, ANSWERS, rows), scratch.new_folder(spark, "exports"))
-    assert_rows(read_csv(spark, export.path, ANSWERS.schema), rows)
-    parsed = parse_records(read_records(spark, export.path), StructType.fromDDL(ANSWERS.schema))
+    assert_rows(read_csv(spark, export, ANSWERS.schema), rows)
+    parsed = parse_records(read_records(spark, export), StructType.fromDDL(ANSWERS.schema))
     assert_rows(parsed.select(ANSWERS.columns), rows)
 
 
@@ -46,7 +54,7 @@ def test_an_ordinary_csv_reader_understands_the_files(spark, tmp_path):
     rows = list(enumerate(FEEDBACK))
     export = export_csv(frame(spark, "id int, feedback string", rows), str(tmp_path))
     found = []
-    for file in Path(export.path).glob("*.csv"):
+    for file in Path(export).glob("*.csv"):
         with file.open(newline="", encoding="utf-8") as lines:
             found += csv.reader(lines, strict=True)
     assert sorted(found) == sorted([str(number), text or ""] for number, text in rows)
@@ -55,21 +63,45 @@ def test_an_ordinary_csv_reader_understands_the_files(spark, tmp_path):
 def test_an_export_holds_no_file_of_the_one_before(spark, tmp_path):
     export_csv(spark.range(100), str(tmp_path))
     export_csv(spark.range(2), str(tmp_path))
-    assert_rows(read_csv(spark, current_export(spark, str(tmp_path)), "id bigint"), [(0,), (1,)])
+    assert_rows(read_csv(spark, current_files(spark, str(tmp_path)), "id bigint"), [(0,), (1,)])
 
 
 def test_a_failed_or_stopped_export_does_not_supersede_the_last(spark, tmp_path):
     finished = export_csv(spark.range(2), str(tmp_path))
     with pytest.raises(SparkRuntimeException):
         export_csv(failing(spark.range(5)), str(tmp_path))
-    assert list(tmp_path.iterdir()) == [Path(finished.path)]
+    assert set(tmp_path.iterdir()) == {Path(finished), tmp_path / "manifest.json"}
     (tmp_path / "export-00000007-stopped").mkdir()
-    assert current_export(spark, str(tmp_path)) == finished.path
+    assert_rows(read_csv(spark, current_files(spark, str(tmp_path)), "id bigint"), [(0,), (1,)])
+
+
+def test_an_outside_reader_gets_each_row_once_and_leftovers_are_reported(spark, tmp_path):
+    first = export_csv(spark.range(100), str(tmp_path))
+    export_csv(spark.range(3), str(tmp_path))
+    stopped = write_export(spark.range(50), str(tmp_path)).path
+    entries = json.loads((tmp_path / "manifest.json").read_text())["entries"]
+    texts = (Path(entry["url"].removeprefix("file:")).read_text() for entry in entries)
+    assert sorted("".join(texts).split()) == ["0", "1", "2"]
+    assert leftover_exports(spark, str(tmp_path)) == {first: "superseded", stopped: "abandoned"}
+
+
+def test_the_manifest_is_replaced_on_other_file_systems_too(spark, configure, tmp_path):
+    configure({"fs.viewfs.mounttable.exports.link./out": tmp_path.as_uri()})
+    for size in (5, 1):
+        export_csv(spark.range(size), "viewfs://exports/out")
+    assert_rows(read_csv(spark, current_files(spark, "viewfs://exports/out"), "id bigint"), [(0,)])
+
+
+def test_somebody_elses_manifest_is_left_alone(spark, tmp_path):
+    (tmp_path / "manifest.json").write_text("{}")
+    with pytest.raises(FileExistsError):
+        export_csv(spark.range(1), str(tmp_path))
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["{}"]
 
 
 def test_there_is_no_current_export_before_the_first(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        current_export(spark, str(tmp_path))
+        current_files(spark, str(tmp_path))
 
 
 # These damaged records are made up for the test.

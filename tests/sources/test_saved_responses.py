@@ -2,11 +2,12 @@ from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
-from tallyhouse.sources.saved_responses import read_saved_responses
+from tallyhouse.sources.saved_responses import read_response_files, read_saved_responses
 from tallyhouse.sources.tables import RESPONSES
 from tests.support.compare import assert_rows
-from tests.support.tables import add_file
+from tests.support.tables import add_file, write_files
 
 
 def test_bodies_arrive_unchanged_however_damaged(spark, tmp_path):
@@ -29,3 +30,25 @@ def test_a_damaged_line_fails_the_read(spark, tmp_path):
     (tmp_path / "calls.json").write_text('{"fetch_id": 1, "loca')
     with pytest.raises(Py4JJavaError):
         read_saved_responses(spark, str(tmp_path)).collect()
+
+
+def test_a_bare_response_is_placed_by_its_path_or_by_parameters(spark, tmp_path):
+    body, skipped_hour = ' {"daily":\r\n[]} é\n', datetime(2023, 3, 12, 0, 30, 0, 120_000)
+    name = "location_id=-5/fetched_at=2023-03-12T00-30-00.12,fetch_id=7.json"
+    folder = write_files(tmp_path, {name: body})
+    assert_rows(read_response_files(spark, folder), [(7, -5, skipped_hour, body)])
+    given = read_response_files(spark, folder, 9, datetime(2024, 3, 1), 8)
+    assert_rows(given, [(8, 9, datetime(2024, 3, 1), body)])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "fetched_at=2024-03-01T01-00-00.json",
+        "location_id=5x/fetched_at=2024-03-01T01-00-00.json",
+        "location_id=5/fetched_at=2024-02-30T01-00-00.json",
+    ],
+)
+def test_a_bare_response_of_unknown_place_or_time_fails_the_read(spark, tmp_path, name):
+    with pytest.raises(PySparkException):
+        read_response_files(spark, write_files(tmp_path, {name: "{}"})).collect()

@@ -46,6 +46,25 @@ def test_run_writes_a_query_with_its_parameters_set(spark, tmp_path, awkward_dir
     assert rows_of(newest) == [(datetime(2024, 2, 27),)]
 
 
+@pytest.mark.parametrize(
+    ("name", "setting"),
+    [("top_users_by_gross_revenue", "k=20"), ("first_last_channel", "limit=20")],
+)
+def test_run_sets_the_number_of_rows(spark, tmp_path, awkward_dir, name, setting):
+    output = str(tmp_path / "out")
+    assert cli.main(["run", name, "--data", awkward_dir, "--set", setting, "--output", output]) == 0
+    assert spark.read.parquet(output).count() == 20
+
+
+def test_a_bare_response_is_ingested_once(command, warehouse, tmp_path):
+    write_files(tmp_path, {"today.json": forecast_body(date(2024, 3, 1), range(8))})
+    call = ["--location-id", 5, "--fetched-at", "2024-03-01T01:00"]
+    for _ in range(2):
+        assert command("ingest-responses", "--table", "calls", "--files", tmp_path, *call) == 0
+    assert warehouse.table("calls").read().count() == 1
+    assert warehouse.table("weather_forecast_fullrefresh").read().count() == 7
+
+
 def test_refused_files_show_in_the_exit_status(command, warehouse, tmp_path):
     options = ["--table", "names", "--files", tmp_path]
     write_files(tmp_path, {"delivered_on=2024-01-01/a.csv": "name,gender\nAda,F"})

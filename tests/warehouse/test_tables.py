@@ -9,15 +9,20 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import folders
 from tallyhouse.warehouse import (
+    BOOKKEEPING,
     Batch,
     ConcurrentChangeError,
     EmptyResultError,
+    ForeignRootError,
     Table,
     TableExistsError,
     TableMissingError,
+    Warehouse,
 )
 from tallyhouse.warehouse.columns import with_defaults
-from tests.support.compare import assert_rows
+from tallyhouse.warehouse.compaction import MAX_PARTS_PER_PARTITION, parts_to_merge
+from tallyhouse.warehouse.snapshots import Part
+from tests.support.compare import assert_rows, rows_of
 from tests.support.stops import Stopped, stop_before_commit
 from tests.support.tables import failing, frame
 
@@ -108,7 +113,71 @@ def test_a_batch_is_applied_once_per_writer(table, new_rows):
     for batch in (first, first, other, first):
         table.once(batch).append(new_rows)
     assert_rows(table.read(), OLD + NEW * 2)
-    assert table.compact().has_applied(first) and not table.has_applied(Batch("loader", "2"))
+    table.compact()
+    assert table.has_applied(first) and not table.has_applied(Batch("loader", "2"))
+
+
+def test_a_label_is_remembered_through_later_ones(table, new_rows):
+    for label in ("secret token", "b", "secret token"):
+        table.once(Batch("loader", label)).append(new_rows)
+    assert_rows(table.read(), OLD + NEW * 2)
+
+
+def test_an_append_of_nothing_leaves_no_folder(spark, table, new_rows):
+    before = folders.subfolders(spark, table.warehouse.root)
+    assert_rows(table.append(new_rows.where("id < 0")).read(), OLD)
+    assert folders.subfolders(spark, table.warehouse.root) == before
+
+
+@pytest.mark.parametrize(("partition_by", "appends"), [(None, 200), ("day", 20)])
+def test_the_folders_stay_few_over_many_appends(spark, warehouse, partition_by, appends):
+    table = warehouse.table("log").declare("id bigint, day date", partition_by)
+    days = [None, date(2024, 1, 1)]
+    for number in [*range(appends), 0, appends - 1]:
+        rows = frame(spark, "id bigint, day date", [(number, day) for day in days])
+        table.once(Batch("loader", str(number))).append(rows.coalesce(1))
+    assert_rows(table.read(), [(number, day) for number in range(appends) for day in days])
+    assert len(files_of(table.read().where("day IS NULL"))) <= MAX_PARTS_PER_PARTITION
+
+
+def test_merging_small_parts_copies_each_row_only_a_few_times():
+    sizes, copied = {}, 0
+    for number in range(10_000):
+        merged = sum(sizes.pop(part) for part in parts_to_merge(list(sizes), sizes.get))
+        sizes[Part(str(number))] = merged + 1
+        copied += merged
+        assert len(sizes) <= MAX_PARTS_PER_PARTITION
+    assert copied < 6 * 10_000
+
+
+@pytest.mark.parametrize("partition_by", [None, "half"])
+def test_compacting_aims_at_the_given_file_size(spark, warehouse, partition_by):
+    rows = spark.range(0, 20_000, 1, 4).selectExpr("xxhash64(id) AS noise", "id % 2 AS half")
+    table = warehouse.table("noise").create(rows, partition_by).append(rows).append(rows)
+    assert table.compact(file_bytes=50_000).files_after > 8
+    before, after = table.compact()
+    assert before > 8 and after == (2 if partition_by else 1)
+    assert_rows(table.read(), rows_of(rows) * 3)
+
+
+def test_bookkeeping_columns_are_stored_but_not_shown(spark, warehouse):
+    rows = frame(spark, f"id bigint, {BOOKKEEPING}note string", NEW)
+    table = warehouse.table("noted").create(rows)
+    table.compact()
+    assert_rows(spark.table(table.full_name), [(3,)])
+    assert_rows(table.read(bookkeeping=True), NEW)
+
+
+def test_a_root_is_refused_to_any_other_database(spark, table):
+    database, root = table.warehouse.database, table.warehouse.root
+    assert Warehouse(spark, database, root).unused_folders() == []
+    with pytest.raises(ForeignRootError, match=database):
+        Warehouse(spark, "stranger", root)
+    assert not spark.catalog.databaseExists("stranger")
+    # This is how a database of the same name in another metastore looks.
+    spark.sql(f"ALTER DATABASE {database} SET DBPROPERTIES ('tallyhouse.id' = '0123')")
+    with pytest.raises(ForeignRootError):
+        Warehouse(spark, database, root)
 
 
 def test_a_change_that_was_overtaken_is_refused(monkeypatch, table, new_rows):
@@ -186,7 +255,7 @@ def test_attached_files_are_never_changed(spark, warehouse, tmp_path, new_rows):
 
 def test_only_versions_before_the_previous_one_are_unused(table, new_rows):
     root = Path(table.warehouse.root.removeprefix("file:"))
-    (first,) = root.iterdir()
+    (first,) = root.glob("things-*")
     (root / "someone_elses").mkdir()
     assert table.replace(new_rows).warehouse.unused_folders() == []
     assert table.replace(new_rows).warehouse.unused_folders() == [f"file:{first}"]
