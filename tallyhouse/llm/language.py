@@ -28,9 +28,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a bounded sample of the rows that have both.
 
-    The sample is up to ``rows_per_language`` texts of each language, and from each a run of up
-    to ``words_per_row`` words. Both are picked by a hash of the text, so the model depends on
-    neither ids nor the order of rows. More than ``MAX_LANGUAGES`` languages raise ValueError.
+    The sample is up to ``rows_per_language`` distinct texts of each language, and from each a run
+    of up to ``words_per_row`` words. Both are picked by a hash of the text, so the model depends
+    on neither ids nor the order of rows. More than ``MAX_LANGUAGES`` languages raise ValueError.
     """
     usable = labelled.select("text", "lang").where(present("text", "lang"))
     counts = dict(usable.groupBy("lang").count().take(MAX_LANGUAGES + 1))
@@ -49,6 +49,7 @@ def fit_language_model(
     sample = (
         usable.where(thinning < share[F.col("lang")])
         .select("lang", lot.alias("lot"), let(words(F.col("text")), excerpt).alias("words"))
+        .distinct()
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
         .where(F.col("rank") <= rows_per_language)
         .select("lang", "rank", F.concat_ws(" ", "words").alias("text"))
