@@ -6,7 +6,8 @@
    and emits a spanning forest of its links.
 3. Large-star and small-star steps turn the links into components.
 4. If a neighbourhood needed several tiles and still spans several components, the texts outside
-   its largest one are held against all others, block by block, so that no link is lost.
+   its largest one are held against all others, block by block, so that no link is lost. Where
+   those texts are many, an exact ``prefix_filter`` first breaks the neighbourhood up.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse import scratch
 from tallyhouse.llm.arrays import bounds_of, run_bounds, small_batches, whole_groups
 from tallyhouse.llm.minhash import MinHash
+from tallyhouse.llm.prefix_filter import regrouped
 from tallyhouse.llm.shingles import shingle_sets
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import join_lookup, join_skewed
@@ -26,6 +28,8 @@ from tallyhouse.operators.joins import join_lookup, join_skewed
 TILE_TEXTS = 512
 # A long text takes up one more seat of a tile for each so many bytes.
 _SEAT_BYTES = 2_048
+# Sending a text to more tiles than this costs more than filtering it by its rarest shingles.
+_MAX_OUTER_BLOCKS = 8
 # Texts are hashed in batches that fit the processor's cache.
 _BATCH_BYTES = 512 * 1024
 
@@ -97,7 +101,9 @@ def similar_components(
     )
     roots = connected_components(_verify(_dealt_tiles(candidates, crowded), minhash))
     if not crowded.isEmpty():
-        tiles = _exhaustive_tiles(candidates, crowded, roots.toDF("id", "root"), tile_texts)
+        labelled = candidates.join(roots.toDF("id", "root"), "id", "left")
+        seats = _seats(labelled.withColumn("component", F.coalesce("root", "id")))
+        tiles = _remaining_tiles(join_lookup(seats, crowded, "pivot", "semi"), minhash, tile_texts)
         more_links = scratch.materialize(_verify(tiles, minhash))
         if not more_links.isEmpty():
             roots = connected_components(roots.union(more_links))
@@ -135,15 +141,21 @@ def _dealt_tiles(candidates: DataFrame, crowded: DataFrame) -> DataFrame:
     )
 
 
-def _exhaustive_tiles(
-    candidates: DataFrame, crowded: DataFrame, roots: DataFrame, tile_texts: int
-) -> DataFrame:
-    """Tiles in which every two texts of a crowded neighbourhood meet, unless they are connected."""
-    component = F.coalesce("root", "id")
-    labelled = candidates.join(roots, "id", "left").withColumn("component", component)
-    seats = join_lookup(_seats(labelled), crowded.select("pivot"), "pivot", "semi")
+def _remaining_tiles(seats: DataFrame, minhash: MinHash, tile_texts: int) -> DataFrame:
+    """Tiles in which all similar texts of a neighbourhood meet, unless they are connected."""
+    unsettled = _unsettled(seats, tile_texts)
+    is_large = F.col("outer_blocks") > _MAX_OUTER_BLOCKS
+    tiles = _block_pairs(seats, unsettled.where(~is_large))
+    if unsettled.where(is_large).isEmpty():
+        return tiles
+    groups = regrouped(join_lookup(seats, unsettled.where(is_large), "pivot", "semi"), minhash)
+    return tiles.union(_block_pairs(groups, _unsettled(groups, tile_texts)))
+
+
+def _unsettled(seats: DataFrame, tile_texts: int) -> DataFrame:
+    """Per ``pivot`` with several components: the ``largest``, and the blocks in and outside it."""
     outside = F.ceil((F.sum("weight") - F.max("weight")) / tile_texts)
-    unsettled = scratch.materialize(
+    return scratch.materialize(
         seats.groupBy("pivot", "component")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("pivot")
@@ -154,7 +166,10 @@ def _exhaustive_tiles(
         )
         .where(F.col("outer_blocks") > 0)
     )
-    # The blocks outside the largest component come first; those inside need not meet each other.
+
+
+def _block_pairs(seats: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """A tile for each outer block with each block. The inner ones come last and need not meet."""
     outer, inner, lot = F.col("outer_blocks"), F.col("inner_blocks"), F.xxhash64("id")
     is_inside = F.col("component") == F.col("largest")
     block = F.when(is_inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))

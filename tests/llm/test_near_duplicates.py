@@ -11,6 +11,7 @@ from tallyhouse.llm.shingles import shingle_sets
 from tests.llm.corpora import ODD_TEXTS, components, documents, edited, prose, shingles, texts_in
 from tests.support.compare import assert_rows
 from tests.support.settings import AS_AT_SCALE
+from tests.support.work import measured_work
 
 TEXTS = st.none() | st.text("aAbÉé\0\x1c \n\t", max_size=40)
 
@@ -54,7 +55,7 @@ def test_the_threshold_is_exact_and_chains_connect(spark):
     assert_rows(result, expected)
 
 
-@pytest.mark.parametrize("tile_texts", [512, 8])
+@pytest.mark.parametrize("tile_texts", [512, 24, 4])
 def test_no_link_is_lost_in_large_and_borderline_families(spark, configure, tile_texts):
     configure(AS_AT_SCALE)
     base, long = prose(1, 150), prose(2, 30_000)
@@ -66,6 +67,18 @@ def test_no_link_is_lost_in_large_and_borderline_families(spark, configure, tile
     assert_rows(result, brute_force(texts, 5))
 
 
+def test_a_template_with_thousands_of_dissimilar_variants_is_not_compared_pair_by_pair(spark):
+    def variant(n, ending):
+        words = prose(1, 60).split()
+        return " ".join([*words[:20], f"a{n}", *words[20:40], f"b{n}", *words[40:], ending])
+
+    texts = [variant(n, "x") for n in range(2_000)] + [variant(n, "y") for n in range(50)]
+    with measured_work(spark) as work:
+        result = near_duplicates(documents(spark, list(enumerate(texts))), tile_texts=4)
+    assert_rows(result.select("doc_id", "component_id"), [(n, n % 2_000) for n in range(2_050)])
+    assert work.rows_shuffled < 300 * len(texts)
+
+
 def test_repeated_rows_and_null_ids(spark):
     text = prose(1, 30)
     docs = documents(spark, [(1, text), (1, text), (2, text), (2, text), (None, text), (3, None)])
