@@ -7,6 +7,8 @@ package ``tallyhouse.llm``.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tallyhouse import scratch
 from tallyhouse.llm import near_duplicates, packing, pii, quality
 from tallyhouse.llm.queries import production_mix
 from tallyhouse.llm.tables import DOCUMENTS
+from tallyhouse.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch.cleanup(), scratch.releasing_shuffles(spark):
             docs = scratch.materialize(stage(spark, docs, sf_dir), result)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a folder of input tables and write its sequences to a new folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
