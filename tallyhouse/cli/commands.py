@@ -78,8 +78,8 @@ def merge_answers(args: Namespace) -> None:
 def refresh_csv(args: Namespace) -> None:
     """Replace a table with the newest acceptable delivered_on=DATE folder of plain CSV files."""
     target = _table(args).declare(args.columns)
-    lines = text_lines.read_deliveries(target.spark, args.files)
-    if refusals := deliveries.refresh_from_deliveries(lines, target):
+    scan = text_lines.scan_lines(target.spark, args.files)
+    if refusals := deliveries.refresh_from_deliveries(scan, target):
         raise CommandError(f"{len(refusals)} deliveries were refused")
 
 

@@ -1,25 +1,21 @@
 """Load delivered plain CSV files into a table: by full refresh, or by appending.
 
-``lines`` has ``(file_id, line_no, line)``, as ``sources.text_lines`` reads them. The target's
-columns are the files' schema: a line must have as many fields, and fills them by position.
+A ``scan`` and numbered ``lines`` are as ``sources.text_lines`` reads them. The target's columns
+are the files' schema: a line must have as many fields, and fills them by position.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyhouse import scratch
 from tallyhouse.functions.text import without_byte_order_mark
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.plans.deliveries import (
-    check_deliveries,
-    faults,
-    has_fields,
-    is_data_line,
-    line_fields,
-)
+from tallyhouse.plans.deliveries import has_fields, line_fields
+from tallyhouse.sources.text_lines import inspect_files, numbered, without_headers
 from tallyhouse.warehouse import Table
 
 log = logging.getLogger(__name__)
@@ -29,31 +25,41 @@ class RefusedDeliveryError(ValueError):
     """A delivery has a line with the wrong number of fields."""
 
 
-def full_refresh(lines: DataFrame, target: Table) -> None:
+@scratch.cleanup()
+def full_refresh(scan: DataFrame, target: Table) -> None:
     """Replace the target with the data lines of one delivery, or refuse it and change nothing."""
-    verdict = lines.agg(*faults(len(target.read().columns))).first()
+    columns = target.read().columns
+    files = scratch.materialize(inspect_files(scan, _is_bad(columns)))
+    verdict = files.agg(*_faults()).first()
     if verdict.bad_lines:
-        raise _refusal("The delivery", verdict)
-    _replace_with(lines, target)
+        raise _refusal("The delivery", verdict, scan, columns)
+    target.replace(_data_rows(scan, files, columns))
 
 
-def refresh_from_deliveries(lines: DataFrame, target: Table) -> list[RefusedDeliveryError]:
-    """Apply a backlog of deliveries, dated by ``delivered_on``, oldest first.
+@scratch.cleanup()
+def refresh_from_deliveries(scan: DataFrame, target: Table) -> list[RefusedDeliveryError]:
+    """Apply a backlog of deliveries, each in a folder ``delivered_on=YYYY-MM-DD``, oldest first.
 
     Each accepted delivery would wholly replace the one before, so only the newest is written. A
     refused one does not hold up the others; its error is logged and returned.
     """
+    columns = target.read().columns
+    day = F.regexp_extract("file_id", ".*/delivered_on=([0-9-]{10})/", 1).try_cast("date")
+    misplaced = F.raise_error(F.format_string("%s is in no delivered_on=DATE folder", "file_id"))
+    files = scratch.materialize(
+        inspect_files(scan, _is_bad(columns)).withColumn("day", F.coalesce(day, misplaced))
+    )
+    refusals, newest = [], None
     # One row per delivery date, so the calendar bounds what is collected.
-    verdicts = check_deliveries(lines, len(target.read().columns)).collect()
-    refusals, newest_accepted = [], None
-    for verdict in sorted(verdicts, key=lambda verdict: verdict.delivered_on):
+    for verdict in sorted(files.groupBy("day").agg(*_faults()).collect()):
         if verdict.bad_lines:
-            refusals.append(_refusal(f"The delivery of {verdict.delivered_on}", verdict))
+            refusals.append(_refusal(f"The delivery of {verdict.day}", verdict, scan, columns))
             log.error("%s", refusals[-1])
         else:
-            newest_accepted = verdict.delivered_on
-    if newest_accepted:
-        _replace_with(lines.where(F.col("delivered_on") == newest_accepted), target)
+            newest = verdict.day
+    if newest:
+        delivery = scan.where(F.col("file_id").contains(f"/delivered_on={newest}/"))
+        target.replace(_data_rows(delivery, files.where(F.col("day") == str(newest)), columns))
     return refusals
 
 
@@ -79,13 +85,28 @@ def append_files(lines: DataFrame, target: Table) -> DataFrame:
     return refused
 
 
-def _replace_with(checked_lines: DataFrame, target: Table) -> None:
-    fields = line_fields(target.read().columns)
-    target.replace(checked_lines.where(is_data_line()).select(*fields))
+def _is_bad(columns: list[str]) -> Column:
+    return (F.col("line") != "") & ~has_fields(len(columns))
+
+
+def _faults() -> list[Column]:
+    place = F.when(F.col("bad_lines") > 0, F.struct("file_id", "first_bad_line"))
+    return [F.sum("bad_lines").alias("bad_lines"), F.min(place).alias("first_bad")]
+
+
+def _data_rows(scan: DataFrame, files: DataFrame, columns: list[str]) -> DataFrame:
+    return without_headers(scan, files).where(F.col("line") != "").select(*line_fields(columns))
 
 
-def _refusal(delivery: str, verdict: Row) -> RefusedDeliveryError:
+def _refusal(
+    delivery: str, verdict: Row, scan: DataFrame, columns: list[str]
+) -> RefusedDeliveryError:
     file_id, line_no = verdict.first_bad
+    if line_no == 1:
+        # A header may look as it likes, so this one file is numbered to find the line to blame.
+        lines = numbered(scan.where(F.col("file_id") == file_id))
+        to_blame = lines.where(_is_bad(columns) & (F.col("line_no") > 1))
+        (line_no,) = to_blame.agg(F.min("line_no")).first()
     return RefusedDeliveryError(
         f"{delivery} was refused: line {line_no} of file {file_id} has the wrong number of "
         f"fields ({verdict.bad_lines} such lines in all)"

@@ -50,17 +50,6 @@ def check_files(lines: DataFrame, field_count: int) -> DataFrame:
     return join_skewed(files, verdicts, "delivered_on")
 
 
-def check_deliveries(lines: DataFrame, field_count: int) -> DataFrame:
-    """One row per ``delivered_on``, with its ``faults``."""
-    return lines.groupBy("delivered_on").agg(*faults(field_count))
-
-
-def faults(field_count: int) -> list[Column]:
-    """Aggregates: the number of ``bad_lines``, and the file and line of the ``first_bad`` one."""
-    bad_place = F.when(is_bad_line(field_count), F.struct("file_id", "line_no"))
-    return [F.count(bad_place).alias("bad_lines"), F.min(bad_place).alias("first_bad")]
-
-
 def pending_changes(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """What loading the newest accepted delivery would do to the ``stored`` table.
 
@@ -114,4 +103,5 @@ def row_history(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _accepted(lines: DataFrame, field_count: int) -> DataFrame:
-    return check_deliveries(lines, field_count).where(F.col("bad_lines") == 0)
+    bad_lines = F.count_if(is_bad_line(field_count)).alias("bad_lines")
+    return lines.groupBy("delivered_on").agg(bad_lines).where(F.col("bad_lines") == 0)

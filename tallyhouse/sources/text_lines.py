@@ -1,7 +1,9 @@
-"""Read text files as numbered lines.
+"""Read text files line by line, knowing which line is which.
 
 Spark's CSV reader drops lines of spaces and takes the first line that is not blank for the
-header. Delivered files are checked line by line instead, which needs each line's true number.
+header. Delivered files are checked as text instead. A large file is read in parallel splits; each
+split's lines get consecutive ids as they are read, and the line counts of the splits before it
+turn those ids into line numbers.
 """
 
 from __future__ import annotations
@@ -13,42 +15,73 @@ from tallyhouse import scratch
 from tallyhouse.operators.joins import join_skewed
 
 
+def scan_lines(
+    spark: SparkSession, path: str | list[str], line_ending: str | None = None
+) -> DataFrame:
+    """``(file_id, split, line)`` for each line of each file under ``path``, in order.
+
+    ``file_id`` is the file's path, and ``split`` the byte at which the line's split starts. Lines
+    end in LF, CR or CRLF unless ``line_ending`` names one. The functions here that take a ``scan``
+    want this result, or whole files of it.
+    """
+    return spark.read.text(path, lineSep=line_ending, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line"),
+    )
+
+
 def read_lines(
-    spark: SparkSession,
-    path: str | list[str],
-    line_ending: str | None = None,
-    **file_columns: Column,
+    spark: SparkSession, path: str | list[str], line_ending: str | None = None
 ) -> DataFrame:
-    """``(file_id, line_no, line)`` for each line of each file under ``path``.
+    """The ``numbered`` lines of the files under ``path``."""
+    return numbered(scan_lines(spark, path, line_ending))
+
+
+def numbered(scan: DataFrame) -> DataFrame:
+    """``(file_id, line_no, line)``, counting from 1. The lines are copied to scratch space."""
+    lines = scratch.materialize(scan.withColumn("line_id", F.monotonically_increasing_id()))
+    splits = scratch.materialize(_splits(lines))
+    return join_skewed(lines, splits, ["file_id", "split"]).select(
+        "file_id", (F.col("line_id") + F.col("offset")).alias("line_no"), "line"
+    )
 
-    ``file_id`` is the file's path, and ``file_columns`` are further columns computed from it.
-    Lines end in LF, CR or CRLF unless ``line_ending`` names one.
 
-    A large file is read in parallel splits. Each split's lines get consecutive ids as they are
-    read, and the line counts of the splits before it turn those ids into line numbers.
+def inspect_files(scan: DataFrame, is_bad: Column) -> DataFrame:
+    """Check files that start with a header, in one pass that copies no line.
+
+    Per ``file_id``: a hash of its ``header``, the number of ``bad_lines`` after it, and the number
+    of the ``first_bad_line``, which is 1 if the header looks bad too.
     """
-    lines = scratch.materialize(
-        spark.read.text(path, lineSep=line_ending, recursiveFileLookup=True).select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("line_id"),
-        )
+    splits = _splits(
+        scan.withColumns({"line_id": F.monotonically_increasing_id(), "is_bad": is_bad}),
+        F.min_by(F.xxhash64("line"), "line_id").alias("first_line"),
+        F.count_if("is_bad").alias("bad_lines"),
+        F.min(F.when(F.col("is_bad"), F.col("line_id"))).alias("first_bad_id"),
+    )
+    first_bad = F.min(F.col("first_bad_id") + F.col("offset"))
+    return splits.groupBy("file_id").agg(
+        F.min_by("first_line", "split").alias("header"),
+        (F.sum("bad_lines") - first_bad.eqNullSafe(1).cast("int")).alias("bad_lines"),
+        first_bad.alias("first_bad_line"),
     )
+
+
+def without_headers(scan: DataFrame, files: DataFrame) -> DataFrame:
+    """Each ``line`` but the first of the stored ``files``, which come from ``inspect_files``."""
+    lines = join_skewed(scan, files.select("file_id", "header"), "file_id")
+    may_be_header = (F.col("split") == 0) & (F.xxhash64("line") == F.col("header"))
+    # Where a header's text occurs again further down, it is data.
+    again = lines.where(may_be_header).groupBy("file_id", "line").count()
+    repeats = F.explode(F.array_repeat("line", F.col("count").cast("int") - 1))
+    return lines.where(~may_be_header).select("line").union(again.select(repeats))
+
+
+def _splits(lines: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per split, the ``aggregates`` and the ``offset`` from its line ids to line numbers."""
     through_split = Window.partitionBy("file_id").orderBy("split")
-    splits = scratch.materialize(
+    return (
         lines.groupBy("file_id", "split")
-        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
+        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"), *aggregates)
         .withColumn("offset", F.sum("lines").over(through_split) - F.col("last_id"))
-        .withColumns(file_columns)
-    )
-    return join_skewed(lines, splits, ["file_id", "split"]).select(
-        "file_id", (F.col("line_id") + F.col("offset")).alias("line_no"), "line", *file_columns
     )
-
-
-def read_deliveries(spark: SparkSession, path: str, line_ending: str | None = None) -> DataFrame:
-    """The numbered lines of the files in the ``delivered_on=DATE`` subfolders of ``path``."""
-    day = F.regexp_extract("file_id", ".*/delivered_on=([^/]+)/", 1).try_cast("date")
-    misplaced = F.raise_error(F.format_string("%s is in no delivered_on=DATE folder", "file_id"))
-    return read_lines(spark, path, line_ending, delivered_on=F.coalesce(day, misplaced))

@@ -1,6 +1,7 @@
 """Loads of delivered name lists. The names and the broken lines are made up for the tests."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.loads.deliveries import (
     RefusedDeliveryError,
@@ -9,12 +10,14 @@ from tallyhouse.loads.deliveries import (
     refresh_from_deliveries,
 )
 from tallyhouse.sources.tables import NAMES
-from tallyhouse.sources.text_lines import read_deliveries, read_lines
+from tallyhouse.sources.text_lines import read_lines, scan_lines
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import frame, write_files
+from tests.support.work import measured_work
 
 STORED = [("Old", "F"), (None, None)]
 GOOD_FILE = 'name,gender\nAda,F\n\nO\'Neil,M\nSam,\n "Q" ,\\N\nAda,F\n'
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}
 GOOD_ROWS = [("Ada", "F"), ("O'Neil", "M"), ("Sam", ""), (' "Q" ', "\\N"), ("Ada", "F")]
 
 
@@ -25,7 +28,7 @@ def target(spark, warehouse):
 
 def test_a_refresh_takes_lines_as_they_are_and_can_be_repeated(spark, tmp_path, target):
     files = {"a.csv": GOOD_FILE, "blank_header.csv": "\nKim,F"}
-    lines = read_lines(spark, write_files(tmp_path, files))
+    lines = scan_lines(spark, write_files(tmp_path, files))
     for _ in range(2):
         full_refresh(lines, target)
         assert_rows(target.read(), [*GOOD_ROWS, ("Kim", "F")])
@@ -35,12 +38,12 @@ def test_a_refresh_takes_lines_as_they_are_and_can_be_repeated(spark, tmp_path,
 def test_one_bad_line_refuses_the_whole_delivery(spark, tmp_path, target, line):
     files = {"a.csv": GOOD_FILE, "b.csv": f"name,gender\nKim,F\n{line}\n"}
     with pytest.raises(RefusedDeliveryError, match=r"line 3 of file .*/b\.csv"):
-        full_refresh(read_lines(spark, write_files(tmp_path, files)), target)
+        full_refresh(scan_lines(spark, write_files(tmp_path, files)), target)
     assert_rows(target.read(), STORED)
 
 
 def test_a_delivery_of_only_a_header_empties_the_table(spark, tmp_path, target):
-    full_refresh(read_lines(spark, write_files(tmp_path, {"a.csv": "name,gender\n"})), target)
+    full_refresh(scan_lines(spark, write_files(tmp_path, {"a.csv": "name,gender\n"})), target)
     assert target.read().isEmpty()
 
 
@@ -50,12 +53,40 @@ def test_a_backlog_ends_with_its_newest_accepted_delivery(spark, tmp_path, targe
         "delivered_on=2024-01-08/a.csv": GOOD_FILE,
         "delivered_on=2024-01-15/a.csv": "name,gender\nbroken",
     }
-    lines = read_deliveries(spark, write_files(tmp_path, files))
+    lines = scan_lines(spark, write_files(tmp_path, files))
     (refusal,) = refresh_from_deliveries(lines, target)
     assert "2024-01-15" in str(refusal)
     assert_rows(target.read(), GOOD_ROWS)
 
 
+def test_a_file_outside_any_delivery_is_an_error(spark, tmp_path, target):
+    scan = scan_lines(spark, write_files(tmp_path, {"stray.csv": GOOD_FILE}))
+    with pytest.raises(SparkRuntimeException, match="stray.csv"):
+        refresh_from_deliveries(scan, target)
+
+
+@pytest.mark.parametrize("header", ["name,gender", "a header of one field"])
+def test_a_bad_line_is_named_across_splits(spark, configure, tmp_path, target, header):
+    configure(SMALL_SPLITS)
+    folder = write_files(tmp_path, {"a.csv": "\n".join([header, *["Ada,F"] * 900, "bad", "bad"])})
+    with pytest.raises(RefusedDeliveryError, match=r"line 902 of .*\(2 such lines"):
+        full_refresh(scan_lines(spark, folder), target)
+
+
+def test_only_the_first_line_is_a_header_and_older_deliveries_are_read_once(
+    spark, configure, tmp_path, target
+):
+    configure(SMALL_SPLITS)
+    files = {
+        "delivered_on=2024-01-01/a.csv": "a,b\n" * 3_000,
+        "delivered_on=2024-01-08/a.csv": "name,gender\nAda,F\n" * 200,
+    }
+    with measured_work(spark) as work:
+        refresh_from_deliveries(scan_lines(spark, write_files(tmp_path, files)), target)
+    assert_rows(target.read(), [("name", "gender")] * 199 + [("Ada", "F")] * 200)
+    assert work.rows_read == pytest.approx(3_000 + 3 * 400, abs=10) and work.rows_shuffled < 100
+
+
 def test_appending_takes_good_files_whole_and_reports_the_others(spark, tmp_path, target):
     files = {"good.csv": "\ufeff" + GOOD_FILE, "bad.csv": "Kim,F\nbroken\n"}
     refused = append_files(read_lines(spark, write_files(tmp_path, files)), target)
