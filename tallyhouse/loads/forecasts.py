@@ -139,7 +139,10 @@ def _require_sound(inspected: DataFrame) -> None:
 
 def _replace_outlook(sound: DataFrame, target: Table, zone: str) -> None:
     outlook = newest_outlook(sound, zone).select(*FORECAST_KEY, *TEMPERATURES)
-    target.declare(outlook.schema).replace(outlook)
+    if target.exists():
+        target.replace(outlook)
+    else:
+        target.create(outlook)
 
 
 def _with_bookkeeping(versions: DataFrame, fetched: bool) -> DataFrame:

@@ -20,7 +20,8 @@ _PROPERTY = "tallyhouse.id"
 
 def claim_root(spark: SparkSession, database: str, root: str) -> None:
     """Make sure that ``database`` exists and owns ``root``; refuse a root that another one owns."""
-    own_id = _id_of(spark, database) if spark.catalog.databaseExists(database) else None
+    exists = spark.catalog.databaseExists(database)
+    own_id = _id_of(spark, database) if exists else None
     owners = folders.subfolders(spark, f"{root}/_owner")
     if others := [owner for owner in owners if not owner.endswith(f"-{own_id}")]:
         raise ForeignRootError(
@@ -29,8 +30,9 @@ def claim_root(spark: SparkSession, database: str, root: str) -> None:
         )
     if not own_id:
         own_id, name = uuid.uuid4().hex, quoted(database)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {literal(root)}")
-        spark.sql(f"ALTER DATABASE {name} SET DBPROPERTIES ('{_PROPERTY}' = '{own_id}')")
+        create = f"CREATE DATABASE {name} LOCATION {literal(root)} WITH"
+        change = f"ALTER DATABASE {name} SET" if exists else create
+        spark.sql(f"{change} DBPROPERTIES ('{_PROPERTY}' = '{own_id}')")
     if not owners:
         folders.make_folder(spark, f"{root}/_owner/{database}-{own_id}")
 
