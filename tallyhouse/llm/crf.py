@@ -151,18 +151,17 @@ def forward_backward(
     unpacked = np.empty_like(packed)
     unpacked[packed] = np.arange(len(packed))
     evidence = potentials.take(unpacked, axis=0)
-    edges = blocks.tolist()
-    steps = [
-        (slice(before, before + end - start), slice(start, end))
-        for before, start, end in zip(edges, edges[1:], edges[2:])
-    ]
 
-    ones = np.ones_like(transitions)
+    def step_to(later: int) -> tuple[slice, slice]:
+        before, start, end = blocks[later - 1 : later + 2].tolist()
+        return slice(before, before + end - start), slice(start, end)
+
+    ones, steps = np.ones_like(transitions), range(1, len(blocks) - 1)
     forward, backward, pairs = evidence.copy(), np.ones_like(evidence), np.zeros_like(transitions)
-    for earlier, later in steps:
+    for earlier, later in map(step_to, steps):
         reached = forward[earlier].dot(transitions) * evidence[later]
         forward[later] = reached / reached.dot(ones)
-    for earlier, later in reversed(steps):
+    for earlier, later in map(step_to, reversed(steps)):
         onward = backward[later] * evidence[later]
         reached = onward.dot(transitions.T)
         backward[earlier] = reached / reached.dot(ones)

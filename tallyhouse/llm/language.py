@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import bounds_of, nested, run_bounds, small_batches
@@ -24,22 +24,27 @@ _RESULT = (
 
 
 def fit_language_model(
-    labelled: DataFrame, rows_per_language: int = 600, words_per_row: int = 100
+    labelled: DataFrame,
+    rows_per_language: int = 600,
+    words_per_row: int = 100,
+    chars_per_row: int = 2_000,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a bounded sample of the rows that have both.
 
     The sample is up to ``rows_per_language`` distinct texts of each language, and from each a run
-    of up to ``words_per_row`` words. Both are picked by a hash of the text, so the model depends
-    on neither ids nor the order of rows. More than ``MAX_LANGUAGES`` languages raise ValueError.
+    of up to ``words_per_row`` words and ``chars_per_row`` characters. Both are picked by a hash of
+    the text, so the model depends on neither ids nor the order of rows. More than
+    ``MAX_LANGUAGES`` languages raise ValueError.
     """
     usable = labelled.select("text", "lang").where(present("text", "lang"))
     counts = dict(usable.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
 
-    def excerpt(tokens):
+    def excerpt(tokens: Column) -> Column:
         starts = F.greatest(F.size(tokens) - words_per_row + 1, F.lit(1))
-        return F.slice(tokens, F.pmod(F.hash("text"), starts) + 1, words_per_row)
+        run = F.slice(tokens, F.pmod(F.hash("text"), starts) + 1, words_per_row)
+        return F.substring(F.concat_ws(" ", run), 1, chars_per_row)
 
     # Thinning first leaves the ranking a few times the sample, however large a language is.
     shares = [4 * rows_per_language / count for count in counts.values()]
@@ -48,11 +53,10 @@ def fit_language_model(
     thinning = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2**52)) / 2**52
     sample = (
         usable.where(thinning < share[F.col("lang")])
-        .select("lang", lot.alias("lot"), let(words(F.col("text")), excerpt).alias("words"))
+        .select("lang", lot.alias("lot"), let(words(F.col("text")), excerpt).alias("text"))
         .distinct()
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
         .where(F.col("rank") <= rows_per_language)
-        .select("lang", "rank", F.concat_ws(" ", "words").alias("text"))
         .toArrow()
         .sort_by([("lang", "ascending"), ("rank", "ascending")])
     )

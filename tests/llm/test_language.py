@@ -32,6 +32,7 @@ def labelled_rows():
 @pytest.fixture(scope="module")
 def model(spark):
     odd = [(None, None, None, "north"), (90, "unlabelled", None, None), (91, "", "web", "south")]
+    odd.append((92, "ma" * 500_000, "web", "south"))
     return fit_language_model(documents(spark, labelled_rows() + odd))
 
 
