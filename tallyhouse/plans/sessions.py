@@ -162,26 +162,32 @@ def clean_sessions(sessions: DataFrame, times: DataFrame, payments: DataFrame) -
 
 
 def resolved_sessions(
-    sessions: DataFrame, times: DataFrame, payments: DataFrame | None = None
+    sessions: DataFrame,
+    times: DataFrame,
+    payments: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The sessions that have a user, a channel and a time, each with the least of these.
 
-    Given ``payments``, adds whether the session was ``paid`` at all and its ``net_revenue``.
+    Given ``payments``, adds whether the session was ``paid`` at all and its ``net_revenue``. This
+    never probes for hot sessions, but it saves a sort if ``hot`` says that there are none.
     """
     if payments is None:
-        resolved = _by_session([sessions, times])
+        resolved = _by_session([sessions, times], hot=hot)
     else:
         resolved = _by_session(
             [sessions, times, payments.withColumn("paid", F.lit(True))],
             (F.count("paid") > 0).alias("paid"),
             net_revenue(),
+            hot=hot,
         )
     return resolved.where(present("userid", "channel", "ts"))
 
 
 def read_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """``resolved_sessions``, with payments, of the tables in a data folder."""
-    return resolved_sessions(*read_tables(spark, data_dir, *SESSION_LOG))
+    hot = read_hot_sessions(spark, data_dir, *SESSION_LOG)
+    return resolved_sessions(*read_tables(spark, data_dir, *SESSION_LOG), hot)
 
 
 def resolved_from_clean(clean: DataFrame) -> DataFrame:
@@ -194,7 +200,13 @@ def resolved_from_clean(clean: DataFrame) -> DataFrame:
     return complete.select("sessionid", "userid", "channel", "ts", paid, "net_revenue")
 
 
-def _by_session(tables: list[DataFrame], *aggregates: Column) -> DataFrame:
+def _by_session(
+    tables: list[DataFrame], *aggregates: Column, hot: HotKeys | None = None
+) -> DataFrame:
     """The least user, channel and time of each session and the ``aggregates``, in one shuffle."""
     least = (F.min(column).alias(column) for column in ("userid", "channel", "ts"))
-    return stack(*tables).where(present("sessionid")).groupBy("sessionid").agg(*least, *aggregates)
+    rows = stack(*tables).where(present("sessionid"))
+    if hot is not None:
+        # Spark sorts to find the least of texts, and would do so on both sides of the shuffle.
+        rows = gathered_by_session(rows, hot)
+    return rows.groupBy("sessionid").agg(*least, *aggregates)

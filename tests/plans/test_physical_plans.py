@@ -77,6 +77,10 @@ def test_tables_bucketed_by_session_are_not_shuffled_by_it(spark, configure, war
         assert "hashpartitioning(sessionid" not in final_plan(result)
 
 
+def test_sessions_are_resolved_with_one_sort(spark, sample_dir):
+    assert final_plan(sessions.read_resolved(spark, sample_dir)).count("Sort [") == 1
+
+
 def test_the_daily_score_reads_two_columns_once(spark, sample_dir):
     plan = final_plan(queries.daily_nps(spark, sample_dir))
     assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<created_at:timestamp_ntz,score:int>"]
