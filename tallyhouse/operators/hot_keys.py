@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import scratch
 from tallyhouse.operators.rows import measured_bytes
+from tallyhouse.session import shuffle_partitions
 
 # Session setting: a key with about this many rows or more is spread over several tasks.
 HOT_KEY_ROWS = "spark.tallyhouse.hotKeyRows"
@@ -64,7 +65,7 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     spark = rows.sparkSession
     threshold = hot_key_rows(spark)
     probes = min(PROBES_PER_HOT_KEY, threshold)
-    enough = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    enough = _SALTS_PER_PARTITION * shuffle_partitions(spark)
     caught = rows.select(key).sample(probes / threshold, seed=0).groupBy(key).count()
     hot = caught.where(F.col("count") >= probes).select(
         boxed(key).alias("hot_key"), F.least("count", F.lit(enough)).alias("salts")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_skewed
 from tallyhouse.operators.rows import stack
+from tallyhouse.session import shuffle_partitions
 
 # The solver travels with its tasks, so that executors need not install the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,7 +41,7 @@ def solve_chain(
     finite walks. ``goal_chance`` is the chance that a walk from the state reaches the goal, and
     ``visits`` is how often it is expected to be in the state that it started from.
     """
-    partitions = int(states.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(states.sparkSession)
     n_shares = min(states.count() // min_states_per_task + 1, partitions)
     solved = (
         _balanced_system(steps, states)

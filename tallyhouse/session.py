@@ -35,3 +35,8 @@ def build_session(
         .config(map={**DEFAULT_SETTINGS, **(settings or {})})
         .getOrCreate()
     )
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle before adaptive execution merges them."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
