@@ -20,6 +20,7 @@ from tallyhouse.functions.numbers import total
 from tallyhouse.llm.expressions import whole_text, word_count
 from tallyhouse.llm.splitting import split_quotas
 from tallyhouse.operators.joins import join_lookup
+from tallyhouse.session import shuffle_partitions
 
 # A prime above any number of blocks, so that multiplying by it permutes them.
 _PRIME = 2**61 - 1
@@ -171,7 +172,7 @@ def _laid_out(sized: DataFrame) -> DataFrame:
     Lots are uniform, so their leading bits cut every source into slices of even size. Sums run
     within the slices in parallel, and then over the slices' totals.
     """
-    bits = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1
+    bits = shuffle_partitions(sized.sparkSession).bit_length() + 1
     sliced = sized.withColumn("slice", F.shiftright("lot", 64 - bits))
     earlier_slices = Window.partitionBy("source_no").orderBy("slice")
     slice_starts = (
