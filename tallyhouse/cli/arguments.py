@@ -58,6 +58,7 @@ def _add_scheduled_commands(add: AddCommand) -> None:
     ingest = _with_table(add("ingest-responses", commands.ingest_responses))
     ingest.add_argument("--files", required=True, help="a response file, or a folder of them")
     ingest.add_argument("--outlook", default=OUTLOOK_TABLE, help="table of the seven-day outlook")
+    ingest.add_argument("--history", help="a table of past forecasts to merge them into as well")
     ingest.add_argument("--location-id", type=int, help="the place, unless the paths name it")
     ingest.add_argument("--fetched-at", type=datetime.fromisoformat, help="likewise the UTC time")
     ingest.add_argument("--fetch-id", type=int, help="likewise the id, for a single file")

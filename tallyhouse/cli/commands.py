@@ -62,6 +62,8 @@ def ingest_responses(args: Namespace) -> None:
     )
     outlook = archive.warehouse.table(args.outlook)
     forecasts.ingest(responses, archive, outlook, args.zone, args.strict)
+    if args.history:
+        forecasts.incremental(responses, archive.warehouse.table(args.history), args.zone)
 
 
 def build_mart(args: Namespace) -> None:

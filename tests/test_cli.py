@@ -58,11 +58,11 @@ def test_run_sets_the_number_of_rows(spark, tmp_path, awkward_dir, name, setting
 
 def test_a_bare_response_is_ingested_once(command, warehouse, tmp_path):
     write_files(tmp_path, {"today.json": forecast_body(date(2024, 3, 1), range(8))})
-    call = ["--location-id", 5, "--fetched-at", "2024-03-01T01:00"]
+    call = ["--location-id", 5, "--fetched-at", "2024-03-01T01:00", "--history", "past"]
     for _ in range(2):
         assert command("ingest-responses", "--table", "calls", "--files", tmp_path, *call) == 0
-    assert warehouse.table("calls").read().count() == 1
-    assert warehouse.table("weather_forecast_fullrefresh").read().count() == 7
+    names = ["calls", "weather_forecast_fullrefresh", "past"]
+    assert [warehouse.table(name).read().count() for name in names] == [1, 7, 7]
 
 
 def test_refused_files_show_in_the_exit_status(command, warehouse, tmp_path):
