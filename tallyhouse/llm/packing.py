@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import total
 from tallyhouse.llm.arrays import run_bounds
 from tallyhouse.llm.expressions import NOT_SPACE, SPACE, let, whole_text, word_count
+from tallyhouse.session import shuffle_partitions
 
 SEPARATOR = "\n\n"
 GROUP_DOCS = 4_096
@@ -75,9 +76,12 @@ def pack(
         F.xxhash64(label).alias("cluster"),
         _pieces(text, rules.capacity).alias("pieces"),
     ).select("doc_id", "source", "cluster", F.inline_outer("pieces"))
-    group = F.pmod(F.xxhash64("doc_id", "first_word", "text"), F.lit(weight // group_docs + 1))
+    n_groups = weight // group_docs + 1
+    group = F.pmod(F.xxhash64("doc_id", "first_word", "text"), F.lit(n_groups)).cast("int")
     return (
         pieces.withColumns({"group": group, "n_chars": F.length("text")})
+        # Groups are few and large, so hashing them would give some tasks several times the work.
+        .repartitionById(shuffle_partitions(docs.sparkSession), "group")
         .groupBy("group")
         .applyInArrow(lambda rows: _pack_group(rows, rules), _SEQUENCES)
     )
