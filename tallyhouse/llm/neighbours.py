@@ -234,11 +234,21 @@ def _search_shards(
             if not is_query[start]:
                 held.append(batch[start:end])
             elif held:
-                members = pa.concat_batches(held)
+                members = _without_surplus_copies(pa.concat_batches(held), k, width)
                 for queries in _blocks([batch[start:end]]):
                     yield _best(queries, members, _meetings(queries, members), k, width)
 
 
+def _without_surplus_copies(members: pa.RecordBatch, k: int, width: int) -> pa.RecordBatch:
+    """Of equal vectors, only those with the ``k + 1`` least ids can be anyone's neighbours."""
+    _, vectors = np.unique(_matrix(members["embedding"], width), axis=0, return_inverse=True)
+    ids = members["vec_id"].to_numpy()
+    order = np.lexsort((ids, vectors))
+    per_id = run_bounds(vectors[order], ids[order])
+    rank = ranges(0, np.diff(run_bounds(vectors[order[per_id[:-1]]])))
+    return members.take(np.sort(order[np.repeat(rank <= k, np.diff(per_id))]))
+
+
 def _meetings(
     queries: pa.RecordBatch, members: pa.RecordBatch
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
