@@ -118,10 +118,10 @@ def incremental(
     versions = fetched_versions(sound, zone)
     rank = version_rank(_FETCHED)
     incoming = _with_bookkeeping(versions, fetched=True)
-    if is_merged(target):
+    stored = target.declare(versions.schema).read(bookkeeping=True)
+    if _MONTH in stored.columns:
         upsert_latest(target, incoming, FORECAST_KEY, rank, partition_by=_MONTH)
     else:
-        stored = target.declare(versions.schema).read()
         both = _with_bookkeeping(stored, fetched=False).unionByName(incoming)
         target.rebuild(latest_per_key(both, FORECAST_KEY, rank), partition_by=_MONTH)
 
