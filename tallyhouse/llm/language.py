@@ -16,7 +16,7 @@ from tallyhouse.operators.rows import present
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 # A batch's bytes of text times the number of languages, which sets the memory of a task.
-_BATCH_CELLS = 16 * 1024**2
+_BATCH_CELLS = 8 * 1024**2
 _RESULT = (
     "doc_id bigint, lang_pred string, score double, "
     "segments array<struct<lang: string, first_word: bigint, n_words: bigint>>"
