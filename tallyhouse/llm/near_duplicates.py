@@ -24,6 +24,7 @@ from tallyhouse.llm.prefix_filter import regrouped
 from tallyhouse.llm.shingles import shingle_sets
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import join_lookup, join_skewed
+from tallyhouse.session import shuffle_partitions
 
 TILE_TEXTS = 512
 # A long text takes up one more seat of a tile for each so many bytes.
@@ -198,5 +199,7 @@ def _verify(tiles: DataFrame, minhash: MinHash) -> DataFrame:
             ends = np.array(list(links), np.int64).reshape(-1, 2)
             yield pa.record_batch({"one": ends[:, 0], "other": ends[:, 1]})
 
-    together = tiles.repartition("tile").sortWithinPartitions("tile", "component")
+    # Copies compress so well that adaptive execution would merge many tiles into one task.
+    spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), "tile")
+    together = spread.sortWithinPartitions("tile", "component")
     return together.mapInArrow(verify_batches, "one bigint, other bigint")
