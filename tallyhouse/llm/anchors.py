@@ -27,6 +27,8 @@ from tallyhouse.llm.arrays import (
 )
 
 BLOCK_BYTES = 1_024
+# Text is hashed in slabs that fit the processor's cache, however long a document is.
+_SLAB_BYTES = 32 * 1024
 # Answers about an anchor that are not the label of a home.
 UNIQUE, COMMON = 0, 1
 # Rows without an id come after all others.
@@ -72,9 +74,9 @@ def ask(rows: pa.Table, width: int, n_buckets: int) -> pa.Table:
     block = ((starts - chunk.bounds[row]) // BLOCK_BYTES).astype(np.uint64)
     labels = (mix(chunk.ids[row].view(np.uint64) * GOLDEN + block) >> 34).astype(np.int32) + 2
     order = np.argsort(anchors, kind="stable")
-    anchors, labels = anchors[order], labels[order]
+    anchors, labels, ids = anchors[order], labels[order], chunk.ids[row[order]]
     distinct = run_bounds(anchors)
-    counts = np.diff(np.searchsorted(run_bounds(anchors, labels), distinct))
+    counts = np.diff(np.searchsorted(run_bounds(anchors, ids, labels), distinct))
     anchors, labels = anchors[distinct[:-1]], np.minimum.reduceat(labels, distinct[:-1])
 
     # Two anchors with one bucket and key count as one, which costs time but changes no result.
@@ -139,17 +141,24 @@ def shared_stretches(rows: pa.Table, answers: pa.Table, width: int) -> pa.Table:
 
 def _anchor_runs(chunk: Chunk, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The runs of windows that have one anchor: their first starts, their ends and the anchors."""
-    hashes = eight_bytes(chunk.data, extra=width) * GOLDEN
+    anchors = np.empty(len(chunk.data), np.uint64)
+    for start in range(0, len(anchors), _SLAB_BYTES):
+        slab = anchors[start : start + _SLAB_BYTES]
+        slab[:] = _anchors(chunk.data[start : start + _SLAB_BYTES + width], width)[: len(slab)]
+    too_late = np.minimum(np.diff(chunk.bounds), width - 1)
+    anchors[ranges(chunk.bounds[1:] - too_late, too_late)] = 0
+    cuts = run_bounds(anchors)
+    real = np.flatnonzero(anchors[cuts[:-1]])
+    return cuts[real], cuts[real + 1], mix(anchors[cuts[real]])
+
+
+def _anchors(data: np.ndarray, width: int) -> np.ndarray:
+    """The anchor of the window at each position, which is never 0."""
+    hashes = eight_bytes(data, extra=width) * GOLDEN
     hashes ^= hashes >> 29
     hashed_bytes = 8
     while 3 * hashed_bytes <= width:
         factor = GOLDEN + np.uint64(hashed_bytes)
         hashes = hashes[:-hashed_bytes] * factor + hashes[hashed_bytes:]
         hashed_bytes *= 2
-    anchors = sliding_minima(hashes, width - hashed_bytes + 1)[: len(chunk.data)]
-    anchors |= 1
-    too_late = np.minimum(np.diff(chunk.bounds), width - 1)
-    anchors[ranges(chunk.bounds[1:] - too_late, too_late)] = 0
-    cuts = run_bounds(anchors)
-    real = np.flatnonzero(anchors[cuts[:-1]])
-    return cuts[real], cuts[real + 1], mix(anchors[cuts[real]])
+    return sliding_minima(hashes, width - hashed_bytes + 1) | 1
