@@ -100,15 +100,35 @@ def similar_components(
         .agg(F.ceil(F.sum("weight") / tile_texts).alias("blocks"))
         .where(F.col("blocks") > 1)
     )
-    roots = connected_components(_verify(_dealt_tiles(candidates, crowded), minhash))
-    if not crowded.isEmpty():
-        labelled = candidates.join(roots.toDF("id", "root"), "id", "left")
-        seats = _seats(labelled.withColumn("component", F.coalesce("root", "id")))
-        tiles = _remaining_tiles(join_lookup(seats, crowded, "pivot", "semi"), minhash, tile_texts)
-        more_links = scratch.materialize(_verify(tiles, minhash))
-        if not more_links.isEmpty():
-            roots = connected_components(roots.union(more_links))
-    return roots.toDF("id", "root")
+    roots = _components(_verify(_dealt_tiles(candidates, crowded), minhash))
+    if crowded.isEmpty():
+        return roots
+    labelled = candidates.join(roots, "id", "left")
+    seats = _seats(labelled.withColumn("component", F.coalesce("root", "id")))
+    tiles = _remaining_tiles(join_lookup(seats, crowded, "pivot", "semi"), minhash, tile_texts)
+    more_links = _verify(tiles, minhash)
+    if more_links.isEmpty():
+        return roots
+    # These links join whole components, so the members need only follow their roots.
+    merged = _components(more_links)
+    followed = join_skewed(roots, merged.toDF("root", "new_root"), "root", "left")
+    return merged.union(followed.select("id", F.coalesce("new_root", "root")))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """Map ``id`` to ``root``, given stored links from a greater ``id`` to a smaller ``root``.
+
+    Most families leave their tile as a finished star. Only the others take the repeated steps.
+    """
+    roles = links.select("id", F.lit(1).alias("roots")).union(links.select("root", F.lit(0)))
+    is_knot = (F.sum("roots") > 0) & (F.count("*") > 1)
+    knots = roles.groupBy("id").agg(is_knot.alias("is_knot")).where("is_knot")
+    touching = join_skewed(links, knots, "id", "semi")
+    tangled = scratch.materialize(
+        touching.select(F.explode(F.array("id", "root")).alias("root")).distinct()
+    )
+    untangled = connected_components(join_lookup(links, tangled, "root", "semi"))
+    return join_lookup(links, tangled, "root", "anti").select("id", "root").union(untangled)
 
 
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:
@@ -187,7 +207,7 @@ def _tile(*place: Column) -> Column:
 
 
 def _verify(tiles: DataFrame, minhash: MinHash) -> DataFrame:
-    """The links between the components of similar texts that share a tile."""
+    """The stored links between the components of similar texts that share a tile."""
 
     def verify_batches(batches):
         for rows in whole_groups(batches, "tile", "text", _BATCH_BYTES):
@@ -197,9 +217,10 @@ def _verify(tiles: DataFrame, minhash: MinHash) -> DataFrame:
                 run_bounds(rows["tile"].to_numpy()),
             )
             ends = np.array(list(links), np.int64).reshape(-1, 2)
-            yield pa.record_batch({"one": ends[:, 0], "other": ends[:, 1]})
+            yield pa.record_batch({"id": ends.max(axis=1), "root": ends.min(axis=1)})
 
     # Copies compress so well that adaptive execution would merge many tiles into one task.
     spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), "tile")
     together = spread.sortWithinPartitions("tile", "component")
-    return together.mapInArrow(verify_batches, "one bigint, other bigint")
+    links = together.mapInArrow(verify_batches, "id bigint, root bigint")
+    return scratch.materialize(links.distinct())
