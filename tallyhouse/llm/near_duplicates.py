@@ -103,10 +103,12 @@ def similar_components(
     roots = _components(_verify(_dealt_tiles(candidates, crowded), minhash))
     if crowded.isEmpty():
         return roots
-    labelled = candidates.join(roots, "id", "left")
-    seats = _seats(labelled.withColumn("component", F.coalesce("root", "id")))
-    tiles = _remaining_tiles(join_lookup(seats, crowded, "pivot", "semi"), minhash, tile_texts)
-    more_links = _verify(tiles, minhash)
+    seats = (
+        join_lookup(_seats(candidates), crowded, "pivot", "semi")
+        .join(roots, "id", "left")
+        .withColumn("component", F.coalesce("root", "id"))
+    )
+    more_links = _verify(_remaining_tiles(seats, minhash, tile_texts), minhash)
     if more_links.isEmpty():
         return roots
     # These links join whole components, so the members need only follow their roots.
@@ -128,7 +130,8 @@ def _components(links: DataFrame) -> DataFrame:
         touching.select(F.explode(F.array("id", "root")).alias("root")).distinct()
     )
     untangled = connected_components(join_lookup(links, tangled, "root", "semi"))
-    return join_lookup(links, tangled, "root", "anti").select("id", "root").union(untangled)
+    stars = join_lookup(links, tangled, "root", "anti").select("id", "root")
+    return scratch.materialize(stars.union(untangled))
 
 
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:
