@@ -7,7 +7,7 @@ hosts, so that a few bad pages do not condemn a small site. Only Spark functions
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -135,7 +135,7 @@ def text_signals(text: Column) -> Column:
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_stutters": F.size(stutters),
-            "n_repeat_words": F.when(_may_repeat(tokens), _repeated_words(tokens)).otherwise(0),
+            "n_repeat_words": _repeated_words(tokens),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in signals.items()))
 
@@ -143,38 +143,56 @@ def text_signals(text: Column) -> Column:
     return let(words(text), lambda tokens: let(filled_lines, lambda lines: counts(tokens, lines)))
 
 
-def _window_starts(tokens: Column) -> Column:
-    return F.sequence(F.lit(1), F.size(tokens) - REPEAT_WINDOW + 1)
-
-
-def _may_repeat(tokens: Column) -> Column:
-    """Whether two windows have one hash. This spares most texts the sorting of their windows."""
-    hashes = F.transform(
-        _window_starts(tokens), lambda start: F.xxhash64(F.slice(tokens, start, REPEAT_WINDOW))
-    )
-    n_windows = F.size(tokens) - REPEAT_WINDOW + 1
-    return F.when(n_windows > 1, F.size(F.array_distinct(hashes)) < n_windows)
-
-
 def _repeated_words(tokens: Column) -> Column:
+    """The words in windows that occur twice. Only windows that share a hash are spelt out."""
+
     def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", F.slice(tokens, start, REPEAT_WINDOW))
+        phrase = F.concat_ws(" ", F.slice(tokens, start + 1, REPEAT_WINDOW))
         return F.struct(phrase.alias("phrase"), start.alias("start"))
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            return own.phrase.isin(F.get(windows, at - 1).phrase, F.get(windows, at + 1).phrase)
-
-        return F.sort_array(F.filter(windows, has_twin)["start"])
-
     def covered(starts: Column) -> Column:
         new_words = F.transform(
             starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))
         )
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
-    ordered = F.sort_array(F.transform(_window_starts(tokens), window))
-    return let(let(ordered, repeated_starts), covered)
+    suspects = F.transform(let(_window_hashes(tokens), _colliding_places), window)
+    return let(F.sort_array(_twins(suspects, lambda one: one.phrase)["start"]), covered)
+
+
+def _window_hashes(tokens: Column) -> Column:
+    """A hash of each window's first two and last two words, which takes no copy of a window."""
+
+    def paired(distance: int) -> Callable[[Column], Column]:
+        return lambda values: F.zip_with(
+            values,
+            F.slice(values, distance + 1, F.size(values)),
+            lambda own, later: F.xxhash64(own, later),
+        )
+
+    hashes = let(let(tokens, paired(1)), paired(REPEAT_WINDOW - 2))
+    return F.slice(hashes, 1, F.greatest(F.size(tokens) - REPEAT_WINDOW + 1, F.lit(0)))
+
+
+def _colliding_places(hashes: Column) -> Column:
+    """The places, from 0, of all hashes that occur twice, and by chance of a few others."""
+    # Half a hash and its place make one number, which sorts much faster than a struct.
+    packed = F.transform(hashes, lambda value, at: F.shiftleft(value, 32) + at)
+    colliding = _twins(packed, lambda number: F.shiftright(number, 32))
+    places = F.transform(colliding, lambda number: number.bitwiseAND(2**31 - 1).cast("int"))
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), places).otherwise(F.array())
+
+
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their ``key`` with another, given that they sort by it first."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        def has_twin(own: Column, at: Column) -> Column:
+            return key(own).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), with_equal_neighbour)
 
 
 def _beta_prior(hosts: DataFrame) -> tuple[float, float]:

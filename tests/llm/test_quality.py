@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -31,6 +32,16 @@ def test_counts_of_odd_and_very_long_texts(spark):
         assert plain_counts(text).items() <= result[doc_id]["signals"].items()
 
 
+def test_windows_that_agree_only_at_their_ends_are_no_repeats(spark):
+    draw = random.Random(0)
+    texts = ["a b c d e f g h a b w x y z g h"]
+    texts += [" ".join(draw.choices("ab", k=length)) for length in range(120)]
+    result = by_id(assess(documents(spark, list(enumerate(texts)))))
+    found = [result[doc_id]["signals"]["n_repeat_words"] for doc_id in range(len(texts))]
+    assert found == [plain_counts(text)["n_repeat_words"] for text in texts]
+    assert found[0] == 0 and any(found)
+
+
 def test_each_rule_names_its_own_failure(spark):
     words = prose(1, 60).split()
     texts = {
