@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import timestamp_literal
 from tallyhouse.operators.rows import present
 from tallyhouse.sources.tables import RESPONSES
+from tallyhouse.sources.whole_files import read_whole_files
 
 JSON_OPTIONS = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 # How a path spells a time. Not every file system allows colons.
@@ -50,7 +51,7 @@ def read_response_files(
 
     spelt_time = F.nullif(named("fetched_at", _PATH_TIME), F.lit(""))
     time = F.to_timestamp_ntz(spelt_time, F.lit(_PATH_TIME_FORMAT))
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).withColumns(
+    files = read_whole_files(spark, path).withColumns(
         {
             "location_id": number("location_id", location_id),
             "fetched_at": timestamp_literal(fetched_at) if fetched_at else time,

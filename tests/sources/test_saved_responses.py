@@ -52,3 +52,13 @@ def test_a_bare_response_is_placed_by_its_path_or_by_parameters(spark, tmp_path)
 def test_a_bare_response_of_unknown_place_or_time_fails_the_read(spark, tmp_path, name):
     with pytest.raises(PySparkException):
         read_response_files(spark, write_files(tmp_path, {name: "{}"})).collect()
+
+
+@pytest.mark.parametrize("pattern", ["", "/location_id=*"])
+def test_many_small_responses_share_a_few_tasks(spark, configure, tmp_path, pattern):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    name = "location_id={}/fetched_at=2024-03-01T00-00-00,fetch_id={}.json"
+    folder = write_files(tmp_path, {name.format(n % 3, n): str(n) for n in range(600)})
+    responses = read_response_files(spark, folder + pattern)
+    assert responses.rdd.getNumPartitions() <= max(8, spark.sparkContext.defaultParallelism)
+    assert_rows(responses, [(n, n % 3, datetime(2024, 3, 1), str(n)) for n in range(600)])
