@@ -89,9 +89,11 @@ def with_periods(
     return join_salted(sessions, periods, "sessionid", hot_left=hot)
 
 
-def user_activity(sessions: DataFrame, times: DataFrame, period: Column) -> DataFrame:
+def user_activity(
+    sessions: DataFrame, times: DataFrame, period: Column, hot: HotKeys | None = None
+) -> DataFrame:
     """``with_periods`` for the rows whose user and time are both known."""
-    return with_periods(sessions.where(present("userid")), times.where(present("ts")), period)
+    return with_periods(sessions.where(present("userid")), times.where(present("ts")), period, hot)
 
 
 def monthly_sessions(

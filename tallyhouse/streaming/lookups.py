@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse import scratch
 from tallyhouse.operators.hot_keys import HotKeys
 from tallyhouse.operators.joins import fits_broadcast, join_salted
+from tallyhouse.operators.sieve import sifted
 from tallyhouse.plans.sessions import hot_sessions
 from tallyhouse.warehouse import BOOKKEEPING
 
@@ -34,7 +35,19 @@ class StaticTable:
         ids = scratch.materialize(batch.select("sessionid").distinct())
         if fits_broadcast(ids):
             return scratch.materialize(self._rows.join(F.broadcast(ids), "sessionid", "semi"))
-        return scratch.materialize(join_salted(self._rows, ids, "sessionid", "semi", self._hot))
+        likely = sifted(self._rows, ids, "sessionid")
+        return scratch.materialize(join_salted(likely, ids, "sessionid", "semi", self._hot))
+
+    def join_side(self, batch: DataFrame) -> tuple[DataFrame, HotKeys]:
+        """The rows to use in one inner join with the batch, and the hot sessions of that join.
+
+        For a large batch they include a few of other sessions. The join drops those, so that
+        no row is shuffled once to be found and again to be joined.
+        """
+        if fits_broadcast(batch):
+            rows = self.matching(batch)
+            return rows, hot_sessions(rows, batch)
+        return sifted(self._rows, batch, "sessionid"), self._hot | hot_sessions(batch)
 
     @cached_property
     @scratch.lasting()

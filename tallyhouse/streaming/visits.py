@@ -2,7 +2,7 @@
 
 Spark's session windows need a watermark and drop what comes after it, while here no row is too
 late. New rows are chained with the stored visits next to them instead, and only the visits that
-change are counted again.
+gain a row beside another one are counted again.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from tallyhouse import scratch
 from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.intervals import number_chains, time_cell
 from tallyhouse.operators.joins import fits_broadcast, join_skewed
-from tallyhouse.operators.rows import among, stack
+from tallyhouse.operators.rows import among, present, stack
+from tallyhouse.operators.sieve import sieve_of, sifted, with_passes
 from tallyhouse.plans.sessions import user_activity
 from tallyhouse.plans.visits import VISIT_GAP
 from tallyhouse.streaming.batches import drain
@@ -47,69 +48,87 @@ def keep_user_visits(
     target.declare(VISIT_SCHEMA, "month")
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        activity = user_activity(owners.matching(rows), rows, F.col("ts"))
-        arrived = scratch.materialize(activity.distinct())
+        listings, hot = owners.join_side(rows)
+        arrived = scratch.materialize(user_activity(listings, rows, F.col("ts"), hot).distinct())
         events.once(batch).append(arrived.withColumn("month", month_start("ts")))
-        changed = scratch.materialize(_changed_visit_days(target.read(), arrived, gap))
-        months = partition_values(changed.withColumn("month", month_start("day")), "month")
+        near, far = _split_by_reach(target.read(), arrived, gap)
+        chained = scratch.materialize(_chain(near, arrived, gap))
+        changed_days = _by_day(chained.where("changed"))
+        months = partition_values(changed_days.withColumn("month", month_start("day")), "month")
         in_months = among("month", months)
-        recounted = _count_sessions(events.read().where(in_months), changed)
-        untouched = _within(target.read().where(in_months), "started_at", changed, "anti")
-        target.replace_partitions(recounted, months, untouched)
+        uncounted = _by_day(chained.where(~present("sessions")))
+        recounted = _count_sessions(events.read().where(in_months), uncounted)
+        counted = chained.where(present("sessions")).drop("changed")
+        visits = stack(counted, recounted).withColumn("month", month_start("started_at"))
+        target.replace_partitions(visits.where(in_months), months, far.where(in_months))
 
     drain(times, checkpoint, apply)
 
 
-def _changed_visit_days(visits: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
-    """The ``start`` and ``end`` of each visit with a new row, once per ``day`` that it spans."""
-    cells = arrived.groupBy("userid", time_cell("ts", gap).alias("cell")).agg(
-        F.min("ts").alias("started_at"), F.max("ts").alias("ended_at")
-    )
-    return _by_day(
-        number_chains(stack(_visits_near(visits, cells, gap), cells), "userid", gap)
-        .groupBy("userid", F.col("chain_start").alias("start"))
-        .agg(F.max("ended_at").alias("end"))
-    )
+def _split_by_reach(
+    visits: DataFrame, arrived: DataFrame, gap: timedelta
+) -> tuple[DataFrame, DataFrame]:
+    """The stored visits that may lie within ``gap`` of a new row of their user, and the others.
 
-
-def _visits_near(visits: DataFrame, cells: DataFrame, gap: timedelta) -> DataFrame:
-    """The stored visits within ``gap`` of a new row of their user. No others can change."""
-    start, end = F.col("started_at") - F.lit(gap), F.col("ended_at") + F.lit(gap)
-    reach = scratch.materialize(
-        _by_day(cells.select("userid", start.alias("start"), end.alias("end")))
-    )
+    Neither part is shuffled. A visit is looked up by its user and day, or by its user and a null
+    if it runs past midnight. One that is taken needlessly comes out of the chaining unchanged.
+    """
+    start, end = F.col("ts") - F.lit(gap), F.col("ts") + F.lit(gap)
     # As text, the times reach Python and return without passing through any zone.
-    limits = reach.agg(F.min("start").cast("string"), F.max("end").cast("string")).first()
+    limits = arrived.agg(F.min(start).cast("string"), F.max(end).cast("string")).first()
     first, last = (F.lit(limit).cast("timestamp_ntz") for limit in limits)
-    in_range = (F.col("ended_at") >= first) & (F.col("month") <= F.to_date(last))
-    days = F.sequence(F.to_date(F.greatest("started_at", first)), F.to_date("ended_at"))
-    touches = (F.col("started_at") <= F.col("end")) & (F.col("ended_at") >= F.col("start"))
-    dated = visits.where(in_range).withColumn("day", F.explode(days))
-    return _join_days(dated, reach, "semi", touches).distinct()
-
+    in_range = (
+        (F.col("ended_at") >= first)
+        & (F.col("started_at") <= last)
+        & (F.col("month") <= F.to_date(last))
+    )
+    days = F.array_append(F.sequence(F.to_date(start), F.to_date(end)), F.lit(None).cast("date"))
+    reach = arrived.select(F.col("userid").cast("bigint"), F.explode(days).alias("day"))
+    sieve = scratch.materialize(sieve_of(reach, "userid", "day"))
+    only_day = F.when(F.to_date("started_at") == F.to_date("ended_at"), F.to_date("started_at"))
+    marked, is_near = with_passes(visits, sieve, "userid", only_day), in_range & F.col("passes")
+    return marked.where(is_near).drop("passes"), marked.where(~is_near).drop("passes")
 
-def _by_day(periods: DataFrame) -> DataFrame:
-    return periods.withColumn("day", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))))
 
+def _chain(visits: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
+    """The visits that stored ones and new rows make together, and whether each has ``changed``.
 
-def _count_sessions(events: DataFrame, visit_days: DataFrame) -> DataFrame:
-    """The target's row for each of these visits."""
+    ``sessions`` is known for a stored visit or a new row that stands alone, and is null otherwise.
+    """
+    is_alone = F.count("*") == 1
+    cells = arrived.groupBy("userid", time_cell("ts", gap).alias("cell")).agg(
+        F.min("ts").alias("started_at"),
+        F.max("ts").alias("ended_at"),
+        F.when(is_alone, 1).alias("sessions"),
+        F.lit(True).alias("changed"),
+    )
     return (
-        _within(events, "ts", visit_days, "inner")
-        .groupBy("userid", F.col("start").alias("started_at"), F.col("end").alias("ended_at"))
-        .agg(F.count_distinct("sessionid").alias("sessions"))
-        .withColumn("month", month_start("started_at"))
+        number_chains(stack(visits.withColumn("changed", F.lit(False)), cells), "userid", gap)
+        .groupBy("userid", F.col("chain_start").alias("started_at"))
+        .agg(
+            F.max("ended_at").alias("ended_at"),
+            F.when(is_alone, F.max("sessions")).alias("sessions"),
+            (F.bool_or("changed") | ~is_alone).alias("changed"),
+        )
     )
 
 
-def _within(rows: DataFrame, time: str, visit_days: DataFrame, how: str) -> DataFrame:
-    """Join rows to the visit that their time falls in. A user's day holds only a few visits."""
-    inside = F.col(time).between(F.col("start"), F.col("end"))
-    return _join_days(rows.withColumn("day", F.to_date(time)), visit_days, how, inside)
+def _by_day(visits: DataFrame) -> DataFrame:
+    """Each visit's user and times, once per ``day`` that it spans."""
+    days = F.sequence(F.to_date("started_at"), F.to_date("ended_at"))
+    return visits.select("userid", "started_at", "ended_at", F.explode(days).alias("day"))
 
 
-def _join_days(rows: DataFrame, periods: DataFrame, how: str, condition: Column) -> DataFrame:
-    """Join stored rows to a batch's stored periods, without a shuffle if those are few."""
-    if fits_broadcast(periods):
-        periods = F.broadcast(periods)
-    return join_skewed(rows, periods, ["userid", "day"], how, condition).drop("day")
+def _count_sessions(events: DataFrame, visit_days: DataFrame) -> DataFrame:
+    """These visits with their distinct ``sessions``. A user's day holds only a few visits."""
+    keys, dated = ["userid", "day"], events.withColumn("day", F.to_date("ts"))
+    if fits_broadcast(visit_days):
+        visit_days = F.broadcast(visit_days)
+    else:
+        dated = sifted(dated, visit_days, *keys)
+    inside = F.col("ts").between(F.col("started_at"), F.col("ended_at"))
+    return (
+        join_skewed(dated, visit_days, keys, "inner", inside)
+        .groupBy("userid", "started_at", "ended_at")
+        .agg(F.count_distinct("sessionid").alias("sessions"))
+    )

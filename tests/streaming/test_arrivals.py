@@ -48,6 +48,22 @@ def test_a_late_row_joins_two_visits_across_the_turn_of_a_month(deliver):
     assert_rows(deliver("user_visits", TIMES, ("b", MIDNIGHT)).drop("month"), [(1, first, last, 2)])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1024**2])
+def test_a_late_row_finds_the_middle_of_a_visit_of_days(monkeypatch, deliver, broadcast_bytes):
+    monkeypatch.setattr("tallyhouse.operators.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
+    overnight = [("a", at(minutes=-10)), ("b", at(minutes=10))]
+    long = [("a", at(days=2, minutes=30 * step)) for step in range(4 * 48 + 1)]
+    deliver("user_visits", TIMES, *overnight, *long, ("c", at(days=8, minutes=-5)))
+    late = [("c", at(days=-40)), ("b", at(days=4, hours=12)), ("c", at(days=8, minutes=25))]
+    expected = [
+        (1, at(days=-40), at(days=-40), 1),
+        (1, at(minutes=-10), at(minutes=10), 2),
+        (1, at(days=2), at(days=6), 2),
+        (1, at(days=8, minutes=-5), at(days=8, minutes=25), 1),
+    ]
+    assert_rows(deliver("user_visits", TIMES, *late).drop("month"), expected)
+
+
 def test_a_payment_waits_for_its_session_and_time(deliver):
     job = "channel_monthly_summary"
     assert_rows(deliver(job, PAYMENTS, ("a", False, 10)), [])

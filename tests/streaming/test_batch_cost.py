@@ -53,3 +53,21 @@ def test_batches_too_large_to_broadcast_share_one_probe(monkeypatch, spark, data
             batch = spark.sql(f"SELECT 's{number}' AS sessionid")
             assert_rows(sessions.matching(batch).select(SESSIONS.columns), [ROW[SESSIONS](number)])
     assert work.rows_read < 4.1 * STATIC_ROWS
+
+
+def test_a_large_batch_of_lone_visits_shuffles_only_its_own_sessions(
+    monkeypatch, spark, configure, warehouse, tmp_path, data_dir
+):
+    monkeypatch.setattr("tallyhouse.operators.joins.MAX_BROADCAST_BYTES", 0)
+    configure(NO_BROADCASTS)
+    target = warehouse.table("target")
+
+    def deliver(numbers):
+        add_file(tmp_path / TIMES.name, TIMES, list(map(ROW[TIMES], numbers)))
+        STREAM_JOBS["user_visits"].run(str(tmp_path), target, f"{tmp_path}/checkpoint", data_dir)
+
+    deliver(range(HISTORY_ROWS))
+    with measured_work(spark) as work:
+        deliver(range(HISTORY_ROWS, 2 * HISTORY_ROWS))
+    assert work.rows_shuffled < 10 * HISTORY_ROWS
+    assert_rows(target.read().groupBy("sessions").count(), [(1, 2 * HISTORY_ROWS)])
