@@ -14,9 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse import scratch
 from tallyhouse.operators.hot_keys import NO_HOT_KEYS, HotKeys, boxed, find_hot_keys
 from tallyhouse.operators.rows import measured_bytes, present
+from tallyhouse.operators.sieve import sifted
 
 MAX_BROADCAST_BYTES = 16 * 1024**2
 
@@ -107,9 +107,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def rows_matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The stored ``rows`` whose ``key`` occurs in ``others``. Either side may have a hot key.
 
-    If ``others`` has few keys, the rows are scanned once and not shuffled.
+    Both are stored. If ``others`` are few, the rows are scanned once and not shuffled. Otherwise
+    most of those without a partner are left out before the shuffle.
     """
-    return join_lookup(rows, scratch.materialize(others.select(key).distinct()), key, "semi")
+    keys = others.select(key).where(present(key))
+    # The count comes from the files' footers, and no key is shorter than a digit in JSON.
+    if keys.count() * len(f'{{"{key}":0}}') <= MAX_BROADCAST_BYTES and fits_broadcast(keys):
+        return rows.join(F.broadcast(keys.distinct()), key, "semi")
+    if rows.isEmpty():
+        return rows.select(key, *rows.drop(key).columns)
+    hot = find_hot_keys(rows.where(present(key)), key)
+    # Repeats do not change a semi join, so they are removed only where they could crowd a task.
+    partners = keys.distinct() if hot or find_hot_keys(keys, key) else keys
+    return join_salted(sifted(rows, keys, key), partners, key, "semi", hot)
 
 
 def _spread(

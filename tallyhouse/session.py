@@ -5,16 +5,19 @@ This is a convenience: the library works in any session.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_HASH_JOIN_BYTES = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+
 DEFAULT_SETTINGS = {
     # Hot join keys and oversized output partitions are split by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Session ids are slow to sort. Join by hash where every partition is measured to fit.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    _HASH_JOIN_BYTES: "64m",
     # Recording where each column was built slows the planning of every batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -40,3 +43,16 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle before adaptive execution merges them."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def joining_by_hash(spark: SparkSession) -> Iterator[None]:
+    """Give a block the default limit for hash joins, unless the session has one of its own."""
+    if spark.conf.get(_HASH_JOIN_BYTES, None) is not None:
+        yield
+        return
+    spark.conf.set(_HASH_JOIN_BYTES, DEFAULT_SETTINGS[_HASH_JOIN_BYTES])
+    try:
+        yield
+    finally:
+        spark.conf.unset(_HASH_JOIN_BYTES)

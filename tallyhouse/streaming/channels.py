@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from tallyhouse import scratch
 from tallyhouse.operators.joins import rows_matching
 from tallyhouse.operators.rows import among, present, stack
+from tallyhouse.operators.sieve import sifted
 from tallyhouse.plans.channels import summarize_user_totals, user_totals
-from tallyhouse.plans.sessions import monthly_sessions
+from tallyhouse.plans.sessions import hot_sessions, monthly_sessions
+from tallyhouse.session import joining_by_hash
 from tallyhouse.sources.tables import SESSION_LOG
 from tallyhouse.streaming.batches import drain
 from tallyhouse.streaming.lookups import BUCKET, with_bucket
@@ -50,15 +52,17 @@ def keep_channel_summary(
     def apply(rows: DataFrame, batch: Batch) -> None:
         # The stamp tells the batch's rows from the earlier ones, also when it is delivered again.
         stamp = F.lit(f"{batch.writer}/{batch.label}")
-        new = scratch.materialize(with_bucket(rows, "sessionid").withColumn("batch", stamp))
+        log.once(batch).append(with_bucket(rows, "sessionid").withColumn("batch", stamp))
+        logged = log.read(bookkeeping=True)
+        new = logged.where(F.col("batch") == stamp)
         in_buckets = among(BUCKET, partition_values(new, BUCKET))
-        earlier = log.read(bookkeeping=True).where(in_buckets & (F.col("batch") != stamp))
-        changes = scratch.materialize(_changes(earlier, new))
-        log.once(batch).append(new)
+        earlier = logged.where(in_buckets & (F.col("batch") != stamp))
+        changes = scratch.materialize(_changes(earlier, new.where(in_buckets)))
         keys = ["channel", "userid"]
         update_months(changes, totals.once(batch), keys, user_totals, target, summarize_user_totals)
 
-    drain(arrivals.where(present("sessionid")), checkpoint, apply)
+    with joining_by_hash(target.spark):
+        drain(arrivals.where(present("sessionid")), checkpoint, apply)
 
 
 def _changes(earlier: DataFrame, new: DataFrame) -> DataFrame:
@@ -66,12 +70,14 @@ def _changes(earlier: DataFrame, new: DataFrame) -> DataFrame:
 
     Each of their sessions is counted as two: as it stands now, and as it stood before with its
     amounts negated. That takes back the earlier revenue, and counting a user again is harmless.
+    A session that had no amount has nothing to take back.
     """
     related = scratch.materialize(rows_matching(earlier, new, "sessionid"))
     now = stack(related, new).withColumn("sessionid", F.concat("sessionid", F.lit("+")))
-    before = related.withColumns(
+    before = sifted(related, related.where(present("amount")), "sessionid").withColumns(
         {"sessionid": F.concat("sessionid", F.lit("-")), "amount": -F.col("amount")}
     )
     both = stack(now, before)
     tables = (both.where(F.col("origin") == each.name).select(each.columns) for each in SESSION_LOG)
-    return user_totals(monthly_sessions(*tables).where(present("month", "channel")))
+    hot = hot_sessions(related, new) and hot_sessions(both)
+    return user_totals(monthly_sessions(*tables, hot).where(present("month", "channel")))

@@ -21,9 +21,11 @@ def update_months(
 ) -> None:
     """Merge ``changes`` into ``state`` by month and ``keys``, and summarize those months anew.
 
+    ``combine`` must leave the only row of a key as it is.
+
     The summary is derived from the committed state, so repeating that half is harmless.
     """
-    months = merge_by_key(state, changes, ["month", *keys], combine, "month")
+    months = merge_by_key(state, changes, ["month", *keys], combine, "month", keeps_lone_rows=True)
     labels = [month and month.removesuffix("-01") for month in months]
     rows = summarize(state.read().where(among("month", months)))
     replace_where(summary, rows, among("year_month", labels))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.hot_keys import NO_HOT_KEYS
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import fits_broadcast, join_lookup
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.rows import among, present
 from tallyhouse.warehouse.columns import conform
@@ -30,6 +30,7 @@ def merge_by_key(
     keys: str | Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
     partition_by: str | None = None,
+    keeps_lone_rows: bool = False,
 ) -> list[str | None]:
     """Replace the stored row of each key in ``rows`` with ``combine`` of the old and the new one.
 
@@ -37,6 +38,9 @@ def merge_by_key(
     the other keys' rows are copied, but without a shuffle as long as ``rows`` are few. Name the
     target's partition column, which must follow from the keys, to copy only the partitions with
     new rows. Their values are returned.
+
+    If ``combine`` ``keeps_lone_rows`` as they are, many ``rows`` are combined with all of those
+    partitions at once, which saves the join that finds their partners.
     """
     stored, touched = target.read(bookkeeping=True), []
     if partition_by:
@@ -44,9 +48,13 @@ def merge_by_key(
         stored = stored.where(among(partition_by, touched))
     key = F.struct(keys if isinstance(keys, str) else list(keys)).alias("_key")
     marks = rows.select(key, F.lit(True).alias("_in_batch"))
-    marked = join_lookup(stored.select("*", key), marks, "_key", "left", NO_HOT_KEYS)
-    merged = combine(marked.where(present("_in_batch")).select(stored.columns).unionByName(rows))
-    others = marked.where(~present("_in_batch")).select(stored.columns)
+    if keeps_lone_rows and not fits_broadcast(marks):
+        partners, others = stored, None
+    else:
+        marked = join_lookup(stored.select("*", key), marks, "_key", "left", NO_HOT_KEYS)
+        partners = marked.where(present("_in_batch")).select(stored.columns)
+        others = marked.where(~present("_in_batch")).select(stored.columns)
+    merged = combine(partners.unionByName(rows))
     if partition_by:
         target.replace_partitions(merged, touched, others)
     else:

@@ -95,3 +95,14 @@ def test_spark_splits_a_hot_key_where_it_would_not_in_a_plain_join(spark, config
     assert "skew=true" not in final_plan(left.join(right, "key"))
     twice = join_skewed(join_skewed(left, right, "key"), right.where("key > 0"), "key")
     assert final_plan(twice).count("skew=true") == 2
+
+
+@pytest.mark.parametrize("hot_rows", ["2", "50000"])
+def test_rows_match_many_others_once_each(monkeypatch, spark, configure, hot_rows):
+    monkeypatch.setattr("tallyhouse.operators.joins.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("tallyhouse.operators.sieve.SIEVE_WORDS", 1)
+    configure({HOT_KEY_ROWS: hot_rows})
+    rows = spark.range(300).selectExpr("nullif(id % 100, 0) AS key", "id")
+    expected = [(n % 100, n) for n in range(300) if 0 < n % 100 < 50]
+    assert_rows(rows_matching(rows, rows.where("id % 100 < 50"), "key"), expected)
+    assert_rows(rows_matching(rows.limit(0), rows, "key"), [])

@@ -71,3 +71,25 @@ def test_a_large_batch_of_lone_visits_shuffles_only_its_own_sessions(
         deliver(range(HISTORY_ROWS, 2 * HISTORY_ROWS))
     assert work.rows_shuffled < 10 * HISTORY_ROWS
     assert_rows(target.read().groupBy("sessions").count(), [(1, 2 * HISTORY_ROWS)])
+
+
+def test_a_large_batch_does_not_shuffle_the_log_of_other_sessions(
+    monkeypatch, spark, configure, warehouse, tmp_path
+):
+    monkeypatch.setattr("tallyhouse.operators.joins.MAX_BROADCAST_BYTES", 0)
+    configure(NO_BROADCASTS)
+    job, target = STREAM_JOBS["channel_monthly_summary"], warehouse.table("target")
+    row = ROW | {SESSIONS: lambda n: (n % 10, f"s{n}", "search")}
+
+    def deliver(numbers):
+        for table in job.inputs:
+            add_file(tmp_path / table.name, table, list(map(row[table], numbers)))
+        job.run(str(tmp_path), target, str(tmp_path / "checkpoint"))
+
+    deliver(range(HISTORY_ROWS))
+    with measured_work(spark) as work:
+        deliver(range(HISTORY_ROWS - 100, HISTORY_ROWS + 100))
+    assert work.rows_shuffled < HISTORY_ROWS
+    # A session that is twice in each of the three tables counts its payment eight times.
+    revenue = 10 * (HISTORY_ROWS + 8 * 100)
+    assert_rows(target.read().groupBy().sum("gross_revenue", "net_revenue"), [(revenue, revenue)])
