@@ -128,6 +128,10 @@ def session_facts(sessions: DataFrame, times: DataFrame, payments: DataFrame) ->
     if the session has no payment.
     """
     hot_listings, hot_times, hot_payments = map(hot_sessions, (sessions, times, payments))
+    if hot_listings or hot_times:
+        # Only their input partitions tell copies apart, and the second join must spread them too.
+        sessions = sessions.withColumn("_listed_in", F.spark_partition_id())
+        times = times.withColumn("_timed_in", F.spark_partition_id())
     timed = join_salted(sessions, times, "sessionid", "inner", hot_listings, hot_times)
     paid = payments.withColumn("paid", F.lit(True))
     facts = join_salted(timed, paid, "sessionid", "left", hot_listings | hot_times, hot_payments)
